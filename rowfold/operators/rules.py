@@ -145,7 +145,8 @@ class RuleSet:
         if side is Side.PARENT:
             columns = {"family": self.relation.parent_key}
         else:
-            columns = {"family": self.relation.foreign_key, "amount": self.relation.amount}
+            amount = f"IF({live}, {self.relation.amount}, NULL)"
+            columns = {"family": self.relation.foreign_key, "amount": amount}
         columns |= {f"{side.value}_rows": "true", f"live_{side.value}_rows": live}
         for column, rule in self._by_column.items():
             if isinstance(rule, RowRule) and rule.side is side:
