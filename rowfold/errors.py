@@ -3,6 +3,8 @@
 Their messages never hold a key or a value from the data, so they are safe to log.
 """
 
+import re
+
 
 class RowfoldError(Exception):
     """Base class of every failure that is raised on purpose."""
@@ -26,3 +28,14 @@ class ConcurrentWriteError(RowfoldError):
 
 class JobStopped(RowfoldError):
     """A job was asked to stop before it was done. Starting it again finishes the work."""
+
+
+def safe_reason(error: Exception) -> str:
+    """Why something failed, fit for a log.
+
+    Other messages than ours may quote a value, so only their kind and Spark's error code are kept.
+    """
+    if isinstance(error, RowfoldError):
+        return str(error)
+    code = re.search(r"(?:^|Exception: )\[([A-Z][A-Z_.]+)\]", str(error))
+    return f"{type(error).__name__} {code[1]}" if code else type(error).__name__

@@ -14,8 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from rowfold.functions.sql import let, struct_of
 
-# Groups: whole digits, fraction digits, exponent.
-_MONEY = r"r'^ *+[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?0*\d{1,18}))? *+\z'"
+_MONEY = r"r'^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,18})? *+\z'"
 
 # Plain notation pads with at most this many zeros, so that ten bytes cannot become a gigabyte.
 MOST_PADDING = 1_000_000
@@ -34,18 +33,20 @@ class _Parts(NamedTuple):
 
 
 def _parts(text: str) -> _Parts:
-    kept = f"trim(TRAILING '0' FROM regexp_replace({text}, {_MONEY}, '$1$2'))"
-    exponent = f"coalesce(try_cast(regexp_extract({text}, {_MONEY}, 3) AS BIGINT), 0)"
+    number = f"replace(trim({text}), 'E', 'e')"
+    mantissa = f"substring_index({number}, 'e', 1)"
+    exponent = f"try_cast(split_part(concat({number}, 'e0'), 'e', 2) AS BIGINT)"
+    kept = f"trim(TRAILING '0' FROM replace({mantissa}, '.'))"
     return _Parts(
         sign=f"IF(startswith(ltrim({text}), '-'), '-', '')",
-        digits=f"trim(LEADING '0' FROM {kept})",
-        place=f"({exponent} + length(regexp_extract({text}, {_MONEY}, 1)) - length({kept}))",
+        digits=f"trim(LEADING '+-0' FROM {kept})",
+        place=f"({exponent} + length(substring_index({mantissa}, '.', 1)) - length({kept}))",
     )
 
 
 def _is_short(text: str, whole: int, scale: int) -> str:
-    """Whether the text is a plain number of at most so many digits: the usual, cheap case."""
-    return rf"{text} RLIKE r'^-?\d{{1,{whole}}}(\.\d{{0,{scale}}})?\z'"
+    """Whether the text has no exponent and at most so many digits: the usual, cheap case."""
+    return rf"{text} RLIKE r'^ *+[+-]?\d{{1,{whole}}}+(\.\d{{0,{scale}}}+0{{0,9}}+)? *+\z'"
 
 
 def is_money(text: str) -> str:
@@ -53,6 +54,14 @@ def is_money(text: str) -> str:
     return f"coalesce({text} RLIKE {_MONEY}, false)"
 
 
+def all_in_cents(*arrays: str) -> str:
+    """Whether all valid money in the arrays is spelled as a two-place decimal prints: `12.50`.
+
+    One match over the joined texts costs far less than one for each of them.
+    """
+    return rf"concat_ws(',', {', '.join(arrays)}) RLIKE r'^(?:(?:0|[1-9]\d*+)\.\d\d,?)*+\z'"
+
+
 def _comparable(text: str) -> str:
     parts = _parts(text)
     return f"IF({is_money(text)}, IF({parts.digits} = '', '0', {parts.scientific}), NULL)"
@@ -92,7 +101,11 @@ def canonical_money(text: str) -> str:
             THEN concat(m.sign, '0.', lpad(m.digits, int(-m.place), '0'))
         ELSE concat(m.sign, overlay(m.digits, '.', int(length(m.digits) + m.place + 1), 0))
     END"""
-    return f"IF({is_money(text)}, {let('m', struct_of(**_parts(text)._asdict()), spelled)}, NULL)"
+    return rf"""CASE
+        WHEN {text} RLIKE r'^[1-9]\d*+\.\d*+\z'
+            THEN trim(TRAILING '.' FROM trim(TRAILING '0' FROM {text}))
+        WHEN {is_money(text)} THEN {let("m", struct_of(**_parts(text)._asdict()), spelled)}
+    END"""
 
 
 def adds_up(lines: str, total: str, amount: str, quantity: str | None = None) -> str:

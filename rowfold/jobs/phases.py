@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from rowfold.errors import RowfoldError
+from rowfold.errors import safe_reason
 
 LOG = logging.getLogger(__name__)
 
@@ -27,9 +27,7 @@ class PhaseLog:
         try:
             yield counts
         except Exception as error:
-            # Spark's own messages may quote the offending value, so only their kind is kept.
-            reason = str(error) if isinstance(error, RowfoldError) else type(error).__name__
-            self._record(logging.ERROR, name, started, outcome="failed", error=reason)
+            self._record(logging.ERROR, name, started, outcome="failed", error=safe_reason(error))
             raise
         self._record(logging.INFO, name, started, outcome="success", **counts)
 

@@ -58,7 +58,7 @@ class Report:
     def exit_status(self) -> int:
         """0 when clean, 1 on a mismatch, 2 if an input could not be read."""
         if "boundary_error" in self.mismatches:
-            return categories.UNREADABLE
+            return categories.FAILED
         return categories.CLEAN if self.passed else categories.MISMATCH
 
     def as_json(self) -> dict[str, Any]:
@@ -103,12 +103,11 @@ def compare(orders: DataFrame, items: DataFrame, documents: DataFrame) -> Report
     stored = as_stored(documents)
 
     def by_key() -> Counter:
-        compared = comparison.compare_keys(orders, items, stored)
-        compared = materialize(compared.drop("stored_total", "source_total"), "compared-keys")
+        compared = materialize(comparison.compare_keys(orders, items, stored), "compared-keys")
         figures = Counter(comparison.key_tally(compared).first().asDict())
         if figures["suspects"]:
-            suspects = compared.where(comparison.ITEMS_DIFFER)
-            figures.update(comparison.item_tally(suspects, items, stored).first().asDict())
+            suspects = compared.where(comparison.SUSPECT)
+            figures.update(comparison.suspect_tally(suspects, items, stored).first().asDict())
         return figures
 
     def across_documents() -> Counter:

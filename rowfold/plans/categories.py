@@ -38,8 +38,8 @@ CATEGORIES = (
 )
 SCHEMA_VERSION = 1
 
-# Exit statuses of a reconciliation.
-CLEAN, MISMATCH, UNREADABLE = 0, 1, 2
+# Exit statuses. A reconciliation has failed if it could not read its input.
+CLEAN, MISMATCH, FAILED = 0, 1, 2
 
 # From the summed counts. A surplus in one place and a shortage in another cancel.
 COUNT_DIFFERENCES = {
@@ -59,15 +59,6 @@ KEY_COUNTS = {
     "per_order_item_count": one_if("expected_items != stored_items"),
 }
 
-# Per key on both sides, from `same_header`, `misordered` and the two checks of the stored total:
-# `own_lines`, against the document's lines, and `same_total`, against the source.
-DOCUMENT_COUNTS = {
-    "normalization": one_if("NOT same_header"),
-    "line_ordering": one_if("misordered"),
-    "order_total": f"{one_if('NOT own_lines')} + {one_if('NOT same_total')}",
-    "invalid_summary": f"{one_if('own_lines IS NULL')} + {one_if('same_total IS NULL')}",
-}
-
 # Per pair of items at one position, from `pair`, the struct that `pair_checks` gives.
 PAIR_COUNTS = {
     "item_values": f"{one_if('NOT (pair.keys AND pair.goods)')} + {one_if('NOT pair.price')}",
@@ -76,6 +67,11 @@ PAIR_COUNTS = {
 }
 
 
+def total_counts(agrees: str) -> dict[str, str]:
+    """What one check of a stored total counts. It is checked against its lines and the source."""
+    return {"order_total": one_if(f"NOT {agrees}"), "invalid_summary": one_if(f"{agrees} IS NULL")}
+
+
 def pair_checks(expected: str, stored: str) -> str:
     """A struct that says how two items at one position, with money as text, agree."""
 

@@ -2,25 +2,26 @@
 
 Most documents are right, so the comparison has two passes. The first reduces each order and each
 document, where it lies, to a few counts and 64-bit digests, and shuffles only those. The second
-pairs up single items, and only for the documents whose item digest differs. Neither collects an
-order's items in one place. A wrong document is overlooked with a chance of 2^-64.
+pairs up single items, and only for the suspects: the documents whose item digest differs. Neither
+collects an order's items in one place. A wrong document is overlooked with a chance of 2^-64.
 """
 
 from pyspark.sql import DataFrame
 
 from rowfold import schemas
-from rowfold.functions.money import adds_up, exact_decimal, is_money
+from rowfold.functions.money import adds_up, all_in_cents, exact_decimal, is_money
 from rowfold.functions.sql import first_label, list_length, named, one_if, struct_of
-from rowfold.operators.frames import add_up
+from rowfold.operators.frames import add_up, with_computed
 from rowfold.operators.keyed import repeated_keys, with_keys_in
 from rowfold.operators.running import OrderedGroups
 from rowfold.plans import categories, expected
-from rowfold.plans.categories import SHARED
+from rowfold.plans.categories import PAIR_COUNTS, SHARED
 from rowfold.workspace import materialize
 
-ITEMS_DIFFER = f"{SHARED} AND NOT same_items"
+SUSPECT = f"{SHARED} AND NOT same_items"
 
 _MONEY_TYPES = {"unit_price": schemas.PRICE, "line_total": schemas.LINE_TOTAL}
+_OWN_LINES = adds_up("lines", "order_total", amount="line_total")
 
 
 def typed_item(item: str) -> dict[str, str]:
@@ -29,79 +30,94 @@ def typed_item(item: str) -> dict[str, str]:
     return fields | {name: exact_decimal(fields[name], kind) for name, kind in _MONEY_TYPES.items()}
 
 
+def _with_lines(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("*", "document_id AS order_id", "nvl(items, array()) AS lines")
+
+
 def _source_side(orders: DataFrame, items: DataFrame) -> DataFrame:
     headers = orders.select(
         "order_id",
         "is_deleted",
         *named(expected_header=f"xxhash64({', '.join(expected.HEADER.values())})"),
     )
-    digest = f"bit_xor(xxhash64({', '.join(expected.ITEM)}))"
+    digest = f"bit_xor(xxhash64({', '.join(expected.ITEM_TEXT.values())}))"
     return expected.with_totals(headers, items, digest=digest).selectExpr(
         *headers.columns,
-        "IF(is_deleted, NULL, item_count) AS expected_items",
+        "IF(is_deleted = false, item_count, NULL) AS expected_items",
         "nvl(digest, 0) AS expected_digest",
         "order_total AS source_total",
     )
 
 
 def _target_side(documents: DataFrame) -> DataFrame:
-    # The digest ignores order. With equal lengths, equal digests and a stored list that is sorted
-    # by its keys, the two lists are the same, because no source item occurs twice.
-    item_hash = f"xxhash64({', '.join(typed_item('item').values())})"
+    def digest(fields: str) -> str:
+        return f"aggregate(lines, 0L, (digest, item) -> digest ^ xxhash64({fields}))"
+
+    respelled = ", ".join(
+        f"string({sql})" if name in _MONEY_TYPES else sql for name, sql in typed_item("item").items()
+    )
+    as_source_spells = all_in_cents(*(f"lines.{name}" for name in _MONEY_TYPES))
     keys = f"arrays_zip({', '.join(f'lines.{name}' for name in expected.ITEM_ORDER)})"
     figures = named(
-        order_id="document_id",
         stored_header=f"xxhash64({', '.join(expected.HEADER)})",
-        stored_items=list_length("items"),
-        stored_digest=f"aggregate(lines, 0L, (digest, item) -> digest ^ {item_hash})",
+        stored_items=list_length("lines"),
+        stored_digest=f"IF({as_source_spells}, {digest('item')}, {digest(respelled)})",
         in_order=f"{keys} = sort_array({keys})",
-        misordered=categories.misordered("lines.line_number"),
-        items_without_id="array_size(filter(lines.id, id -> id IS NULL))",
+        items_without_id="array_size(lines) - array_size(array_compact(lines.id))",
         stored_total="order_total",
         valid_total=is_money("order_total"),
         exact_total=exact_decimal("order_total", schemas.ORDER_TOTAL),
-        own_lines=adds_up("lines", "order_total", amount="line_total"),
+        own_lines=_OWN_LINES,
     )
-    return documents.selectExpr("*", "nvl(items, array()) AS lines").select(*figures)
+    return _with_lines(documents).select("order_id", *figures)
 
 
-def compare_keys(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
-    """The first pass: one narrow row for each live order and each document, matched by key.
-
-    `expected_items` and `stored_items` are null for a side that lacks the key. Spark computes only
-    the columns that the caller goes on to use.
-    """
-    same_items = "expected_items = stored_items AND expected_digest = stored_digest AND in_order"
+def _matched(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
+    """Both sides by key. Spark computes only the columns that a caller goes on to use."""
+    # The digest ignores order. But no source item occurs twice, so a stored list of the same
+    # length and digest that is sorted by its keys is the same list.
+    checks = named(
+        same_header="expected_header = stored_header",
+        same_items="expected_items = stored_items AND expected_digest = stored_digest AND in_order",
+        same_total="IF(valid_total, exact_total <=> source_total, NULL)",
+    )
     return (
-        _source_side(orders.where("is_deleted IS NOT NULL"), items)
+        _source_side(orders, items)
         .join(_target_side(documents), "order_id", "full")
         .where("expected_items IS NOT NULL OR stored_items IS NOT NULL")
-        .selectExpr(
-            "order_id",
-            "is_deleted",
-            "expected_items",
-            "stored_items",
-            "expected_header = stored_header AS same_header",
-            f"{same_items} AS same_items",
-            "IF(valid_total, exact_total <=> source_total, NULL) AS same_total",
-            "own_lines",
-            "misordered",
-            "items_without_id",
-            "stored_total",
-            "source_total",
-        )
+        .select("*", *checks)
+    )
+
+
+def compare_keys(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
+    """The first pass: one narrow row for each key of a live order or a document.
+
+    `expected_items` and `stored_items` are null for a side that lacks the key.
+    """
+    return _matched(orders, items, documents).selectExpr(
+        "order_id",
+        "is_deleted",
+        "expected_items",
+        "stored_items",
+        "items_without_id",
+        "same_header",
+        "same_items",
+        "same_total",
     )
 
 
 def key_tally(compared: DataFrame) -> DataFrame:
-    """One row with all that the first pass counts, and the `suspects` left for the second."""
-    shared = {name: f"IF({SHARED}, {sql}, 0)" for name, sql in categories.DOCUMENT_COUNTS.items()}
-    shared["invalid_summary"] += " + nvl(items_without_id, 0)"
+    """One row with all that the first pass counts, and the number of `suspects` that it leaves."""
+    # Lines that equal the source's add up to the source's total, so both checks come out alike.
+    checks = f"CASE WHEN NOT ({SHARED}) THEN 0 WHEN same_items THEN 2 ELSE 1 END"
+    totals = {n: f"{checks} * {sql}" for n, sql in categories.total_counts("same_total").items()}
+    totals["invalid_summary"] += " + nvl(items_without_id, 0)"
     figures = named(
         **categories.KEY_COUNTS,
-        **shared,
+        **totals,
+        normalization=one_if(f"{SHARED} AND NOT same_header"),
         deleted_order_present=one_if("is_deleted"),
-        suspects=one_if(ITEMS_DIFFER),
+        suspects=one_if(SUSPECT),
     )
     return add_up([compared.select(*figures)]).select("*", *named(**categories.COUNT_DIFFERENCES))
 
@@ -119,52 +135,55 @@ def collection_tally(items: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def compare_items(suspects: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
-    """The second pass: pair the items of each suspect by position, up to the shorter list.
+def _compare_items(suspects: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
+    """The second pass: each suspect's counts in the categories about items.
 
-    `suspects` are written rows of `compare_keys`. Gives `item_keys` and the counts per pair, summed
-    for each `order_id`.
+    Items are paired by position, up to the end of the shorter list.
     """
     wanted = with_keys_in(expected.expected_items(items), suspects, ["order_id"])
-    as_text = {f: f"string({f})" if f in expected.ITEM_MONEY else f for f in expected.ITEM}
     source = (
         OrderedGroups.measure(wanted, ["order_id"], expected.ITEM_ORDER)
         .with_position(wanted)
-        .select("order_id", "position", *named(wanted=struct_of(**as_text)))
-    )
-    lists = documents.selectExpr("document_id AS order_id", "items")
-    target = with_keys_in(lists, suspects, ["order_id"]).selectExpr(
-        "order_id", "posexplode(items) AS (position, stored)"
+        .select("order_id", "position", *named(wanted=struct_of(**expected.ITEM_TEXT)))
     )
-    pairs = (
-        source.join(target, ["order_id", "position"])
-        .select("order_id", *named(pair=categories.pair_checks("wanted", "stored")))
-        .select("order_id", *named(other_keys=one_if("NOT pair.keys"), **categories.PAIR_COUNTS))
-    )
-    lengths = suspects.selectExpr("order_id", "abs(expected_items - stored_items) AS other_keys")
-    return add_up([pairs, lengths], by=["order_id"]).select(
-        "order_id", *named(item_keys=one_if("other_keys > 0")), *categories.PAIR_COUNTS
+    lists = with_keys_in(_with_lines(documents), suspects, ["order_id"])
+    target = lists.selectExpr("order_id", "posexplode(lines) AS (position, stored)")
+    unlike = source.join(target, ["order_id", "position"]).where("wanted IS DISTINCT FROM stored")
+    pairs = with_computed(unlike, pair=categories.pair_checks("wanted", "stored"))
+
+    lengths = named(per_order_item_count=categories.KEY_COUNTS["per_order_item_count"])
+    ordering = named(line_ordering=one_if(categories.misordered("items.line_number")))
+    counts = [
+        suspects.select("order_id", *lengths),
+        lists.select("order_id", *ordering),
+        pairs.select("order_id", *named(other_keys=one_if("NOT pair.keys"), **PAIR_COUNTS)),
+    ]
+    return add_up(counts, by=["order_id"]).selectExpr(
+        "order_id",
+        "per_order_item_count",
+        f"{one_if('per_order_item_count + other_keys > 0')} AS item_keys",
+        "line_ordering",
+        *PAIR_COUNTS,
     )
 
 
-def item_tally(suspects: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row with all that the second pass counts."""
-    return add_up([compare_items(suspects, items, documents).drop("order_id")])
+def suspect_tally(suspects: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
+    """One row with all that the second pass counts for written rows of `compare_keys`."""
+    lists = with_keys_in(_with_lines(documents), suspects, ["order_id"])
+    sums = with_computed(lists, own_lines=_OWN_LINES)
+    return add_up(
+        [
+            _compare_items(suspects, items, documents).drop("order_id", "per_order_item_count"),
+            sums.select(*named(**categories.total_counts("own_lines"))),
+        ]
+    )
 
 
 def item_mismatches(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
     """For each document whose item list is wrong, its counts in the categories about items."""
-    whole_list = named(
-        per_order_item_count=categories.KEY_COUNTS["per_order_item_count"],
-        line_ordering=categories.DOCUMENT_COUNTS["line_ordering"],
-    )
-    differing = compare_keys(orders, items, documents).where(ITEMS_DIFFER)
-    suspects = materialize(
-        differing.select("order_id", "expected_items", "stored_items", *whole_list), "suspects"
-    )
-    return suspects.join(compare_items(suspects, items, documents), "order_id").select(
-        "order_id", "per_order_item_count", "item_keys", "line_ordering", *categories.PAIR_COUNTS
-    )
+    differing = _matched(orders, items, documents).where(SUSPECT)
+    suspects = differing.select("order_id", "expected_items", "stored_items")
+    return _compare_items(materialize(suspects, "suspects"), items, documents)
 
 
 def total_mismatches(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
@@ -173,15 +192,11 @@ def total_mismatches(orders: DataFrame, items: DataFrame, documents: DataFrame)
     def verdict(check: str) -> str:
         return first_label({"equal": check, "different": f"NOT {check}"}, "invalid")
 
+    verdicts = named(own_lines=verdict("own_lines"), against_source=verdict("same_total"))
     return (
-        compare_keys(orders, items, documents)
+        _matched(orders, items, documents)
         .where(f"{SHARED} AND (own_lines AND same_total) IS NOT TRUE")
-        .select(
-            "order_id",
-            "stored_total",
-            "source_total",
-            *named(own_lines=verdict("own_lines"), against_source=verdict("same_total")),
-        )
+        .select("order_id", "stored_total", "source_total", *verdicts)
     )
 
 
@@ -192,6 +207,6 @@ def load_plan(orders: DataFrame, items: DataFrame, documents: DataFrame) -> Data
         "stale": "expected_items IS NULL",
         "unchanged": "same_header AND same_items AND same_total",
     }
-    return compare_keys(orders, items, documents).select(
+    return _matched(orders, items, documents).select(
         "order_id", *named(action=first_label(actions, "replace")), "expected_items", "stored_items"
     )

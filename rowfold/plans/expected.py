@@ -33,9 +33,11 @@ ITEM = {
     "unit_price": "unit_price",
     "line_total": "CAST(unit_price * quantity AS DECIMAL(22, 2))",
 }
-ITEM_MONEY = ("unit_price", "line_total")
 ITEM_ORDER = ("line_number", "id")
 
+# The columns of `expected_items` as a document spells them, with money as text.
+ITEM_TEXT = {name: name for name in ITEM} | {m: f"string({m})" for m in ("unit_price", "line_total")}
+
 
 def kept(rows: DataFrame) -> DataFrame:
     """The rows of either source table that are not soft-deleted."""
@@ -68,7 +70,7 @@ def with_totals(orders: DataFrame, items: DataFrame, **figures: str) -> DataFram
 
 def expected_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One nested row per live order, with money as text. No items give `[]` and a total of `0`."""
-    item = struct_of(**{f: f"string({f})" if f in ITEM_MONEY else f for f in ITEM})
+    item = struct_of(**ITEM_TEXT)
     listed = f"sort_array(array_agg(struct({', '.join(ITEM_ORDER)}, {item} AS item))).item"
     customer = {name: HEADER[f"customer.{name}"] for name in ("id", "name", "email")}
     live = kept(orders)

@@ -133,10 +133,7 @@ def _key_counts(kept: DataFrame) -> DataFrame:
         source.join(target, _KEY, "full"),
         expected_items="nvl2(source, nvl(source.item_count, 0), NULL)",
         stored_items="nvl2(target, nvl(target.item_count, 0), NULL)",
-        same_header="source.header = target.header",
         same_total=same_money("source.total", "target.total"),
-        own_lines="target.own_lines",
-        misordered="target.misordered",
         pairs="array_compact(zip_with(source.items, target.items,"
         f" (wanted, stored) -> IF(wanted IS NULL OR stored IS NULL, NULL, {checks})))",
     )
@@ -148,24 +145,26 @@ def _key_counts(kept: DataFrame) -> DataFrame:
         """A list that is none counts once, and otherwise each element that is not usable."""
         return f"nvl({side}.item_count - {list_length(usable)}, 1)"
 
-    per_pair = {name: over_pairs(sql) for name, sql in categories.PAIR_COUNTS.items()}
-    invalid = [
-        categories.DOCUMENT_COUNTS["invalid_summary"],
-        per_pair["invalid_summary"],
-        "source.invalid_arithmetic",
-        unusable("source", "source.items"),
-        unusable("target", "target.items"),
-    ]
     other_keys = "array_size(source.items) != array_size(target.items)"
-    shared = {
-        **categories.DOCUMENT_COUNTS,
-        **per_pair,
-        "invalid_summary": " + ".join(invalid),
-        "item_keys": one_if(f"{other_keys} OR array_contains(pairs.keys, false)"),
-        "source_line_total": "source.source_line_total",
-        "source_order_total": "source.source_order_total",
+    shared = [
+        {name: over_pairs(count) for name, count in categories.PAIR_COUNTS.items()},
+        categories.total_counts("same_total"),
+        categories.total_counts("target.own_lines"),
+        {
+            "normalization": one_if("source.header != target.header"),
+            "line_ordering": one_if("target.misordered"),
+            "item_keys": one_if(f"{other_keys} OR array_contains(pairs.keys, false)"),
+            "source_line_total": "source.source_line_total",
+            "source_order_total": "source.source_order_total",
+            "invalid_summary": "source.invalid_arithmetic",
+        },
+        *({"invalid_summary": unusable(side, f"{side}.items")} for side in ("source", "target")),
+    ]
+    counts = {
+        name: f"IF({SHARED}, {' + '.join(terms)}, 0)"
+        for name in CATEGORIES
+        if (terms := [part[name] for part in shared if name in part])
     }
-    counts = {name: f"IF({SHARED}, {sql}, 0)" for name, sql in shared.items()}
     without_id = unusable("target", "array_compact(target.item_ids)")
     counts["invalid_summary"] += f" + nvl2(target, {without_id}, 0)"
     return matched.select("extract_id", *named(**categories.KEY_COUNTS, **counts))
@@ -202,7 +201,7 @@ def _reports(figures: DataFrame) -> DataFrame:
         schema_version=str(categories.SCHEMA_VERSION),
     )
     status = f"""CASE
-        WHEN boundary_error > 0 THEN {categories.UNREADABLE}
+        WHEN boundary_error > 0 THEN {categories.FAILED}
         WHEN mismatch_count > 0 THEN {categories.MISMATCH}
         ELSE {categories.CLEAN}
     END"""

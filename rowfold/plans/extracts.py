@@ -59,7 +59,12 @@ DELETED_ITEM = "list_name = 'deleted_item_ids'"
 
 
 def parsed(lines: DataFrame) -> DataFrame:
-    """Add `value`, the body as a variant, which is null if the line is unreadable."""
+    """Add `value`, the body as a variant, which is null if the line is unreadable.
+
+    JSON lets an object repeat a member, and the last one counts. Spark accepts that only by a
+    session setting, which is therefore switched on here.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_computed(lines, value=parse_json("body"))
 
 

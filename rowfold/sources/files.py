@@ -38,8 +38,8 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 
 def to_json(content: Any) -> str:
-    """Compact JSON with sorted keys, so that equal content gives equal text."""
-    return json.dumps(content, separators=(",", ":"), sort_keys=True)
+    """Compact JSON with sorted keys, so that equal content gives equal text. Money is quoted."""
+    return json.dumps(content, separators=(",", ":"), sort_keys=True, default=str)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -6,6 +6,23 @@ from pathlib import Path
 import pytest
 
 from rowfold.session import build_session
+from tests import edge_cases
+from tests.rows import write_folder
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--folders",
+        default="edge",
+        help="data folders for the whole-query tests, separated by commas: `edge` and `empty` are"
+        " built by the tests, any other (such as sf0.01) is taken from TEST_DATA_DIR",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "data_folder" in metafunc.fixturenames:
+        names = metafunc.config.getoption("--folders").split(",")
+        metafunc.parametrize("data_folder", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +31,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Short runs on small tables are over before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        f" -XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
@@ -30,9 +50,9 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_folder(request, data_root) -> str:
-    """A generated data folder: a regular one, and one with nulls and repeats throughout."""
-    if not (data_root / request.param).is_dir():
-        pytest.skip(f"there is no data folder {request.param}")
-    return str(data_root / request.param)
+@pytest.fixture(scope="session")
+def data_folder(request, tmp_path_factory) -> str:
+    built = {"edge": edge_cases.tables, "empty": dict}
+    if request.param in built:
+        return write_folder(tmp_path_factory.mktemp(request.param), **built[request.param]())
+    return str(request.getfixturevalue("data_root") / request.param)
