@@ -70,9 +70,12 @@ def item_rows(documents: DataFrame) -> DataFrame:
 
 
 def _key_sorted(value: str, kind: DataType) -> str:
-    """The value with the fields of every struct in order of name, and a null list as empty."""
+    """The value with the fields of every struct in order of name.
+
+    A null list reads as an empty one, and a null item as one whose fields are all null.
+    """
     if isinstance(kind, ArrayType):
-        element = _key_sorted("element", kind.elementType)
+        element = _sorted_fields("element.", kind.elementType)
         return f"nvl(transform({value}, element -> {element}), array())"
     if isinstance(kind, StructType):
         return f"IF({value} IS NULL, NULL, {_sorted_fields(f'{value}.', kind)})"

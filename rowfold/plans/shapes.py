@@ -47,5 +47,6 @@ def _centres(points: DataFrame, most: int, seed: int) -> Sequence[tuple[float, f
     cell = {f"{axis}_cell": f"floor({axis} * {GRID / (extent[axis] or 1)}D)" for axis in _AXES}
     mean = f"array({', '.join(f'nvl(avg({axis}), 0)' for axis in _AXES)})"
     cells = points.groupBy(*named(**cell)).agg(*named(features=mean, orders="count(*)"))
-    model = KMeans(k=most, weightCol="orders", seed=seed, maxIter=10).fit(cells)
+    learner = KMeans(k=most, weightCol="orders", seed=seed, initSteps=1, maxIter=10, solver="row")
+    model = learner.fit(materialize(cells, "shape-grid"))
     return sorted({(float(x), float(y)) for x, y in model.clusterCenters()})

@@ -1,6 +1,14 @@
 """The results of `changes`, stated in DuckDB SQL. A stream's is what it ends up having written."""
 
-from rowfold.queries.common_sql import ITEM_COLUMNS, ORDER_COLUMNS, STATUS, any_null, documents
+from rowfold.queries.common_sql import (
+    ITEM_COLUMNS,
+    ORDER_COLUMNS,
+    STATUS,
+    TOTALLED_ORDERS,
+    any_null,
+    documents,
+    exact,
+)
 from rowfold.queries.quality_sql import VALIDATION_GATE
 
 
@@ -118,3 +126,17 @@ STREAM_LOAD_BATCHES = f"""
 FROM ({documents("staged_orders", "staged_order_items", "batch_id, order_id", ", batch_id")})
 WHERE batch_id IN (SELECT batch_id FROM ({VALIDATION_GATE}) WHERE passed)
 QUALIFY batch_id = max(batch_id) OVER (PARTITION BY _id)"""
+
+STREAM_RECONCILE = f"""
+SELECT CASE
+        WHEN order_id IS NULL THEN 'unknown_order'
+        WHEN is_deleted THEN 'deleted_order'
+        WHEN coalesce(len(items), 0) != item_count THEN 'item_count'
+        WHEN {exact("order_total")} IS NULL THEN 'invalid_total'
+        WHEN {exact("order_total")} != {exact("total")} THEN 'order_total'
+        WHEN status IS DISTINCT FROM {STATUS} THEN 'status'
+        ELSE 'ok'
+    END AS verdict,
+    count(*) AS document_count, coalesce(sum(len(items)), 0)::BIGINT AS embedded_items,
+    min(document_id) AS first_document_id
+FROM stored_documents LEFT JOIN {TOTALLED_ORDERS} ON order_id = document_id GROUP BY ALL"""

@@ -56,3 +56,30 @@ def data_folder(request, tmp_path_factory) -> str:
     if request.param in built:
         return write_folder(tmp_path_factory.mktemp(request.param), **built[request.param]())
     return str(request.getfixturevalue("data_root") / request.param)
+
+
+@pytest.fixture(scope="session")
+def generated(data_root) -> str:
+    """A generated data folder that is large enough for statistics to hold."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Make a handful of rows count as a large group, so that small tests take that path."""
+    monkeypatch.setattr("rowfold.operators.running.LARGE_GROUP", 6)
+    monkeypatch.setattr("rowfold.operators.running.BLOCK_BITS", 3)
+
+
+@pytest.fixture
+def settings_of(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(before)

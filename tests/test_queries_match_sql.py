@@ -4,11 +4,27 @@ import pytest
 
 from tests.results import assert_matches_sql, stated_queries
 
-each_query = pytest.mark.parametrize(
-    ("query", "sql"), [pytest.param(*pair, id=pair[0].__name__) for pair in stated_queries()]
+STATED = {query.__name__: (query, sql) for query, sql in stated_queries()}
+MAIN_JOBS = (
+    "build_documents",
+    "run_snapshot",
+    "reconcile_target",
+    "load_plan",
+    "validation_report",
+    "quarantine_and_build",
+    "upsert_order_items",
+    "documents_as_of",
+    "customer_identity_groups",
 )
 
 
-@each_query
-def test_on_generated_tables(spark, data_folder, query, sql):
+@pytest.mark.parametrize("name", STATED)
+def test_query(spark, data_folder, name):
+    query, sql = STATED[name]
     assert_matches_sql(query(spark, data_folder), data_folder, sql)
+
+
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_main_job_on_generated_tables(spark, generated, name):
+    query, sql = STATED[name]
+    assert_matches_sql(query(spark, generated), generated, sql)
