@@ -4,11 +4,11 @@ Results go to standard output as JSON and hold no record content, except those o
 status is 0 on success, 1 if a check finds a mismatch, and 2 if the job could not do its work.
 """
 
-import argparse
 import logging
 import os
 import signal
 import threading
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -62,7 +62,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Catalog:
+def _source(spark: SparkSession, args: Namespace) -> Catalog:
     names = {"orders": args.orders_table, "order_items": args.items_table}
     if args.source.startswith("jdbc:"):
         login = {key: os.environ[v] for key, v in _JDBC_CREDENTIALS.items() if v in os.environ}
@@ -72,7 +72,7 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Catalog:
     return FileCatalog(spark, args.source, names=names)
 
 
-def _collection(spark: SparkSession, args: argparse.Namespace) -> Collection:
+def _collection(spark: SparkSession, args: Namespace) -> Collection:
     if args.target.endswith(".parquet"):
         raise RowfoldError("a Parquet export can be read but not changed")
     if not args.target.startswith("mongodb:"):
@@ -83,17 +83,17 @@ def _collection(spark: SparkSession, args: argparse.Namespace) -> Collection:
     return MongoCollection(spark, os.environ[_MONGODB_URI], database, name)
 
 
-def _documents(spark: SparkSession, args: argparse.Namespace) -> Documents:
+def _documents(spark: SparkSession, args: Namespace) -> Documents:
     if args.target.endswith(".parquet"):
         return ParquetDocuments(spark, args.target)
     return _collection(spark, args)
 
 
-def _state_folder(spark: SparkSession, args: argparse.Namespace, kind: str) -> str:
+def _state_folder(spark: SparkSession, args: Namespace, kind: str) -> str:
     return f"{args.state_folder or shared_folder(spark) + '/rowfold-state'}/{kind}"
 
 
-def _snapshot_job(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+def _snapshot_job(spark: SparkSession, args: Namespace) -> Snapshot:
     runs = _state_folder(spark, args, "runs")
     return Snapshot(args.job_name, _source(spark, args), _collection(spark, args), runs)
 
@@ -104,7 +104,7 @@ def _show(*results: object, status: int = CLEAN) -> int:
     return status
 
 
-def _snapshot(spark: SparkSession, args: argparse.Namespace) -> int:
+def _snapshot(spark: SparkSession, args: Namespace) -> int:
     """Validate the source and load its documents by key."""
     job = replace(_snapshot_job(spark, args), mode=args.mode, waves=args.waves)
     log, stopping = PhaseLog(job.name), threading.Event()
@@ -114,7 +114,7 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(*log.records)
 
 
-def _load_changed(spark: SparkSession, args: argparse.Namespace) -> int:
+def _load_changed(spark: SparkSession, args: Namespace) -> int:
     """Load only the orders that changed since the last such load."""
     marks = f"{_state_folder(spark, args, 'marks')}/{args.job_name}"
     source, target = _source(spark, args), _collection(spark, args)
@@ -122,58 +122,58 @@ def _load_changed(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(dict(actions.collect()))
 
 
-def _migrate(spark: SparkSession, args: argparse.Namespace) -> int:
+def _migrate(spark: SparkSession, args: Namespace) -> int:
     """Check the schemas, then load, reconcile and fingerprint twice."""
     return _show(*migrate.migrate(_snapshot_job(spark, args), args.reports))
 
 
-def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
+def _reconcile(spark: SparkSession, args: Namespace) -> int:
     """Compare source and target, and write a report that holds only counts."""
     report = reconcile.reconcile(_source(spark, args), _documents(spark, args), args.report)
     return _show(report.as_json(), status=report.exit_status)
 
 
-def _fingerprint(spark: SparkSession, args: argparse.Namespace) -> int:
+def _fingerprint(spark: SparkSession, args: Namespace) -> int:
     """Write the target's two counts and its digest."""
     fingerprint = reconcile.Fingerprint.of(_documents(spark, args).read()).as_json()
     write_json(spark, args.report, fingerprint)
     return _show(fingerprint)
 
 
-def _assert_stale(spark: SparkSession, args: argparse.Namespace) -> int:
+def _assert_stale(spark: SparkSession, args: Namespace) -> int:
     """Succeed only if a report shows stale documents of soft-deleted orders."""
     report = reconcile.Report.from_json(read_json(spark, args.report))
     return _show({"deleted_order_present": report.require_stale()})
 
 
-def _delete(spark: SparkSession, args: argparse.Namespace) -> int:
+def _delete(spark: SparkSession, args: Namespace) -> int:
     """Delete the documents with the given ids, or none unless all of them exist."""
     keys = spark.createDataFrame([(key,) for key in set(args.ids)], "_id bigint")
     stale.delete_exactly(_collection(spark, args), keys, len(set(args.ids)))
     return _show({"deleted": len(set(args.ids))})
 
 
-def _resolve_stale(spark: SparkSession, args: argparse.Namespace) -> int:
+def _resolve_stale(spark: SparkSession, args: Namespace) -> int:
     """Reload, then delete the documents of soft-deleted orders."""
     stages = stale.resolve_stale_target(_snapshot_job(spark, args), args.reports)
     return _show(*stages, status=CLEAN if len(stages) > 1 else FAILED)
 
 
-def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
+def _repair(spark: SparkSession, args: Namespace) -> int:
     """Make the target agree with the source, a part at a time; this deletes stale documents."""
     progress = f"{_state_folder(spark, args, 'repairs')}/{args.job_name}"
     orders, items = read_source(_source(spark, args))
     return _show(*repair.repair(orders, items, _collection(spark, args), progress, args.parts))
 
 
-def _verify_rerun(spark: SparkSession, args: argparse.Namespace) -> int:
+def _verify_rerun(spark: SparkSession, args: Namespace) -> int:
     """Rehearse reruns, updates and soft deletes on copies of the source."""
     requests = spark.read.schema(EDIT_REQUESTS).parquet(args.requests)
     phases = rerun.rehearse_reruns(*read_source(_source(spark, args)), requests, args.work_folder)
     return _show(*phases, status=MISMATCH if rerun.failed_phases(phases) else CLEAN)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+def _query(spark: SparkSession, args: Namespace) -> int:
     """Run one of `rowfold.queries` on a data folder."""
     result = named_queries()[args.name](spark, args.folder)
     if args.output:
@@ -183,8 +183,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return CLEAN
 
 
-def _parser() -> argparse.ArgumentParser:
-    source, target, job, report, reports = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+def _parser() -> ArgumentParser:
+    source, target, job, report, reports = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--source", required=True, help="a folder, catalog:DATABASE or a JDBC URL")
     source.add_argument("--orders-table", default="orders")
     source.add_argument("--items-table", default="order_items")
@@ -197,10 +197,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--report", required=True, help="path of the JSON report")
     reports.add_argument("--reports", required=True, help="folder for the JSON reports")
 
-    parser = argparse.ArgumentParser(prog="rowfold", description=__doc__)
+    parser = ArgumentParser(prog="rowfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=getdoc(run), description=getdoc(run))
         added.set_defaults(run=run)
         return added
@@ -217,7 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     command("assert-stale", _assert_stale, report)
     command("delete", _delete, target).add_argument("ids", type=int, nargs="+")
     command("resolve-stale", _resolve_stale, job, source, target, reports)
-    command("repair", _repair, job, source, target).add_argument("--parts", type=_positive, default=4)
+    command("repair", _repair, job, source, target).add_argument(
+        "--parts", type=_positive, default=4, help="steps over which the repairs are spread"
+    )
     proof = command("verify-rerun", _verify_rerun, source)
     proof.add_argument("--requests", required=True, help="a Parquet table of edit requests")
     proof.add_argument("--work-folder", required=True, help="for the copies and the reports")
@@ -230,14 +232,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _positive(text: str) -> int:
     if int(text) < 1:
-        raise argparse.ArgumentTypeError("must be at least 1")
+        raise ArgumentTypeError("must be at least 1")
     return int(text)
 
 
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.tzinfo is None:
-        raise argparse.ArgumentTypeError("needs a zone, as in 2025-10-01T00:00:00Z")
+        raise ArgumentTypeError("needs a zone, as in 2025-10-01T00:00:00Z")
     return moment
 
 

@@ -9,29 +9,32 @@ from rowfold.functions.sql import let
 # A variant cannot tell an integer beyond 64 bits from a fraction, and rounds very long ones. Such
 # integers are therefore quoted before parsing, behind a noncharacter that marks them.
 _MARK = r"'\uFDD0'"
-_LONG = r"-?[1-9]\d{18,}+(?![.eE]|\s*+:)"
+_LONG = r"-?(?:9|[1-8]\d)\d{18,}+(?![.eE]|\s*+:)"
 _UP_TO_LONG = rf"""r'\G((?:"(?:[^"\\]++|\\.)*+"|[,:\[\s]++|(?!{_LONG})[^",:\[\s]++)*+)({_LONG})'"""
 
 
 def parse_json(text: str) -> str:
-    """The text as a variant, or null unless it is exactly one JSON value.
+    """The parsed text, to be read with `json_part`; null unless it is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. To notice that, the text is parsed as
     the first element of an array whose second element must be the text's own hash.
     """
     marked = f"""regexp_replace({text}, {_UP_TO_LONG}, concat('$1"', {_MARK}, '$2"'))"""
-    exact = rf"IF({text} RLIKE r'\d{{19}}', {marked}, {text})"
+    has_long = rf"{text} RLIKE r'\d{{19}}' AND {text} RLIKE r'{_LONG}'"
+    exact = f"IF({has_long}, {marked}, {text})"
     return let(
         "pair",
         f"try_parse_json(concat('[', {exact}, ',', xxhash64({text}), ']'))",
-        f"IF(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text}),"
-        " try_variant_get(pair, '$[0]'), NULL)",
+        f"IF(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text}), pair, NULL)",
     )
 
 
-def json_as(value: str, shape: str) -> str:
-    """A variant as structs and arrays of variants. A part of another form becomes null."""
-    return f"try_variant_get({value}, '$', '{shape}')"
+def json_part(parsed: str, member: str | None = None, shape: str = "variant") -> str:
+    """A parsed value, or one of its members, as a variant or as structs and arrays of variants.
+
+    Any part that has another form than `shape` gives it becomes null.
+    """
+    return f"try_variant_get({parsed}, '$[0]{f'.{member}' if member else ''}', '{shape}')"
 
 
 def _scalar(value: str, integer: bool, string: bool) -> str:

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from rowfold.actions import side_by_side
 from rowfold.operators.constraints import Constraints, insert_violations, screen_upsert
 from rowfold.operators.frames import add_up, stack
-from rowfold.operators.keyed import with_keys_in
-from rowfold.plans.orders import ITEM_CONSTRAINTS, ORDER_CONSTRAINTS, order_documents
+from rowfold.operators.keyed import join_to_one
+from rowfold.plans.orders import ITEM_CONSTRAINTS, ORDER_CONSTRAINTS, documents_for
 from rowfold.plans.validation import audit, order_verdicts
 from rowfold.sources.folder import FolderTable
 from rowfold.sources.relational import SourceCopy
-from rowfold.workspace import write_table
+from rowfold.workspace import SplitTable, write_table
 
 _VIOLATIONS = ("null_rows", "check_rows", "key_conflicts", "line_conflicts", "orphan_rows")
 
@@ -37,7 +37,7 @@ def _upsert(
 ) -> DataFrame:
     screened = screen_upsert(constraints, table.read(), delivered, "row_id", parents)
     screened = screened.selectExpr("*", "broken_constraint IS NOT NULL AS rejected")
-    accepted = write_table(screened, screened_path, split_by="rejected").where("NOT rejected")
+    accepted = SplitTable(screened, "rejected", screened_path).write().part(False)
     table.upsert(accepted)
     return accepted
 
@@ -75,13 +75,16 @@ def insert_batches(
         add_up(violations, by=["batch_id"])
         .withColumnRenamed("unique_conflicts", "line_conflicts")
         .selectExpr(
-            "batch_id", *_VIOLATIONS, f"{clean} AS accepted", f"IF({clean}, rows, 0) AS inserted_rows"
+            "batch_id",
+            *_VIOLATIONS,
+            f"{clean} AS accepted",
+            f"IF({clean}, rows, 0) AS inserted_rows",
         )
     )
     verdicts = write_table(verdicts, verdicts_path)
 
     def insert(table: FolderTable, constraints: Constraints, rows: DataFrame) -> None:
-        accepted = with_keys_in(rows, verdicts.where("accepted"), ["batch_id"])
+        accepted = join_to_one(rows, verdicts.where("accepted"), ["batch_id"], "semi")
         table.upsert(constraints.with_defaults(accepted))
 
     with source.folder.publishing():
@@ -102,14 +105,14 @@ def quarantine_and_build(orders: DataFrame, items: DataFrame, folder: str) -> Da
     verdicts = write_table(order_verdicts(orders, items), f"{folder}/verdicts")
 
     def build() -> None:
-        sound = with_keys_in(orders, verdicts.where("outcome = 'built'"), ["batch_id", "order_id"])
-        write_table(order_documents(sound, items, scope=["batch_id"]), f"{folder}/documents")
+        sound = verdicts.where("outcome = 'built'").select("batch_id", "order_id")
+        write_table(documents_for(sound, orders, items, scope=["batch_id"]), f"{folder}/documents")
 
     def set_aside(rows: DataFrame, name: str) -> None:
         # Joining on a struct lets a null order key find its group too.
         group = "struct(batch_id, order_id) AS delivered_order"
         reasons = verdicts.where("outcome = 'quarantined'").selectExpr(group, "rule_no", "message")
-        faulty = rows.selectExpr("*", group).join(reasons, "delivered_order")
+        faulty = join_to_one(rows.selectExpr("*", group), reasons, ["delivered_order"])
         write_table(faulty.drop("delivered_order"), f"{folder}/{name}")
 
     side_by_side(

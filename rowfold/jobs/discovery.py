@@ -37,6 +37,6 @@ def crawl(source: Catalog, names: Iterable[str], entries: DataFrame, path: str)
 def stage_table(
     source: Catalog, name: str, declared: StructType, ranges: KeyRanges, path: str
 ) -> DataFrame:
-    """Copy a whole table to `path`, range by range, once its columns are found to be as declared."""
+    """Copy a whole table to `path`, range by range, if its columns are exactly as declared."""
     source.require_schema(name, declared)
     return write_table(source.scan(name, ranges), path)

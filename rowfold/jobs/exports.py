@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from rowfold.actions import side_by_side
 from rowfold.functions.sql import named
-from rowfold.plans import collection, extracts
-from rowfold.workspace import write_table
+from rowfold.plans import collection, extracts, summaries
+from rowfold.workspace import SplitTable, write_table
 
 
 def export_json_lines(documents: DataFrame, path: str) -> DataFrame:
@@ -13,7 +13,7 @@ def export_json_lines(documents: DataFrame, path: str) -> DataFrame:
 
     Returns each line as it was written, with its size and its SHA-256.
     """
-    collection.canonical_json(documents.orderBy("document_id")).write.text(path)
+    collection.canonical_json(documents.orderBy("document_id")).select("body").write.text(path)
     return documents.sparkSession.read.text(path).select(
         *named(
             document_id=r"""bigint(regexp_extract(value, r'^\{"_id":(-?\d+)'))""",
@@ -24,13 +24,26 @@ def export_json_lines(documents: DataFrame, path: str) -> DataFrame:
     )
 
 
+def export_summaries(
+    orders: DataFrame, items: DataFrame, documents: DataFrame, extract_id: int, folder: str
+) -> list[DataFrame]:
+    """Write both sides as an extract, in the layout of a data folder; return lines and manifest."""
+    lines = summaries.summary_lines(orders, items, documents, extract_id)
+    manifest = summaries.summary_manifest(orders, items, documents, extract_id)
+    return side_by_side(
+        orders.sparkSession,
+        lambda: write_table(lines, f"{folder}/extract_lines.parquet"),
+        lambda: write_table(manifest, f"{folder}/extract_manifests.parquet"),
+    )
+
+
 def import_json_lines(lines: DataFrame, path: str) -> DataFrame:
     """Read the document lines of extracts into typed rows under `path`, and return those rows.
 
     Lines that are no JSON object go aside into the subfolder `malformed=true`, with their text.
     """
-    written = write_table(extracts.typed_documents(lines), path, split_by="malformed")
-    return written.where("NOT malformed").drop("body", "malformed")
+    written = SplitTable(extracts.typed_documents(lines), "malformed", path).write()
+    return written.part(False).drop("body")
 
 
 def unnest(documents: DataFrame, folder: str) -> list[DataFrame]:

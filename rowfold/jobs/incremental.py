@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rowfold.functions.sql import first_label, named
 from rowfold.operators.keyed import look_up
 from rowfold.plans.changes import changed_orders
-from rowfold.plans.orders import order_documents
+from rowfold.plans.orders import documents_for
 from rowfold.sources.catalog import Catalog, read_source
 from rowfold.sources.collection import Collection
 from rowfold.sources.files import Journal
@@ -33,7 +33,7 @@ def load_changed(
     stored = target.read().selectExpr("_id AS order_id", "true AS stored")
     changed = look_up(changed_orders(orders, items, mark), stored, ["order_id"])
     changed = materialize(changed, "changed-orders")
-    documents = materialize(order_documents(changed, items), "changed-documents")
+    documents = materialize(documents_for(changed.select("order_id"), orders, items), "rebuilt")
     target.upsert(documents)
 
     newest = changed.selectExpr("unix_micros(max(changed_at))").first()[0]

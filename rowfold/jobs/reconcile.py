@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any, Self
@@ -11,13 +11,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from rowfold.actions import side_by_side
+from rowfold.actions import background, side_by_side
 from rowfold.errors import GuardError, SchemaMismatchError
 from rowfold.plans import categories, collection, comparison
 from rowfold.sources.catalog import Catalog, read_source
 from rowfold.sources.collection import Documents, as_stored
 from rowfold.sources.files import write_json
-from rowfold.workspace import materialize
+from rowfold.workspace import SplitTable, new_folder
 
 LOG = logging.getLogger(__name__)
 
@@ -100,20 +100,20 @@ class Fingerprint:
 
 def compare(orders: DataFrame, items: DataFrame, documents: DataFrame) -> Report:
     """Compare the source with documents in either spelling. A clean target takes one pass."""
-    stored = as_stored(documents)
-
-    def by_key() -> Counter:
-        compared = materialize(comparison.compare_keys(orders, items, stored), "compared-keys")
-        figures = Counter(comparison.key_tally(compared).first().asDict())
-        if figures["suspects"]:
-            suspects = compared.where(comparison.SUSPECT)
-            figures.update(comparison.suspect_tally(suspects, items, stored).first().asDict())
-        return figures
-
-    def across_documents() -> Counter:
-        return Counter(comparison.collection_tally(items, stored).first().asDict())
-
-    return Report.of(sum(side_by_side(orders.sparkSession, by_key, across_documents), Counter()))
+    spark, stored = orders.sparkSession, as_stored(documents)
+
+    def figures(tally: Callable[..., DataFrame], *tables: DataFrame) -> Counter:
+        return Counter(tally(*tables).first().asDict())
+
+    with background(spark) as start:
+        tallies = [start(figures, comparison.collection_tally, items, stored)]
+        keys = comparison.compare_keys(orders, items, stored)
+        compared = SplitTable(keys, "suspect", new_folder(spark, "compared-keys")).write()
+        tallies.append(start(figures, comparison.key_tally, compared.whole()))
+        if compared.folder(True):
+            suspects = compared.part(True)
+            tallies.append(start(figures, comparison.suspect_tally, suspects, items, stored))
+    return Report.of(sum((tally.result() for tally in tallies), Counter()))
 
 
 def reconcile(source: Catalog, target: Documents, report_path: str) -> Report:

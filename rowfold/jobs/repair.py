@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from rowfold.actions import count_rows
 from rowfold.errors import GuardError
 from rowfold.functions.sql import named
-from rowfold.operators.keyed import with_keys_in
 from rowfold.operators.running import OrderedGroups
 from rowfold.plans.comparison import load_plan
-from rowfold.plans.orders import order_documents
+from rowfold.plans.orders import documents_for
 from rowfold.sources.collection import Collection, as_stored
 from rowfold.sources.files import Journal
 from rowfold.workspace import materialize
@@ -70,8 +69,7 @@ def _next_step(faults: DataFrame, budget: int) -> dict[str, int]:
 
 
 def _fix(orders: DataFrame, items: DataFrame, target: Collection, faults: DataFrame) -> None:
-    faulty_orders = with_keys_in(orders, faults, ["order_id"])
     target.change(
-        order_documents(faulty_orders, items, keep_childless=True),
+        documents_for(faults.select("order_id"), orders, items, keep_childless=True),
         removed=faults.where("action = 'stale'").selectExpr("order_id AS _id"),
     )

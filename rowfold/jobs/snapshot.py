@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from rowfold.actions import count_rows
 from rowfold.errors import JobStopped
 from rowfold.jobs.phases import PhaseLog
-from rowfold.plans.orders import MIGRATION, order_documents
-from rowfold.plans.validation import require_valid
+from rowfold.plans.orders import MIGRATION
+from rowfold.plans.validation import validated_documents
 from rowfold.sources.catalog import Catalog, read_source
 from rowfold.sources.collection import Collection
 from rowfold.sources.files import Journal
-from rowfold.workspace import new_folder, write_table
+from rowfold.workspace import SplitTable, new_folder
 
 RUNNING, COMPLETE = "running", "complete"
 
@@ -56,8 +56,7 @@ class Snapshot:
             counts["orders_count"], counts["items_count"] = count_rows(orders, items)
 
         with log.phase("transform") as built:
-            built["documents_count"] = require_valid(orders, items).live_parent_rows
-            documents = order_documents(orders, items)
+            documents, built["documents_count"] = validated_documents(orders, items)
 
         runs = self._runs()
         with log.phase("target_write") as counts:
@@ -85,17 +84,16 @@ class Snapshot:
         run: dict[str, Any],
         should_stop: Callable[[], bool],
     ) -> None:
-        spark = self.source.spark
-        in_waves = documents.selectExpr("*", f"pmod(hash(_id), {self.waves}) AS wave")
-        if run.get("status") != RUNNING or run.get("waves") != self.waves:
-            staging = new_folder(spark, "waves")
-            write_table(in_waves, staging, split_by="wave")
-            run = {"status": RUNNING, "staged": staging, "waves": self.waves, "loaded": 0}
+        numbered = documents.selectExpr("*", f"pmod(xxhash64(_id), {self.waves}) AS wave")
+        if run.get("status") == RUNNING and run.get("waves") == self.waves:
+            staged = SplitTable(numbered, "wave", run["staged"])
+        else:
+            staged = SplitTable(numbered, "wave", new_folder(self.source.spark, "waves")).write()
+            run = {"status": RUNNING, "staged": staged.path, "waves": self.waves, "loaded": 0}
             runs.append(run)
 
-        staged = spark.read.schema(in_waves.schema).parquet(run["staged"])
         for wave in range(run["loaded"], self.waves):
             if wave > run["loaded"] and should_stop():
                 raise JobStopped(f"stopped after {wave} of {self.waves} waves")
-            self.target.upsert(staged.where(staged.wave == wave).drop("wave"))
+            self.target.upsert(staged.part(wave))
             runs.append({**run, "loaded": wave + 1})

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import named
 from rowfold.operators.frames import add_up
+from rowfold.operators.keyed import join_to_one
 from rowfold.workspace import materialize
 
 
@@ -36,13 +37,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest neighbour."""
     below = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(below, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return join_to_one(edges, below, ["low"], "left").selectExpr("high", "nvl(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     return (
-        edges.join(_lowest_neighbours(edges), "high")
+        join_to_one(edges, _lowest_neighbours(edges), ["high"])
         .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from rowfold.functions.sql import any_null, first_label, named, one_if
 from rowfold.operators.frames import stack
-from rowfold.operators.keyed import first_per_key, last_per_key, with_keys_in, without_keys_in
+from rowfold.operators.keyed import (
+    first_per_key,
+    join_to_one,
+    last_per_key,
+    look_up,
+    with_keys_in,
+    without_keys_in,
+)
 
 
 @dataclass(frozen=True)
@@ -51,33 +58,30 @@ def screen_upsert(
     key, only the last to arrive is returned. It is still rejected if its unique columns belong to
     another row of the table, or are claimed by such a row that arrived before it.
     """
-    rows = constraints.with_defaults(rows)
+    rows = delivered = constraints.with_defaults(rows)
     columns = rows.columns
     faults = {"not_null": any_null(constraints.required)}
     faults |= {name: f"NOT ({check})" for name, check in constraints.checks.items()}
     if constraints.foreign_key:
         known = parents.selectExpr(constraints.foreign_key, "true AS _has_parent")
-        rows = rows.join(known, constraints.foreign_key, "left")
+        rows = look_up(rows, known, [constraints.foreign_key])
         faults["foreign_key"] = "_has_parent IS NULL"
     judged = rows.select(*columns, *named(broken_constraint=first_label(faults)))
 
     candidates = last_per_key(judged.where("broken_constraint IS NULL"), [constraints.key], arrival)
     if constraints.unique:
+        unique = list(constraints.unique)
+        held = with_keys_in(table, delivered.select(*unique).distinct(), unique)
+        claims = (
+            candidates.groupBy(*unique)
+            .agg(*named(_first_claim=f"min({arrival})"))
+            .join(held.selectExpr(*unique, f"{constraints.key} AS _holder"), unique, "left")
+        )
         taken = f"_holder != {constraints.key} OR _first_claim < {arrival}"
-        candidates = candidates.join(
-            _claims(constraints, table, candidates, arrival), list(constraints.unique)
-        ).select(*columns, *named(broken_constraint=first_label({"unique": taken})))
-    return candidates.unionByName(judged.where("broken_constraint IS NOT NULL"))
-
-
-def _claims(
-    constraints: Constraints, table: DataFrame, candidates: DataFrame, arrival: str
-) -> DataFrame:
-    """For each claimed value of the unique columns: its holder, if any, and its first claim."""
-    unique = list(constraints.unique)
-    claimed = candidates.groupBy(*unique).agg(*named(_first_claim=f"min({arrival})"))
-    held = with_keys_in(table.selectExpr(*unique, f"{constraints.key} AS _holder"), claimed, unique)
-    return claimed.join(held, unique, "left")
+        candidates = join_to_one(candidates, claims, unique).select(
+            *columns, *named(broken_constraint=first_label({"unique": taken}))
+        )
+    return judged.where("broken_constraint IS NOT NULL").unionByName(candidates)
 
 
 def insert_violations(
@@ -109,7 +113,7 @@ def insert_violations(
     if link := constraints.foreign_key:
         links = rows.dropna(subset=[link]).groupBy(batch, link).agg(*named(orphan_rows="count(*)"))
         alone = without_keys_in(links, new_parents.select(batch, link).distinct(), [batch, link])
-        counts.append(without_keys_in(alone, parents, [link]).drop(link))
+        counts.append(join_to_one(alone, parents, [link], "anti").drop(link))
     return stack(counts)
 
 

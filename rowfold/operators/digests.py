@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import named, sum_or_zero
 from rowfold.operators.frames import add_up, stack
-from rowfold.operators.keyed import with_keys_in
 from rowfold.workspace import materialize
 
 _LANES = 4
@@ -55,13 +54,16 @@ def differing_ranges(source: DataFrame, target: DataFrame, widths: Sequence[int]
         )
 
     sides = [entries(source, "source", "+"), entries(target, "target", "-")]
-    leaves = materialize(add_up(sides, by=["leaf"]), "range-summaries")
-    levels, suspects = [], leaves
-    for width in widths:
-        ranged = named(range_start=start("leaf", width))
-        found = add_up([suspects.select("*", *ranged).drop("leaf")], by=["range_start"])
-        found = found.where("imbalance != 0").drop("imbalance")
-        levels.append(found.selectExpr(f"{width}L AS width", "*"))
-        suspects = with_keys_in(leaves.select("*", *ranged), found, ["range_start"])
-        suspects = suspects.drop("range_start")
+    starts = {f"start_{width}": start("leaf", width) for width in widths}
+    leaves = materialize(add_up(sides, by=["leaf"]), "ranges").select("*", *named(**starts))
+    figures = [f"{side}_{figure}" for side in ("source", "target") for figure in ("keys", "size")]
+
+    # Every level is keyed by the widest range too, so the whole descent needs only one shuffle.
+    levels, path = [], []
+    for width, column in zip(widths, starts, strict=True):
+        path.append(column)
+        differs = f"sum(imbalance) OVER (PARTITION BY {', '.join(path)}) != 0"
+        leaves = leaves.select("*", *named(differs=differs)).where("differs").drop("differs")
+        ranges = leaves.groupBy(*path).agg(*named(**{name: f"sum({name})" for name in figures}))
+        levels.append(ranges.selectExpr(f"{width}L AS width", f"{column} AS range_start", *figures))
     return stack(levels)

@@ -1,8 +1,9 @@
-"""Operators on tables with a key. All of them reduce a repeated key before they shuffle it."""
+"""Operators on tables with a key. A null key matches nothing in a join."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from rowfold.functions.sql import named
 
@@ -25,7 +26,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`. A null key occurs nowhere."""
+    """The rows whose key occurs in `others`. For a key that may be hot, see `join_to_one`."""
     return rows.join(others.select(*key), list(key), "left_semi").select(*rows.columns)
 
 
@@ -34,14 +35,27 @@ def without_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return rows.join(others.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
+def join_to_one(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which any number may share a key, to a table that holds each key once.
+
+    Adaptive execution splits a hot key over many tasks, but only in a join that has both of its
+    shuffles to itself: not one that follows an aggregate on the key or feeds a window on it.
+    Joining on the key's hash as well keeps Spark from sharing them, and changes no result.
+    """
+    own_shuffle = f"hash({', '.join(key)}) AS _key_hash"
+    many, one = rows.selectExpr("*", own_shuffle), table.selectExpr("*", own_shuffle)
+    return many.join(one, [*key, "_key_hash"], how).drop("_key_hash")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the columns of `table` to the rows by its key; they are null where it lacks the key.
+    """Add the columns of a much larger `table` by its key; they are null where it lacks the key.
 
     An outer join cannot broadcast the side that it keeps. The semi join before it can, which
-    spares a large table its shuffle whenever Spark finds the keys to be few.
+    spares the table its shuffle whenever Spark finds the keys to be few.
     """
-    wanted = with_keys_in(table, rows.select(*key).distinct(), key)
-    return rows.join(wanted, list(key), "left")
+    return join_to_one(rows, with_keys_in(table, rows.select(*key).distinct(), key), key, "left")
 
 
 def merge(
@@ -59,3 +73,16 @@ def merge(
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that more than one row holds, with their `row_count`. Nulls group together."""
     return rows.groupBy(*key).agg(*named(row_count="count(*)")).where("row_count > 1")
+
+
+def any_repeats(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+    """At least one row for each group in which a value of `column` repeats, and none for others.
+
+    Integers are checked 64 at a time: a run of them holds a repeat if it has more rows than set
+    bits. Keys that come from a sequence thus shuffle a 64th of what `repeated_keys` does.
+    """
+    if not isinstance(rows.schema[column].dataType, IntegralType):
+        return repeated_keys(rows, list(dict.fromkeys([*group, column]))).select(*group)
+    seen = f"bit_count(bit_or(shiftleft(1L, int(nvl({column}, 0) & 63))))"
+    runs = rows.groupBy(*group, *named(_run=f"shiftright({column}, 6)"))
+    return runs.agg(*named(_repeats=f"count(*) > {seen}")).where("_repeats").select(*group)

@@ -5,11 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rowfold.functions.sql import named, struct_of
-from rowfold.operators.keyed import with_keys_in
+from rowfold.functions.sql import named, quoted, struct_of
+from rowfold.operators.keyed import join_to_one, with_keys_in
 from rowfold.operators.relation import Relation
 from rowfold.operators.running import OrderedGroups
 
+# A document is one row, and Spark holds a row in at most 2 GB.
+MOST_CHILDREN = 10_000_000
+TOO_LARGE = "a parent has too many children for one document; split it into pages"
+
 
 @dataclass(frozen=True)
 class DocumentModel:
@@ -40,28 +44,51 @@ class DocumentModel:
         return f"sort_array(collect_list({sortable})).element"
 
 
-def live_children(
-    relation: Relation, parents: DataFrame, children: DataFrame, scope: Sequence[str] = ()
-) -> DataFrame:
+def _live_keys(relation: Relation, parents: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    live = parents.where(relation.parent_live)
+    return live.selectExpr(*scope, f"{relation.parent_key} AS {relation.foreign_key}")
+
+
+def live_children(relation: Relation, parents: DataFrame, children: DataFrame) -> DataFrame:
     """The live children of live parents: deleting a parent hides its children too."""
-    keys = parents.where(relation.parent_live).selectExpr(
-        *scope, f"{relation.parent_key} AS {relation.foreign_key}"
-    )
-    return with_keys_in(children.where(relation.child_live), keys, [*scope, relation.foreign_key])
+    keys = _live_keys(relation, parents)
+    return join_to_one(children.where(relation.child_live), keys, keys.columns, "semi")
+
+
+def collectable(
+    children: DataFrame, keys: DataFrame, most: int | None = MOST_CHILDREN
+) -> DataFrame:
+    """The children of the given parent keys, provided that no parent has more than `most`.
+
+    A subquery counts them first, so an oversized family fails the job before it is sent to one
+    task. It is never cut short. With `most` as None, the caller has already shown that all fit.
+    """
+    members = with_keys_in(children, keys, keys.columns)
+    if most is None:
+        return members
+    sizes = children.groupBy(*keys.columns).count()
+    oversized = with_keys_in(sizes.where(f"count > {most}"), keys, keys.columns)
+    all_fit = oversized.selectExpr(f"IF(count(*) = 0, true, raise_error({quoted(TOO_LARGE)}))")
+    return members.where(all_fit.scalar())
 
 
 def nest(
-    model: DocumentModel, parents: DataFrame, children: DataFrame, scope: Sequence[str] = ()
+    model: DocumentModel,
+    parents: DataFrame,
+    children: DataFrame,
+    scope: Sequence[str] = (),
+    most_children: int | None = MOST_CHILDREN,
 ) -> DataFrame:
     """One document per live parent, followed by the `scope` columns within which keys match.
 
-    Children are shuffled once, and only those that end up in a document are collected. A document
-    is a single row and has to fit in memory; `paginate` is for parents that outgrow that.
+    Children are shuffled once, and only those that end up in a document are collected. Parents
+    with more than `most_children` are refused; `paginate` is for them.
     """
     relation = model.relation
+    keys = _live_keys(relation, parents, scope)
     families = (
-        live_children(relation, parents, children, scope)
-        .groupBy(*scope, relation.foreign_key)
+        collectable(children.where(relation.child_live), keys, most_children)
+        .groupBy(*keys.columns)
         .agg(*named(_children=model.array, _total=relation.total_of(relation.amount)))
         .withColumnRenamed(relation.foreign_key, relation.parent_key)
     )
@@ -88,16 +115,15 @@ def paginate(
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
     relation, key = model.relation, model.relation.foreign_key
-    rows = live_children(relation, parents, children)
     total = relation.total_of(relation.amount)
-    wholes = rows.groupBy(key).agg(
-        *named(page_count=f"int((count(*) - 1) DIV {page_size} + 1)", total=total)
-    )
-    return (
+    whole = named(page_count=f"int((count(*) - 1) DIV {page_size} + 1)", total=total)
+    wholes = children.where(relation.child_live).groupBy(key).agg(*whole)
+    pages = (
         OrderedGroups.measure(children, [key], model.order_by)
-        .with_position(rows)
+        .with_position(live_children(relation, parents, children))
         .groupBy(key, *named(page_no=f"int(position DIV {page_size} + 1)"))
         .agg(*named(children=model.array, page_total=total))
-        .join(wholes, key)
-        .select(key, "page_no", "page_count", "children", "page_total", "total")
+    )
+    return join_to_one(pages, wholes, [key]).select(
+        key, "page_no", "page_count", "children", "page_total", "total"
     )

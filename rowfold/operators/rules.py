@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import first_label, named, one_if, quoted, struct_of, sum_or_zero
 from rowfold.operators.frames import stack
-from rowfold.operators.keyed import repeated_keys
+from rowfold.operators.keyed import any_repeats, repeated_keys
 from rowfold.operators.relation import Relation
 
 
@@ -84,7 +84,8 @@ class RuleSet:
             struct_of(rule_no=str(number), message=quoted(rule.message), violations=column)
             for number, (column, rule) in enumerate(self._by_column.items(), 1)
         )
-        return self._tally(parents, children, ()).selectExpr(f"inline(array({', '.join(lines)}))")
+        tally = self._tally(parents, children, (), exact=True)
+        return tally.selectExpr(f"inline(array({', '.join(lines)}))")
 
     def verdicts(
         self, parents: DataFrame, children: DataFrame, scope: Sequence[str] = ()
@@ -99,12 +100,15 @@ class RuleSet:
         numbers = " ".join(f"WHEN {column} > 0 THEN {n}" for n, column in enumerate(rules, 1))
         message = first_label({rule.message: f"{column} > 0" for column, rule in rules.items()})
         return (
-            self._tally(parents, children, scope)
+            self._tally(parents, children, scope, exact=False)
             .select("*", *named(rule_no=f"CASE {numbers} END", message=message))
             .drop(*rules)
         )
 
-    def _tally(self, parents: DataFrame, children: DataFrame, scope: Sequence[str]) -> DataFrame:
+    def _tally(
+        self, parents: DataFrame, children: DataFrame, scope: Sequence[str], exact: bool
+    ) -> DataFrame:
+        """One column per rule. Unless `exact`, a count of repeats only says if there are any."""
         tables = {Side.PARENT: parents, Side.CHILD: children}
         per_family, repeats = {}, []
         for column, rule in self._by_column.items():
@@ -115,7 +119,12 @@ class RuleSet:
                     per_family[column] = one_if("live_parent_rows > 1")
                 case UniqueRule():
                     live = tables[rule.side].where(self._is_live(rule.side))
-                    keys = repeated_keys(live, list(dict.fromkeys([*scope, *rule.columns])))
+                    *outer, last = rule.columns
+                    group = list(dict.fromkeys([*scope, *outer]))
+                    if exact:
+                        keys = repeated_keys(live, [*group, last])
+                    else:
+                        keys = any_repeats(live, group, last)
                     repeats.append(keys.selectExpr(*scope, f"1L AS {column}"))
 
         families = self._families(tables, scope).select("*", *named(**per_family))

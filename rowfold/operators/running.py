@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import named
-from rowfold.operators.keyed import with_keys_in, without_keys_in
+from rowfold.operators.keyed import join_to_one
 from rowfold.workspace import materialize
 
 # No window holds more rows than this, and a block spans 2^12 positions.
@@ -46,7 +46,7 @@ class OrderedGroups:
     Attributes:
         group: The grouping columns; with none, the whole table is one group.
         order: An integer column that few rows of a group share, then columns that break ties.
-        span: The most blocks that a large group stretches over; None if no group is large.
+        span: How many blocks the positions stretch over; None if no group is large.
         large: The keys of the large groups.
     """
 
@@ -56,15 +56,26 @@ class OrderedGroups:
     large: DataFrame | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
-        """Size up the groups with one job. The result serves `rows` and any subset of them."""
+    def measure(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        sizes: DataFrame | None = None,
+    ) -> Self:
+        """Size up the groups. The result serves `rows` and any subset of them.
+
+        A caller that already knows the `size` of each group can give those `sizes`.
+        """
+        large = None
+        if group:
+            sizes = rows.groupBy(*group).agg(*named(size="count(*)")) if sizes is None else sizes
+            large = sizes.where(f"size > {LARGE_GROUP}").select(*group)
+            if large.count() == 0:
+                return cls(group, order)
+            large = materialize(large, "large-groups")
         block = f"shiftright(CAST({order[0]} AS BIGINT), {BLOCK_BITS})"
-        sizes = named(size="count(*)", span=f"max({block}) - min({block})")
-        large = rows.groupBy(*group).agg(*sizes).where(f"size > {LARGE_GROUP if group else 0}")
-        span = large.selectExpr("max(span)").first()[0]
-        if span is None or not group:
-            return cls(group, order, span)
-        return cls(group, order, span, materialize(large.select(*group), "large-groups"))
+        return cls(group, order, rows.selectExpr(f"max({block}) - min({block})").first()[0], large)
 
     def with_running(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add a column for each of the measures."""
@@ -73,9 +84,10 @@ class OrderedGroups:
             return _windowed(rows, group, order, measures)
         if self.large is None:
             return _in_blocks(rows, group, order, measures, self.span)
-        small = _windowed(without_keys_in(rows, self.large, group), group, order, measures)
-        large = _in_blocks(with_keys_in(rows, self.large, group), group, order, measures, self.span)
-        return small.unionByName(large)
+        small, large = (join_to_one(rows, self.large, group, how) for how in ("anti", "semi"))
+        return _windowed(small, group, order, measures).unionByName(
+            _in_blocks(large, group, order, measures, self.span)
+        )
 
     def with_position(self, rows: DataFrame) -> DataFrame:
         """Add `position`, each row's place in its group, counted from 0."""

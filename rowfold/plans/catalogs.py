@@ -57,7 +57,7 @@ def check_catalogs(entries: DataFrame, tables: Mapping[str, StructType]) -> Data
 
 
 def refreshed_catalogs(entries: DataFrame, tables: Mapping[str, StructType]) -> DataFrame:
-    """Every catalog after a crawl that found `tables`. Tables it did not find keep their entries."""
+    """Every catalog after a crawl that found `tables`. Other tables keep their entries."""
     states = {"created": "verdict = 'missing'", "unchanged": "verdict = 'ok'"}
     found = (
         _entries_for(entries, tables)

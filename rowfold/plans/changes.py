@@ -83,11 +83,11 @@ def documents_as_of(
 
 
 def changed_orders(orders: DataFrame, items: DataFrame, mark: datetime) -> DataFrame:
-    """The orders that, or one of whose items, changed at or after `mark`, with `changed_at`."""
+    """The key and `changed_at` of each order whose row or items changed at or after `mark`."""
     touches = stack(table.select("order_id", "updated_at") for table in (orders, items))
     recent = touches.where(f"updated_at >= {instant_literal(mark)}")
     latest = recent.groupBy("order_id").agg(*named(changed_at="max(updated_at)"))
-    return orders.join(latest, "order_id")
+    return orders.select("order_id").join(latest, "order_id")
 
 
 def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:

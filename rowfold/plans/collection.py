@@ -90,8 +90,8 @@ _CANONICAL = _sorted_fields("", schemas.COLLECTION)
 
 
 def canonical_json(documents: DataFrame) -> DataFrame:
-    """Each document's `body`: compact ASCII JSON with sorted keys and money as text."""
-    return conform(documents, schemas.COLLECTION).select(*named(body=ascii_json(_CANONICAL)))
+    """Each document's `_id` and `body`: compact ASCII JSON with sorted keys and money as text."""
+    return conform(documents, schemas.COLLECTION).select("_id", *named(body=ascii_json(_CANONICAL)))
 
 
 def fingerprint(documents: DataFrame) -> DataFrame:

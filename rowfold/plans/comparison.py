@@ -12,14 +12,13 @@ from rowfold import schemas
 from rowfold.functions.money import adds_up, all_in_cents, exact_decimal, is_money
 from rowfold.functions.sql import first_label, list_length, named, one_if, struct_of
 from rowfold.operators.frames import add_up, with_computed
-from rowfold.operators.keyed import repeated_keys, with_keys_in
+from rowfold.operators.keyed import join_to_one, repeated_keys, with_keys_in
 from rowfold.operators.running import OrderedGroups
 from rowfold.plans import categories, expected
 from rowfold.plans.categories import PAIR_COUNTS, SHARED
 from rowfold.workspace import materialize
 
-SUSPECT = f"{SHARED} AND NOT same_items"
-
+_SUSPECT = f"{SHARED} AND NOT same_items"
 _MONEY_TYPES = {"unit_price": schemas.PRICE, "line_total": schemas.LINE_TOTAL}
 _OWN_LINES = adds_up("lines", "order_total", amount="line_total")
 
@@ -54,7 +53,8 @@ def _target_side(documents: DataFrame) -> DataFrame:
         return f"aggregate(lines, 0L, (digest, item) -> digest ^ xxhash64({fields}))"
 
     respelled = ", ".join(
-        f"string({sql})" if name in _MONEY_TYPES else sql for name, sql in typed_item("item").items()
+        f"string({sql})" if name in _MONEY_TYPES else sql
+        for name, sql in typed_item("item").items()
     )
     as_source_spells = all_in_cents(*(f"lines.{name}" for name in _MONEY_TYPES))
     keys = f"arrays_zip({', '.join(f'lines.{name}' for name in expected.ITEM_ORDER)})"
@@ -101,15 +101,15 @@ def compare_keys(orders: DataFrame, items: DataFrame, documents: DataFrame) -> D
         "stored_items",
         "items_without_id",
         "same_header",
-        "same_items",
         "same_total",
+        f"{_SUSPECT} AS suspect",
     )
 
 
 def key_tally(compared: DataFrame) -> DataFrame:
-    """One row with all that the first pass counts, and the number of `suspects` that it leaves."""
+    """One row with all that the first pass counts."""
     # Lines that equal the source's add up to the source's total, so both checks come out alike.
-    checks = f"CASE WHEN NOT ({SHARED}) THEN 0 WHEN same_items THEN 2 ELSE 1 END"
+    checks = f"CASE WHEN suspect THEN 1 WHEN {SHARED} THEN 2 ELSE 0 END"
     totals = {n: f"{checks} * {sql}" for n, sql in categories.total_counts("same_total").items()}
     totals["invalid_summary"] += " + nvl(items_without_id, 0)"
     figures = named(
@@ -117,7 +117,6 @@ def key_tally(compared: DataFrame) -> DataFrame:
         **totals,
         normalization=one_if(f"{SHARED} AND NOT same_header"),
         deleted_order_present=one_if("is_deleted"),
-        suspects=one_if(SUSPECT),
     )
     return add_up([compared.select(*figures)]).select("*", *named(**categories.COUNT_DIFFERENCES))
 
@@ -125,7 +124,7 @@ def key_tally(compared: DataFrame) -> DataFrame:
 def collection_tally(items: DataFrame, documents: DataFrame) -> DataFrame:
     """One row with the faults that span documents: embedded deleted items, and repeated keys."""
     embedded = documents.selectExpr("explode(items.id) AS order_item_id")
-    deleted = with_keys_in(embedded, expected.flagged(items), ["order_item_id"]).distinct()
+    deleted = join_to_one(embedded, expected.flagged(items), ["order_item_id"], "semi").distinct()
     repeated = repeated_keys(documents, ["document_id"])
     return add_up(
         [
@@ -140,9 +139,10 @@ def _compare_items(suspects: DataFrame, items: DataFrame, documents: DataFrame)
 
     Items are paired by position, up to the end of the shorter list.
     """
-    wanted = with_keys_in(expected.expected_items(items), suspects, ["order_id"])
+    wanted = join_to_one(expected.expected_items(items), suspects, ["order_id"], "semi")
+    sizes = suspects.selectExpr("order_id", "expected_items AS size")
     source = (
-        OrderedGroups.measure(wanted, ["order_id"], expected.ITEM_ORDER)
+        OrderedGroups.measure(wanted, ["order_id"], expected.ITEM_ORDER, sizes)
         .with_position(wanted)
         .select("order_id", "position", *named(wanted=struct_of(**expected.ITEM_TEXT)))
     )
@@ -181,7 +181,7 @@ def suspect_tally(suspects: DataFrame, items: DataFrame, documents: DataFrame) -
 
 def item_mismatches(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
     """For each document whose item list is wrong, its counts in the categories about items."""
-    differing = _matched(orders, items, documents).where(SUSPECT)
+    differing = _matched(orders, items, documents).where(_SUSPECT)
     suspects = differing.select("order_id", "expected_items", "stored_items")
     return _compare_items(materialize(suspects, "suspects"), items, documents)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import named, struct_of
 from rowfold.operators.components import connected_components
+from rowfold.operators.keyed import join_to_one
 from rowfold.plans.expected import with_totals
 from rowfold.plans.orders import CUSTOMER_EMAIL, CUSTOMER_NAME, LIVE, STATUS
 
@@ -75,16 +76,17 @@ def identity_groups(orders: DataFrame) -> DataFrame:
         .agg(*named(lowest="min(customer_id)", users="count(*)"))
         .where("users > 1")
     )
-    linked = connected_components(users.join(lowest, "email").select("customer_id", "lowest"))
+    links = join_to_one(users, lowest, ["email"]).select("customer_id", "lowest")
+    linked = connected_components(links).withColumnRenamed("node", "customer_id")
     customers = (
         live.groupBy("customer_id")
         .agg(*named(orders="count(*)"))
-        .join(linked.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .join(linked, "customer_id", "left")
         .selectExpr("customer_id", "nvl(component, customer_id) AS group_id", "orders")
     )
     groups = customers.groupBy("group_id").agg(
         *named(group_customers="count(*)", group_orders="sum(orders)")
     )
-    return customers.join(groups, "group_id").select(
+    return join_to_one(customers, groups, ["group_id"]).select(
         "customer_id", "group_id", "group_customers", "group_orders"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from rowfold.functions.sql import all_labels, first_label, list_length, named, quoted, struct_of
 from rowfold.functions.times import instant_literal
 from rowfold.operators.digests import differing_ranges
-from rowfold.operators.keyed import with_keys_in
+from rowfold.operators.keyed import join_to_one, with_keys_in
 from rowfold.plans import expected
 from rowfold.plans.comparison import load_plan, typed_item
 
@@ -73,7 +73,7 @@ def item_differences(orders: DataFrame, items: DataFrame, documents: DataFrame)
         .where("kind IS NOT NULL")
     )
     shared = with_keys_in(expected.kept(orders), keyed, ["order_id"])
-    return with_keys_in(differences, shared, ["order_id"]).selectExpr(
+    return join_to_one(differences, shared, ["order_id"], "semi").selectExpr(
         "order_id",
         "id AS order_item_id",
         "kind",
@@ -89,12 +89,9 @@ def deleted_items_present(items: DataFrame, documents: DataFrame) -> DataFrame:
         document_count="count(DISTINCT document_id)",
         first_document_id="min(document_id)",
     )
-    return (
-        documents.selectExpr("document_id", "explode(items.id) AS order_item_id")
-        .join(expected.flagged(items), "order_item_id")
-        .groupBy("order_item_id", "order_id")
-        .agg(*figures)
-    )
+    embedded = documents.selectExpr("document_id", "explode(items.id) AS order_item_id")
+    deleted = join_to_one(embedded, expected.flagged(items), ["order_item_id"])
+    return deleted.groupBy("order_item_id", "order_id").agg(*figures)
 
 
 def misplaced_items(items: DataFrame, documents: DataFrame) -> DataFrame:
@@ -111,7 +108,7 @@ def misplaced_items(items: DataFrame, documents: DataFrame) -> DataFrame:
         .where("documents_with_item > 1 OR first_holder IS DISTINCT FROM source_order_id")
     )
     return (
-        embedded.join(strays, "item_id")
+        join_to_one(embedded, strays, ["item_id"])
         .where("document_id IS DISTINCT FROM source_order_id")
         .selectExpr(
             "document_id",

@@ -1,4 +1,4 @@
-"""Judge the keyed actions that operators request. `refusal` says why one is refused, else is null."""
+"""Judge the keyed actions that operators request. `refusal` is null for an accepted one."""
 
 from pyspark.sql import DataFrame
 
@@ -26,9 +26,12 @@ def judge_updates(orders: DataFrame, items: DataFrame, requests: DataFrame) -> D
     of_items = items.selectExpr(
         "order_item_id", "order_id AS item_order", "is_deleted AS item_deleted"
     )
-    with_orders = look_up(requests_of(requests, "update"), of_orders, ["order_id"])
-    return look_up(with_orders, of_items, ["order_item_id"]).select(
-        *requests.columns, *named(refusal=first_label(refusals))
+    asked = requests_of(requests, "update")
+    found_items = look_up(asked.select("request_id", "order_item_id"), of_items, ["order_item_id"])
+    return (
+        look_up(asked, of_orders, ["order_id"])
+        .join(found_items.drop("order_item_id"), "request_id")
+        .select(*requests.columns, *named(refusal=first_label(refusals)))
     )
 
 

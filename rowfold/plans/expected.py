@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import named, struct_of
 from rowfold.operators.frames import stack
-from rowfold.operators.keyed import with_keys_in
+from rowfold.operators.keyed import join_to_one
+from rowfold.operators.nesting import collectable
 
 _UTC_FORMAT = """map('timeZone', 'UTC', 'timestampFormat', "yyyy-MM-dd'T'HH:mm:ss'Z'")"""
 
@@ -36,7 +37,7 @@ ITEM = {
 ITEM_ORDER = ("line_number", "id")
 
 # The columns of `expected_items` as a document spells them, with money as text.
-ITEM_TEXT = {name: name for name in ITEM} | {m: f"string({m})" for m in ("unit_price", "line_total")}
+ITEM_TEXT = {n: f"string({n})" if n in ("unit_price", "line_total") else n for n in ITEM}
 
 
 def kept(rows: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def expected_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
     listed = f"sort_array(array_agg(struct({', '.join(ITEM_ORDER)}, {item} AS item))).item"
     customer = {name: HEADER[f"customer.{name}"] for name in ("id", "name", "email")}
     live = kept(orders)
-    return with_totals(live, with_keys_in(items, live, ["order_id"]), listed=listed).select(
+    members = collectable(kept(items), live.select("order_id"))
+    return with_totals(live, members, listed=listed).select(
         "order_id",
         *named(
             customer=struct_of(**customer),
@@ -87,7 +89,7 @@ def expected_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def left_out_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The rows that no document holds: deleted orders, deleted items, and items they hide."""
-    hidden = with_keys_in(kept(items), flagged(orders), ["order_id"])
+    hidden = join_to_one(kept(items), flagged(orders), ["order_id"], "semi")
     kinds = {
         "deleted_order": (flagged(orders), "order_id"),
         "deleted_item": (flagged(items), "order_item_id"),

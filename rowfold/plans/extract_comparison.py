@@ -6,7 +6,7 @@ extract is as parallel as many small ones.
 
 from pyspark.sql import DataFrame
 
-from rowfold.functions.json import json_integer, json_money
+from rowfold.functions.json import json_integer, json_money, json_part
 from rowfold.functions.money import adds_up, same_money
 from rowfold.functions.sql import list_length, named, one_if, quoted, struct_of
 from rowfold.operators.frames import add_up, stack, with_computed
@@ -43,12 +43,13 @@ def reconcile_extracts(lines: DataFrame, manifests: DataFrame) -> DataFrame:
     failed = boundary.selectExpr("extract_id", "boundary_error AS failed")
     figures = {name: f"IF(failed, 0, nvl({name}, 0))" for name in (*COUNTS, *CATEGORIES)}
     figures["boundary_error"] = one_if("failed")
-    return _reports(failed.join(tally, "extract_id", "left").select("extract_id", *named(**figures)))
+    judged = failed.join(tally, "extract_id", "left")
+    return _reports(judged.select("extract_id", *named(**figures)))
 
 
 def _comparable_lines(lines: DataFrame) -> DataFrame:
     """All lines in one shape, with every check done that needs no other line."""
-    common = ["line_id", "extract_id", "list_name", "record_key", *named(readable="isnotnull(value)")]
+    common = [*_KEY, "line_id", "list_name", *named(readable="value IS NOT NULL")]
     source = extracts.with_source_checks(extracts.keyed(SOURCE.records(lines))).select(
         *common,
         *named(**_comparable(SOURCE, migration=quoted(to_json(MIGRATION)))),
@@ -58,7 +59,9 @@ def _comparable_lines(lines: DataFrame) -> DataFrame:
     )
     integers = {
         "item_ids": f"transform(record.items.id, id -> {json_integer('id')})",
-        "line_numbers": f"transform(array_compact(record.items), i -> {json_integer('i.lineNumber')})",
+        "line_numbers": (
+            f"transform(array_compact(record.items), item -> {json_integer('item.lineNumber')})"
+        ),
     }
     target = with_computed(
         extracts.keyed(TARGET.records(lines)),
@@ -86,7 +89,7 @@ def _text(value: str) -> str:
 
 
 def _member_text(name: str) -> str:
-    return _text(f"try_variant_get(value, '$.{name}')")
+    return _text(json_part("value", name))
 
 
 def _comparable(side: RecordList, migration: str) -> dict[str, str]:
@@ -182,7 +185,9 @@ def _deleted_counts(records: DataFrame, kept: DataFrame) -> DataFrame:
             "extract_id", "explode(item_ids) AS record_key", "true AS is_item", "1 AS stored"
         ),
     ]
-    counts = named(deleted_order_present=one_if("NOT is_item"), deleted_item_present=one_if("is_item"))
+    counts = named(
+        deleted_order_present=one_if("NOT is_item"), deleted_item_present=one_if("is_item")
+    )
     return (
         add_up(mentions, by=[*_KEY, "is_item"])
         .where("record_key IS NOT NULL AND listed > 0 AND stored > 0")

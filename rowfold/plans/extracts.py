@@ -12,16 +12,17 @@ from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, Stru
 
 from rowfold import schemas
 from rowfold.functions.json import (
-    json_as,
     json_digits,
     json_integer,
     json_money,
+    json_part,
     json_string,
     parse_json,
 )
 from rowfold.functions.money import adds_up, canonical_money, is_money
 from rowfold.functions.sql import first_label, list_length, named, one_if, struct_of
 from rowfold.operators.frames import add_up, with_computed
+from rowfold.operators.keyed import join_to_one
 from rowfold.workspace import materialize
 
 
@@ -47,7 +48,7 @@ class RecordList:
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The list's lines with `value`, the parsed body, and `record`, null unless an object."""
-        shaped = json_as("value", _variants(self.schema))
+        shaped = json_part("value", shape=_variants(self.schema))
         return with_computed(parsed(lines.where(self.holds)), record=shaped)
 
 
@@ -59,7 +60,7 @@ DELETED_ITEM = "list_name = 'deleted_item_ids'"
 
 
 def parsed(lines: DataFrame) -> DataFrame:
-    """Add `value`, the body as a variant, which is null if the line is unreadable.
+    """Add `value`, the parsed body, which is null if the line is unreadable.
 
     JSON lets an object repeat a member, and the last one counts. Spark accepts that only by a
     session setting, which is therefore switched on here.
@@ -71,10 +72,10 @@ def parsed(lines: DataFrame) -> DataFrame:
 def keyed(values: DataFrame) -> DataFrame:
     """Add `record_key` to parsed lines: a JSON integer within 64 bits, or else null."""
     members = " ".join(
-        f"WHEN {side.holds} THEN try_variant_get(value, '$.{side.schema[0].name}')"
+        f"WHEN {side.holds} THEN {json_part('value', side.schema[0].name)}"
         for side in (SOURCE, TARGET)
     )
-    found = values.select("*", *named(key_value=f"CASE {members} ELSE value END"))
+    found = values.select("*", *named(key_value=f"CASE {members} ELSE {json_part('value')} END"))
     return with_computed(found, record_key=json_integer("key_value")).drop("key_value")
 
 
@@ -173,7 +174,7 @@ def first_wins_index(lines: DataFrame) -> DataFrame:
         "kept": "line_id = kept_line_id",
         **{side.repeat: side.holds for side in (SOURCE, TARGET)},
     }
-    return keys.join(firsts, key, "left").select(
+    return join_to_one(keys, firsts, key, "left").select(
         "line_id", *key, *named(verdict=first_label(verdicts)), "kept_line_id"
     )
 
@@ -193,7 +194,7 @@ _DECLARED_TARGET = {
 
 def line_sizes(lines: DataFrame) -> DataFrame:
     """For each line, whether it is `readable`, and the `item_count` of its list if it has one."""
-    items = "try_variant_get(value, '$.items', 'array<variant>')"
+    items = json_part("value", "items", "array<struct<id:variant>>")
     return parsed(lines).selectExpr(
         "extract_id",
         "list_name",

@@ -10,7 +10,8 @@ from rowfold.functions.sql import any_null, quoted, struct_of
 from rowfold.functions.text import full_name, normalize_email, normalize_status, trim_text
 from rowfold.functions.times import utc_text
 from rowfold.operators.constraints import Constraints
-from rowfold.operators.nesting import DocumentModel, live_children, nest
+from rowfold.operators.keyed import join_to_one
+from rowfold.operators.nesting import MOST_CHILDREN, DocumentModel, live_children, nest
 from rowfold.operators.relation import Relation
 from rowfold.operators.rules import FamilyRule, Fault, RowRule, RuleSet, Side, UniqueRule
 
@@ -101,10 +102,25 @@ ITEM_CONSTRAINTS = Constraints(
 
 
 def order_documents(
-    orders: DataFrame, items: DataFrame, scope: Sequence[str] = (), keep_childless: bool = False
+    orders: DataFrame, items: DataFrame, most_items: int | None = MOST_CHILDREN
 ) -> DataFrame:
     """One document per live order that has a live item. Validation is up to the caller."""
-    return nest(replace(ORDER_DOCUMENT, keep_childless=keep_childless), orders, items, scope)
+    return nest(ORDER_DOCUMENT, orders, items, most_children=most_items)
+
+
+def documents_for(
+    keys: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    scope: Sequence[str] = (),
+    keep_childless: bool = False,
+) -> DataFrame:
+    """The documents of only the rows that match the distinct `keys` in all of their columns.
+
+    Keys that are a small written table are broadcast, so that neither large table is shuffled.
+    """
+    chosen = (join_to_one(table, keys, keys.columns, "semi") for table in (orders, items))
+    return nest(replace(ORDER_DOCUMENT, keep_childless=keep_childless), *chosen, scope)
 
 
 def migrated_items(orders: DataFrame, items: DataFrame) -> DataFrame:

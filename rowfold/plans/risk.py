@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import named
 from rowfold.functions.times import parse_utc_text
+from rowfold.operators.keyed import join_to_one
 from rowfold.plans import expected
 
 # A coarser group's rate weighs as much as this many documents.
 PRIOR_WEIGHT = 20
 
-_WEEK_SECONDS = 7 * 24 * 3600
+_WEEK_OF_UPDATE = f"unix_seconds({parse_utc_text('updated_at')}) DIV (7 * 24 * 3600)"
 
 # A missing or malformed value is a group of its own, and often a telling one.
 _FEATURES = {
     "status_group": "nvl(concat('=', status), 'none')",
-    "week": f"nvl(string(unix_seconds({parse_utc_text('updated_at')}) DIV {_WEEK_SECONDS}), 'none')",
+    "week": f"nvl(string({_WEEK_OF_UPDATE}), 'none')",
 }
 
 
@@ -55,5 +56,6 @@ def scored(model: DataFrame, documents: DataFrame) -> DataFrame:
     )
     by_status = model.where("week IS NULL").drop("week")
     for counts, group in ((by_status, ["status_group"]), (model, list(_FEATURES))):
-        rows = rows.join(counts, group, "left").select(*documents.columns, *_FEATURES, *refined)
+        rows = join_to_one(rows, counts, group, "left")
+        rows = rows.select(*documents.columns, *_FEATURES, *refined)
     return rows.drop(*_FEATURES)

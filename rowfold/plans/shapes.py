@@ -29,6 +29,7 @@ def shape_clusters(orders: DataFrame, items: DataFrame, most: int, seed: int = 0
         for number, (x, y) in enumerate(_centres(points, most, seed))
     )
     assigned = points.selectExpr("*", f"inline(array(array_min(array({choices}))))")
+    # One row per cluster, and so small enough to broadcast.
     typical = assigned.groupBy("cluster_no").agg(
         *named(order_id="min(struct(distance, order_id)).order_id", representative="true")
     )
@@ -42,11 +43,12 @@ def shape_clusters(orders: DataFrame, items: DataFrame, most: int, seed: int = 0
 def _centres(points: DataFrame, most: int, seed: int) -> Sequence[tuple[float, float]]:
     """K-means on the weighted means of grid cells, so that its iterations never read the orders."""
     extent = points.agg(*named(**{axis: f"max({axis}) - min({axis})" for axis in _AXES})).first()
-    if None in extent:
+    if extent.log_items is None:
         return [(0.0, 0.0)]
     cell = {f"{axis}_cell": f"floor({axis} * {GRID / (extent[axis] or 1)}D)" for axis in _AXES}
-    mean = f"array({', '.join(f'nvl(avg({axis}), 0)' for axis in _AXES)})"
-    cells = points.groupBy(*named(**cell)).agg(*named(features=mean, orders="count(*)"))
+    means = named(**{axis: f"avg({axis})" for axis in _AXES}, orders="count(*)")
+    cells = materialize(points.groupBy(*named(**cell)).agg(*means), "shape-grid")
+    features = f"array({', '.join(f'nvl({axis}, 0)' for axis in _AXES)}) AS features"
     learner = KMeans(k=most, weightCol="orders", seed=seed, initSteps=1, maxIter=10, solver="row")
-    model = learner.fit(materialize(cells, "shape-grid"))
+    model = learner.fit(cells.selectExpr(features, "orders"))
     return sorted({(float(x), float(y)) for x, y in model.clusterCenters()})

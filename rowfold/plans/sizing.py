@@ -1,9 +1,10 @@
 """Know the source before moving it: what normalization changes, and where the volume lies."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from rowfold.functions import bson
 from rowfold.functions.sql import named, quoted, struct_of
 from rowfold.functions.text import normalize_email, normalize_status, trim_text
 from rowfold.operators.frames import stack
@@ -86,6 +87,33 @@ def order_pages(orders: DataFrame, items: DataFrame, page_size: int) -> DataFram
     )
 
 
+def document_sizes(orders: DataFrame, items: DataFrame, limit: int) -> DataFrame:
+    """The exact BSON size of each document, and whether it is within `limit` bytes.
+
+    Sizes add up, so no document is built: this also measures the orders too large to be one.
+    """
+
+    def measured(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+        shaped = rows.where(LIVE).select("order_id", *named(value=struct_of(**fields)))
+        size = bson.value_bytes("value", shaped.schema["value"].dataType)
+        return shaped.select("order_id", *named(size=size))
+
+    header = dict(ORDER_DOCUMENT.fields, orderTotal="0BD")
+    del header["items"]
+    lists = (
+        measured(items, ORDER_DOCUMENT.element)
+        .groupBy("order_id")
+        .agg(*named(item_count="count(*)", content="sum(size)"))
+    )
+    whole = f"size + {bson.member_bytes('items', bson.array_bytes('item_count', 'content'))}"
+    return (
+        measured(orders, header)
+        .join(lists, "order_id")
+        .selectExpr("order_id AS _id", "item_count", f"{whole} AS bson_bytes")
+        .selectExpr("*", f"bson_bytes <= {limit} AS fits")
+    )
+
+
 def order_sizes(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The `item_count` and `order_total` of each order that becomes a document."""
     return with_totals(orders.where(LIVE).select("order_id"), items).where("item_count > 0")
@@ -125,7 +153,10 @@ def _measures(rows: DataFrame, **values: str) -> DataFrame:
 
 def hot_keys(orders: DataFrame, items: DataFrame, share: float) -> DataFrame:
     """The customers, products and orders that hold at least `share` of their table's rows."""
-    keys = [_measures(orders, customer_id="customer_id"), _measures(items, sku=SKU, order_id="order_id")]
+    keys = [
+        _measures(orders, customer_id="customer_id"),
+        _measures(items, sku=SKU, order_id="order_id"),
+    ]
     return frequent_values(stack(keys), share).withColumnsRenamed(
         {"measure": "key_name", "value": "key_value"}
     )
@@ -141,7 +172,9 @@ def distinct_keys(orders: DataFrame, items: DataFrame, documents: DataFrame) ->
             _measures(migrated_items(orders, items), item_ids="order_item_id", skus=SKU),
         ],
         "target": [
-            _measures(documents, orders="document_id", customers="customer.id", emails="customer.email"),
+            _measures(
+                documents, orders="document_id", customers="customer.id", emails="customer.email"
+            ),
             _measures(embedded, item_ids="id", skus="sku"),
         ],
     }

@@ -6,7 +6,7 @@ from pyspark.sql.types import DecimalType
 from rowfold.functions.money import exact_decimal
 from rowfold.functions.sql import list_length, named, one_if
 from rowfold.operators.frames import add_up
-from rowfold.operators.keyed import with_keys_in
+from rowfold.operators.keyed import join_to_one
 from rowfold.plans import expected
 from rowfold.plans.categories import COUNT_DIFFERENCES
 
@@ -14,19 +14,24 @@ from rowfold.plans.categories import COUNT_DIFFERENCES
 _USABLE_TOTAL = DecimalType(32, 2)
 
 
-def count_invariants(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row: live and deleted source rows, documents, embedded items, and the differences."""
+def row_counts(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
+    """One row: the live and the deleted source rows, the documents and their embedded items."""
     live = expected.with_totals(expected.kept(orders), items)
-    embedded_ids = documents.selectExpr("explode(items.id) AS id").dropna().distinct()
-    figures = [
-        live.selectExpr("1L AS active_source_orders", "item_count AS active_source_items"),
-        expected.flagged(orders).selectExpr("1L AS deleted_orders"),
-        expected.flagged(items).selectExpr("1L AS deleted_items"),
-        documents.select(
-            *named(target_documents="1L", target_embedded_items=list_length("items.id"))
-        ),
-        embedded_ids.selectExpr("1L AS distinct_embedded_ids"),
-    ]
+    stored = named(target_documents="1L", target_embedded_items=list_length("items.id"))
+    return add_up(
+        [
+            live.selectExpr("1L AS active_source_orders", "item_count AS active_source_items"),
+            expected.flagged(orders).selectExpr("1L AS deleted_orders"),
+            expected.flagged(items).selectExpr("1L AS deleted_items"),
+            documents.select(*stored),
+        ]
+    )
+
+
+def count_invariants(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
+    """The row counts, the number of distinct embedded ids, and by how much the sides differ."""
+    ids = documents.selectExpr("explode(items.id) AS id").dropna().distinct()
+    figures = [row_counts(orders, items, documents), ids.selectExpr("1L AS distinct_embedded_ids")]
     return add_up(figures).select("*", *named(**COUNT_DIFFERENCES))
 
 
@@ -68,7 +73,7 @@ def product_totals(orders: DataFrame, items: DataFrame, documents: DataFrame) ->
         .groupBy("document_id", "sku")
         .agg(*named(target_lines="count(*)", target_documents="1L", target_units="sum(quantity)"))
     )
-    live = with_keys_in(source, expected.kept(orders), ["order_id"])
+    live = join_to_one(source, expected.kept(orders), ["order_id"], "semi")
     pairs = [
         ("source_lines", "target_lines"),
         ("source_orders", "target_documents"),

@@ -3,18 +3,16 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
 
 from rowfold import schemas
 from rowfold.errors import GuardError, SourceRuleError
 from rowfold.functions.sql import first_label, named, one_if, quoted
 from rowfold.operators.frames import add_up, stack
-from rowfold.operators.keyed import repeated_keys, with_keys_in, without_keys_in
-from rowfold.plans.orders import LINE_TOTAL, LIVE, ORDER_LINES, SOURCE_RULES
-
-# A document is one row, and Spark holds a row in at most 2 GB.
-MOST_ITEMS_PER_DOCUMENT = 10_000_000
+from rowfold.operators.keyed import join_to_one, repeated_keys, with_keys_in
+from rowfold.operators.nesting import MOST_CHILDREN, TOO_LARGE
+from rowfold.plans.orders import LINE_TOTAL, LIVE, ORDER_LINES, SOURCE_RULES, order_documents
 
 AUDIT_FIGURES = (
     "orders_total",
@@ -31,19 +29,19 @@ AUDIT_FIGURES = (
 _DELIVERED_ORDER = ["batch_id", "order_id"]
 
 
-def require_valid(
-    orders: DataFrame, items: DataFrame, most_items: int = MOST_ITEMS_PER_DOCUMENT
-) -> Row:
-    """Raise the first broken rule's message, or return the figures of `RuleSet.verdicts`.
+def validated_documents(
+    orders: DataFrame, items: DataFrame, most_items: int = MOST_CHILDREN
+) -> tuple[DataFrame, int]:
+    """The order documents and their number, or `SourceRuleError` for the first broken rule.
 
-    The same pass proves that every order fits in a document, before any task tries to collect it.
+    The pass that checks the rules also shows that every order fits in a document.
     """
     verdict = SOURCE_RULES.verdicts(orders, items).first()
     if verdict.message:
         raise SourceRuleError(verdict.message)
     if verdict.most_children > most_items:
-        raise SourceRuleError("order too large for one document; split it into pages")
-    return verdict
+        raise SourceRuleError(TOO_LARGE)
+    return order_documents(orders, items, most_items=None), verdict.live_parent_rows
 
 
 def batch_verdicts(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -140,7 +138,7 @@ def _duplicates(
         first_row_id="min(row_id)",
     )
     return (
-        with_keys_in(rows, repeated_keys(rows, ["key"]), ["key"])
+        join_to_one(rows, repeated_keys(rows, ["key"]), ["key"], "semi")
         .groupBy("key.key_id", "key.line_number")
         .agg(*figures)
         .select(*named(key_kind=quoted(kind)), "*")
@@ -150,18 +148,11 @@ def _duplicates(
 def orphan_items(orders: DataFrame, items: DataFrame, source_orders: DataFrame) -> DataFrame:
     """Live items delivered without their order, and where else that order is found."""
     delivered = orders.select(*_DELIVERED_ORDER).distinct()
-    places = {"source": "in_source", "other_batch": "in_any_batch"}
-    return (
-        without_keys_in(items.where(LIVE), delivered, _DELIVERED_ORDER)
-        .join(source_orders.selectExpr("order_id", "true AS in_source"), "order_id", "left")
-        .join(orders.selectExpr("order_id", "true AS in_any_batch").distinct(), "order_id", "left")
-        .select(
-            "row_id",
-            "batch_id",
-            "order_item_id",
-            "order_id",
-            *named(parent_found=first_label(places, "nowhere")),
-        )
+    orphans = join_to_one(items.where(LIVE), delivered, _DELIVERED_ORDER, "anti")
+    known = [source_orders.selectExpr("order_id", "1 AS in_source"), orders.select("order_id")]
+    places = first_label({"source": "in_source > 0", "other_batch": "in_source = 0"}, "nowhere")
+    return join_to_one(orphans, add_up(known, by=["order_id"]), ["order_id"], "left").select(
+        "row_id", "batch_id", "order_item_id", "order_id", *named(parent_found=places)
     )
 
 
@@ -171,8 +162,7 @@ def childless_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
         *named(all_items="count(*)", live_items=f"count_if({LIVE})")
     )
     return (
-        orders.where(LIVE)
-        .join(children, _DELIVERED_ORDER, "left")
+        join_to_one(orders.where(LIVE), children, _DELIVERED_ORDER, "left")
         .where("nvl(live_items, 0) = 0")
         .selectExpr("row_id", *_DELIVERED_ORDER, "nvl(all_items, 0) AS other_items")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import any_null, struct_of
 from rowfold.functions.text import normalize_status, trim_text
-from rowfold.operators.keyed import with_keys_in
+from rowfold.operators.keyed import join_to_one
 from rowfold.operators.nesting import DocumentModel, nest
 from rowfold.operators.relation import Relation
 from rowfold.operators.rules import FamilyRule, Fault, RowRule, RuleSet, Side, UniqueRule
@@ -76,10 +76,9 @@ def _priced(lines: DataFrame) -> DataFrame:
 def order_documents(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One document per order, with its customer's name looked up."""
     names = customers.selectExpr("c_custkey AS o_custkey", "c_name")
-    return nest(ORDER_DOCUMENT, orders.join(names, "o_custkey", "left"), _priced(lines))
+    return nest(ORDER_DOCUMENT, join_to_one(orders, names, ["o_custkey"], "left"), _priced(lines))
 
 
 def customer_documents(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One document per customer, holding their orders, which in turn hold their lines."""
-    owned = with_keys_in(orders, customers.selectExpr("c_custkey AS o_custkey"), ["o_custkey"])
-    return nest(CUSTOMER_DOCUMENT, customers, nest(_EMBEDDED_ORDER, owned, _priced(lines)))
+    return nest(CUSTOMER_DOCUMENT, customers, nest(_EMBEDDED_ORDER, orders, _priced(lines)))

@@ -92,7 +92,7 @@ def stream_dedup_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_transaction_join(spark: SparkSession, folder: str, salts: int = 8) -> DataFrame:
+def stream_transaction_join(spark: SparkSession, folder: str, salts: int = 4) -> DataFrame:
     """The pairs of order and item changes that were committed together."""
     backlog, streams = _feeds(spark, folder, *FEEDS)
     path, pairs = new_folder(spark, "transactions"), feeds.transaction_pairs(*streams, salts)

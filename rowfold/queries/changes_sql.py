@@ -98,11 +98,12 @@ FROM (
         OVER (PARTITION BY order_id ORDER BY committed_at) AS burst
     FROM (
         SELECT *, epoch_us(committed_at)
-            - lag(epoch_us(committed_at)) OVER (PARTITION BY order_id ORDER BY committed_at) AS pause
+            - epoch_us(lag(committed_at) OVER (PARTITION BY order_id ORDER BY committed_at))
+            AS pause
         FROM {_CHANGES} WHERE order_id IS NOT NULL))
 GROUP BY order_id, burst"""
 
-_NULL_COLUMNS = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in ITEM_COLUMNS.split(", "))
+_NULL_COLUMNS = ", ".join(f"if({c} IS NULL, '{c}', NULL)" for c in ITEM_COLUMNS.split(", "))
 
 STREAM_DEDUP_CHANGES = f"""
 SELECT DISTINCT change_id, op, order_item_id, committed_at,

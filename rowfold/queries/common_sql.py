@@ -23,7 +23,8 @@ def exact(money: str) -> str:
 def whole_cents(money: str, precision: int) -> str:
     """Money as a decimal with two places, or null if that would round or overflow."""
     cents = f"regexp_extract({exact(money)}::VARCHAR, '^(-?[0-9]+)0{{58}}$|^(0)$', ['a', 'b'])"
-    return f"try_cast(try_cast({cents}.a || {cents}.b AS DECIMAL(35)) * 0.01 AS DECIMAL({precision}, 2))"
+    amount = f"try_cast({cents}.a || {cents}.b AS DECIMAL(35)) * 0.01"
+    return f"try_cast({amount} AS DECIMAL({precision}, 2))"
 
 
 def any_null(columns: str) -> str:

@@ -9,6 +9,14 @@ from rowfold.workspace import new_folder
 
 _WAREHOUSE = ("customer", "orders", "lineitem")
 
+# The largest document that MongoDB stores.
+MOST_DOCUMENT_BYTES = 16 * 1024 * 1024
+
+
+def document_sizes(spark: SparkSession, folder: str, limit: int = MOST_DOCUMENT_BYTES) -> DataFrame:
+    """How many bytes each order would take in the document store, and whether it would fit."""
+    return sizing.document_sizes(*read_tables(spark, folder, *SOURCE), limit)
+
 
 def split_large_orders(spark: SparkSession, folder: str, page_size: int = 50) -> DataFrame:
     """Each order's items in numbered pages, so that no document grows without bound."""

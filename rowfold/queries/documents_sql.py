@@ -18,7 +18,8 @@ SELECT order_id AS _id, page_no, (count(*) OVER (PARTITION BY order_id))::INT AS
     list({EMBEDDED_ITEM} ORDER BY place) AS items, sum({LINE_TOTAL}) AS page_total,
     sum(page_total) OVER (PARTITION BY order_id) AS order_total
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY line_number, order_item_id) AS place,
+    SELECT *,
+        row_number() OVER (PARTITION BY order_id ORDER BY line_number, order_item_id) AS place,
         ((place + 49) // 50)::INT AS page_no
     FROM {MIGRATED_ITEMS})
 GROUP BY order_id, page_no"""
@@ -38,7 +39,8 @@ _ORDERS_WITH_LINES = """(
         SELECT l_orderkey, sum(amount) AS total,
             list(struct_pack(line_number := l_linenumber, part_id := l_partkey, amount) ORDER BY
                 l_linenumber NULLS FIRST, l_partkey NULLS FIRST, amount NULLS FIRST) AS lines
-        FROM (SELECT *, try_cast(l_extendedprice::VARCHAR AS DECIMAL(12, 2)) AS amount FROM lineitem)
+        FROM (SELECT *, try_cast(l_extendedprice::VARCHAR AS DECIMAL(12, 2)) AS amount
+            FROM lineitem)
         GROUP BY l_orderkey) ON l_orderkey = o_orderkey)"""
 
 NEST_SHARED_ORDERS = f"""

@@ -58,7 +58,8 @@ def drift_risk_model(spark: SparkSession, folder: str, hold_out_every: int = 5)
     """The risk that each held-out document is outdated, by a saved model fitted on all others."""
     examples = risk.labelled(*read_tables(spark, folder, "source_orders", "stored_documents"))
     held_out = f"pmod(document_id, {hold_out_every}) = 0"
-    model = write_table(risk.fit(examples.where(f"NOT {held_out}")), new_folder(spark, "risk-model"))
+    fitted = risk.fit(examples.where(f"NOT {held_out}"))
+    model = write_table(fitted, new_folder(spark, "risk-model"))
     return risk.scored(model, examples.where(held_out)).select("document_id", "outdated", "risk")
 
 

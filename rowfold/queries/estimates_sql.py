@@ -19,6 +19,7 @@ BALANCED_KEY_RANGES = """
 SELECT range_no, min(order_id) AS first_order_id, max(order_id) AS last_order_id,
     count(DISTINCT order_id) AS order_count, count(*) AS item_count
 FROM (
-    SELECT order_id, (64 * (rank() OVER (ORDER BY order_id) - 1) // count(*) OVER ())::INT AS range_no
+    SELECT order_id,
+        (64 * (rank() OVER (ORDER BY order_id) - 1) // count(*) OVER ())::INT AS range_no
     FROM source_order_items)
 GROUP BY range_no"""

@@ -1,11 +1,12 @@
-"""Untrusted JSON summaries that other parties send for reconciliation."""
+"""JSON summaries of a source and its target: reading untrusted ones, and writing our own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfold.jobs import exports
 from rowfold.operators.census import field_census
 from rowfold.plans import extract_comparison, extracts
-from rowfold.sources.catalog import read_tables
+from rowfold.plans.categories import CATEGORIES
+from rowfold.sources.catalog import BOTH_SIDES, read_tables
 from rowfold.workspace import new_folder, write_table
 
 
@@ -20,6 +21,27 @@ def reconcile_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(reports, new_folder(spark, "extract-reports"))
 
 
+def _exported(spark: SparkSession, folder: str) -> list[DataFrame]:
+    sides = read_tables(spark, folder, *BOTH_SIDES)
+    return exports.export_summaries(*sides, extract_id=1, folder=new_folder(spark, "summaries"))
+
+
+def export_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's own source and collection, written as the JSON lines of one extract."""
+    lines, _ = _exported(spark, folder)
+    return lines
+
+
+def reconcile_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The mismatches by category that a third party finds in the exported summaries alone.
+
+    This takes another route than `reconcile_target`, through JSON and without any digest, and
+    must come to the same counts.
+    """
+    report = extract_comparison.reconcile_extracts(*_exported(spark, folder))
+    return report.unpivot([], list(CATEGORIES), "category", "n").where("n > 0")
+
+
 def extract_boundary_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each extract can be read and has the counts that its manifest declares."""
     (manifests,) = read_tables(spark, folder, "extract_manifests")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfold import schemas
-from rowfold.functions.sql import first_label, named
 from rowfold.jobs import deliveries, discovery, edits
+from rowfold.operators.frames import stack
+from rowfold.operators.keyed import join_to_one
 from rowfold.plans.expected import with_totals
 from rowfold.sources.catalog import SOURCE, STAGED, KeyRanges, dataset_catalog, read_tables
 from rowfold.sources.folder import FolderTable
@@ -21,17 +22,20 @@ def _working_copy(spark: SparkSession, folder: str, purpose: str) -> tuple[Sourc
 def _with_outcome(table: FolderTable, written: DataFrame) -> DataFrame:
     """The table after its first upsert, saying what happened to each row."""
     key = list(table.key)
-    before = table.initial.selectExpr(*key, "true AS existed")
-    touched = written.selectExpr(*key, "true AS written").join(before, key, "left")
-    outcome = first_label({"overwritten": "existed", "inserted": "written"}, "kept")
-    rows = table.read().join(touched, key, "left")
-    return rows.select(*table.schema.names, *named(outcome=outcome))
+    touched = stack(
+        written.select(*key).join(table.initial, key, how).selectExpr("*", f"'{name}' AS outcome")
+        for name, how in (("overwritten", "semi"), ("inserted", "anti"))
+    )
+    return table.read().join(touched, key, "left").fillna({"outcome": "kept"})
 
 
 def scan_table(
-    spark: SparkSession, folder: str, ranges: int | None = None, bounds: tuple[int, int] | None = None
+    spark: SparkSession,
+    folder: str,
+    ranges: int | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """A staged copy of the item table, taken in key ranges: by default one per shuffle partition."""
+    """A staged copy of the item table, read in key ranges: by default one per shuffle task."""
     count = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return discovery.stage_table(
         dataset_catalog(spark, folder),
@@ -80,19 +84,17 @@ def update_rows(spark: SparkSession, folder: str) -> DataFrame:
         rows = table.read().join(requested, list(table.key), "left")
         return rows.withColumnsRenamed({c: f"{kind}_{c}" for c in ("updated_at", "request_id")})
 
-    return (
-        edited(copy.items, item_edits, "item")
-        .join(edited(copy.orders, order_edits, "order"), "order_id", "left")
-        .select(
-            "order_item_id",
-            "order_id",
-            "quantity",
-            "item_updated_at",
-            "order_status",
-            "order_updated_at",
-            "item_request_id",
-            "order_request_id",
-        )
+    items = edited(copy.items, item_edits, "item")
+    orders = edited(copy.orders, order_edits, "order")
+    return join_to_one(items, orders, ["order_id"], "left").select(
+        "order_item_id",
+        "order_id",
+        "quantity",
+        "item_updated_at",
+        "order_status",
+        "order_updated_at",
+        "item_request_id",
+        "order_request_id",
     )
 
 

@@ -38,7 +38,8 @@ def _items_after_upsert(items: str) -> str:
             AND order_id IN (SELECT order_id FROM ({UPSERT_ORDERS}))
         QUALIFY row_id = max(row_id) OVER (PARTITION BY order_item_id)"""
     winners = f"""FROM (
-            FROM ({candidates}) QUALIFY row_id = min(row_id) OVER (PARTITION BY order_id, line_number)
+            FROM ({candidates})
+            QUALIFY row_id = min(row_id) OVER (PARTITION BY order_id, line_number)
         ) c WHERE NOT EXISTS (FROM {items} s WHERE s.order_id = c.order_id
             AND s.line_number = c.line_number AND s.order_item_id != c.order_item_id)"""
     return _upserted(items, winners, "order_item_id", ITEM_COLUMNS)
@@ -66,7 +67,8 @@ WITH faults(batch_id, has_null, fails_check, key_taken, line_taken, orphan) AS (
     FROM staged_orders r
     UNION ALL
     SELECT batch_id, {any_null(ITEM_VALUES)}, quantity <= 0 OR unit_price < 0,
-        {_taken("order_items", "order_item_id")}, {_taken("order_items", "order_id", "line_number")},
+        {_taken("order_items", "order_item_id")},
+        {_taken("order_items", "order_id", "line_number")},
         order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM source_orders)
             AND NOT EXISTS (FROM staged_orders x
                 WHERE x.batch_id = r.batch_id AND x.order_id = r.order_id)

@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowfold.operators.frames import conform, stack
-from rowfold.operators.keyed import last_per_key, merge
+from rowfold.operators.keyed import last_per_key, merge, with_keys_in, without_keys_in
 from rowfold.schemas import FLAG, joined, struct
 from rowfold.sources.files import Journal
-
-VERSIONS = "_versions"
+from rowfold.workspace import materialize
 
 # Beyond this many, the change sets of a table are folded into one, so that reading stays cheap.
 MOST_CHANGE_SETS = 8
@@ -34,7 +33,7 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._versions = Journal(spark, f"{path}/{VERSIONS}")
+        self._versions = Journal(spark, f"{path}/_versions")
         self._draft: dict[str, Any] | None = None
 
     def table(
@@ -93,9 +92,21 @@ class FolderTable:
         """Make `rows` the whole table."""
         self._write(self._typed(rows), after=[])
 
+    def compact(self) -> None:
+        """Fold all change sets into a new full copy; worth doing once they rival its size."""
+        self.replace(self.read())
+
     def load(self, rows: DataFrame) -> None:
-        """Insert or replace by key and write a new full copy: for batches as large as the table."""
-        self.replace(merge(self.read(), self._typed(rows), self.key))
+        """Insert or replace by key and write a new full copy: for batches as large as the table.
+
+        Few old rows outlive such a batch. Finding their keys first spares the table a shuffle.
+        """
+        rows = self._typed(rows)
+        if self.initial is not None or self.exists():
+            old = self.read()
+            kept = materialize(without_keys_in(old.select(*self.key), rows, self.key), "kept-keys")
+            rows = rows.unionByName(with_keys_in(old, kept, self.key))
+        self.replace(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace by key, writing only the given rows."""

@@ -1,5 +1,7 @@
 """Read landing folders as streams, and work off tables that have piled up through them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 from rowfold.actions import side_by_side
 from rowfold.sources import files
 from rowfold.streaming.runner import catch_up
-from rowfold.workspace import write_table
+from rowfold.workspace import SplitTable
 
 
 def read_landing(
@@ -39,24 +41,20 @@ class Backlog:
 
     def work_off(self, *writers: DataStreamWriter) -> None:
         """Land one instalment of every table after the other, and let the jobs catch up."""
-        side_by_side(self._spark, *(lambda name=name: self._split(name) for name in self._tables))
+        waiting = side_by_side(self._spark, *(partial(self._split, name) for name in self._tables))
         for number in range(self._instalments):
-            for name in self._tables:
-                part = f"{self._waiting(name)}/instalment={number}"
-                if files.exists(self._spark, part):
+            for name, table in zip(self._tables, waiting, strict=True):
+                if part := table.folder(number):
                     files.publish(self._spark, part, f"{self._landing(name)}/{number}")
             catch_up(self._spark, *writers)
 
-    def _split(self, name: str) -> None:
+    def _split(self, name: str) -> SplitTable:
         rows, arrival = self._tables[name]
         shares = ", ".join(f"{n / self._instalments}D" for n in range(1, self._instalments + 1))
         ends = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0]
         number = " + ".join(["0", *(f"IF({arrival} > {end}, 1, 0)" for end in (ends or [])[:-1])])
         numbered = rows.selectExpr("*", f"{number} AS instalment")
-        write_table(numbered, self._waiting(name), split_by="instalment")
-
-    def _waiting(self, name: str) -> str:
-        return f"{self._folder}/waiting/{name}"
+        return SplitTable(numbered, "instalment", f"{self._folder}/waiting/{name}").write()
 
     def _landing(self, name: str) -> str:
         return f"{self._folder}/landing/{name}"

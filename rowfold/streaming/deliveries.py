@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from rowfold import schemas
 from rowfold.actions import side_by_side
 from rowfold.operators.frames import add_up, stack
-from rowfold.operators.keyed import last_per_key, look_up, with_keys_in, without_keys_in
-from rowfold.plans.orders import order_documents
+from rowfold.operators.keyed import join_to_one, last_per_key, look_up, with_keys_in
+from rowfold.plans.orders import documents_for
 from rowfold.plans.validation import batch_verdicts
 from rowfold.schemas import BIGINT, FLAG, INT, TEXT
 from rowfold.sources.folder import TableFolder
@@ -54,7 +54,9 @@ class DeliveryLoader:
     ) -> DataStreamWriter:
         """The stream that does the loading."""
         arrivals = stack(
-            rows.selectExpr("batch_id", f"'{part}' AS part", f"{row_id} AS row_id", f"struct(*) AS `{part}`")
+            rows.selectExpr(
+                "batch_id", f"'{part}' AS part", f"{row_id} AS row_id", f"struct(*) AS `{part}`"
+            )
             for part, rows, row_id in (
                 ("order", orders, "row_id"),
                 ("item", items, "row_id"),
@@ -64,7 +66,7 @@ class DeliveryLoader:
         return applying_to(arrivals, self._folder, self._apply, "append")
 
     def _apply(self, arrivals: DataFrame) -> None:
-        unjudged = without_keys_in(arrivals, self.verdicts.read(), ["batch_id"])
+        unjudged = join_to_one(arrivals, self.verdicts.read(), ["batch_id"], "anti")
         pending = self.waiting.read().unionByName(unjudged).dropDuplicates(_ARRIVAL_KEY)
         pending = materialize(pending, "pending-deliveries")
         orders, items, manifests = (
@@ -72,12 +74,13 @@ class DeliveryLoader:
         )
         whole = with_keys_in(batch_verdicts(orders, items), manifests, MANIFESTS.names)
         judged = materialize(whole, "judged-deliveries")
-        sound = with_keys_in(orders, judged.where("passed"), ["batch_id"])
+        sound = judged.where("passed").select("batch_id")
+        incomplete = join_to_one(pending, judged, ["batch_id"], "anti")
         side_by_side(
             self._folder.spark,
-            lambda: self._load(order_documents(sound, items, scope=["batch_id"])),
+            lambda: self._load(documents_for(sound, orders, items, scope=["batch_id"])),
             lambda: self.verdicts.upsert(judged),
-            lambda: self.waiting.replace(without_keys_in(pending, judged, ["batch_id"])),
+            lambda: self.waiting.replace(incomplete),
         )
 
     def _load(self, built: DataFrame) -> None:

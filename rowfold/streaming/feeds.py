@@ -1,4 +1,4 @@
-"""Land, join and watch the change feeds themselves. Each change counts once, however often it comes."""
+"""Land, join and watch the change feeds. Each change counts once, however often it comes."""
 
 from datetime import timedelta
 
@@ -110,7 +110,8 @@ class EditBursts:
     )
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta):
-        self.table = TableFolder(spark, path).table("bursts", ["order_id", "first_at"], self._COLUMNS)
+        key = ["order_id", "first_at"]
+        self.table = TableFolder(spark, path).table("bursts", key, self._COLUMNS)
         self._gap = gap // timedelta(microseconds=1)
 
     def following(self, order_changes: DataFrame, item_changes: DataFrame) -> DataStreamWriter:

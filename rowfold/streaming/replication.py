@@ -14,7 +14,7 @@ from rowfold.functions.sql import quoted
 from rowfold.operators.frames import stack
 from rowfold.operators.keyed import last_per_key, with_keys_in
 from rowfold.plans.changes import IS_DELETE, ITEM_FEED, ORDER_FEED, Feed
-from rowfold.plans.orders import order_documents
+from rowfold.plans.orders import documents_for, order_documents
 from rowfold.schemas import BIGINT, INSTANT, TEXT
 from rowfold.sources.folder import TableFolder
 from rowfold.sources.relational import SourceCopy
@@ -109,6 +109,6 @@ class LiveDocuments:
             lambda: orders.merge(of_orders, IS_DELETE),
             lambda: items.merge(of_items, IS_DELETE),
         )
-        rebuilt = order_documents(with_keys_in(orders.read(), affected, ["order_id"]), items.read())
+        rebuilt = documents_for(affected, orders.read(), items.read())
         outcome = affected.selectExpr("order_id AS _id").join(rebuilt, "_id", "left")
         self.table.merge(outcome, removes="items IS NULL")

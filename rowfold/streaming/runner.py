@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowfold.sources.folder import TableFolder
-from rowfold.workspace import new_folder
+from rowfold.workspace import is_local, new_folder
 
 # State grows with the feed, so it is kept on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -22,10 +22,14 @@ def start(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuer
 
     A stream copies the settings when it starts, so the session is left as it was.
     """
-    added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine gains nothing from 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    added = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in added:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         return [writer.start() for writer in writers]
     finally:
         for name in added:

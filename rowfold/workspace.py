@@ -7,10 +7,18 @@ Nothing is ever removed from it: a returned DataFrame may still be reading those
 import re
 import tempfile
 import uuid
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfold.errors import RowfoldError
+from rowfold.sources.files import exists
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RowfoldError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rowfold-"))
     return context.getCheckpointDir()
@@ -30,12 +38,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rowfold/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
-    """Write `rows` as Parquet to a path that must not exist yet, and return what it holds.
-
-    With `split_by`, each value of that column gets a subfolder of its own, in the same one pass.
-    """
-    rows.write.parquet(path, partitionBy=split_by)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to a path that must not exist yet, and return what it holds."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -45,3 +50,33 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     A written table, unlike `checkpoint()`, keeps column pruning and gives joins its real size.
     """
     return write_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+@dataclass(frozen=True)
+class SplitTable:
+    """Rows that one pass writes into a subfolder for each value of `column`, a flag or a number."""
+
+    rows: DataFrame
+    column: str
+    path: str
+
+    def write(self) -> Self:
+        """Write the rows; the path must not exist yet."""
+        self.rows.write.parquet(self.path, partitionBy=self.column)
+        return self
+
+    def folder(self, value: bool | int) -> str | None:
+        """The subfolder of a value, or None if no row has it."""
+        folder = f"{self.path}/{self.column}={str(value).lower()}"
+        return folder if exists(self.rows.sparkSession, folder) else None
+
+    def whole(self) -> DataFrame:
+        """All written rows."""
+        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(self.path)
+
+    def part(self, value: bool | int) -> DataFrame:
+        """The written rows with that value. Read on their own, they show a join their real size."""
+        if folder := self.folder(value):
+            columns = self.rows.drop(self.column).schema
+            return self.rows.sparkSession.read.schema(columns).parquet(folder)
+        return self.whole().drop(self.column).limit(0)

@@ -115,22 +115,26 @@ def _document_faults(wanted, stored) -> Iterator[str]:
     ours, theirs = ([x for x in elements(side) if type(x) is dict] for side in (wanted, stored))
     numbers = [integer(line.get("lineNumber")) for line in theirs]
     stamped = wanted | {"migration": {"source": "postgresql", "mode": "snapshot"}}
+    shared = ("customer", "status", "migration")
     flags = {
         "per_order_item_count": len(elements(wanted)) != len(elements(stored)),
         "item_keys": [_values(line, "id", "line_number") for line in ours]
         != [_values(line, "id", "lineNumber") for line in theirs],
         "line_ordering": None in numbers or numbers != sorted(numbers),
-        "normalization": _values(stamped, "customer", "ordered_at", "updated_at", "status", "migration")
-        != _values(stored, "customer", "orderedAt", "updatedAt", "status", "migration"),
+        "normalization": _values(stamped, "ordered_at", "updated_at", *shared)
+        != _values(stored, "orderedAt", "updatedAt", *shared),
     }
     yield from (category for category, raised in flags.items() if raised)
     for side in (wanted, stored):
         yield from _unusable(side, lambda line: type(line) is dict)
     for a, b in zip(ours, theirs, strict=False):
         goods = _values(a, "id", "line_number", "sku", "quantity")
-        yield from _unless_equal(goods, _values(b, "id", "lineNumber", "sku", "quantity"), "item_values")
-        yield from _unless_equal(amount(a.get("unit_price")), amount(b.get("unitPrice")), "item_values")
-        yield from _unless_equal(amount(a.get("line_total")), amount(b.get("lineTotal")), "line_total")
+        found = _values(b, "id", "lineNumber", "sku", "quantity")
+        yield from _unless_equal(goods, found, "item_values")
+        prices = amount(a.get("unit_price")), amount(b.get("unitPrice"))
+        yield from _unless_equal(*prices, "item_values")
+        line_totals = amount(a.get("line_total")), amount(b.get("lineTotal"))
+        yield from _unless_equal(*line_totals, "line_total")
     totals = [amount(line.get("lineTotal")) for line in theirs]
     for other in (None if None in totals else sum(totals), amount(wanted.get("order_total"))):
         yield from _unless_equal(amount(stored.get("orderTotal")), other, "order_total")
@@ -139,7 +143,7 @@ def _document_faults(wanted, stored) -> Iterator[str]:
 def reconciled(lists) -> tuple[dict, dict]:
     """The four counts and the mismatches of one readable extract."""
     source, target = firsts(lists, "orders"), firsts(lists, "documents")
-    keys = {name: [integer(member(r, field)) for r in lists[name]] for name, field in KEY_FIELDS.items()}
+    keys = {n: [integer(member(r, field)) for r in lists[n]] for n, field in KEY_FIELDS.items()}
     keys |= {n: list(map(integer, lists[n])) for n in ("deleted_order_ids", "deleted_item_ids")}
     held = [integer(member(x, "id")) for record in target.values() for x in elements(record)]
     wanted_items = sum(len(elements(record)) for record in source.values())

@@ -115,7 +115,7 @@ _BATCHES = [
     ([order(66)], [item(660, 66, 1, is_deleted=True)]),
     (
         [order(67), order(67, is_deleted=True), order(10, order_status=" ")],
-        [item(670, 67, 1, price="0.00"), item(670, 67, 1, -1, is_deleted=True), item(100, 10, 1, 4)],
+        [item(670, 67, 1, price="0"), item(670, 67, 1, -1, is_deleted=True), item(100, 10, 1, 4)],
     ),
     ([order(68)], [item(680, 68, 1), item(681, 11, 3)]),
 ]
@@ -207,7 +207,8 @@ def _extracts() -> list:
         {"orders": [expected], "documents": [stored]},
         {"orders": [as_summary(huge)], "documents": [as_json_document(huge)]},
         {"orders": [expected, expected | {"status": "X"}], "documents": [stored, {"_id": 1}] * 2},
-        {"documents": [stored], "deleted_orders": [1, 1, *_ODD_VALUES], "deleted_items": [10, "11"]},
+        {"documents": [stored], "deleted_orders": [1, 1, *_ODD_VALUES]},
+        {"documents": [stored], "deleted_items": [10, "11"]},
         {"documents": [{"_id": 2**53}, {"_id": 2**53 + 1}], "deleted_orders": [2**53 + 1]},
         {"documents": list(map(Raw, _UNREADABLE)), "deleted_orders": [Raw("1 2"), Raw(" 5\n")]},
         {"documents": [Raw('{"_id":1,"_ID":3,"\\u005fid":2,"orderTotal":-0,"a":{"b":[[1e2]]}}')]},

@@ -21,7 +21,8 @@ def run(spark, capsys):
 
 
 def test_a_stale_document_is_found_and_removed(run, tmp_path):
-    before = write_folder(tmp_path / "a", source_orders=[order(1), order(2)], source_order_items=ITEMS)
+    earlier = [order(1), order(2)]
+    before = write_folder(tmp_path / "a", source_orders=earlier, source_order_items=ITEMS)
     later = [order(1), order(2, is_deleted=True)]
     after = write_folder(tmp_path / "b", source_orders=later, source_order_items=ITEMS)
     target, report = ["--target", f"{tmp_path}/target"], ["--report", f"{tmp_path}/report.json"]

@@ -9,15 +9,17 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 
 from rowfold import schemas
 from rowfold.errors import GuardError, SourceRuleError
 from rowfold.jobs import exports
 from rowfold.plans import comparison, validation
 from rowfold.plans.orders import ORDER_LINES, SOURCE_RULES, order_documents
-from rowfold.queries.documents import export_documents
+from rowfold.queries.documents import document_sizes, export_documents
+from rowfold.queries.loads_sql import BUILD_DOCUMENTS
 from rowfold.sources.collection import as_stored
-from tests.results import assert_same_rows, by_key, rows_of, table
+from tests.results import assert_same_rows, by_key, rows_of, run_sql, table
 from tests.rows import (
     START_TEXT,
     Raw,
@@ -86,8 +88,8 @@ def test_each_fault_is_refused_with_its_own_message(spark):
         ("null required item value", [], [item(90, 1, 9, updated_at=None)]),
         ("active order without active items", [order(9)], [item(90, 9, 1, is_deleted=True)]),
     ]
-    orders = frame(spark, schemas.STAGED_ORDERS, delivered(*(ORDERS + case[1] for case in cases)))
-    items = frame(spark, schemas.STAGED_ORDER_ITEMS, delivered(*(ITEMS + case[2] for case in cases)))
+    orders = frame(spark, schemas.STAGED_ORDERS, delivered(*(ORDERS + o for _, o, _ in cases)))
+    items = frame(spark, schemas.STAGED_ORDER_ITEMS, delivered(*(ITEMS + i for _, _, i in cases)))
     verdicts = sorted(validation.batch_verdicts(orders, items).collect())
     assert [verdict.message for verdict in verdicts] == [case[0] for case in cases]
 
@@ -96,14 +98,18 @@ def test_overflow_is_reported_instead_of_aborting_the_job(spark):
     orders, items = source(spark, ORDERS, ITEMS)
     wider = items.withColumn("quantity", items.quantity.cast("bigint") * 100)
     with pytest.raises(SourceRuleError, match="^null or overflow line total$"):
-        validation.require_valid(orders, wider)
+        validation.validated_documents(orders, wider)
     narrow = replace(SOURCE_RULES, relation=replace(ORDER_LINES, total_type="decimal(10,2)"))
     assert narrow.verdicts(orders, items).first().message == "null or overflow order total"
 
 
 def test_an_order_too_large_for_one_row_is_refused_before_it_is_collected(spark):
     with pytest.raises(SourceRuleError, match="pages"):
-        validation.require_valid(*source(spark, ORDERS, ITEMS), most_items=1)
+        validation.validated_documents(*source(spark, ORDERS, ITEMS), most_items=1)
+    with pytest.raises(Py4JJavaError, match="pages"):
+        order_documents(*source(spark, ORDERS, ITEMS), most_items=1).collect()
+    without_it = order_documents(*source(spark, ORDERS[1:], ITEMS), most_items=1)
+    assert by_key(without_it, "_id").keys() == {2}
 
 
 def test_an_audit_names_the_figures_that_are_not_as_expected(spark):
@@ -141,6 +147,31 @@ def test_built_documents_agree_with_the_independent_expectation(spark, families,
     assert actions == ["unchanged"] * len(families)
 
 
+def bson_payload(value) -> bytes:
+    """A value laid out as in BSON, with zeros in place of all numbers, lengths and type tags."""
+    if isinstance(value, list):
+        value = {str(index): element for index, element in enumerate(value)}
+    if isinstance(value, str):
+        return bytes(4) + value.encode() + b"\0"
+    widths = {"_id": 8, "id": 8, "lineNumber": 4, "quantity": 4}
+    widths |= dict.fromkeys(["unitPrice", "lineTotal", "orderTotal"], 16)
+    members = (
+        b"\0%s\0%s" % (name.encode(), bytes(widths[name]) if name in widths else bson_payload(part))
+        for name, part in value.items()
+    )
+    return bytes(4) + b"".join(members) + b"\0"
+
+
+def test_document_sizes_are_those_of_the_encoded_documents(spark, data_folder):
+    assert len(bson_payload({"hello": "world"})) == 22
+    expected = [
+        {"_id": d["_id"], "item_count": len(d["items"]), "bson_bytes": size, "fits": size <= 1000}
+        for d in run_sql(data_folder, BUILD_DOCUMENTS).to_pylist()
+        for size in [len(bson_payload(d))]
+    ]
+    assert_same_rows(rows_of(document_sizes(spark, data_folder, limit=1000)), expected)
+
+
 def test_exported_lines_are_canonical_json(spark, data_folder):
     expected = []
     for stored in table(data_folder, "stored_documents"):

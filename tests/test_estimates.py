@@ -53,7 +53,8 @@ def test_distinct_keys_are_within_five_percent(spark, folder):
         ("target", "emails"): {c["email"] for c in customers},
         ("target", "skus"): {i["sku"] for i in embedded},
     }
-    found = {row[:2]: row.estimate for row in estimates.approx_distinct_keys(spark, folder).collect()}
+    rows = estimates.approx_distinct_keys(spark, folder).collect()
+    found = {(row.side, row.measure): row.estimate for row in rows}
     exact = {key: len(distinct - {None}) for key, distinct in values.items()}
     assert found == pytest.approx(exact, rel=0.05)
 
@@ -98,14 +99,16 @@ def test_a_sample_estimates_the_true_shares(spark, folder):
     rows = estimates.sampled_reconciliation(spark, folder).collect()
     n = sum(row.sampled_orders for row in rows)
     assert abs(n - total / 10) <= 1.5 * math.sqrt(total) + 1
-    assert sorted(row[:3] for row in rows) == [(a, total, n) for a in ("insert", "replace", "unchanged")]
+    assert sorted(row.action for row in rows) == ["insert", "replace", "unchanged"]
+    assert {(row.population, row.sample_size) for row in rows} == {(total, n)}
     for row in rows if n else ():
         p = actions[row.action] / total
         assert abs(row.estimated_share - p) <= 5 * math.sqrt(p * (1 - p) / n) + 1 / n
 
 
 def test_each_order_has_its_nearest_centre_and_each_cluster_one_representative(spark, folder):
-    rows, totals = by_key(estimates.order_shape_clusters(spark, folder), "order_id"), line_totals(folder)
+    rows = by_key(estimates.order_shape_clusters(spark, folder), "order_id")
+    totals = line_totals(folder)
     points = {key: (math.log(len(t)), math.log1p(sum(t))) for key, t in totals.items()}
     centres = {r["cluster_no"]: (r["centre_items"], r["centre_total"]) for r in rows.values()}
     assert rows.keys() == points.keys() and centres.keys() <= set(range(8))
@@ -124,7 +127,7 @@ def test_each_order_has_its_nearest_centre_and_each_cluster_one_representative(s
 
 
 def test_risk_ranks_held_out_documents(spark, generated):
-    current = {key: o["order_status"].strip(" ").upper() for key, o in live_orders(generated).items()}
+    current = {k: o["order_status"].strip(" ").upper() for k, o in live_orders(generated).items()}
     labels = {
         d["document_id"]: d["status"] is None or current.get(d["document_id"]) != d["status"]
         for d in table(generated, "stored_documents")
@@ -132,7 +135,8 @@ def test_risk_ranks_held_out_documents(spark, generated):
     }
     rows = by_key(estimates.drift_risk_model(spark, generated), "document_id")
     assert {key: row["outdated"] for key, row in rows.items()} == labels
-    outdated, fine = ([r["risk"] for r in rows.values() if r["outdated"] is y] for y in (True, False))
+    outdated = [row["risk"] for row in rows.values() if row["outdated"]]
+    fine = [row["risk"] for row in rows.values() if not row["outdated"]]
     assert fmean((a > b) + (a == b) / 2 for a in outdated for b in fine) >= 0.85
 
 

@@ -7,9 +7,10 @@ import pytest
 
 from rowfold.plans.categories import CATEGORIES, COUNTS
 from rowfold.queries import extracts
+from rowfold.queries.reconciliation_sql import EXPECTED_DOCUMENTS
 from tests import by_hand
 from tests.by_hand import amount, decode, elements, integer, member
-from tests.results import assert_same_rows, rows_of, table
+from tests.results import assert_same_rows, rows_of, run_sql, table
 
 
 @pytest.fixture
@@ -49,6 +50,19 @@ def test_reconcile_extracts(spark, data_folder, lines, manifests):
     assert_same_rows(rows_of(extracts.reconcile_extracts(spark, data_folder)), expected)
 
 
+def test_exported_summaries_read_back_as_the_tables(spark, data_folder):
+    lists = by_hand.by_extract(rows_of(extracts.export_summaries(spark, data_folder)))[1]
+    wanted = run_sql(data_folder, f"{EXPECTED_DOCUMENTS} ORDER BY order_id").to_pylist()
+    assert lists["orders"] == wanted
+    stored = sorted(d["document_id"] for d in table(data_folder, "stored_documents"))
+    assert [record["_id"] for record in lists["documents"]] == stored
+    for name, source, key in (
+        ("deleted_order_ids", "source_orders", "order_id"),
+        ("deleted_item_ids", "source_order_items", "order_item_id"),
+    ):
+        assert lists[name] == sorted(r[key] for r in table(data_folder, source) if r["is_deleted"])
+
+
 def test_boundary_check(spark, data_folder, lines, manifests):
     lists = by_hand.by_extract(lines)
     expected = [

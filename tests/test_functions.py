@@ -3,7 +3,6 @@
 import json
 import random
 from datetime import UTC, datetime
-from decimal import Decimal
 from fractions import Fraction
 from itertools import product
 
@@ -62,7 +61,8 @@ def test_money_equality_ignores_scale_and_never_rounds(spark):
 def test_exact_decimal_neither_rounds_nor_overflows(spark, precision, scale):
     def fitting(value):
         units = None if value is None else value * 10**scale
-        return value if units is not None and units.denominator == 1 and abs(units) < 10**precision else None
+        fits = units is not None and units.denominator == 1 and abs(units) < 10**precision
+        return value if fits else None
 
     found = on_texts(spark, MONEY, money.exact_decimal("t", DecimalType(precision, scale)))
     assert found == [fitting(amount(spelling)) for spelling in MONEY]
@@ -89,7 +89,8 @@ def test_sums_are_exact_at_any_scale(spark, quantity):
 def test_only_spaces_are_trimmed_and_case_mapping_covers_unicode(spark):
     texts = [" \tStraße\u00a0 ", "İ", "  "]
     assert on_texts(spark, texts, text.normalize_status("t")) == ["\tSTRASSE\u00a0", "İ", ""]
-    assert on_texts(spark, texts, text.normalize_email("t")) == [t.strip(" ").lower() for t in texts]
+    emails = [t.strip(" ").lower() for t in texts]
+    assert on_texts(spark, texts, text.normalize_email("t")) == emails
     assert on_texts(spark, ["  "], text.full_name("t", "' Morrow '")) == [" Morrow"]
 
 
@@ -100,7 +101,8 @@ def test_utc_text_round_trips_through_a_change_of_the_clocks(spark):
         for hour in range(8)
     ]
     texts = [f"{instant:%Y-%m-%dT%H:%M:%SZ}" for instant in instants]
-    assert evaluate(spark, "t timestamp", [{"t": t} for t in instants], times.utc_text("t")) == texts
+    rows = [{"t": instant} for instant in instants]
+    assert evaluate(spark, "t timestamp", rows, times.utc_text("t")) == texts
     parsed = on_texts(spark, texts, times.parse_utc_text("t"))
     assert parsed == [instant.replace(microsecond=0) for instant in instants]
 
@@ -120,8 +122,9 @@ def test_ascii_json_is_the_standard_encoding(spark, texts):
 
 
 def test_json_readers_take_only_their_own_type(spark):
-    bodies = ["4", "4.0", "4e0", '"4"', "true", "null", "9" * 50, "9" * 20 + ".0", "4 4", f'"{"9" * 20}"']
-    value = json_sql.parse_json("t")
+    bodies = ["4", "4.0", "4e0", '"4"', "true", "null", "4 4"]
+    bodies += ["9" * 50, "9" * 20 + ".0", f'"{"9" * 20}"']
+    value = json_sql.json_part(json_sql.parse_json("t"))
     readers = f"array({json_sql.json_digits(value)}, {json_sql.json_string(value)})"
     found = dict(zip(bodies, on_texts(spark, bodies, readers), strict=True))
     assert {body: read for body, read in found.items() if any(read)} == {

@@ -12,8 +12,14 @@ from rowfold.operators.components import connected_components
 from rowfold.operators.digests import differing_ranges, table_digest
 from rowfold.operators.running import OrderedGroups, Running
 from rowfold.operators.sketches import distinct_estimates, frequent_values
-from rowfold.queries import changes, changes_sql, documents, documents_sql
-from rowfold.queries import reconciliation, reconciliation_sql
+from rowfold.queries import (
+    changes,
+    changes_sql,
+    documents,
+    documents_sql,
+    reconciliation,
+    reconciliation_sql,
+)
 from tests import edge_cases
 from tests.results import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import at, change, frame, order, write_folder
@@ -58,9 +64,9 @@ def test_running_aggregates_cross_blocks_and_levels(spark, tiny_blocks, group):
 def test_splitting_a_hot_order_changes_no_result(spark, tmp_path, tiny_blocks, query, sql):
     chance, tables = random.Random(2), edge_cases.tables()
     busy = [
-        change(n, "update", order(10, order_status=chance.choice("ab")), at(minutes=n), at(hours=hour))
+        change(n, "update", order(10, order_status=status), at(minutes=n), at(hours=hour))
         for n in range(20, 44)
-        for hour in [chance.randrange(9)]
+        for status, hour in [(chance.choice("ab"), chance.randrange(9))]
     ]
     outdated = edge_cases.STORED_DOCUMENTS[4] | {"document_id": 6}
     tables["order_changes"] = [*tables["order_changes"], *busy]
@@ -114,7 +120,8 @@ def test_table_digest_ignores_layout_but_not_repeats(spark):
 
 def test_ranges_differ_even_where_their_totals_cancel(spark):
     def side(sizes):
-        return frame(spark, "key bigint, size int", [{"key": k, "size": n} for k, n in sizes.items()])
+        rows = [{"key": key, "size": size} for key, size in sizes.items()]
+        return frame(spark, "key bigint, size int", rows)
 
     found = differing_ranges(side({-3: 1, -4: 2, 40: 1}), side({-3: 2, -4: 1, 40: 1}), [16, 4])
     assert sorted(map(tuple, found.collect())) == [(4, -4, 2, 3, 2, 3), (16, -16, 2, 3, 2, 3)]

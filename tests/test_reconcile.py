@@ -50,7 +50,10 @@ FAULTS = [
         [FIRST | {"items": LINES[::-1]}],
         {"item_keys": 1, "line_ordering": 1, "item_values": 4, "line_total": 2},
     ),
-    ([FIRST | {"customer": FIRST["customer"] | {"email": "Ilka@shop.example"}}], {"normalization": 1}),
+    (
+        [FIRST | {"customer": FIRST["customer"] | {"email": "Ilka@shop.example"}}],
+        {"normalization": 1},
+    ),
     (
         [FIRST, document(404, [embedded(9, 1)], "10.00")],
         {"active_order_count": 1, "active_item_count": 1, "stale_target": 1}
@@ -92,7 +95,8 @@ def folder(tmp_path):
 def reconciled(spark, folder, target="stored_documents"):
     path = Path(folder, "reports", "report.json")
     stored = ParquetDocuments(spark, f"{folder}/{target}.parquet")
-    return reconcile(dataset_catalog(spark, folder), stored, str(path)).exit_status, path.read_text()
+    report = reconcile(dataset_catalog(spark, folder), stored, str(path))
+    return report.exit_status, path.read_text()
 
 
 def test_a_clean_report_is_compact_sorted_and_holds_only_counts(spark, folder):

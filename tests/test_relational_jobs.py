@@ -68,7 +68,8 @@ def test_a_faulty_order_is_quarantined_whole_and_unchanged(spark, tmp_path):
     tables = staged(spark, ([order(3), order(4)], [item(30, 3, 1), *faulty]))
     deliveries.quarantine_and_build(*tables, str(tmp_path))
     assert column(spark.read.parquet(f"{tmp_path}/documents"), "_id", "batch_id") == {3: 1}
-    assert column(spark.read.parquet(f"{tmp_path}/quarantined_orders"), "order_id", "rule_no") == {4: 10}
+    refused = spark.read.parquet(f"{tmp_path}/quarantined_orders")
+    assert column(refused, "order_id", "rule_no") == {4: 10}
     aside = spark.read.parquet(f"{tmp_path}/quarantined_items")
     assert_same_rows(rows_of(aside.select(*schemas.ORDER_ITEMS.names)), faulty)
     assert column(aside, "order_item_id", "message")[50] == "null item business key"
@@ -90,7 +91,9 @@ def test_refused_updates_are_reported_with_their_reason(spark, copy, tmp_path):
 
 def test_an_update_that_misses_one_table_changes_neither(spark, copy, tmp_path, monkeypatch):
     update = FolderTable.update
-    monkeypatch.setattr(FolderTable, "update", lambda t, rows: t.name == "orders" and update(t, rows))
+    monkeypatch.setattr(
+        FolderTable, "update", lambda table, rows: table is copy.orders and update(table, rows)
+    )
     requests = frame(spark, schemas.EDIT_REQUESTS, [request(1, "update", 1, 10, "sent", 4)])
     with pytest.raises(GuardError, match="0 rows of order_items"):
         edits.update_rows(copy, requests, f"{tmp_path}/verdicts")

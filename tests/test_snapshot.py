@@ -80,7 +80,8 @@ def test_an_unfit_source_writes_nothing(spark, job, unfit, tmp_path):
 
 def test_an_unfit_source_leaves_every_stored_document(spark, unfit):
     assert [row.loaded for row in loads.resume_snapshot(spark, unfit).collect()] == [False] * 3
-    assert [row.stage for row in loads.resolve_stale_target(spark, unfit).collect()] == ["before_load"]
+    (only,) = loads.resolve_stale_target(spark, unfit).collect()
+    assert (only.stage, only.target_documents) == ("before_load", 3)
 
 
 def test_a_stopped_or_crashed_load_goes_on_where_it_was(job, caplog):

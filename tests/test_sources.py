@@ -52,6 +52,9 @@ def test_a_folder_table_changes_by_key_and_readers_keep_their_version(spark, tmp
     table.update(pairs(spark, {2: "set", 1: "stays deleted"}))
     assert content(opened(spark, tmp_path)) == {2: "set", 4: "back"}
     assert len(table.folder.version()["tables"]["pairs"]) == 3
+    table.compact()
+    assert len(table.folder.version()["tables"]["pairs"]) == 1
+    assert content(table) == {2: "set", 4: "back"}
     assert dict(first.collect()) == {1: "a", 2: "b", 3: "c"}
 
 
@@ -104,8 +107,9 @@ def database(spark):
 @pytest.mark.parametrize("kind", ["files", "database"])
 def test_no_row_is_lost_at_between_or_outside_the_bounds(spark, tmp_path, database, kind, bounds):
     files = dataset_catalog(spark, write_folder(tmp_path, source_order_items=ITEMS))
-    source, ranges = {"files": files, "database": database}[kind], KeyRanges("order_item_id", 4, bounds)
-    copy = discovery.stage_table(source, "order_items", schemas.ORDER_ITEMS, ranges, f"{tmp_path}/copy")
+    source = {"files": files, "database": database}[kind]
+    ranges, path = KeyRanges("order_item_id", 4, bounds), f"{tmp_path}/copy"
+    copy = discovery.stage_table(source, "order_items", schemas.ORDER_ITEMS, ranges, path)
     assert_same_rows(rows_of(copy), ITEMS)
     assert len(copy.inputFiles()) > 1
 

@@ -24,9 +24,12 @@ class Landing:
     def __init__(self, spark, path: Path, schema):
         path.mkdir()
         self.stream = read_landing(spark, str(path), schema)
-        self.land = lambda *rows: frame(spark, schema, rows).coalesce(1).write.parquet(
-            str(path), mode="append"
-        )
+        self._spark, self._path = spark, str(path)
+
+    def land(self, *rows):
+        """Add one file with the given rows."""
+        file = frame(self._spark, self.stream.schema, rows).coalesce(1)
+        file.write.parquet(self._path, mode="append")
 
 
 def test_a_micro_batch_counts_once_whether_it_fails_before_or_after_its_write(spark, tmp_path):
@@ -107,7 +110,8 @@ def test_a_batch_waits_until_it_is_whole_and_never_overwrites_a_later_one(spark,
 
     orders.land(*order_rows)
     items.land(item_rows[0], item_rows[0], item_rows[2])
-    manifests.land(*(dict(zip(MANIFESTS.names, m, strict=True)) for m in [(1, 2, 2), (2, 1, 1), (3, 1, 0)]))
+    declared = [(1, 2, 2), (2, 1, 1), (3, 1, 0)]
+    manifests.land(*(dict(zip(MANIFESTS.names, counts, strict=True)) for counts in declared))
     refused = {3: "active order without active items"}
     assert state() == ({2: None} | refused, {1: 2})
 
