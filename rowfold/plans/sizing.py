@@ -139,7 +139,7 @@ def order_quantiles(orders: DataFrame, items: DataFrame, permilles: Sequence[int
         .selectExpr(
             "measure",
             "permille",
-            f"IF(permille = 1000, highest, {within}) AS estimate",
+            f"IF(rough = double(highest), highest, {within}) AS estimate",
             "order_count",
         )
     )

@@ -6,12 +6,12 @@ from rowfold.jobs import exports
 from rowfold.operators.census import field_census
 from rowfold.plans import extract_comparison, extracts
 from rowfold.plans.categories import CATEGORIES
-from rowfold.sources.catalog import BOTH_SIDES, read_tables
+from rowfold.sources.catalog import BOTH_SIDES, read_tables, spread
 from rowfold.workspace import new_folder, write_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_tables(spark, folder, "extract_lines")[0]
+    return spread(*read_tables(spark, folder, "extract_lines"))
 
 
 def reconcile_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,8 @@ def reconcile_summaries(spark: SparkSession, folder: str) -> DataFrame:
     This takes another route than `reconcile_target`, through JSON and without any digest, and
     must come to the same counts.
     """
-    report = extract_comparison.reconcile_extracts(*_exported(spark, folder))
+    lines, manifest = _exported(spark, folder)
+    report = extract_comparison.reconcile_extracts(spread(lines), manifest)
     return report.unpivot([], list(CATEGORIES), "category", "n").where("n > 0")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowfold.jobs.reconcile import Fingerprint, reconcile
 from rowfold.plans import comparison, drift, expected, totals
 from rowfold.queries.loads import LAST_LOAD
-from rowfold.sources.catalog import BOTH_SIDES, SOURCE, dataset_catalog, read_tables
+from rowfold.sources.catalog import BOTH_SIDES, SOURCE, dataset_catalog, read_tables, spread
 from rowfold.sources.collection import ParquetDocuments
 from rowfold.sources.files import write_json
 from rowfold.workspace import new_folder
@@ -29,7 +29,7 @@ def fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """Two counts and one digest that stand for the whole collection, as they are published."""
     path = f"{new_folder(spark, 'fingerprint')}/fingerprint.json"
     (documents,) = read_tables(spark, folder, "stored_documents")
-    write_json(spark, path, Fingerprint.of(documents).as_json())
+    write_json(spark, path, Fingerprint.of(spread(documents)).as_json())
     columns = """schema_version int, document_count bigint, embedded_item_count bigint,
         business_sha256 string"""
     return spark.read.json(path, schema=columns)

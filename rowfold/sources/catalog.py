@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rowfold.errors import SchemaMismatchError
 from rowfold.schemas import DECLARED, SOURCE_TABLES
+from rowfold.sources.files import size_of
 from rowfold.workspace import materialize
 
 # The tables of a data folder that are usually read together.
@@ -18,6 +20,9 @@ STAGED = ("staged_orders", "staged_order_items")
 FEEDS = ("order_changes", "order_item_changes")
 BOTH_SIDES = (*SOURCE, "stored_documents")
 
+# The usual size of the smallest part of a Parquet file that a task can read.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The tables `<name>.parquet` of a data folder, each with its declared schema if it has one."""
@@ -29,6 +34,19 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read(name) for name in names]
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table of few row groups out to all cores, ahead of heavy work on each row.
+
+    A large table has splits enough and is returned as it is.
+    """
+    spark, paths = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return table
+    row_groups = sum(size_of(spark, unquote(path)) // _ROW_GROUP_BYTES + 1 for path in paths)
+    return table.repartition(cores) if row_groups < cores else table
+
+
 @dataclass(frozen=True)
 class KeyRanges:
     """How to split a table on an integer column for reading it in parallel.

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

@@ -83,7 +83,7 @@ class FolderTable:
             return self._typed(self.initial)
         if not parts:
             return conform(spark.range(0).selectExpr(*self._nulls()), self.schema).limit(0)
-        copy = spark.read.schema(self.schema).parquet(f"{self.folder.path}/{parts[0]}")
+        copy = spark.read.schema(self.schema).parquet(self._path(parts[0]))
         if len(parts) == 1:
             return copy
         return merge(copy, self._newest(self._change_sets(parts)), self.key, "_removed")
@@ -101,12 +101,17 @@ class FolderTable:
 
         Few old rows outlive such a batch. Finding their keys first spares the table a shuffle.
         """
-        rows = self._typed(rows)
-        if self.initial is not None or self.exists():
+        if self.initial is None and not self.exists():
+            self.replace(rows)
+            return
+        with self.folder.publishing():
             old = self.read()
-            kept = materialize(without_keys_in(old.select(*self.key), rows, self.key), "kept-keys")
-            rows = rows.unionByName(with_keys_in(old, kept, self.key))
-        self.replace(rows)
+            self.replace(rows)
+            kept = without_keys_in(old.select(*self.key), self.read(), self.key)
+            kept = materialize(kept, "kept-keys")
+            if not kept.isEmpty():
+                unpublished = self._path(self._parts()[0])
+                with_keys_in(old, kept, self.key).write.parquet(unpublished, mode="append")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace by key, writing only the given rows."""
@@ -147,12 +152,15 @@ class FolderTable:
     def _nulls(self, but: Sequence[str] = ()) -> list[str]:
         return [f"NULL AS `{name}`" for name in self.schema.names if name not in but]
 
+    def _path(self, part: str) -> str:
+        return f"{self.folder.path}/{part}"
+
     def _parts(self) -> list[str]:
         return self.folder.version()["tables"].get(self.name, [])
 
     def _change_sets(self, parts: Sequence[str]) -> list[DataFrame]:
         reader = self.folder.spark.read.schema(self._change_schema)
-        return [reader.parquet(f"{self.folder.path}/{part}") for part in parts[1:]]
+        return [reader.parquet(self._path(part)) for part in parts[1:]]
 
     def _newest(self, change_sets: Sequence[DataFrame]) -> DataFrame:
         if len(change_sets) == 1:
@@ -163,5 +171,5 @@ class FolderTable:
     def _write(self, rows: DataFrame, after: Sequence[str]) -> None:
         part = f"{self.name}/{uuid.uuid4().hex}"
         with self.folder.publishing():
-            rows.write.parquet(f"{self.folder.path}/{part}")
+            rows.write.parquet(self._path(part))
             self.folder.version()["tables"][self.name] = [*after, part]

@@ -12,11 +12,11 @@ from rowfold import schemas
 from rowfold.actions import side_by_side
 from rowfold.functions.sql import quoted
 from rowfold.operators.frames import stack
-from rowfold.operators.keyed import last_per_key, with_keys_in
+from rowfold.operators.keyed import join_to_one, last_per_key, with_keys_in
 from rowfold.plans.changes import IS_DELETE, ITEM_FEED, ORDER_FEED, Feed
-from rowfold.plans.orders import documents_for, order_documents
+from rowfold.plans.orders import order_documents
 from rowfold.schemas import BIGINT, INSTANT, TEXT
-from rowfold.sources.folder import TableFolder
+from rowfold.sources.folder import FolderTable, TableFolder
 from rowfold.sources.relational import SourceCopy
 from rowfold.streaming.runner import applying_to
 from rowfold.workspace import materialize
@@ -105,10 +105,16 @@ class LiveDocuments:
         touched = changes.select("order_id").union(left.select("order_id")).dropna().distinct()
         affected, *_ = side_by_side(
             self._spark,
-            lambda: materialize(touched, "affected-orders"),
+            lambda: materialize(touched, "affected-keys"),
             lambda: orders.merge(of_orders, IS_DELETE),
             lambda: items.merge(of_items, IS_DELETE),
         )
-        rebuilt = documents_for(affected, orders.read(), items.read())
+
+        def rows_of(table: FolderTable) -> DataFrame:
+            chosen = join_to_one(table.read(), affected, ["order_id"], "semi")
+            return materialize(chosen, f"affected-{table.name}")
+
+        current = side_by_side(self._spark, lambda: rows_of(orders), lambda: rows_of(items))
+        rebuilt = order_documents(*current)
         outcome = affected.selectExpr("order_id AS _id").join(rebuilt, "_id", "left")
         self.table.merge(outcome, removes="items IS NULL")
