@@ -37,8 +37,8 @@ from rowfold.sources.catalog import Catalog, FileCatalog, JdbcCatalog, SessionCa
 from rowfold.sources.collection import (
     Collection,
     Documents,
+    DocumentsAt,
     MongoCollection,
-    ParquetDocuments,
     folder_collection,
 )
 from rowfold.sources.files import read_json, to_json, write_json
@@ -84,9 +84,9 @@ def _collection(spark: SparkSession, args: Namespace) -> Collection:
 
 
 def _documents(spark: SparkSession, args: Namespace) -> Documents:
-    if args.target.endswith(".parquet"):
-        return ParquetDocuments(spark, args.target)
-    return _collection(spark, args)
+    if args.target.startswith("mongodb:"):
+        return _collection(spark, args)
+    return DocumentsAt(spark, args.target)
 
 
 def _state_folder(spark: SparkSession, args: Namespace, kind: str) -> str:

@@ -11,9 +11,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from rowfold.actions import background, side_by_side
+from rowfold.actions import background, count_rows, side_by_side
 from rowfold.errors import GuardError, SchemaMismatchError
-from rowfold.plans import categories, collection, comparison
+from rowfold.plans import categories, collection, comparison, expected
 from rowfold.sources.catalog import Catalog, read_source
 from rowfold.sources.collection import Documents, as_stored
 from rowfold.sources.files import write_json
@@ -99,21 +99,36 @@ class Fingerprint:
 
 
 def compare(orders: DataFrame, items: DataFrame, documents: DataFrame) -> Report:
-    """Compare the source with documents in either spelling. A clean target takes one pass."""
-    spark, stored = orders.sparkSession, as_stored(documents)
-
+    """Compare the source with documents in either spelling. A clean target takes one pass.
+
+    Keys are expected to be unique. If one repeats after all, its surplus rows are counted and the
+    comparison is made again without them.
+    """
+    stored = as_stored(documents)
+    found = _tally(orders, items, stored)
+    if found["repeats"]:
+        single_orders, single_documents = comparison.without_repeats(orders, stored)
+        found = _tally(single_orders, items, single_documents)
+        live_rows, stored_rows = count_rows(expected.kept(orders), stored)
+        found["duplicate_source_key"] = live_rows - found["active_source_orders"]
+        found["duplicate_target_key"] = stored_rows - found["target_documents"]
+    return Report.of(found)
+
+
+def _tally(orders: DataFrame, items: DataFrame, stored: DataFrame) -> Counter:
     def figures(tally: Callable[..., DataFrame], *tables: DataFrame) -> Counter:
         return Counter(tally(*tables).first().asDict())
 
+    spark = orders.sparkSession
     with background(spark) as start:
-        tallies = [start(figures, comparison.collection_tally, items, stored)]
+        tallies = [start(figures, comparison.spanning_tally, orders, items, stored)]
         keys = comparison.compare_keys(orders, items, stored)
         compared = SplitTable(keys, "suspect", new_folder(spark, "compared-keys")).write()
         tallies.append(start(figures, comparison.key_tally, compared.whole()))
         if compared.folder(True):
             suspects = compared.part(True)
             tallies.append(start(figures, comparison.suspect_tally, suspects, items, stored))
-    return Report.of(sum((tally.result() for tally in tallies), Counter()))
+    return sum((tally.result() for tally in tallies), Counter())
 
 
 def reconcile(source: Catalog, target: Documents, report_path: str) -> Report:

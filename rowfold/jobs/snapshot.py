@@ -13,11 +13,14 @@ from rowfold.plans.orders import MIGRATION
 from rowfold.plans.validation import validated_documents
 from rowfold.sources.catalog import Catalog, read_source
 from rowfold.sources.collection import Collection
-from rowfold.sources.files import Journal
+from rowfold.sources.files import Journal, exists
 from rowfold.workspace import SplitTable, new_folder
 
 RUNNING, COMPLETE = "running", "complete"
 
+# A record of a run's progress. Only one that is loading in waves has their number.
+Run = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -65,7 +68,8 @@ class Snapshot:
                 runs.append({"status": RUNNING})
                 self.target.load(documents)
             else:
-                self._load_in_waves(documents, runs, last_run, should_stop)
+                staged, run = self._stage(documents, built["documents_count"], last_run)
+                self._load_in_waves(staged, run, runs, should_stop)
             counts.update(built)
         runs.append({"status": COMPLETE, **built})
         log.finish()
@@ -77,23 +81,23 @@ class Snapshot:
     def _runs(self) -> Journal:
         return Journal(self.source.spark, f"{self.state_folder}/{self.name}")
 
-    def _load_in_waves(
-        self,
-        documents: DataFrame,
-        runs: Journal,
-        run: dict[str, Any],
-        should_stop: Callable[[], bool],
-    ) -> None:
+    def _stage(self, documents: DataFrame, count: int, last_run: Run) -> tuple[SplitTable, Run]:
+        """Take up an unfinished run whose staged documents are all still there, or begin anew."""
+        spark = self.source.spark
         numbered = documents.selectExpr("*", f"pmod(xxhash64(_id), {self.waves}) AS wave")
-        if run.get("status") == RUNNING and run.get("waves") == self.waves:
-            staged = SplitTable(numbered, "wave", run["staged"])
-        else:
-            staged = SplitTable(numbered, "wave", new_folder(self.source.spark, "waves")).write()
-            run = {"status": RUNNING, "staged": staged.path, "waves": self.waves, "loaded": 0}
-            runs.append(run)
+        if last_run.get("waves") == self.waves and exists(spark, last_run["staged"]):
+            staged = SplitTable(numbered, "wave", last_run["staged"])
+            if staged.whole().count() == last_run["documents_count"]:
+                return staged, last_run
+        staged = SplitTable(numbered, "wave", new_folder(spark, "waves")).write()
+        plan = {"staged": staged.path, "documents_count": count, "waves": self.waves}
+        return staged, {"status": RUNNING, **plan, "loaded": 0}
 
+    def _load_in_waves(
+        self, staged: SplitTable, run: Run, runs: Journal, should_stop: Callable[[], bool]
+    ) -> None:
         for wave in range(run["loaded"], self.waves):
+            runs.append({**run, "loaded": wave})
             if wave > run["loaded"] and should_stop():
                 raise JobStopped(f"stopped after {wave} of {self.waves} waves")
             self.target.upsert(staged.part(wave))
-            runs.append({**run, "loaded": wave + 1})

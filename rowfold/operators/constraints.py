@@ -122,7 +122,7 @@ def _conflicts(
 ) -> DataFrame:
     """Count every row as a conflict, then take back the first holder of each free key.
 
-    Counting this way round never joins single rows on a key that many of them may share.
+    Counting like this never joins single rows on a key that many of them may share.
     """
     claims = rows.dropna(subset=list(key)).select(*key, batch, arrival)
     free = without_keys_in(first_per_key(claims, key, arrival), table, key)

@@ -12,7 +12,7 @@ from rowfold import schemas
 from rowfold.functions.money import adds_up, all_in_cents, exact_decimal, is_money
 from rowfold.functions.sql import first_label, list_length, named, one_if, struct_of
 from rowfold.operators.frames import add_up, with_computed
-from rowfold.operators.keyed import join_to_one, repeated_keys, with_keys_in
+from rowfold.operators.keyed import any_repeats, first_per_key, join_to_one, with_keys_in
 from rowfold.operators.running import OrderedGroups
 from rowfold.plans import categories, expected
 from rowfold.plans.categories import PAIR_COUNTS, SHARED
@@ -121,19 +121,30 @@ def key_tally(compared: DataFrame) -> DataFrame:
     return add_up([compared.select(*figures)]).select("*", *named(**categories.COUNT_DIFFERENCES))
 
 
-def collection_tally(items: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row with the faults that span documents: embedded deleted items, and repeated keys."""
+def spanning_tally(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
+    """One row with what no single key shows: embedded deleted items, and any `repeats` of keys."""
     embedded = documents.selectExpr("explode(items.id) AS order_item_id")
     deleted = join_to_one(embedded, expected.flagged(items), ["order_item_id"], "semi").distinct()
-    repeated = repeated_keys(documents, ["document_id"])
     return add_up(
         [
             deleted.selectExpr("1L AS deleted_item_present"),
-            repeated.selectExpr("row_count - 1 AS duplicate_target_key"),
+            any_repeats(orders, [], "order_id").selectExpr("1L AS repeats"),
+            any_repeats(documents, [], "document_id").selectExpr("1L AS repeats"),
         ]
     )
 
 
+def without_repeats(orders: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with one row per key, a live order rather than a deleted one.
+
+    A table has no first row, so the lowest hash decides, which is the same in every run.
+    """
+    return (
+        first_per_key(orders, ["order_id"], "struct(is_deleted IS NOT FALSE, xxhash64(*))"),
+        first_per_key(documents, ["document_id"], "xxhash64(*)"),
+    )
+
+
 def _compare_items(suspects: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
     """The second pass: each suspect's counts in the categories about items.
 

@@ -145,7 +145,7 @@ def _key_counts(kept: DataFrame) -> DataFrame:
         return f"aggregate(pairs, 0L, (n, pair) -> n + {count})"
 
     def unusable(side: str, usable: str) -> str:
-        """A list that is none counts once, and otherwise each element that is not usable."""
+        """1 if the side's items are not a list, else the number of them that are not `usable`."""
         return f"nvl({side}.item_count - {list_length(usable)}, 1)"
 
     other_keys = "array_size(source.items) != array_size(target.items)"

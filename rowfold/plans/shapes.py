@@ -1,54 +1,27 @@
 """Typical document shapes, for rehearsing a migration on a few orders that stand for the rest."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
-from rowfold.functions.sql import named, struct_of
+from rowfold.functions.sql import named
+from rowfold.operators.clustering import learn_centres, with_nearest
 from rowfold.plans.sizing import order_sizes
 from rowfold.workspace import materialize
 
-# Cells along each axis of the grid that stands in for the orders while centres are learned.
-GRID = 64
-
 _AXES = ("log_items", "log_total")
 
 
-def shape_clusters(orders: DataFrame, items: DataFrame, most: int, seed: int = 0) -> DataFrame:
+def shape_clusters(orders: DataFrame, items: DataFrame, most: int) -> DataFrame:
     """Cluster orders by the logarithms of size and value, and mark the most typical of each."""
     shape = named(log_items="ln(item_count)", log_total="log1p(double(greatest(order_total, 0)))")
     points = materialize(order_sizes(orders, items).select("order_id", *shape), "order-shapes")
-    choices = ", ".join(
-        struct_of(
-            distance=f"pow(log_items - {x!r}D, 2) + pow(log_total - {y!r}D, 2)",
-            cluster_no=str(number),
-            centre_items=f"{x!r}D",
-            centre_total=f"{y!r}D",
-        )
-        for number, (x, y) in enumerate(_centres(points, most, seed))
-    )
-    assigned = points.selectExpr("*", f"inline(array(array_min(array({choices}))))")
+    assigned = with_nearest(points, _AXES, learn_centres(points, _AXES, most))
     # One row per cluster, and so small enough to broadcast.
-    typical = assigned.groupBy("cluster_no").agg(
-        *named(order_id="min(struct(distance, order_id)).order_id", representative="true")
+    typical = assigned.groupBy("cluster_no").agg(*named(typical="min(struct(distance, order_id))"))
+    return assigned.join(typical.hint("broadcast"), "cluster_no").selectExpr(
+        "order_id",
+        *_AXES,
+        "cluster_no",
+        "centre[0] AS centre_items",
+        "centre[1] AS centre_total",
+        "order_id = typical.order_id AS representative",
     )
-    return (
-        assigned.drop("distance")
-        .join(typical.drop("cluster_no").hint("broadcast"), "order_id", "left")
-        .fillna({"representative": False})
-    )
-
-
-def _centres(points: DataFrame, most: int, seed: int) -> Sequence[tuple[float, float]]:
-    """K-means on the weighted means of grid cells, so that its iterations never read the orders."""
-    extent = points.agg(*named(**{axis: f"max({axis}) - min({axis})" for axis in _AXES})).first()
-    if extent.log_items is None:
-        return [(0.0, 0.0)]
-    cell = {f"{axis}_cell": f"floor({axis} * {GRID / (extent[axis] or 1)}D)" for axis in _AXES}
-    means = named(**{axis: f"avg({axis})" for axis in _AXES}, orders="count(*)")
-    cells = materialize(points.groupBy(*named(**cell)).agg(*means), "shape-grid")
-    features = f"array({', '.join(f'nvl({axis}, 0)' for axis in _AXES)}) AS features"
-    learner = KMeans(k=most, weightCol="orders", seed=seed, initSteps=1, maxIter=10, solver="row")
-    model = learner.fit(cells.selectExpr(features, "orders"))
-    return sorted({(float(x), float(y)) for x, y in model.clusterCenters()})

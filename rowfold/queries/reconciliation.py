@@ -9,7 +9,7 @@ from rowfold.jobs.reconcile import Fingerprint, reconcile
 from rowfold.plans import comparison, drift, expected, totals
 from rowfold.queries.loads import LAST_LOAD
 from rowfold.sources.catalog import BOTH_SIDES, SOURCE, dataset_catalog, read_tables, spread
-from rowfold.sources.collection import ParquetDocuments
+from rowfold.sources.collection import DocumentsAt
 from rowfold.sources.files import write_json
 from rowfold.workspace import new_folder
 
@@ -19,7 +19,7 @@ RANGE_WIDTHS = (32768, 4096, 512, 64, 8)
 def reconcile_target(spark: SparkSession, folder: str) -> DataFrame:
     """The mismatches by category, read back from the report that the reconciliation writes."""
     report = f"{new_folder(spark, 'reconciliation')}/report.json"
-    target = ParquetDocuments(spark, f"{folder}/stored_documents.parquet")
+    target = DocumentsAt(spark, f"{folder}/stored_documents.parquet")
     reconcile(dataset_catalog(spark, folder), target, report)
     published = spark.read.json(report, schema="mismatch_categories map<string,bigint>")
     return published.selectExpr("explode(mismatch_categories) AS (category, n)")

@@ -52,24 +52,30 @@ def as_collection(documents: DataFrame) -> DataFrame:
 def folder_collection(
     spark: SparkSession,
     path: str,
-    schema: StructType = COLLECTION,
+    schema: StructType | None = None,
     initial: DataFrame | None = None,
 ) -> FolderTable:
-    """A collection in a folder. Its first write copies `initial`, which is itself never changed."""
+    """A collection in a folder. Its first write copies `initial`, which is itself never changed.
+
+    Without a `schema`, an existing collection keeps its own and a new one holds money as text.
+    """
+    folder = TableFolder(spark, path)
+    schema = schema or folder.schema_of("documents") or COLLECTION
     copy = None if initial is None else conform(initial, schema)
-    return TableFolder(spark, path).table("documents", ["_id"], schema, copy)
+    return folder.table("documents", ["_id"], schema, copy)
 
 
 @dataclass(frozen=True)
-class ParquetDocuments:
-    """A read-only export of a collection, in any of the declared document schemas."""
+class DocumentsAt:
+    """The documents at a path, to read only: a collection in a folder, or a Parquet export."""
 
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
-        """The exported documents."""
-        documents = self.spark.read.parquet(self.path)
+        """The documents. A path that holds neither is an error, not an empty collection."""
+        collection = folder_collection(self.spark, self.path)
+        documents = collection.read() if collection.exists() else self.spark.read.parquet(self.path)
         known = [schema.simpleString() for schema in (STORED_DOCUMENTS, COLLECTION, DOCUMENTS)]
         if documents.schema.simpleString() not in known:
             raise SchemaMismatchError("the target does not hold order documents")

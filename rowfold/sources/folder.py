@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rowfold.errors import SchemaMismatchError
 from rowfold.operators.frames import conform, stack
 from rowfold.operators.keyed import last_per_key, merge, with_keys_in, without_keys_in
 from rowfold.schemas import FLAG, joined, struct
@@ -43,8 +44,13 @@ class TableFolder:
         return FolderTable(self, name, tuple(key), schema, initial)
 
     def version(self) -> dict[str, Any]:
-        """The current subfolders of all `tables`, and the `notes` published with them."""
-        return self._draft or self._versions.last() or {"tables": {}, "notes": {}}
+        """The subfolders and `schemas` of all `tables`, and the `notes` published with them."""
+        return self._draft or self._versions.last() or {"tables": {}, "schemas": {}, "notes": {}}
+
+    def schema_of(self, name: str) -> StructType | None:
+        """The schema with which a table was written, or None if it never was."""
+        written = self.version()["schemas"].get(name)
+        return StructType.fromDDL(written) if written else None
 
     @contextmanager
     def publishing(self, **notes: Any) -> Iterator[None]:
@@ -156,7 +162,10 @@ class FolderTable:
         return f"{self.folder.path}/{part}"
 
     def _parts(self) -> list[str]:
-        return self.folder.version()["tables"].get(self.name, [])
+        version, declared = self.folder.version(), self.schema.simpleString()
+        if version["schemas"].get(self.name, declared) != declared:
+            raise SchemaMismatchError(f"table {self.name} was written with other columns")
+        return version["tables"].get(self.name, [])
 
     def _change_sets(self, parts: Sequence[str]) -> list[DataFrame]:
         reader = self.folder.spark.read.schema(self._change_schema)
@@ -172,4 +181,6 @@ class FolderTable:
         part = f"{self.name}/{uuid.uuid4().hex}"
         with self.folder.publishing():
             rows.write.parquet(self._path(part))
-            self.folder.version()["tables"][self.name] = [*after, part]
+            draft = self.folder.version()
+            draft["tables"][self.name] = [*after, part]
+            draft["schemas"][self.name] = self.schema.simpleString()

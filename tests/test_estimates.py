@@ -16,6 +16,7 @@ from tests.rows import frame
 
 @pytest.fixture(params=["data_folder", "generated"])
 def folder(request, data_folder):
+    """Each chosen folder, and one that is large enough for the estimates to be inexact."""
     return request.getfixturevalue(request.param)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from rowfold.operators import keyed
 from rowfold.operators.bloom import KeySummary
+from rowfold.operators.clustering import learn_centres
 from rowfold.operators.components import connected_components
 from rowfold.operators.digests import differing_ranges, table_digest
 from rowfold.operators.running import OrderedGroups, Running
@@ -99,6 +100,14 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     assert_same_rows(rows_of(connected_components(table)), expected)
 
 
+def test_clustering_is_not_distracted_by_many_light_outliers(spark):
+    point = "IF(id < 40, id / 2, id % 3 * 5D) AS x", "IF(id < 40, 12D, 0D) AS y"
+    centres = learn_centres(spark.range(30_000).selectExpr(*point), ("x", "y"), most=3)
+    assert [[round(value) for value in centre] for centre in centres] == [[0, 0], [5, 0], [10, 0]]
+    alike = spark.range(5).selectExpr("1D AS x", "2D AS y")
+    assert learn_centres(alike, ("x", "y"), most=3) == [[1.0, 2.0]]
+
+
 def test_key_summary_is_small_and_errs_on_one_side(spark, tmp_path):
     present, absent = spark.range(-100_000, 100_000), spark.range(10**12, 10**12 + 50_000)
     KeySummary.write(present, "id", f"{tmp_path}/summary")

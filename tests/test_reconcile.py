@@ -12,7 +12,7 @@ from rowfold.jobs.reconcile import Fingerprint, Report, compare, reconcile
 from rowfold.plans.extract_comparison import reconcile_extracts
 from rowfold.queries.reconciliation import fingerprint
 from rowfold.sources.catalog import dataset_catalog
-from rowfold.sources.collection import ParquetDocuments
+from rowfold.sources.collection import DocumentsAt
 from tests.results import by_key, table
 from tests.rows import (
     as_json_document,
@@ -81,9 +81,12 @@ def test_each_fault_gives_exactly_its_counts(spark):
     assert [found[n]["mismatch_categories"] for n in sorted(found)] == [n for _, n in FAULTS]
 
 
-def test_a_doubled_document_does_not_pass(spark):
-    stored = frame(spark, schemas.STORED_DOCUMENTS, [FIRST, FIRST, SECOND])
-    assert compare(*source(spark, ORDERS, ITEMS), stored).mismatches == {"duplicate_target_key": 1}
+def test_repeated_keys_are_counted_and_compared_once(spark):
+    stored = frame(spark, schemas.STORED_DOCUMENTS, [FIRST, FIRST, FIRST, SECOND])
+    orders = [*ORDERS, order(401), order(402, is_deleted=True)]
+    report = compare(*source(spark, orders, ITEMS), stored)
+    assert report.mismatches == {"duplicate_source_key": 1, "duplicate_target_key": 2}
+    assert list(report.counts.values()) == [2, 3, 2, 3]
 
 
 @pytest.fixture
@@ -94,7 +97,7 @@ def folder(tmp_path):
 
 def reconciled(spark, folder, target="stored_documents"):
     path = Path(folder, "reports", "report.json")
-    stored = ParquetDocuments(spark, f"{folder}/{target}.parquet")
+    stored = DocumentsAt(spark, f"{folder}/{target}.parquet")
     report = reconcile(dataset_catalog(spark, folder), stored, str(path))
     return report.exit_status, path.read_text()
 

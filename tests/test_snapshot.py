@@ -15,6 +15,7 @@ from rowfold.jobs.snapshot import Snapshot
 from rowfold.queries import loads
 from rowfold.sources.catalog import dataset_catalog, read_source
 from rowfold.sources.collection import folder_collection
+from rowfold.sources.files import Journal
 from rowfold.sources.folder import FolderTable
 from tests.results import by_key, rows_of
 from tests.rows import at, delivered, document, frame, item, order, write_folder
@@ -103,6 +104,17 @@ def test_a_stopped_or_crashed_load_goes_on_where_it_was(job, caplog):
     assert (totals(job.target), job.status()) == (LOADED, "complete")
 
 
+def test_a_restart_builds_again_if_staged_documents_were_lost(spark, job):
+    job = replace(job, waves=2)
+    with pytest.raises(JobStopped):
+        job.run(should_stop=lambda: True)
+    staged = Journal(spark, f"{job.state_folder}/{job.name}").last()["staged"]
+    for file in Path(staged, "wave=1").glob("part-*"):
+        file.unlink()
+    job.run()
+    assert (totals(job.target), job.status()) == (LOADED, "complete")
+
+
 def test_phases_are_recorded_and_logged_without_content(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "rowfold")
     tables = {"source_orders": ORDERS, "source_order_items": ITEMS}

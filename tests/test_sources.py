@@ -16,7 +16,7 @@ from rowfold import schemas
 from rowfold.errors import ConcurrentWriteError, GuardError, RowfoldError, SchemaMismatchError
 from rowfold.jobs import discovery
 from rowfold.sources.catalog import JdbcCatalog, KeyRanges, dataset_catalog, read_source
-from rowfold.sources.collection import MongoCollection
+from rowfold.sources.collection import DocumentsAt, MongoCollection, folder_collection
 from rowfold.sources.folder import TableFolder
 from rowfold.workspace import shared_folder
 from tests.results import assert_same_rows, rows_of
@@ -66,7 +66,15 @@ def test_writes_published_together_appear_together_or_not_at_all(spark, tmp_path
         right.replace(pairs(spark, {2: "b"}))
         assert left.exists() and not opened(spark, tmp_path, "left").exists()
         raise GuardError("made to fail")
-    assert folder.version() == {"tables": {}, "notes": {}}
+    assert folder.version() == {"tables": {}, "schemas": {}, "notes": {}}
+
+
+def test_a_collection_is_reopened_with_the_schema_that_it_was_written_with(spark, tmp_path):
+    typed = folder_collection(spark, str(tmp_path), schemas.DOCUMENTS)
+    typed.replace(frame(spark, schemas.DOCUMENTS, [{"_id": 1}]))
+    assert DocumentsAt(spark, str(tmp_path)).read().schema == schemas.DOCUMENTS
+    with pytest.raises(SchemaMismatchError):
+        folder_collection(spark, str(tmp_path), schemas.COLLECTION).read()
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
