@@ -9,7 +9,7 @@ from rowfold.actions import count_rows
 from rowfold.errors import GuardError
 from rowfold.functions.sql import named
 from rowfold.operators.running import OrderedGroups
-from rowfold.plans.comparison import load_plan
+from rowfold.plans.comparison import load_actions, source_digests
 from rowfold.plans.orders import documents_for
 from rowfold.sources.collection import Collection, as_stored
 from rowfold.sources.files import Journal
@@ -27,7 +27,8 @@ def repair(
     """
     journal = Journal(orders.sparkSession, state_folder)
     state = journal.last()
-    faults, found = _find_faults(orders, items, target)
+    source = materialize(source_digests(orders, items), "source-digests")
+    faults, found = _find_faults(source, target)
     if state is None or state["finished"]:
         state = {"budget": max(1, math.ceil(found["remaining"] / parts)), "steps": []}
     steps = state["steps"]
@@ -38,7 +39,7 @@ def repair(
             journal.append({**state, "finished": False})
         before = found["remaining"]
         _fix(orders, items, target, faults.where(faults.order_id <= steps[-1]["last_key"]))
-        faults, found = _find_faults(orders, items, target)
+        faults, found = _find_faults(source, target)
         if found["remaining"] >= before and not interrupted:
             raise GuardError("repairing does not lower the number of faulty documents")
         steps[-1].update(found)
@@ -46,11 +47,9 @@ def repair(
     return steps
 
 
-def _find_faults(
-    orders: DataFrame, items: DataFrame, target: Collection
-) -> tuple[DataFrame, dict[str, int]]:
+def _find_faults(source: DataFrame, target: Collection) -> tuple[DataFrame, dict[str, int]]:
     documents = target.read()
-    plan = load_plan(orders, items, as_stored(documents))
+    plan = load_actions(source, as_stored(documents))
     faults = materialize(plan.where("action != 'unchanged'").select("order_id", "action"), "faults")
     remaining, stored = count_rows(faults, documents)
     return faults, {"remaining": remaining, "target_documents": stored}

@@ -33,7 +33,8 @@ def _with_lines(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("*", "document_id AS order_id", "nvl(items, array()) AS lines")
 
 
-def _source_side(orders: DataFrame, items: DataFrame) -> DataFrame:
+def source_digests(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """All that the first pass needs of the source: one narrow row per order."""
     headers = orders.select(
         "order_id",
         "is_deleted",
@@ -48,7 +49,7 @@ def _source_side(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _target_side(documents: DataFrame) -> DataFrame:
+def _target_digests(documents: DataFrame) -> DataFrame:
     def digest(fields: str) -> str:
         return f"aggregate(lines, 0L, (digest, item) -> digest ^ xxhash64({fields}))"
 
@@ -72,7 +73,7 @@ def _target_side(documents: DataFrame) -> DataFrame:
     return _with_lines(documents).select("order_id", *figures)
 
 
-def _matched(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
+def _matched(source: DataFrame, documents: DataFrame) -> DataFrame:
     """Both sides by key. Spark computes only the columns that a caller goes on to use."""
     # The digest ignores order. But no source item occurs twice, so a stored list of the same
     # length and digest that is sorted by its keys is the same list.
@@ -82,8 +83,7 @@ def _matched(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataF
         same_total="IF(valid_total, exact_total <=> source_total, NULL)",
     )
     return (
-        _source_side(orders, items)
-        .join(_target_side(documents), "order_id", "full")
+        source.join(_target_digests(documents), "order_id", "full")
         .where("expected_items IS NOT NULL OR stored_items IS NOT NULL")
         .select("*", *checks)
     )
@@ -94,7 +94,7 @@ def compare_keys(orders: DataFrame, items: DataFrame, documents: DataFrame) -> D
 
     `expected_items` and `stored_items` are null for a side that lacks the key.
     """
-    return _matched(orders, items, documents).selectExpr(
+    return _matched(source_digests(orders, items), documents).selectExpr(
         "order_id",
         "is_deleted",
         "expected_items",
@@ -192,7 +192,7 @@ def suspect_tally(suspects: DataFrame, items: DataFrame, documents: DataFrame) -
 
 def item_mismatches(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
     """For each document whose item list is wrong, its counts in the categories about items."""
-    differing = _matched(orders, items, documents).where(_SUSPECT)
+    differing = _matched(source_digests(orders, items), documents).where(_SUSPECT)
     suspects = differing.select("order_id", "expected_items", "stored_items")
     return _compare_items(materialize(suspects, "suspects"), items, documents)
 
@@ -205,7 +205,7 @@ def total_mismatches(orders: DataFrame, items: DataFrame, documents: DataFrame)
 
     verdicts = named(own_lines=verdict("own_lines"), against_source=verdict("same_total"))
     return (
-        _matched(orders, items, documents)
+        _matched(source_digests(orders, items), documents)
         .where(f"{SHARED} AND (own_lines AND same_total) IS NOT TRUE")
         .select("order_id", "stored_total", "source_total", *verdicts)
     )
@@ -213,11 +213,16 @@ def total_mismatches(orders: DataFrame, items: DataFrame, documents: DataFrame)
 
 def load_plan(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
     """What a reload would do for each key: `insert`, `replace`, leave `unchanged` or `stale`."""
+    return load_actions(source_digests(orders, items), documents)
+
+
+def load_actions(source: DataFrame, documents: DataFrame) -> DataFrame:
+    """The same from `source_digests`, which a job that compares many times computes only once."""
     actions = {
         "insert": "stored_items IS NULL",
         "stale": "expected_items IS NULL",
         "unchanged": "same_header AND same_items AND same_total",
     }
-    return _matched(orders, items, documents).select(
+    return _matched(source, documents).select(
         "order_id", *named(action=first_label(actions, "replace")), "expected_items", "stored_items"
     )

@@ -35,8 +35,8 @@ def scan_table(
     ranges: int | None = None,
     bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """A staged copy of the item table, read in key ranges: by default one per shuffle task."""
-    count = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """A staged copy of the item table, read in key ranges: by default one per core."""
+    count = ranges or spark.sparkContext.defaultParallelism
     return discovery.stage_table(
         dataset_catalog(spark, folder),
         "order_items",

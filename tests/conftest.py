@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from rowfold.session import build_session
-from tests import edge_cases
+from tests import edge_cases, random_tables
 from tests.rows import write_folder
 
 
@@ -14,8 +14,8 @@ def pytest_addoption(parser):
     parser.addoption(
         "--folders",
         default="edge",
-        help="data folders for the whole-query tests, separated by commas: `edge` and `empty` are"
-        " built by the tests, any other (such as sf0.01) is taken from TEST_DATA_DIR",
+        help="data folders for the whole-query tests, separated by commas: `edge`, `random` and"
+        " `empty` are built by the tests, any other (such as sf0.01) is taken from TEST_DATA_DIR",
     )
 
 
@@ -52,7 +52,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def data_folder(request, tmp_path_factory) -> str:
-    built = {"edge": edge_cases.tables, "empty": dict}
+    built = {"edge": edge_cases.tables, "random": random_tables.tables, "empty": dict}
     if request.param in built:
         return write_folder(tmp_path_factory.mktemp(request.param), **built[request.param]())
     return str(request.getfixturevalue("data_root") / request.param)
