@@ -12,6 +12,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from fractions import Fraction
 from inspect import getdoc, getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from rowfold.errors import RowfoldError, safe_reason
 from rowfold.jobs import incremental, migrate, reconcile, repair, rerun, stale
 from rowfold.jobs.phases import PhaseLog
 from rowfold.jobs.snapshot import Snapshot
-from rowfold.plans.categories import CLEAN, MISMATCH, FAILED
+from rowfold.plans.categories import CLEAN, FAILED, MISMATCH
+from rowfold.plans.orders import SOURCE_RULES
+from rowfold.plans.validation import AUDIT_FIGURES, require_audit
 from rowfold.queries import (
     changes,
     documents,
@@ -33,7 +36,14 @@ from rowfold.queries import (
 )
 from rowfold.schemas import EDIT_REQUESTS
 from rowfold.session import build_session
-from rowfold.sources.catalog import Catalog, FileCatalog, JdbcCatalog, SessionCatalog, read_source
+from rowfold.sources.catalog import (
+    Catalog,
+    FileCatalog,
+    JdbcCatalog,
+    SessionCatalog,
+    read_source,
+    require_source_schemas,
+)
 from rowfold.sources.collection import (
     Collection,
     Documents,
@@ -104,6 +114,17 @@ def _show(*results: object, status: int = CLEAN) -> int:
     return status
 
 
+def _check(spark: SparkSession, args: Namespace) -> int:
+    """Check the source's schemas, the expected audit figures and every rule; write nothing."""
+    source = _source(spark, args)
+    require_source_schemas(source)
+    orders, items = read_source(source)
+    figures = require_audit(orders, items, dict(args.expect))
+    broken = SOURCE_RULES.report(orders, items).where("violations > 0").drop("rule_no").collect()
+    result = {"audit": figures, "violations": dict(broken)}
+    return _show(result, status=MISMATCH if broken else CLEAN)
+
+
 def _snapshot(spark: SparkSession, args: Namespace) -> int:
     """Validate the source and load its documents by key."""
     job = replace(_snapshot_job(spark, args), mode=args.mode, waves=args.waves)
@@ -205,6 +226,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    command("check", _check, source).add_argument(
+        "--expect", type=_figure, action="append", default=[], metavar="FIGURE=VALUE"
+    )
     snapshot = command("snapshot", _snapshot, job, source, target)
     snapshot.add_argument("--mode", choices=["snapshot"], default="snapshot")
     snapshot.add_argument("--waves", type=_positive, default=1, help="resumable parts of the load")
@@ -236,6 +260,13 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _figure(text: str) -> tuple[str, Fraction]:
+    name, _, value = text.partition("=")
+    if name not in AUDIT_FIGURES:
+        raise ArgumentTypeError(f"the figures are {', '.join(AUDIT_FIGURES)}")
+    return name, Fraction(value)
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.tzinfo is None:

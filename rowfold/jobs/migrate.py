@@ -5,8 +5,7 @@ from typing import Any
 from rowfold.errors import GuardError
 from rowfold.jobs.reconcile import verify
 from rowfold.jobs.snapshot import Snapshot
-from rowfold.schemas import SOURCE_TABLES
-from rowfold.sources.catalog import read_source
+from rowfold.sources.catalog import read_source, require_source_schemas
 
 
 def migrate(snapshot: Snapshot, report_folder: str) -> list[dict[str, Any]]:
@@ -14,8 +13,7 @@ def migrate(snapshot: Snapshot, report_folder: str) -> list[dict[str, Any]]:
 
     Returns a summary of each of the two runs.
     """
-    for name, schema in SOURCE_TABLES.items():
-        snapshot.source.require_schema(name, schema)
+    require_source_schemas(snapshot.source)
     orders, items = read_source(snapshot.source)
 
     runs = []

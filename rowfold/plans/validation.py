@@ -1,7 +1,7 @@
 """Is a pair of order and item tables fit to migrate, and if not, where are the faults?"""
 
 from collections.abc import Mapping
-from decimal import Decimal
+from numbers import Number
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
@@ -102,12 +102,13 @@ def audit(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def require_audit(
-    orders: DataFrame, items: DataFrame, expected: Mapping[str, int | Decimal]
-) -> None:
-    """Fail unless the audit gives the expected value for each figure that is named."""
-    found = audit(orders, items).first()
+    orders: DataFrame, items: DataFrame, expected: Mapping[str, Number]
+) -> dict[str, Number]:
+    """The audit's figures; fails unless each one that is named has the expected value."""
+    found = audit(orders, items).first().asDict()
     if wrong := [name for name, value in expected.items() if found[name] != value]:
         raise GuardError(f"the audit does not give the expected {', '.join(wrong)}")
+    return found
 
 
 def duplicate_keys(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -104,6 +104,12 @@ def read_source(catalog: Catalog) -> list[DataFrame]:
     return [catalog.read(name, schema) for name, schema in SOURCE_TABLES.items()]
 
 
+def require_source_schemas(catalog: Catalog) -> None:
+    """Fail unless both source tables have exactly their declared columns."""
+    for name, schema in SOURCE_TABLES.items():
+        catalog.require_schema(name, schema)
+
+
 def _columns(schema: StructType) -> list[tuple[str, str]]:
     return [(column.name, column.dataType.simpleString()) for column in schema]
 

@@ -1,6 +1,7 @@
 """Start streams, and tie their micro-batches to a folder of tables."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 def start(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuery]:
     """Start the streams with those of `STATE_SETTINGS` that the session does not set itself.
@@ -26,14 +29,15 @@ def start(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuer
     if is_local(spark):
         # State partitions are never coalesced, and one machine gains nothing from 200 of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    added = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in added:
-            spark.conf.set(name, defaults[name])
-        return [writer.start() for writer in writers]
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+    with _STARTING:
+        added = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in added:
+                spark.conf.set(name, defaults[name])
+            return [writer.start() for writer in writers]
+        finally:
+            for name in added:
+                spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:

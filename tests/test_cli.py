@@ -42,6 +42,14 @@ def test_a_stale_document_is_found_and_removed(run, tmp_path):
     assert json.loads((tmp_path / "report.json").read_text()) == fingerprint
 
 
+def test_a_check_reports_broken_rules_and_asserts_figures(run, tmp_path):
+    folder = write_folder(tmp_path, source_orders=[order(1)], source_order_items=ITEMS)
+    check = ["check", "--source", folder, *NAMES, "--expect"]
+    status, (result,) = run(*check, "live_item_amount=20.0")
+    assert (status, result["violations"]) == (1, {"orphan item": 1})
+    assert run(*check, "orphan_items=0") == (2, [])
+
+
 def test_an_unreadable_source_exits_with_two(run, tmp_path):
     paths = ["--source", f"{tmp_path}/none", "--target", str(tmp_path), "--report", f"{tmp_path}/r"]
     status, (report,) = run("reconcile", *paths)

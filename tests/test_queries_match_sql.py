@@ -1,5 +1,7 @@
 """Every query that is also stated in SQL gives the same result as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.results import assert_matches_sql, stated_queries
@@ -18,13 +20,36 @@ MAIN_JOBS = (
 )
 
 
+@pytest.fixture(scope="module")
+def check(spark, request):
+    """A function that raises if a query differs from its SQL on a folder.
+
+    On small tables a query mostly waits for Spark's scheduler. So the first case of a test starts
+    all of its selected cases, four at a time, and each case then waits only for its own outcome.
+    """
+    started = {}
+
+    def compare(name, folder):
+        query, sql = STATED[name]
+        assert_matches_sql(query(spark, folder), folder, sql)
+
+    def outcome(test, name, folder):
+        cases = (case for case in request.session.items if case.function is test)
+        for key in ((case.callspec.params["name"], folder) for case in cases):
+            if key not in started:
+                started[key] = pool.submit(compare, *key)
+        started[name, folder].result()
+
+    pool = ThreadPoolExecutor(4)
+    yield outcome
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query(spark, data_folder, name):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, data_folder), data_folder, sql)
+def test_query(check, data_folder, name):
+    check(test_query, name, data_folder)
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
-def test_main_job_on_generated_tables(spark, generated, name):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, generated), generated, sql)
+def test_main_job_on_generated_tables(check, generated, name):
+    check(test_main_job_on_generated_tables, name, generated)
