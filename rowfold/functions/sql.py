@@ -49,7 +49,10 @@ def sum_or_zero(value: str) -> str:
 
 
 def list_length(array: str) -> str:
-    """The length of an array, where a missing array counts as an empty one."""
+    """The length of an array, where a missing array counts as an empty one.
+
+    For an array of structs, name one field, as in `items.id`, so that only that field is read.
+    """
     return f"CAST(coalesce(array_size({array}), 0) AS BIGINT)"
 
 

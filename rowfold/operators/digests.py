@@ -54,16 +54,20 @@ def differing_ranges(source: DataFrame, target: DataFrame, widths: Sequence[int]
         )
 
     sides = [entries(source, "source", "+"), entries(target, "target", "-")]
-    starts = {f"start_{width}": start("leaf", width) for width in widths}
-    leaves = materialize(add_up(sides, by=["leaf"]), "ranges").select("*", *named(**starts))
-    figures = [f"{side}_{figure}" for side in ("source", "target") for figure in ("keys", "size")]
+    leaves = materialize(add_up(sides, by=["leaf"]), "range-summaries")
+    sums = {name: f"sum({name})" for name in leaves.columns if name not in ("leaf", "imbalance")}
 
     # Every level is keyed by the widest range too, so the whole descent needs only one shuffle.
     levels, path = [], []
-    for width, column in zip(widths, starts, strict=True):
+    for width in widths:
+        column = f"start_{width}"
         path.append(column)
-        differs = f"sum(imbalance) OVER (PARTITION BY {', '.join(path)}) != 0"
-        leaves = leaves.select("*", *named(differs=differs)).where("differs").drop("differs")
-        ranges = leaves.groupBy(*path).agg(*named(**{name: f"sum({name})" for name in figures}))
-        levels.append(ranges.selectExpr(f"{width}L AS width", f"{column} AS range_start", *figures))
+        leaves = (
+            leaves.selectExpr("*", f"{start('leaf', width)} AS {column}")
+            .selectExpr("*", f"sum(imbalance) OVER (PARTITION BY {', '.join(path)}) AS total")
+            .where("total != 0")
+            .drop("total")
+        )
+        summary = named(width=f"{width}L", range_start=start("min(leaf)", width), **sums)
+        levels.append(leaves.groupBy(*path).agg(*summary).drop(*path))
     return stack(levels)

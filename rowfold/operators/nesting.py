@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rowfold.functions.sql import named, quoted, struct_of
 from rowfold.operators.keyed import join_to_one, with_keys_in
@@ -55,21 +55,26 @@ def live_children(relation: Relation, parents: DataFrame, children: DataFrame) -
     return join_to_one(children.where(relation.child_live), keys, keys.columns, "semi")
 
 
+def all_fit(children: DataFrame, keys: DataFrame, most: int = MOST_CHILDREN) -> Column:
+    """A condition that fails the job if one of the parent keys has more than `most` children.
+
+    It is a subquery, which Spark runs first, so an oversized family is never sent to one task.
+    """
+    sizes = children.groupBy(*keys.columns).count()
+    oversized = with_keys_in(sizes.where(f"count > {most}"), keys, keys.columns)
+    verdict = f"IF(count(*) = 0, true, raise_error({quoted(TOO_LARGE)}))"
+    return oversized.selectExpr(verdict).scalar()
+
+
 def collectable(
     children: DataFrame, keys: DataFrame, most: int | None = MOST_CHILDREN
 ) -> DataFrame:
-    """The children of the given parent keys, provided that no parent has more than `most`.
+    """The children of the given parent keys, if they `all_fit`; a family is never cut short.
 
-    A subquery counts them first, so an oversized family fails the job before it is sent to one
-    task. It is never cut short. With `most` as None, the caller has already shown that all fit.
+    With `most` as None, the caller has already shown that they do.
     """
     members = with_keys_in(children, keys, keys.columns)
-    if most is None:
-        return members
-    sizes = children.groupBy(*keys.columns).count()
-    oversized = with_keys_in(sizes.where(f"count > {most}"), keys, keys.columns)
-    all_fit = oversized.selectExpr(f"IF(count(*) = 0, true, raise_error({quoted(TOO_LARGE)}))")
-    return members.where(all_fit.scalar())
+    return members if most is None else members.where(all_fit(children, keys, most))
 
 
 def nest(

@@ -20,7 +20,7 @@ from rowfold.workspace import materialize
 
 _SUSPECT = f"{SHARED} AND NOT same_items"
 _MONEY_TYPES = {"unit_price": schemas.PRICE, "line_total": schemas.LINE_TOTAL}
-_OWN_LINES = adds_up("lines", "order_total", amount="line_total")
+_OWN_LINES = adds_up("nvl(arrays_zip(items.line_total), array())", "order_total", "line_total")
 
 
 def typed_item(item: str) -> dict[str, str]:
@@ -61,7 +61,7 @@ def _target_digests(documents: DataFrame) -> DataFrame:
     keys = f"arrays_zip({', '.join(f'lines.{name}' for name in expected.ITEM_ORDER)})"
     figures = named(
         stored_header=f"xxhash64({', '.join(expected.HEADER)})",
-        stored_items=list_length("lines"),
+        stored_items=list_length("items.line_total"),
         stored_digest=f"IF({as_source_spells}, {digest('item')}, {digest(respelled)})",
         in_order=f"{keys} = sort_array({keys})",
         items_without_id="array_size(lines) - array_size(array_compact(lines.id))",

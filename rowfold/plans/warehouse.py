@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from rowfold.functions.sql import any_null, struct_of
 from rowfold.functions.text import normalize_status, trim_text
 from rowfold.operators.keyed import join_to_one
-from rowfold.operators.nesting import DocumentModel, nest
+from rowfold.operators.nesting import DocumentModel, all_fit, nest
 from rowfold.operators.relation import Relation
 from rowfold.operators.rules import FamilyRule, Fault, RowRule, RuleSet, Side, UniqueRule
 
@@ -81,4 +81,7 @@ def order_documents(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
 
 def customer_documents(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One document per customer, holding their orders, which in turn hold their lines."""
-    return nest(CUSTOMER_DOCUMENT, customers, nest(_EMBEDDED_ORDER, orders, _priced(lines)))
+    # Counting the plain orders saves nesting them once more just to see how many there are.
+    few_enough = all_fit(orders, customers.selectExpr("c_custkey AS o_custkey"))
+    nested = nest(_EMBEDDED_ORDER, orders, _priced(lines)).where(few_enough)
+    return nest(CUSTOMER_DOCUMENT, customers, nested, most_children=None)

@@ -13,9 +13,12 @@ from rowfold.workspace import SplitTable
 
 
 def read_landing(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under `folder`, as a stream."""
+    """The Parquet files that appear anywhere under `folder`, as a stream.
+
+    `files_per_batch` bounds a micro-batch, and with it how many copies of a row one task can meet.
+    """
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 

@@ -62,6 +62,14 @@ def test_a_comparison_collects_no_items_and_shuffles_no_documents(spark, generat
 def test_only_the_needed_nested_fields_are_read(spark, generated, plan_of):
     plan = plan_of(reconciliation.deleted_items_present(spark, generated))
     assert "ReadSchema: struct<document_id:bigint,items:array<struct<id:bigint>>>" in plan
+    plan = plan_of(reconciliation.total_mismatches(spark, generated))
+    assert "items:array<struct<line_total:string>>" in plan
+
+
+def test_all_levels_of_a_descent_share_one_shuffle(spark, generated, plan_of):
+    ranges = reconciliation.narrow_drift_ranges(spark, generated)
+    ranges.collect()
+    assert plan_of(ranges).count("ReusedExchange") == len(reconciliation.RANGE_WIDTHS) - 1
 
 
 def test_a_customers_orders_are_cut_down_before_the_shuffle(spark, generated, plan_of):

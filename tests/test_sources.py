@@ -176,3 +176,25 @@ def test_the_document_store_replaces_by_id_and_reads_decimals_as_text(spark, tmp
     (stored,) = store.read().collect()
     assert (stored.orderTotal, *stored["items"][0][-2:]) == ("2.50", "2.50", "junk")
     assert "made-up" not in repr(store)
+
+
+# Stands in for pymongo on the executors, and writes each delete to the file named as its address.
+RECORDING_CLIENT = """
+import contextlib, json, types
+
+def MongoClient(log):
+    def delete_many(condition):
+        with open(log, "a") as file:
+            print(json.dumps(condition), file=file)
+    orders = types.SimpleNamespace(delete_many=delete_many)
+    return contextlib.nullcontext({"shop": {"orders": orders}})
+"""
+
+
+def test_the_document_store_deletes_by_id_only(spark, tmp_path):
+    client, log = tmp_path / "pymongo.py", tmp_path / "deletes.json"
+    client.write_text(RECORDING_CLIENT)
+    spark.sparkContext.addPyFile(str(client))
+    keys = spark.range(2**60, 2**60 + 2, numPartitions=1).toDF("_id")
+    MongoCollection(spark, str(log), "shop", "orders").delete(keys)
+    assert json.loads(log.read_text()) == {"_id": {"$in": [2**60, 2**60 + 1]}}
