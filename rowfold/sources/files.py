@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host that Spark takes it to have, for readers other than Spark."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file."""
     system, location = _locate(spark, path)
