@@ -3,17 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from rowfold.functions.sql import named, quoted, struct_of
+from rowfold.functions.sql import named, struct_of
 from rowfold.operators.keyed import join_to_one, with_keys_in
 from rowfold.operators.relation import Relation
 from rowfold.operators.running import OrderedGroups
 
-# A document is one row, and Spark holds a row in at most 2 GB.
-MOST_CHILDREN = 10_000_000
-TOO_LARGE = "a parent has too many children for one document; split it into pages"
-
 
 @dataclass(frozen=True)
 class DocumentModel:
@@ -55,44 +51,18 @@ def live_children(relation: Relation, parents: DataFrame, children: DataFrame) -
     return join_to_one(children.where(relation.child_live), keys, keys.columns, "semi")
 
 
-def all_fit(children: DataFrame, keys: DataFrame, most: int = MOST_CHILDREN) -> Column:
-    """A condition that fails the job if one of the parent keys has more than `most` children.
-
-    It is a subquery, which Spark runs first, so an oversized family is never sent to one task.
-    """
-    sizes = children.groupBy(*keys.columns).count()
-    oversized = with_keys_in(sizes.where(f"count > {most}"), keys, keys.columns)
-    verdict = f"IF(count(*) = 0, true, raise_error({quoted(TOO_LARGE)}))"
-    return oversized.selectExpr(verdict).scalar()
-
-
-def collectable(
-    children: DataFrame, keys: DataFrame, most: int | None = MOST_CHILDREN
-) -> DataFrame:
-    """The children of the given parent keys, if they `all_fit`; a family is never cut short.
-
-    With `most` as None, the caller has already shown that they do.
-    """
-    members = with_keys_in(children, keys, keys.columns)
-    return members if most is None else members.where(all_fit(children, keys, most))
-
-
 def nest(
-    model: DocumentModel,
-    parents: DataFrame,
-    children: DataFrame,
-    scope: Sequence[str] = (),
-    most_children: int | None = MOST_CHILDREN,
+    model: DocumentModel, parents: DataFrame, children: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """One document per live parent, followed by the `scope` columns within which keys match.
 
-    Children are shuffled once, and only those that end up in a document are collected. Parents
-    with more than `most_children` are refused; `paginate` is for them.
+    Children are read and shuffled once, and only those that end up in a document are collected.
+    A document is one row; for parents with more children than a row should hold, see `paginate`.
     """
     relation = model.relation
     keys = _live_keys(relation, parents, scope)
     families = (
-        collectable(children.where(relation.child_live), keys, most_children)
+        with_keys_in(children.where(relation.child_live), keys, keys.columns)
         .groupBy(*keys.columns)
         .agg(*named(_children=model.array, _total=relation.total_of(relation.amount)))
         .withColumnRenamed(relation.foreign_key, relation.parent_key)

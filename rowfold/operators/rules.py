@@ -94,7 +94,7 @@ class RuleSet:
 
         `rule_no` and `message` name the first broken rule and are null if there is none. The
         same pass yields `parent_rows`, `child_rows`, `live_parent_rows`, `nested_children` (live
-        children of live parents), their `total`, and `most_children` that one parent has.
+        children of live parents) and their `total`.
         """
         rules = self._by_column
         numbers = " ".join(f"WHEN {column} > 0 THEN {n}" for n, column in enumerate(rules, 1))
@@ -131,7 +131,6 @@ class RuleSet:
         summed = ["parent_rows", "child_rows", "live_parent_rows", "nested_children"]
         figures = named(
             **{column: sum_or_zero(column) for column in [*summed, *self._by_column]},
-            most_children="coalesce(max(nested_children), 0)",
             total=self.relation.total_of("IF(nested_children > 0, total, NULL)"),
         )
         return stack([families, *repeats]).groupBy(*scope).agg(*figures)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import named, struct_of
 from rowfold.operators.frames import stack
-from rowfold.operators.keyed import join_to_one
-from rowfold.operators.nesting import collectable
+from rowfold.operators.keyed import join_to_one, with_keys_in
 
 _UTC_FORMAT = """map('timeZone', 'UTC', 'timestampFormat', "yyyy-MM-dd'T'HH:mm:ss'Z'")"""
 
@@ -75,7 +74,7 @@ def expected_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
     listed = f"sort_array(array_agg(struct({', '.join(ITEM_ORDER)}, {item} AS item))).item"
     customer = {name: HEADER[f"customer.{name}"] for name in ("id", "name", "email")}
     live = kept(orders)
-    members = collectable(kept(items), live.select("order_id"))
+    members = with_keys_in(kept(items), live, ["order_id"])
     return with_totals(live, members, listed=listed).select(
         "order_id",
         *named(

@@ -11,7 +11,7 @@ from rowfold.functions.text import full_name, normalize_email, normalize_status,
 from rowfold.functions.times import utc_text
 from rowfold.operators.constraints import Constraints
 from rowfold.operators.keyed import join_to_one
-from rowfold.operators.nesting import MOST_CHILDREN, DocumentModel, live_children, nest
+from rowfold.operators.nesting import DocumentModel, live_children, nest
 from rowfold.operators.relation import Relation
 from rowfold.operators.rules import FamilyRule, Fault, RowRule, RuleSet, Side, UniqueRule
 
@@ -101,11 +101,9 @@ ITEM_CONSTRAINTS = Constraints(
 )
 
 
-def order_documents(
-    orders: DataFrame, items: DataFrame, most_items: int | None = MOST_CHILDREN
-) -> DataFrame:
+def order_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One document per live order that has a live item. Validation is up to the caller."""
-    return nest(ORDER_DOCUMENT, orders, items, most_children=most_items)
+    return nest(ORDER_DOCUMENT, orders, items)
 
 
 def documents_for(

@@ -11,7 +11,6 @@ from rowfold.errors import GuardError, SourceRuleError
 from rowfold.functions.sql import first_label, named, one_if, quoted
 from rowfold.operators.frames import add_up, stack
 from rowfold.operators.keyed import join_to_one, repeated_keys, with_keys_in
-from rowfold.operators.nesting import MOST_CHILDREN, TOO_LARGE
 from rowfold.plans.orders import LINE_TOTAL, LIVE, ORDER_LINES, SOURCE_RULES, order_documents
 
 AUDIT_FIGURES = (
@@ -29,19 +28,12 @@ AUDIT_FIGURES = (
 _DELIVERED_ORDER = ["batch_id", "order_id"]
 
 
-def validated_documents(
-    orders: DataFrame, items: DataFrame, most_items: int = MOST_CHILDREN
-) -> tuple[DataFrame, int]:
-    """The order documents and their number, or `SourceRuleError` for the first broken rule.
-
-    The pass that checks the rules also shows that every order fits in a document.
-    """
+def validated_documents(orders: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
+    """The order documents and their number, or `SourceRuleError` for the first broken rule."""
     verdict = SOURCE_RULES.verdicts(orders, items).first()
     if verdict.message:
         raise SourceRuleError(verdict.message)
-    if verdict.most_children > most_items:
-        raise SourceRuleError(TOO_LARGE)
-    return order_documents(orders, items, most_items=None), verdict.live_parent_rows
+    return order_documents(orders, items), verdict.live_parent_rows
 
 
 def batch_verdicts(orders: DataFrame, items: DataFrame) -> DataFrame:

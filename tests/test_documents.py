@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 
 from rowfold import schemas
 from rowfold.errors import GuardError, SourceRuleError
@@ -103,13 +102,13 @@ def test_overflow_is_reported_instead_of_aborting_the_job(spark):
     assert narrow.verdicts(orders, items).first().message == "null or overflow order total"
 
 
-def test_an_order_too_large_for_one_row_is_refused_before_it_is_collected(spark):
-    with pytest.raises(SourceRuleError, match="pages"):
-        validation.validated_documents(*source(spark, ORDERS, ITEMS), most_items=1)
-    with pytest.raises(Py4JJavaError, match="pages"):
-        order_documents(*source(spark, ORDERS, ITEMS), most_items=1).collect()
-    without_it = order_documents(*source(spark, ORDERS[1:], ITEMS), most_items=1)
-    assert by_key(without_it, "_id").keys() == {2}
+def test_an_order_with_very_many_items_is_built_whole(spark):
+    orders, items = source(spark, [order(1)], [item(1, 1, 1)])
+    numbered = items.selectExpr("*", "explode(sequence(1, 200000)) AS n")
+    many = numbered.withColumns({"order_item_id": numbered.n, "line_number": numbered.n})
+    documents, count = validation.validated_documents(orders, many)
+    sizes = documents.selectExpr("size(items)", "orderTotal").collect()
+    assert (count, sizes) == (1, [(200_000, 2_000_000)])
 
 
 def test_an_audit_names_the_figures_that_are_not_as_expected(spark):

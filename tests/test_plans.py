@@ -6,7 +6,7 @@ import pytest
 
 from rowfold.operators.keyed import join_to_one
 from rowfold.plans.orders import SOURCE_RULES, order_documents
-from rowfold.queries import documents, extracts, quality, reconciliation
+from rowfold.queries import changes, documents, extracts, quality, reconciliation
 from rowfold.sources.catalog import SOURCE, read_tables
 
 
@@ -47,12 +47,25 @@ def test_all_rules_are_checked_without_a_join(spark, generated, plan_of):
 
 
 def test_building_reads_and_shuffles_the_items_once(spark, generated, plan_of):
-    plan = plan_of(order_documents(*read_tables(spark, generated, *SOURCE), most_items=None))
+    plan = plan_of(order_documents(*read_tables(spark, generated, *SOURCE)))
     assert plan.count("source_order_items.parquet") == 1
     assert plan.count("Exchange") == plan.count("FileScan") == 3
     assert len(re.findall(r"PushedFilters: \[[^]]*EqualTo\(is_deleted", plan)) == 3
 
 
+@pytest.mark.parametrize(
+    ("query", "children"),
+    [
+        (reconciliation.expected_documents, "source_order_items"),
+        (changes.documents_as_of, "source_order_items"),
+        (documents.nest_shared_orders, "lineitem"),
+        (documents.nest_three_levels, "lineitem"),
+    ],
+)
+def test_every_nesting_scans_its_children_once(spark, generated, plan_of, query, children):
+    assert plan_of(query(spark, generated)).count(f"{children}.parquet") == 1
+
+
 def test_a_comparison_collects_no_items_and_shuffles_no_documents(spark, generated, plan_of):
     plan = plan_of(reconciliation.load_plan(spark, generated))
     assert "collect_list" not in plan and "Window" not in plan
