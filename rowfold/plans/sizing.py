@@ -14,6 +14,7 @@ from rowfold.operators.running import OrderedGroups, Running
 from rowfold.operators.sketches import distinct_estimates, frequent_values
 from rowfold.plans.expected import with_totals
 from rowfold.plans.orders import CUSTOMER_EMAIL, LIVE, ORDER_DOCUMENT, SKU, migrated_items
+from rowfold.workspace import materialize
 
 _ORDER_TEXT = {
     "customer_first_name": trim_text,
@@ -120,28 +121,34 @@ def order_sizes(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def order_quantiles(orders: DataFrame, items: DataFrame, permilles: Sequence[int]) -> DataFrame:
-    """Approximate quantiles of items per document and of order totals; the maximum is exact."""
+    """Approximate quantiles of items per document and of order totals; the maximum is exact.
+
+    The sketch works on doubles, in which large totals that differ can look alike. So it only
+    brackets each rank, and the estimate is then picked among the exact values in that bracket.
+    """
+    sizes = materialize(order_sizes(orders, items).drop("order_id"), "order-sizes")
+    values = sizes.unpivot([], ["item_count", "order_total"], "measure", "value")
     shares = ", ".join(f"{permille / 1000}D" for permille in permilles)
-    figures = named(
+    sketched = named(
         estimates=f"percentile_approx(double(value), array({shares}), {_QUANTILE_ACCURACY})",
-        lowest="min(value)",
-        highest="max(value)",
         order_count="count(*)",
     )
-    steps = f"arrays_zip(array({', '.join(map(str, permilles))}), estimates)"
-    within = "least(greatest(CAST(rough AS DECIMAL(38, 2)), lowest), highest)"
+    steps = f"inline(arrays_zip(array({', '.join(map(str, permilles))}), estimates))"
+    brackets = values.groupBy("measure").agg(*sketched)
+    brackets = brackets.selectExpr("measure", "order_count", f"{steps} AS (permille, rough)")
+
+    # All values below a bracket are counted together, as its candidate null.
+    quantile = ["measure", "permille", "order_count"]
+    reached = "sum(count) OVER (PARTITION BY measure, permille ORDER BY candidate)"
     return (
-        order_sizes(orders, items)
-        .unpivot([], ["item_count", "order_total"], "measure", "value")
-        .groupBy("measure")
-        .agg(*figures)
-        .selectExpr("*", f"inline({steps}) AS (permille, rough)")
-        .selectExpr(
-            "measure",
-            "permille",
-            f"IF(rough = double(highest), highest, {within}) AS estimate",
-            "order_count",
-        )
+        values.join(brackets.hint("broadcast"), "measure")
+        .where("double(value) <= rough")
+        .groupBy(*quantile, *named(candidate="IF(double(value) = rough, value, NULL)"))
+        .count()
+        .selectExpr("*", f"1000 * {reached} >= permille * order_count AS enough")
+        .groupBy(*quantile)
+        .agg(*named(estimate="nvl(min(IF(enough, candidate, NULL)), max(candidate))"))
+        .select("measure", "permille", "estimate", "order_count")
     )
 
 

@@ -11,7 +11,7 @@ from rowfold.plans import risk
 from rowfold.queries import estimates
 from rowfold.queries.reconciliation_sql import LOAD_PLAN
 from tests.results import by_key, rows_of, run_sql, table
-from tests.rows import frame
+from tests.rows import frame, item, order, write_folder
 
 
 @pytest.fixture(params=["data_folder", "generated"])
@@ -61,6 +61,19 @@ def test_distinct_keys_are_within_five_percent(spark, folder):
 
 
 def test_quantiles_are_within_half_a_permille(spark, folder):
+    assert_quantile_ranks(spark, folder)
+
+
+@pytest.mark.parametrize("cents", [[0, *[1] * 98, 10**6], range(100)])
+def test_quantiles_hold_for_totals_that_doubles_cannot_tell_apart(spark, tmp_path, cents):
+    items = [item(2 * key, key, 1, 2**31 - 1, "9999999999.99") for key in range(100)]
+    items += [item(2 * key + 1, key, 2, 1, f"{n}e-2") for key, n in enumerate(cents)]
+    orders = map(order, range(100))
+    folder = write_folder(tmp_path, source_orders=orders, source_order_items=items)
+    assert_quantile_ranks(spark, folder)
+
+
+def assert_quantile_ranks(spark, folder):
     totals = line_totals(folder).values()
     values = {"item_count": sorted(map(len, totals)), "order_total": sorted(map(sum, totals))}
     rows, n = estimates.approx_order_quantiles(spark, folder).collect(), len(totals)
