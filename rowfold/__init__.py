@@ -1,3 +1,10 @@
 """Fold relational tables into nested documents on Spark, and prove that both sides agree."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the few functions that they call, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,29 +4,47 @@ Reading goes through Spark's variant type, which remembers whether a value was w
 `4.0` or `"4"`. The readers give null for a value of any type but the one that they ask for.
 """
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
 from rowfold.functions.sql import let
+from rowfold.functions.unbounded import INTEGER, MARK, STRING, within_variant_limits
+from rowfold.operators.frames import with_computed
 
-# A variant cannot tell an integer beyond 64 bits from a fraction, and rounds very long ones. Such
-# integers are therefore quoted before parsing, behind a noncharacter that marks them.
-_MARK = r"'\uFDD0'"
-_LONG = r"-?(?:9|[1-8]\d)\d{18,}+(?![.eE]|\s*+:)"
-_UP_TO_LONG = rf"""r'\G((?:"(?:[^"\\]++|\\.)*+"|[,:\[\s]++|(?!{_LONG})[^",:\[\s]++)*+)({_LONG})'"""
+# A variant cannot tell an integer beyond 64 bits from a fraction, and rounds very long ones.
+_LONG_INTEGER = r"""r'(?<![\d."])(?:9|[1-8]\d)\d{18,}+(?![.eE"])'"""
 
 
-def parse_json(text: str) -> str:
-    """The parsed text, to be read with `json_part`; null unless it is exactly one JSON value.
+def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the column `text` parsed, for `json_part`; null unless it is exactly one JSON value.
 
-    Spark's parser ignores whatever follows the first value. To notice that, the text is parsed as
+    Spark parses ordinary texts. It ignores whatever follows the first value, so a text is parsed as
     the first element of an array whose second element must be the text's own hash.
+
+    Only the texts that Spark refuses or would misread are sent to Python: broken ones, and those
+    with repeated members, great depth, long numbers, or the mark by which their stand-ins are known.
     """
-    marked = f"""regexp_replace({text}, {_UP_TO_LONG}, concat('$1"', {_MARK}, '$2"'))"""
-    has_long = rf"{text} RLIKE r'\d{{19}}' AND {text} RLIKE r'{_LONG}'"
-    exact = f"IF({has_long}, {marked}, {text})"
-    return let(
+    misread = (
+        rf"({text} RLIKE r'\d{{19}}' AND {text} RLIKE {_LONG_INTEGER}) OR contains({text}, '{MARK}')"
+        rf" OR (contains({text}, r'\u') AND {text} RLIKE r'(?i)\\u{ord(MARK):x}')"
+    )
+    ordinary = let(
         "pair",
-        f"try_parse_json(concat('[', {exact}, ',', xxhash64({text}), ']'))",
+        f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))",
         f"IF(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text}), pair, NULL)",
     )
+    tried = with_computed(rows, _ordinary=f"IF({misread}, NULL, {ordinary})")
+    tried = tried.withColumn("_unusual", _respelled(F.expr(f"IF(_ordinary IS NULL, {text}, NULL)")))
+    either = "nvl(_ordinary, parse_json('[' || _unusual || ']'))"
+    return with_computed(tried, **{name: either}).drop("_ordinary", "_unusual")
+
+
+@F.arrow_udf(StringType())
+def _respelled(texts: pa.Array) -> pa.Array:
+    respelled = [within_variant_limits(text) if text else None for text in texts.to_pylist()]
+    return pa.array(respelled, pa.string())
 
 
 def json_part(parsed: str, member: str | None = None, shape: str = "variant") -> str:
@@ -39,12 +57,13 @@ def json_part(parsed: str, member: str | None = None, shape: str = "variant") ->
 
 def _scalar(value: str, integer: bool, string: bool) -> str:
     text = f"try_cast({value} AS STRING)"
+    kinds = ", ".join(f"'{kind}'" for kind in INTEGER * integer + STRING * string)
     return f"""CASE schema_of_variant({value})
         WHEN 'BIGINT' THEN {text if integer else "NULL"}
-        WHEN 'STRING' THEN IF(
-            startswith({text}, {_MARK}),
-            {f"substr({text}, 2)" if integer else "NULL"},
-            {text if string else "NULL"})
+        WHEN 'STRING' THEN CASE
+            WHEN NOT startswith({text}, '{MARK}') THEN {text if string else "NULL"}
+            WHEN substr({text}, 2, 1) IN ({kinds}) THEN substr({text}, 3)
+        END
     END"""
 
 

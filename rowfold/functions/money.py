@@ -1,46 +1,54 @@
 """Exact comparison and arithmetic on money that is stored as text.
 
 Money text is valid if, without outer spaces, it is an optional sign, ASCII digits with at most one
-point, and an optional exponent of up to 18 digits. It may have any scale: `12.500` and `1250E-2`
-equal `12.50`, while `12.5000000000000000000003` does not. Casting would round that last one into a
-match, so text is cast only where it is known to fit and is otherwise handled by its digits.
+point, and an optional exponent. It may have any scale: `12.500` and `1250E-2` equal `12.50`, while
+`12.5000000000000000000003` does not. Casting would round that last one into a match, so text is
+cast only where it is known to fit and is otherwise handled by its digits.
 
 Every function gives null for invalid money.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql.types import DecimalType
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DecimalType
 
 from rowfold.functions.sql import let, struct_of
+from rowfold.functions.unbounded import products_add_up
+from rowfold.operators.frames import with_computed
 
-_MONEY = r"r'^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,18})? *+\z'"
-
-# Plain notation pads with at most this many zeros, so that ten bytes cannot become a gigabyte.
-MOST_PADDING = 1_000_000
+_MONEY = r"r'^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z'"
+_LONGEST_STRING = 2**31 - 1
 
 
 class _Parts(NamedTuple):
-    """A valid amount as `sign digits * 10^place`. `digits` has no outer zeros; zero has none."""
+    """A valid amount as `sign digits * 10^(exponent + shift)`, with the exponent as written.
+
+    `digits` has no outer zeros; zero has none.
+    """
 
     sign: str
     digits: str
-    place: str
+    exponent: str
+    shift: str
 
     @property
-    def scientific(self) -> str:
-        return f"concat({self.sign}, {self.digits}, 'e', {self.place})"
+    def place(self) -> str:
+        """The power of ten of the last digit, or null if it is beyond 64 bits."""
+        return f"try_add(try_cast({self.exponent} AS BIGINT), {self.shift})"
 
 
 def _parts(text: str) -> _Parts:
     number = f"replace(trim({text}), 'E', 'e')"
     mantissa = f"substring_index({number}, 'e', 1)"
-    exponent = f"try_cast(split_part(concat({number}, 'e0'), 'e', 2) AS BIGINT)"
     kept = f"trim(TRAILING '0' FROM replace({mantissa}, '.'))"
     return _Parts(
         sign=f"IF(startswith(ltrim({text}), '-'), '-', '')",
         digits=f"trim(LEADING '+-0' FROM {kept})",
-        place=f"({exponent} + length(substring_index({mantissa}, '.', 1)) - length({kept}))",
+        exponent=f"split_part(concat({number}, 'e0'), 'e', 2)",
+        shift=f"(length(substring_index({mantissa}, '.', 1)) - length({kept}))",
     )
 
 
@@ -63,8 +71,26 @@ def all_in_cents(*arrays: str) -> str:
 
 
 def _comparable(text: str) -> str:
-    parts = _parts(text)
-    return f"IF({is_money(text)}, IF({parts.digits} = '', '0', {parts.scientific}), NULL)"
+    m = _Parts(*(f"m.{name}" for name in _Parts._fields))
+    place = f"nvl(string({m.place}), {_long_sum(m.exponent, m.shift)})"
+    spelled = f"IF(m.digits = '', '0', concat(m.sign, m.digits, 'e', {place}))"
+    return f"IF({is_money(text)}, {let('m', struct_of(**_parts(text)._asdict()), spelled)}, NULL)"
+
+
+def _long_sum(digits: str, small: str) -> str:
+    """The signed integer text `digits`, of 19 digits or more, plus a 32-bit integer."""
+    negative = f"startswith({digits}, '-')"
+    low = f"bigint(right({digits}, 18)) + IF({negative}, -{small}, {small})"
+    # A carry runs through the trailing nines of the high digits, and a borrow through their zeros.
+    stem = "rtrim(array('0', '', '9')[n.carry + 1], n.high)"
+    changed = "left(stem, length(stem) - 1) || (int(right(stem, 1)) + n.carry)"
+    high = let("stem", stem, f"rpad({changed}, length(n.high), IF(n.carry > 0, '0', '9'))")
+    halves = struct_of(
+        high=f"'0' || ltrim('+-', left({digits}, length({digits}) - 18))",
+        carry=f"int({low} >= {10**18}) - int({low} < 0)",
+        low=f"lpad(pmod({low}, {10**18}), 18, '0')",
+    )
+    return let("n", halves, f"IF({negative}, '-', '') || ltrim('0', {high} || n.low)")
 
 
 def same_money(left: str, right: str) -> str:
@@ -83,19 +109,22 @@ def exact_decimal(text: str, kind: DecimalType) -> str:
         WHEN NOT {is_money(text)} THEN NULL
         WHEN {parts.digits} = '' THEN '0'
         WHEN {parts.place} >= {-kind.scale} AND {parts.place} < {kind.precision}
-            THEN {parts.scientific}
+            THEN concat({parts.sign}, {parts.digits}, 'e', {parts.place})
     END AS {name})"""
 
 
 def canonical_money(text: str) -> str:
     """The one spelling that equal amounts share: plain notation with no needless character.
 
-    `+012.500` gives `12.5` and every zero gives `0`. Beyond `MOST_PADDING` an exponent stays.
+    `+012.500` gives `12.5` and every zero gives `0`. An amount whose spelling no string can hold,
+    such as `1e9999999999`, fails the job.
     """
+    parts = _parts(text)
+    amount = struct_of(sign=parts.sign, digits=parts.digits, place=parts.place)
     spelled = f"""CASE
         WHEN m.digits = '' THEN '0'
-        WHEN greatest(m.place, -m.place - length(m.digits)) > {MOST_PADDING}
-            THEN concat(m.sign, m.digits, 'e', m.place)
+        WHEN nvl(abs(double(m.place)) + length(m.digits) + 3 > {_LONGEST_STRING}, true)
+            THEN raise_error('an amount is too long to be written in plain notation')
         WHEN m.place >= 0 THEN concat(m.sign, m.digits, repeat('0', int(m.place)))
         WHEN -m.place >= length(m.digits)
             THEN concat(m.sign, '0.', lpad(m.digits, int(-m.place), '0'))
@@ -104,56 +133,52 @@ def canonical_money(text: str) -> str:
     return rf"""CASE
         WHEN {text} RLIKE r'^[1-9]\d*+\.\d*+\z'
             THEN trim(TRAILING '.' FROM trim(TRAILING '0' FROM {text}))
-        WHEN {is_money(text)} THEN {let("m", struct_of(**_parts(text)._asdict()), spelled)}
+        WHEN {is_money(text)} THEN {let("m", amount, spelled)}
     END"""
 
 
-def adds_up(lines: str, total: str, amount: str, quantity: str | None = None) -> str:
-    """Whether an array of lines adds up to `total`, exactly.
+def stated_sum(lines: str, total: str, amount: str, quantity: str = "'1'") -> str:
+    """The claim, for `with_sum_checks`, that an array of lines adds up to `total`.
 
-    `amount` names the lines' field of money text. `quantity`, if given, names a field of integer
-    text by which each amount is multiplied.
+    `amount` and `quantity` give the two factors of each `line` as money text.
     """
-    factors = {f"line.{amount}": DecimalType(18, 4)}
-    if quantity:
-        factors[f"line.{quantity}"] = DecimalType(9, 0)
-    short = " AND ".join(_is_short(f, t.precision - t.scale, t.scale) for f, t in factors.items())
-    product = " * ".join(f"CAST({f} AS {t.simpleString()})" for f, t in factors.items())
-    valid = " AND ".join(is_money(factor) for factor in factors)
-
-    line_digits = _digits(f"line.{amount}")
-    if quantity:
-        line_digits = _multiplied(line_digits, _digits(f"line.{quantity}"))
-    digits = f"concat(flatten(transform({lines}, line -> {line_digits})), {_digits(total, -1)})"
-    return f"""CASE
-        WHEN {_is_short(total, 34, 4)} AND forall({lines}, line -> {short})
-            THEN aggregate({lines}, CAST(0 AS DECIMAL(38, 4)), (sum, line) -> sum + {product})
-                = try_cast({total} AS DECIMAL(38, 4))
-        WHEN {is_money(total)} AND forall({lines}, line -> {valid}) THEN {_cancel(digits)}
-    END"""
-
-
-def _digits(text: str, weight: int = 1) -> str:
-    """A valid amount as an array of signed digits, each with its power of ten."""
-    digit = struct_of(place="m.place + i", value=f"bigint(concat(m.sign, d)) * {weight}")
-    each = f"transform(regexp_extract_all(reverse(m.digits), '.', 0), (d, i) -> {digit})"
-    return let("m", struct_of(**_parts(text)._asdict()), each)
-
-
-def _multiplied(left: str, right: str) -> str:
-    """Long multiplication of two digit arrays, with nothing carried yet."""
-    product = struct_of(place="x.place + y.place", value="x.value * y.value")
-    return let("ys", right, f"flatten(transform({left}, x -> transform(ys, y -> {product})))")
+    terms = f"transform({lines}, line -> {struct_of(quantity=quantity, amount=amount)})"
+    return struct_of(terms=terms, total=total)
 
 
-def _cancel(digits: str) -> str:
-    """Whether signed digits add up to zero.
+def with_sum_checks(rows: DataFrame, sums: str, name: str) -> DataFrame:
+    """Add an array that says for each of `sums`, an array of `stated_sum`s, if it holds exactly.
 
-    They are added from the highest place down. A remainder that outgrows 64 bits on the way can
-    no longer be cancelled by the lower places, so its overflow to null is the right answer.
+    Spark's decimals settle ordinary amounts. Only sums that they cannot hold are sent to Python.
     """
-    zeros = "repeat('0', int(least(rest.place - d.place, 19)))"
-    carried = f"IF(rest.value = 0, 0, try_cast(concat(rest.value, {zeros}) AS BIGINT))"
-    step = struct_of(place="d.place", value=f"try_add({carried}, d.value)")
-    start = struct_of(place="0L", value="0L")
-    return f"aggregate(sort_array({digits}, false), {start}, (rest, d) -> {step}).value <=> 0"
+    short = f"{_is_short('t.amount', 14, 4)} AND (t.quantity = '1' OR {_is_short('t.quantity', 9, 0)})"
+    product = "CAST(t.amount AS DECIMAL(18, 4)) * CAST(t.quantity AS DECIMAL(9, 0))"
+    in_decimals = f"""IF({_is_short("s.total", 34, 4)} AND forall(s.terms, t -> {short}),
+        aggregate(s.terms, CAST(0 AS DECIMAL(38, 4)), (sum, t) -> sum + {product})
+            = try_cast(s.total AS DECIMAL(38, 4)),
+        NULL)"""
+    factors = f"{is_money('t.amount')} AND {is_money('t.quantity')}"
+    valid = f"{is_money('s.total')} AND forall(s.terms, t -> {factors})"
+    still_open = f"transform({sums}, (s, i) -> IF(_settled[i] IS NULL AND {valid}, s, NULL))"
+    if_any = let("open", still_open, "IF(exists(open, s -> s IS NOT NULL), open, NULL)")
+    tried = with_computed(rows, _settled=f"transform({sums}, s -> {in_decimals})")
+    worked_out = _long_sums(F.expr(f"IF(exists(_settled, x -> x IS NULL), {if_any}, NULL)"))
+    either = "transform(_settled, (settled, i) -> nvl(settled, _worked_out[i]))"
+    checked = with_computed(tried.withColumn("_worked_out", worked_out), **{name: either})
+    return checked.drop("_settled", "_worked_out")
+
+
+def with_sum_check(rows: DataFrame, claim: str, name: str) -> DataFrame:
+    """Add a flag that says whether one `stated_sum` holds exactly."""
+    return with_sum_checks(rows, f"array({claim})", name).withColumn(name, F.col(name)[0])
+
+
+@F.arrow_udf(ArrayType(BooleanType()))
+def _long_sums(rows: pa.Array) -> pa.Array:
+    def holds(claim: dict | None) -> bool | None:
+        if claim is None:
+            return None
+        products = [(term["quantity"], term["amount"]) for term in claim["terms"]]
+        return products_add_up(products, claim["total"])
+
+    return pa.array([row and list(map(holds, row)) for row in rows.to_pylist()], pa.list_(pa.bool_()))

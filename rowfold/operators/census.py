@@ -7,11 +7,13 @@ and each Arrow batch is reduced to its distinct paths before anything is shuffle
 import json
 from collections import Counter
 from collections.abc import Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import named
+from rowfold.functions.unbounded import fold_json
 
 _JSON_TYPES = {
     dict: "object",
@@ -30,31 +32,13 @@ def field_census(lines: DataFrame, line_id: str, body: str) -> DataFrame:
 
     Paths read like `$.items[].sku`. Lines that are not exactly one JSON value are skipped.
     """
-    json_types = _JSON_TYPES
-
-    # Defined here so that Spark ships them whole, and executors need not have this package.
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def values_in(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, str]]:
-        try:
-            waiting = [("$", decoder.decode(text))]
-        except (ValueError, RecursionError):
-            return
-        while waiting:
-            path, value = waiting.pop()
-            yield path, json_types[type(value)]
-            if isinstance(value, dict):
-                waiting += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
-                waiting += [(f"{path}[]", element) for element in value]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=len, parse_constant=refuse)
+        decoder = json.JSONDecoder(parse_int=len, parse_constant=_refuse)
         for batch in batches:
             found = {}
             for line, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                for field, times in Counter(values_in(text, decoder)).items():
+                for field, times in Counter(_values_in(text, decoder)).items():
                     occurrences, holders, first = found.get(field, (0, 0, line))
                     found[field] = (occurrences + times, holders + 1, min(first, line))
             rows = [
@@ -70,3 +54,28 @@ def field_census(lines: DataFrame, line_id: str, body: str) -> DataFrame:
     )
     texts = lines.select(line_id, body).dropna(subset=[body])
     return texts.mapInArrow(count, _PARTIAL).groupBy("path", "json_type").agg(*figures)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _decode(text: str, decoder: json.JSONDecoder) -> Any:
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return fold_json(text, decoder.decode, lambda members, depth: members)
+
+
+def _values_in(text: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, str]]:
+    try:
+        waiting = [("$", _decode(text, decoder))]
+    except ValueError:
+        return
+    while waiting:
+        path, value = waiting.pop()
+        yield path, _JSON_TYPES[type(value)]
+        if isinstance(value, dict):
+            waiting += [(f"{path}.{key}", member) for key, member in value.items()]
+        elif isinstance(value, list):
+            waiting += [(f"{path}[]", element) for element in value]

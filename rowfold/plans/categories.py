@@ -54,8 +54,8 @@ KEY_COUNTS = {
     "active_source_items": "expected_items",
     "target_documents": one_if("stored_items IS NOT NULL"),
     "target_embedded_items": "stored_items",
-    "missing_target_key": one_if("stored_items IS NULL"),
-    "stale_target": one_if("expected_items IS NULL"),
+    "missing_target_key": one_if("expected_items IS NOT NULL AND stored_items IS NULL"),
+    "stale_target": one_if("expected_items IS NULL AND stored_items IS NOT NULL"),
     "per_order_item_count": one_if("expected_items != stored_items"),
 }
 

@@ -9,7 +9,13 @@ collects an order's items in one place. A wrong document is overlooked with a ch
 from pyspark.sql import DataFrame
 
 from rowfold import schemas
-from rowfold.functions.money import adds_up, all_in_cents, exact_decimal, is_money
+from rowfold.functions.money import (
+    all_in_cents,
+    exact_decimal,
+    is_money,
+    stated_sum,
+    with_sum_check,
+)
 from rowfold.functions.sql import first_label, list_length, named, one_if, struct_of
 from rowfold.operators.frames import add_up, with_computed
 from rowfold.operators.keyed import any_repeats, first_per_key, join_to_one, with_keys_in
@@ -20,7 +26,7 @@ from rowfold.workspace import materialize
 
 _SUSPECT = f"{SHARED} AND NOT same_items"
 _MONEY_TYPES = {"unit_price": schemas.PRICE, "line_total": schemas.LINE_TOTAL}
-_OWN_LINES = adds_up("nvl(arrays_zip(items.line_total), array())", "order_total", "line_total")
+_OWN_LINES = stated_sum("nvl(items.line_total, array())", "order_total", amount="line")
 
 
 def typed_item(item: str) -> dict[str, str]:
@@ -49,7 +55,7 @@ def source_digests(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _target_digests(documents: DataFrame) -> DataFrame:
+def _target_digests(documents: DataFrame, *carried: str) -> DataFrame:
     def digest(fields: str) -> str:
         return f"aggregate(lines, 0L, (digest, item) -> digest ^ xxhash64({fields}))"
 
@@ -68,12 +74,11 @@ def _target_digests(documents: DataFrame) -> DataFrame:
         stored_total="order_total",
         valid_total=is_money("order_total"),
         exact_total=exact_decimal("order_total", schemas.ORDER_TOTAL),
-        own_lines=_OWN_LINES,
     )
-    return _with_lines(documents).select("order_id", *figures)
+    return _with_lines(documents).select("order_id", *figures, *carried)
 
 
-def _matched(source: DataFrame, documents: DataFrame) -> DataFrame:
+def _matched(source: DataFrame, documents: DataFrame, *carried: str) -> DataFrame:
     """Both sides by key. Spark computes only the columns that a caller goes on to use."""
     # The digest ignores order. But no source item occurs twice, so a stored list of the same
     # length and digest that is sorted by its keys is the same list.
@@ -83,7 +88,7 @@ def _matched(source: DataFrame, documents: DataFrame) -> DataFrame:
         same_total="IF(valid_total, exact_total <=> source_total, NULL)",
     )
     return (
-        source.join(_target_digests(documents), "order_id", "full")
+        source.join(_target_digests(documents, *carried), "order_id", "full")
         .where("expected_items IS NOT NULL OR stored_items IS NOT NULL")
         .select("*", *checks)
     )
@@ -181,7 +186,7 @@ def _compare_items(suspects: DataFrame, items: DataFrame, documents: DataFrame)
 def suspect_tally(suspects: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
     """One row with all that the second pass counts for written rows of `compare_keys`."""
     lists = with_keys_in(_with_lines(documents), suspects, ["order_id"])
-    sums = with_computed(lists, own_lines=_OWN_LINES)
+    sums = with_sum_check(lists, _OWN_LINES, "own_lines")
     return add_up(
         [
             _compare_items(suspects, items, documents).drop("order_id", "per_order_item_count"),
@@ -204,8 +209,9 @@ def total_mismatches(orders: DataFrame, items: DataFrame, documents: DataFrame)
         return first_label({"equal": check, "different": f"NOT {check}"}, "invalid")
 
     verdicts = named(own_lines=verdict("own_lines"), against_source=verdict("same_total"))
+    summed = with_sum_check(documents, _OWN_LINES, "own_lines")
     return (
-        _matched(source_digests(orders, items), documents)
+        _matched(source_digests(orders, items), summed, "own_lines")
         .where(f"{SHARED} AND (own_lines AND same_total) IS NOT TRUE")
         .select("order_id", "stored_total", "source_total", *verdicts)
     )

@@ -1,16 +1,17 @@
 """Reconcile any number of raw JSON extracts at once, each in all categories.
 
-Every line is parsed once. From there on, work is spread by extract and key together, so one huge
-extract is as parallel as many small ones.
+Every line is parsed once, and extracts that fail their boundary check go no further. The records of
+the others are shuffled once, by extract and key together, so one huge extract is as parallel as
+many small ones.
 """
 
 from pyspark.sql import DataFrame
 
 from rowfold.functions.json import json_integer, json_money, json_part
-from rowfold.functions.money import adds_up, same_money
+from rowfold.functions.money import same_money, stated_sum, with_sum_check
 from rowfold.functions.sql import list_length, named, one_if, quoted, struct_of
 from rowfold.operators.frames import add_up, stack, with_computed
-from rowfold.operators.keyed import first_per_key
+from rowfold.operators.keyed import join_to_one
 from rowfold.plans import categories, extracts
 from rowfold.plans.categories import CATEGORIES, COUNTS, SHARED
 from rowfold.plans.extracts import DELETED_ITEM, DELETED_ORDER, SOURCE, TARGET, RecordList
@@ -27,23 +28,15 @@ def reconcile_extracts(lines: DataFrame, manifests: DataFrame) -> DataFrame:
     An extract that is unreadable or disagrees with its manifest reports `boundary_error` alone.
     """
     records = materialize(_comparable_lines(lines), "extract-records")
-    sides = records.where(f"({SOURCE.holds} OR {TARGET.holds}) AND record_key IS NOT NULL")
-    kept = first_per_key(sides, [*_KEY, "list_name"], "line_id")
-    tally = add_up(
-        [_line_counts(records), _key_counts(kept), _deleted_counts(records, kept)], ["extract_id"]
-    ).select(
-        "*",
-        *named(
-            **categories.COUNT_DIFFERENCES,
-            duplicate_source_key="source_records - active_source_orders",
-            duplicate_target_key="target_records - target_documents",
-        ),
-    )
     boundary = extracts.boundary_check(records, manifests)
-    failed = boundary.selectExpr("extract_id", "boundary_error AS failed")
-    figures = {name: f"IF(failed, 0, nvl({name}, 0))" for name in (*COUNTS, *CATEGORIES)}
+    verdicts = boundary.selectExpr("extract_id", "boundary_error AS failed")
+    sound = join_to_one(records, verdicts.where("NOT failed"), ["extract_id"], "semi")
+    compared = materialize(_key_counts(_paired(sound)), "compared-keys")
+    counts = [compared.drop("item_ids"), _deleted_items(records, compared)]
+    tally = add_up(counts, ["extract_id"]).select("*", *named(**categories.COUNT_DIFFERENCES))
+    figures = {name: f"nvl({name}, 0)" for name in (*COUNTS, *CATEGORIES)}
     figures["boundary_error"] = one_if("failed")
-    judged = failed.join(tally, "extract_id", "left")
+    judged = verdicts.join(tally, "extract_id", "left")
     return _reports(judged.select("extract_id", *named(**figures)))
 
 
@@ -74,11 +67,9 @@ def _comparable_lines(lines: DataFrame) -> DataFrame:
         "items",
         "total",
         "item_ids",
-        *named(
-            misordered=categories.misordered("line_numbers"),
-            own_lines=adds_up("items", "total", amount="line_total"),
-        ),
+        *named(misordered=categories.misordered("line_numbers")),
     )
+    target = with_sum_check(target, stated_sum("items", "total", "line.line_total"), "own_lines")
     others = extracts.parsed(lines.where(f"NOT ({SOURCE.holds} OR {TARGET.holds})"))
     return stack([source, target, extracts.keyed(others).select(*common)])
 
@@ -113,27 +104,29 @@ def _comparable(side: RecordList, migration: str) -> dict[str, str]:
     }
 
 
-def _line_counts(records: DataFrame) -> DataFrame:
+def _paired(records: DataFrame) -> DataFrame:
+    """For each key its first `source` record and first `target` document, and counts of its lines.
+
+    The lines without a usable key form a group too, which has neither side.
+    """
+    usable = "record_key IS NOT NULL"
     listed = " OR ".join([SOURCE.holds, TARGET.holds, DELETED_ORDER, DELETED_ITEM])
-    return records.select(
-        "extract_id",
-        *named(
-            invalid_summary=one_if(f"({listed}) AND record_key IS NULL"),
-            source_records=one_if(f"{SOURCE.holds} AND record_key IS NOT NULL"),
-            target_records=one_if(f"{TARGET.holds} AND record_key IS NOT NULL"),
-        ),
-    )
+    figures = {
+        "keyless": f"count_if(({listed}) AND NOT {usable})",
+        "deleted": f"bool_or({DELETED_ORDER})",
+    }
+    for name, side in (("source", SOURCE), ("target", TARGET)):
+        figures[name] = f"min_by(struct(*), IF({side.holds} AND {usable}, line_id, NULL))"
+        figures[side.repeat] = f"greatest(count_if({side.holds} AND {usable}) - 1, 0)"
+    relevant = records.where(f"NOT ({DELETED_ITEM} AND {usable})")
+    return relevant.groupBy(*_KEY).agg(*named(**figures))
 
 
-def _key_counts(kept: DataFrame) -> DataFrame:
-    """Match the first source record and the first document of each key, and compare them."""
-    source, target = (
-        kept.where(side.holds).selectExpr(*_KEY, f"struct(*) AS {name}")
-        for side, name in ((SOURCE, "source"), (TARGET, "target"))
-    )
+def _key_counts(paired: DataFrame) -> DataFrame:
+    """Compare the two sides of each key. Gives its counts, and the `item_ids` of its document."""
     checks = categories.pair_checks("wanted", "stored")
     matched = with_computed(
-        source.join(target, _KEY, "full"),
+        paired,
         expected_items="nvl2(source, nvl(source.item_count, 0), NULL)",
         stored_items="nvl2(target, nvl(target.item_count, 0), NULL)",
         same_total=same_money("source.total", "target.total"),
@@ -169,29 +162,22 @@ def _key_counts(kept: DataFrame) -> DataFrame:
         if (terms := [part[name] for part in shared if name in part])
     }
     without_id = unusable("target", "array_compact(target.item_ids)")
-    counts["invalid_summary"] += f" + nvl2(target, {without_id}, 0)"
-    return matched.select("extract_id", *named(**categories.KEY_COUNTS, **counts))
+    counts["invalid_summary"] += f" + nvl2(target, {without_id}, 0) + keyless"
+    counts["deleted_order_present"] = one_if("deleted AND target IS NOT NULL")
+    figures = named(**categories.KEY_COUNTS, **counts)
+    return matched.select("extract_id", "target.item_ids", SOURCE.repeat, TARGET.repeat, *figures)
 
 
-def _deleted_counts(records: DataFrame, kept: DataFrame) -> DataFrame:
-    """The distinct order and item keys that are listed as deleted and are stored all the same."""
-    documents = kept.where(TARGET.holds)
+def _deleted_items(records: DataFrame, compared: DataFrame) -> DataFrame:
+    """The distinct item keys that are listed as deleted and are stored all the same."""
     mentions = [
-        records.where(f"{DELETED_ORDER} OR {DELETED_ITEM}").selectExpr(
-            *_KEY, f"{DELETED_ITEM} AS is_item", "1 AS listed"
-        ),
-        documents.selectExpr(*_KEY, "false AS is_item", "1 AS stored"),
-        documents.selectExpr(
-            "extract_id", "explode(item_ids) AS record_key", "true AS is_item", "1 AS stored"
-        ),
+        records.where(DELETED_ITEM).selectExpr(*_KEY, "1 AS listed"),
+        compared.selectExpr("extract_id", "explode(item_ids) AS record_key", "1 AS stored"),
     ]
-    counts = named(
-        deleted_order_present=one_if("NOT is_item"), deleted_item_present=one_if("is_item")
-    )
     return (
-        add_up(mentions, by=[*_KEY, "is_item"])
+        add_up(mentions, by=_KEY)
         .where("record_key IS NOT NULL AND listed > 0 AND stored > 0")
-        .select("extract_id", *counts)
+        .selectExpr("extract_id", "1L AS deleted_item_present")
     )
 
 

@@ -17,9 +17,9 @@ from rowfold.functions.json import (
     json_money,
     json_part,
     json_string,
-    parse_json,
+    with_parsed,
 )
-from rowfold.functions.money import adds_up, canonical_money, is_money
+from rowfold.functions.money import canonical_money, is_money, stated_sum, with_sum_checks
 from rowfold.functions.sql import first_label, list_length, named, one_if, struct_of
 from rowfold.operators.frames import add_up, with_computed
 from rowfold.operators.keyed import join_to_one
@@ -60,13 +60,8 @@ DELETED_ITEM = "list_name = 'deleted_item_ids'"
 
 
 def parsed(lines: DataFrame) -> DataFrame:
-    """Add `value`, the parsed body, which is null if the line is unreadable.
-
-    JSON lets an object repeat a member, and the last one counts. Spark accepts that only by a
-    session setting, which is therefore switched on here.
-    """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_computed(lines, value=parse_json("body"))
+    """Add `value`, the parsed body, which is null if the line is unreadable."""
+    return with_parsed(lines, "body", "value")
 
 
 def keyed(values: DataFrame) -> DataFrame:
@@ -136,8 +131,7 @@ def with_source_checks(records: DataFrame) -> DataFrame:
         total=json_money("item.line_total"),
     )
     sound = f"l.quantity IS NOT NULL AND {is_money('l.price')} AND {is_money('l.total')}"
-    exact_line = adds_up("array(l)", "l.total", amount="price", quantity="quantity")
-    exact_total = adds_up("_lines", "_total", amount="price", quantity="quantity")
+    factors = {"amount": "line.price", "quantity": "line.quantity"}
     read = with_computed(
         records,
         _lines=f"nvl(transform(record.items, item -> {line}), array())",
@@ -146,12 +140,14 @@ def with_source_checks(records: DataFrame) -> DataFrame:
     walked = with_computed(
         read, _first_bad=f"int(array_position(transform(_lines, l -> {sound}), false))"
     )
-    checked = with_computed(walked, _exact=f"IF(_first_bad = 0, {exact_total}, NULL)")
     before_bad = "IF(_first_bad = 0, _lines, slice(_lines, 1, _first_bad - 1))"
+    of_lines = f"transform({before_bad}, l -> {stated_sum('array(l)', 'l.total', **factors)})"
+    of_order = stated_sum("_lines", "IF(_first_bad = 0, _total, NULL)", **factors)
+    checked = with_sum_checks(walked, f"array_prepend({of_lines}, {of_order})", "_exact")
     counts = named(
-        source_line_total=list_length(f"filter({before_bad}, l -> NOT {exact_line})"),
-        source_order_total=one_if("NOT _exact"),
-        invalid_summary=f"{one_if('record.items IS NULL')} + {one_if('_exact IS NULL')}",
+        source_line_total=list_length("filter(_exact, (exact, i) -> i > 0 AND NOT exact)"),
+        source_order_total=one_if("NOT _exact[0]"),
+        invalid_summary=f"{one_if('record.items IS NULL')} + {one_if('_exact[0] IS NULL')}",
     )
     return checked.select(*records.columns, *counts)
 

@@ -14,7 +14,8 @@ from pyspark.sql.types import DecimalType
 from rowfold.functions import json as json_sql
 from rowfold.functions import money, text, times
 from rowfold.functions.sql import named, quoted
-from tests.by_hand import amount, plain
+from rowfold.functions.unbounded import fold_json
+from tests.by_hand import UNREADABLE, amount, decode, plain
 from tests.results import rows_of
 from tests.rows import frame
 
@@ -43,11 +44,30 @@ def test_money_is_valid_and_canonical(spark):
     assert on_texts(spark, MONEY, money.canonical_money("t")) == spelled
 
 
-def test_absurd_exponents_stay_short(spark):
-    texts = ["10e999999999999", "-2.50e-999999999999"]
-    spelled = ["1e1000000000000", "-25e-1000000000000"]
+def test_any_exponent_is_valid_and_is_written_out_or_fails(spark):
+    texts = ["1e1000001", "-2.50e-1000002", "0e1000000000000000000", "-.0E-" + "9" * 60]
+    spelled = ["1" + "0" * 1_000_001, "-0." + "0" * 1_000_001 + "25", "0", "0"]
     assert on_texts(spark, texts, money.canonical_money("t")) == spelled
-    assert on_texts(spark, texts, money.exact_decimal("t", DecimalType(38, 2))) == [None, None]
+    texts += [f"10e{2**63 - 1}", "1e" + "9" * 60]
+    fitting = on_texts(spark, texts, money.exact_decimal("t", DecimalType(38, 2)))
+    assert fitting == [None, None, 0, 0, None, None]
+    for unwritable in ("1e9999999999", *texts[-2:]):
+        with pytest.raises(Exception, match="too long to be written in plain notation"):
+            on_texts(spark, [unwritable], money.canonical_money("t"))
+
+
+def test_money_with_exponents_of_any_length_compares_exactly(spark):
+    edges = [sign * n for n in (10**18, 2**63, 10**19, 3 * 10**36, 10**70) for sign in (1, -1)]
+    amounts = [
+        (f"{digits}e{edge + step:+075d}", edge + step + shift)
+        for edge in edges
+        for step in (-2, -1, 0, 1)
+        for digits, shift in (("7", 0), ("700", 2), ("0.7", -1))
+    ]
+    pairs = list(product(amounts, amounts))
+    rows = [{"a": a, "b": b} for (a, _), (b, _) in pairs]
+    same = evaluate(spark, "a string, b string", rows, money.same_money("a", "b"))
+    assert same == [a == b for (_, a), (_, b) in pairs]
 
 
 def test_money_equality_ignores_scale_and_never_rounds(spark):
@@ -68,6 +88,12 @@ def test_exact_decimal_neither_rounds_nor_overflows(spark, precision, scale):
     assert found == [fitting(amount(spelling)) for spelling in MONEY]
 
 
+def sums_hold(spark, rows, quantity):
+    claim = money.stated_sum("lines", "total", "line.price", "line.units" if quantity else "'1'")
+    stated = frame(spark, "lines array<struct<price:string,units:string>>, total string", rows)
+    return [row["holds"] for row in rows_of(money.with_sum_check(stated, claim, "holds"))]
+
+
 @pytest.mark.parametrize("quantity", [None, "units"])
 def test_sums_are_exact_at_any_scale(spark, quantity):
     chance = random.Random(5)
@@ -81,9 +107,17 @@ def test_sums_are_exact_at_any_scale(spark, quantity):
         rows.append({"lines": lines, "total": plain(Fraction(total + error))})
         expected.append(error == 0)
     rows += [{"lines": [{"price": "x", "units": "1"}], "total": "1"}, {"lines": [], "total": None}]
-    columns = "lines array<struct<price:string,units:string>>, total string"
-    found = evaluate(spark, columns, rows, money.adds_up("lines", "total", "price", quantity))
-    assert found == [*expected, None, None]
+    assert sums_hold(spark, rows, quantity) == [*expected, None, None]
+
+
+def test_sums_take_very_long_factors_and_exponents_far_apart(spark):
+    nines, huge = "9" * 50_000, 10**30
+    square = "9" * 49_999 + "8" + "0" * 49_999 + "1"
+    cancelling = [(f"5e{huge}", "2"), ("1e-9", "1"), (f"1e{huge + 1}", "-1")]
+    cases = [([(nines, nines)], square), ([(nines, nines)], square + ".1")]
+    cases += [(cancelling, "1e-9"), (cancelling[:2], "1e-9"), (cancelling[:2], f"1e{huge + 1}")]
+    rows = [{"lines": [{"price": p, "units": n} for p, n in ls], "total": t} for ls, t in cases]
+    assert sums_hold(spark, rows, "units") == [True, False, True, False, False]
 
 
 def test_only_spaces_are_trimmed_and_case_mapping_covers_unicode(spark):
@@ -124,9 +158,10 @@ def test_ascii_json_is_the_standard_encoding(spark, texts):
 def test_json_readers_take_only_their_own_type(spark):
     bodies = ["4", "4.0", "4e0", '"4"', "true", "null", "4 4"]
     bodies += ["9" * 50, "9" * 20 + ".0", f'"{"9" * 20}"']
-    value = json_sql.json_part(json_sql.parse_json("t"))
+    value = json_sql.json_part("value")
     readers = f"array({json_sql.json_digits(value)}, {json_sql.json_string(value)})"
-    found = dict(zip(bodies, on_texts(spark, bodies, readers), strict=True))
+    parsed = json_sql.with_parsed(frame(spark, "t string", [{"t": t} for t in bodies]), "t", "value")
+    found = dict(parsed.selectExpr("t", readers).collect())
     assert {body: read for body, read in found.items() if any(read)} == {
         "4": ["4", None],
         '"4"': [None, "4"],
@@ -135,5 +170,15 @@ def test_json_readers_take_only_their_own_type(spark):
     }
 
 
+@settings(max_examples=1500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*"[]{},: 01-.e", '"a"', '{"":', '"\\', "[1,", "null", "NaN"])))
+def test_the_parser_without_recursion_agrees_with_the_standard_one(pieces):
+    try:
+        found = fold_json("".join(pieces), json.loads, lambda members, depth: members)
+    except ValueError:
+        found = UNREADABLE
+    assert found == decode("".join(pieces))
+
+
 def test_quoted_text_survives_the_parser(spark):
     assert on_texts(spark, [""], quoted("it's a \\n")) == ["it's a \\n"]

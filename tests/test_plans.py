@@ -2,12 +2,26 @@
 
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rowfold.operators.keyed import join_to_one
+from rowfold.plans.extract_comparison import reconcile_extracts
 from rowfold.plans.orders import SOURCE_RULES, order_documents
 from rowfold.queries import changes, documents, extracts, quality, reconciliation
 from rowfold.sources.catalog import SOURCE, read_tables
+from rowfold.workspace import materialize
+from tests.rows import (
+    as_json_document,
+    as_summary,
+    document,
+    embedded,
+    extract,
+    order,
+    write_folder,
+)
 
 
 @pytest.fixture
@@ -31,10 +45,7 @@ def plan_of(settings_of, capsys):
         quality.duplicate_keys,
         quality.schema_contract,
         reconciliation.load_plan,
-        reconciliation.total_mismatches,
         reconciliation.bookmark_blind_spots,
-        extracts.extract_source_totals,
-        extracts.parse_money,
         documents.nest_three_levels,
     ],
 )
@@ -42,6 +53,47 @@ def test_no_python_and_no_cross_join(spark, generated, plan_of, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(query(spark, generated)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        reconciliation.total_mismatches,
+        extracts.extract_source_totals,
+        extracts.parse_money,
+        extracts.reconcile_extracts,
+    ],
+)
+def test_ordinary_values_never_reach_python(spark, tmp_path, monkeypatch, plan_of, query):
+    def refusing(result):
+        @F.arrow_udf(from_arrow_type(result))
+        def refuse(values: pa.Array) -> pa.Array:
+            if values.null_count < len(values):
+                raise ValueError("a value was sent to Python")
+            return pa.nulls(len(values), result)
+
+        return refuse
+
+    monkeypatch.setattr("rowfold.functions.json._respelled", refusing(pa.string()))
+    monkeypatch.setattr("rowfold.functions.money._long_sums", refusing(pa.list_(pa.bool_())))
+    stored = [document(2**62, [embedded(1, 1, 3, "2.50")], total) for total in ("7.500", "junk é")]
+    lines, manifest = extract(1, list(map(as_summary, stored)), as_json_document(stored))
+    tables = {"extract_lines": lines, "extract_manifests": [manifest], "stored_documents": stored}
+    result = query(spark, write_folder(tmp_path, source_orders=[order(2**62)], **tables))
+    assert result.collect() and not re.search("Cartesian|NestedLoop", plan_of(result))
+
+
+def test_the_first_record_of_each_key_is_chosen_once(spark, generated, monkeypatch, plan_of):
+    plans = []
+
+    def recording(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("rowfold.plans.extract_comparison.materialize", recording)
+    tables = read_tables(spark, generated, "extract_lines", "extract_manifests")
+    plans.append(plan_of(reconcile_extracts(*tables)))
+    assert len(re.findall("Aggregate.*partial_min_by", "".join(plans))) == 1
+
+
 def test_all_rules_are_checked_without_a_join(spark, generated, plan_of):
     assert "Join" not in plan_of(SOURCE_RULES.verdicts(*read_tables(spark, generated, *SOURCE)))
 
