@@ -3,10 +3,3 @@
 They take DataFrames with the columns that their docstrings name, usually `doc_id` and `text`.
 Other columns never affect a result, whatever they are called.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the few functions that they call, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
