@@ -12,6 +12,7 @@ from rowfold.operators.frames import stack
 from rowfold.operators.keyed import look_up
 from rowfold.plans import changes
 from rowfold.plans.changes import ITEM_FEED, ORDER_FEED
+from rowfold.plans.cut_over import wrong_at_cut_over
 from rowfold.sources.catalog import FEEDS, SOURCE, STAGED, read_tables
 from rowfold.streaming import feeds
 from rowfold.streaming.backlog import Backlog
@@ -42,6 +43,11 @@ def documents_as_of(spark: SparkSession, folder: str, cut_over: datetime = CUT_O
     return changes.documents_as_of(*read_tables(spark, folder, *SOURCE, *FEEDS), cut_over)
 
 
+def changes_in_flight(spark: SparkSession, folder: str, cut_over: datetime = CUT_OVER) -> DataFrame:
+    """The orders whose documents would be wrong at the cut-over, for changes not yet published."""
+    return wrong_at_cut_over(*read_tables(spark, folder, *SOURCE, *FEEDS), cut_over)
+
+
 def change_feed_health(spark: SparkSession, folder: str, late: timedelta = HOUR) -> DataFrame:
     """How many changes came repeated, incomplete, late or out of order, by feed and day."""
     return changes.feed_health(*read_tables(spark, folder, *FEEDS), late)
@@ -92,10 +98,11 @@ def stream_dedup_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_transaction_join(spark: SparkSession, folder: str, salts: int = 4) -> DataFrame:
+def stream_transaction_join(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of order and item changes that were committed together."""
     backlog, streams = _feeds(spark, folder, *FEEDS)
-    path, pairs = new_folder(spark, "transactions"), feeds.transaction_pairs(*streams, salts)
+    path = new_folder(spark, "transactions")
+    pairs = feeds.transaction_pairs(*streams, feeds.salts_for(spark, path))
     backlog.work_off(appending_to(pairs, path))
     return spark.read.schema(pairs.schema).parquet(path)
 

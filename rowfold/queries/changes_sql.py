@@ -43,7 +43,37 @@ def _documents_after(condition: str) -> str:
 APPLY_ORDER_CHANGES = _orders_after("true")
 STREAM_REPLICATE_ITEMS = _items_after("true")
 STREAM_REBUILD_DOCUMENTS = _documents_after("true")
-DOCUMENTS_AS_OF = _documents_after("committed_at < TIMESTAMPTZ '2026-01-08 00:00:00+00'")
+
+_COMMITTED = "committed_at < TIMESTAMPTZ '2026-01-08 00:00:00+00'"
+_PUBLISHED = "published_at < TIMESTAMPTZ '2026-01-08 00:00:00+00'"
+_VISIBLE = f"{_COMMITTED} AND {_PUBLISHED}"
+
+DOCUMENTS_AS_OF = _documents_after(_COMMITTED)
+
+
+def _in_flight(changes: str, key: str) -> str:
+    return f"""(FROM {changes} WHERE {_COMMITTED}
+        QUALIFY change_id = max(change_id) OVER (PARTITION BY {key}) AND NOT {_PUBLISHED})"""
+
+
+CHANGES_IN_FLIGHT = f"""
+WITH of_items AS {_in_flight(_ITEM_CHANGES, "order_item_id")},
+concerns AS (
+    SELECT 'orders', change_id, order_id, published_at FROM {_in_flight(_ORDER_CHANGES, "order_id")}
+    UNION SELECT 'items', change_id, order_id, published_at FROM of_items WHERE op != 'delete'
+    UNION SELECT 'items', change_id, seen.order_id, published_at
+        FROM of_items JOIN ({_items_after(_VISIBLE)}) seen USING (order_item_id))
+SELECT _id AS order_id,
+    CASE WHEN v.items IS NULL THEN 'missing' WHEN e.items IS NULL THEN 'stale' ELSE 'outdated' END
+        AS verdict,
+    e.status AS expected_status, v.status AS visible_status,
+    len(e.items) AS expected_items, len(v.items) AS visible_items,
+    e.orderTotal AS expected_total, v.orderTotal AS visible_total, pending_changes, settled_at
+FROM ({DOCUMENTS_AS_OF}) e FULL JOIN ({_documents_after(_VISIBLE)}) v USING (_id)
+LEFT JOIN (
+    SELECT order_id AS _id, count(*) AS pending_changes, max(published_at) AS settled_at
+    FROM concerns GROUP BY ALL) USING (_id)
+WHERE e IS DISTINCT FROM v"""
 
 ORDER_HISTORY = f"""
 WITH states AS (

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,9 +33,9 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file."""
+    """The bytes in a file, or in all files under a folder."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -42,6 +44,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under `parent`, and remove it, and only it, when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     system, location = _locate(spark, path)
@@ -87,10 +101,18 @@ class Journal:
         self._seen = 0
 
     def last(self) -> dict[str, Any] | None:
-        """The latest record, or None if there is none."""
-        system, pattern = _locate(self._spark, f"{self._folder}/*.json")
-        self._seen = len(system.globStatus(pattern) or ())
-        return read_json(self._spark, self._record(self._seen)) if self._seen else None
+        """The latest record, or None if there is none.
+
+        Nothing is listed: the search strides ahead from the record seen last, doubling its step.
+        """
+        number, step = self._seen, 1
+        while step:
+            if exists(self._spark, self._record(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._seen = number
+        return read_json(self._spark, self._record(number)) if number else None
 
     def append(self, record: dict[str, Any]) -> None:
         """Add the record that follows the one last read or written."""

@@ -3,7 +3,9 @@
 Plain Parquet has no MERGE, and overwriting a path while reading it destroys the data. So each write
 goes to a new subfolder, and a small version record then says which subfolders make up each table:
 one with a full copy, followed by sets of changed keys. A write that fails is never recorded, a
-reader keeps the version it started on, and a small change costs a small write.
+reader keeps the version it started on, and a small change costs a small write. A subfolder is
+rewritten only once those after it have outgrown it, so a row is rewritten only a few times however
+long the table lives.
 
 Superseded subfolders are never removed from here. A folder has one writer at a time.
 """
@@ -20,11 +22,12 @@ from pyspark.sql.types import StructType
 from rowfold.errors import SchemaMismatchError
 from rowfold.operators.frames import conform, stack
 from rowfold.operators.keyed import last_per_key, merge, with_keys_in, without_keys_in
+from rowfold.operators.ranges import covering_ranges
 from rowfold.schemas import FLAG, joined, struct
-from rowfold.sources.files import Journal
+from rowfold.sources.files import Journal, size_of
 from rowfold.workspace import materialize
 
-# Beyond this many, the change sets of a table are folded into one, so that reading stays cheap.
+# Subfolders are folded once more than this many are due, so that reading stays cheap.
 MOST_CHANGE_SETS = 8
 
 
@@ -38,10 +41,15 @@ class TableFolder:
         self._draft: dict[str, Any] | None = None
 
     def table(
-        self, name: str, key: Sequence[str], schema: StructType, initial: DataFrame | None = None
+        self,
+        name: str,
+        key: Sequence[str],
+        schema: StructType,
+        initial: DataFrame | None = None,
+        ranged: bool = False,
     ) -> "FolderTable":
         """The table of that name. Until its first write it holds `initial`, or nothing."""
-        return FolderTable(self, name, tuple(key), schema, initial)
+        return FolderTable(self, name, tuple(key), schema, initial, ranged)
 
     def version(self) -> dict[str, Any]:
         """The subfolders and `schemas` of all `tables`, and the `notes` published with them."""
@@ -70,36 +78,49 @@ class TableFolder:
 
 @dataclass(frozen=True)
 class FolderTable:
-    """One table of a `TableFolder`. The rows given to any method hold each key at most once."""
+    """One table of a `TableFolder`. The rows given to any method hold each key at most once.
+
+    A `ranged` table is laid out in the order of its key, whose first column is an integer, so that
+    `read_near` can skip most of it.
+    """
 
     folder: TableFolder
     name: str
     key: tuple[str, ...]
     schema: StructType
     initial: DataFrame | None = None
+    ranged: bool = False
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
         return bool(self._parts())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the result."""
+    def read(self, shape: StructType | None = None) -> DataFrame:
+        """The rows, or their columns in `shape`, as they are now; later writes change nothing."""
+        rows = self._read("true")
+        return rows.select(*shape.names) if shape else rows
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The rows in the key ranges around `rows`: at least all that share a first key column."""
+        return self._read(covering_ranges(rows, self.key[0]))
+
+    def _read(self, ranges: str) -> DataFrame:
         spark, parts = self.folder.spark, self._parts()
         if not parts and self.initial is not None:
             return self._typed(self.initial)
         if not parts:
             return conform(spark.range(0).selectExpr(*self._nulls()), self.schema).limit(0)
-        copy = spark.read.schema(self.schema).parquet(self._path(parts[0]))
+        copy = spark.read.schema(self.schema).parquet(self._path(parts[0])).where(ranges)
         if len(parts) == 1:
             return copy
-        return merge(copy, self._newest(self._change_sets(parts)), self.key, "_removed")
+        return merge(copy, self._newest(parts[1:]).where(ranges), self.key, "_removed")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(self._typed(rows), after=[])
+        self._write(self._laid_out(self._typed(rows)), after=[])
 
     def compact(self) -> None:
-        """Fold all change sets into a new full copy; worth doing once they rival its size."""
+        """Fold all change sets into a new full copy now, without waiting until that is due."""
         self.replace(self.read())
 
     def load(self, rows: DataFrame) -> None:
@@ -143,10 +164,27 @@ class FolderTable:
         parts = self._parts()
         if not parts:
             self.replace(merge(self.read(), changes, self.key, "_removed"))
-        elif len(parts) > MOST_CHANGE_SETS:
-            self._write(self._newest([*self._change_sets(parts), changes]), after=parts[:1])
-        else:
+            return
+        with self.folder.publishing():
             self._write(changes, after=parts)
+            self._fold_outgrown()
+
+    def _fold_outgrown(self) -> None:
+        """Fold the oldest subfolder that those after it have outgrown into one with them."""
+        parts, known = self._parts(), self.folder.version()["bytes"][self.name]
+        sizes = [known[part] for part in parts]
+        for start in range(len(parts) - MOST_CHANGE_SETS):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                if start == 0:
+                    self.compact()
+                else:
+                    self._write(self._laid_out(self._newest(parts[start:])), after=parts[:start])
+                return
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self.ranged:
+            return rows
+        return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
 
     @property
     def _change_schema(self) -> StructType:
@@ -167,11 +205,9 @@ class FolderTable:
             raise SchemaMismatchError(f"table {self.name} was written with other columns")
         return version["tables"].get(self.name, [])
 
-    def _change_sets(self, parts: Sequence[str]) -> list[DataFrame]:
+    def _newest(self, parts: Sequence[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(self._change_schema)
-        return [reader.parquet(self._path(part)) for part in parts[1:]]
-
-    def _newest(self, change_sets: Sequence[DataFrame]) -> DataFrame:
+        change_sets = [reader.parquet(self._path(part)) for part in parts]
         if len(change_sets) == 1:
             return change_sets[0]
         aged = stack(rows.selectExpr("*", f"{n} AS _set") for n, rows in enumerate(change_sets))
@@ -184,3 +220,8 @@ class FolderTable:
             draft = self.folder.version()
             draft["tables"][self.name] = [*after, part]
             draft["schemas"][self.name] = self.schema.simpleString()
+            known = draft.setdefault("bytes", {}).get(self.name, {})
+            draft["bytes"][self.name] = {
+                kept: known.get(kept) or size_of(self.folder.spark, self._path(kept))
+                for kept in draft["tables"][self.name]
+            }

@@ -11,7 +11,7 @@ from rowfold.plans import expected
 from rowfold.schemas import BIGINT, TEXT
 from rowfold.sources.folder import TableFolder
 from rowfold.streaming.runner import applying_to
-from rowfold.workspace import materialize
+from rowfold.workspace import new_folder
 
 # A document gets the first verdict that applies, and otherwise `ok`.
 _VERDICTS = {
@@ -37,9 +37,15 @@ class RunningVerdicts:
     def following(
         self, documents: DataFrame, orders: DataFrame, items: DataFrame
     ) -> DataStreamWriter:
-        """The stream that keeps the counts. The source is reduced once, not for each batch."""
+        """The stream that keeps the counts.
+
+        The source is reduced once, and a micro-batch reads only its own key ranges of that.
+        """
         headers = orders.select("order_id", "is_deleted", *named(status=expected.HEADER["status"]))
-        source = materialize(expected.with_totals(headers, items), "source-summary")
+        summary, spark = expected.with_totals(headers, items), self.table.folder.spark
+        summaries = TableFolder(spark, new_folder(spark, "source-summary"))
+        source = summaries.table("orders", ["order_id"], summary.schema, ranged=True)
+        source.replace(summary)
         stored = named(
             order_id="document_id",
             stored_status="status",
@@ -50,7 +56,7 @@ class RunningVerdicts:
         return applying_to(
             documents.select(*stored),
             self.table.folder,
-            lambda rows: self._count(look_up(rows, source, ["order_id"])),
+            lambda rows: self._count(look_up(rows, source.read_near(rows), ["order_id"])),
             "append",
         )
 

@@ -12,7 +12,7 @@ from rowfold.plans.validation import batch_verdicts
 from rowfold.schemas import BIGINT, FLAG, INT, TEXT
 from rowfold.sources.folder import TableFolder
 from rowfold.streaming.runner import applying_to
-from rowfold.workspace import materialize
+from rowfold.workspace import scratch_tables
 
 MANIFESTS = schemas.struct(batch_id=BIGINT, order_rows=BIGINT, item_rows=BIGINT)
 
@@ -36,6 +36,7 @@ class DeliveryLoader:
     """Validates each batch once it is whole, loads the sound ones by key and refuses the rest.
 
     Rows and manifests may come in any order, over any number of micro-batches, and more than once.
+    A micro-batch reads only the key ranges of its own batches and orders, and writes only changes.
 
     Attributes:
         documents: For each `_id`, the document from the highest passing batch that has it.
@@ -45,9 +46,9 @@ class DeliveryLoader:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = TableFolder(spark, path)
-        self.documents = self._folder.table("documents", ["_id"], _DOCUMENTS)
-        self.verdicts = self._folder.table("verdicts", ["batch_id"], _VERDICTS)
-        self.waiting = self._folder.table("waiting", _ARRIVAL_KEY, _ARRIVALS)
+        self.documents = self._folder.table("documents", ["_id"], _DOCUMENTS, ranged=True)
+        self.verdicts = self._folder.table("verdicts", ["batch_id"], _VERDICTS, ranged=True)
+        self.waiting = self._folder.table("waiting", _ARRIVAL_KEY, _ARRIVALS, ranged=True)
 
     def following(
         self, orders: DataFrame, items: DataFrame, manifests: DataFrame
@@ -66,24 +67,31 @@ class DeliveryLoader:
         return applying_to(arrivals, self._folder, self._apply, "append")
 
     def _apply(self, arrivals: DataFrame) -> None:
-        unjudged = join_to_one(arrivals, self.verdicts.read(), ["batch_id"], "anti")
-        pending = self.waiting.read().unionByName(unjudged).dropDuplicates(_ARRIVAL_KEY)
-        pending = materialize(pending, "pending-deliveries")
-        orders, items, manifests = (
-            pending.where(pending.part == part).select(f"{part}.*") for part in _PARTS
-        )
-        whole = with_keys_in(batch_verdicts(orders, items), manifests, MANIFESTS.names)
-        judged = materialize(whole, "judged-deliveries")
-        sound = judged.where("passed").select("batch_id")
-        incomplete = join_to_one(pending, judged, ["batch_id"], "anti")
-        side_by_side(
-            self._folder.spark,
-            lambda: self._load(documents_for(sound, orders, items, scope=["batch_id"])),
-            lambda: self.verdicts.upsert(judged),
-            lambda: self.waiting.replace(incomplete),
+        spark, batch = self._folder.spark, ["batch_id"]
+        verdicts, waiting = side_by_side(
+            spark, lambda: self.verdicts.read_near(arrivals), lambda: self.waiting.read_near(arrivals)
         )
+        earlier = join_to_one(waiting, arrivals.select(*batch).distinct(), batch, "semi")
+        unjudged = join_to_one(arrivals, verdicts, batch, "anti")
+        both = [earlier.selectExpr("*", "true AS waited"), unjudged.selectExpr("*", "false AS waited")]
+        with scratch_tables(spark) as stage:
+            pending = stage(last_per_key(stack(both), _ARRIVAL_KEY, "waited"))
+            orders, items, manifests = (
+                pending.where(pending.part == part).select(f"{part}.*") for part in _PARTS
+            )
+            judged = stage(with_keys_in(batch_verdicts(orders, items), manifests, MANIFESTS.names))
+            sound = judged.where("passed").select(*batch)
+            newly_waiting = join_to_one(pending.where("NOT waited"), judged, batch, "anti")
+            done_waiting = join_to_one(pending.where("waited"), judged, batch, "semi")
+            side_by_side(
+                spark,
+                lambda: self._load(documents_for(sound, orders, items, scope=batch), orders),
+                lambda: self.verdicts.upsert(judged),
+                lambda: self.waiting.change(newly_waiting, done_waiting),
+            )
 
-    def _load(self, built: DataFrame) -> None:
-        loaded = self.documents.read().selectExpr("_id", "batch_id AS loaded_batch")
+    def _load(self, built: DataFrame, orders: DataFrame) -> None:
+        nearby = self.documents.read_near(orders.selectExpr("order_id AS _id"))
+        loaded = nearby.selectExpr("_id", "batch_id AS loaded_batch")
         newest = look_up(last_per_key(built, ["_id"], "batch_id"), loaded, ["_id"])
         self.documents.upsert(newest.where("nvl(batch_id > loaded_batch, true)"))

@@ -1,5 +1,6 @@
 """Land, join and watch the change feeds. Each change counts once, however often it comes."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from rowfold.operators.frames import stack
 from rowfold.operators.keyed import with_keys_in
 from rowfold.plans.changes import IS_DELETE, ITEM_FEED, ORDER_FEED, Feed, both_feeds
 from rowfold.schemas import BIGINT, INSTANT, TEXT
+from rowfold.sources.files import Journal
 from rowfold.sources.folder import TableFolder
 from rowfold.streaming.runner import applying_to
 
@@ -26,6 +28,18 @@ def routed(feed: Feed, changes: DataFrame) -> dict[str, DataFrame]:
     return {r: judged.where(judged.route == r).dropDuplicates(["change_id"]) for r in ROUTES}
 
 
+def salts_for(spark: SparkSession, path: str) -> int:
+    """The salts for `transaction_pairs` appended to `path`, which its checkpoint must keep.
+
+    They are chosen at the first start, as the root of the cluster's cores: each further salt makes a
+    bulk transaction's largest task smaller, but adds a copy of every order change to the state.
+    """
+    chosen = Journal(spark, f"{path}/_checkpoint/salts")
+    if chosen.last() is None:
+        chosen.append({"salts": math.isqrt(spark.sparkContext.defaultParallelism) + 1})
+    return chosen.last()["salts"]
+
+
 def transaction_pairs(order_changes: DataFrame, item_changes: DataFrame, salts: int) -> DataFrame:
     """Each order change with each item change of the same transaction.
 
@@ -111,7 +125,7 @@ class EditBursts:
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta):
         key = ["order_id", "first_at"]
-        self.table = TableFolder(spark, path).table("bursts", key, self._COLUMNS)
+        self.table = TableFolder(spark, path).table("bursts", key, self._COLUMNS, ranged=True)
         self._gap = gap // timedelta(microseconds=1)
 
     def following(self, order_changes: DataFrame, item_changes: DataFrame) -> DataStreamWriter:
@@ -132,7 +146,7 @@ class EditBursts:
             )
         )
         touched = changes.select("order_id").distinct()
-        known = with_keys_in(self.table.read(), touched, ["order_id"])
+        known = with_keys_in(self.table.read_near(changes), touched, ["order_id"])
         self.table.merge(self._merged(stack([known, slots.drop("slot")])), removes="absorbed")
 
     @property

@@ -5,6 +5,8 @@ micro-batch therefore hands on only changes that are safe to apply: a late one t
 seen downstream, and cannot bring a deleted row back.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,14 +14,13 @@ from rowfold import schemas
 from rowfold.actions import side_by_side
 from rowfold.functions.sql import quoted
 from rowfold.operators.frames import stack
-from rowfold.operators.keyed import join_to_one, last_per_key, with_keys_in
+from rowfold.operators.keyed import join_to_one, last_per_key, with_keys_in, without_keys_in
 from rowfold.plans.changes import IS_DELETE, ITEM_FEED, ORDER_FEED, Feed
 from rowfold.plans.orders import order_documents
 from rowfold.schemas import BIGINT, INSTANT, TEXT
 from rowfold.sources.folder import FolderTable, TableFolder
-from rowfold.sources.relational import SourceCopy
 from rowfold.streaming.runner import applying_to
-from rowfold.workspace import materialize
+from rowfold.workspace import scratch_tables
 
 
 class Replica:
@@ -68,14 +69,21 @@ class Tombstones:
 class LiveDocuments:
     """The order documents, kept current from both feeds.
 
-    A document needs all of its order's rows, so replicas of both tables lie in the same folder.
-    The three change together, in one version per micro-batch.
+    A document needs all of its order's rows, so replicas of both tables lie in the same folder,
+    with an index from each item to its order. All of them change together, in one version per
+    micro-batch, which reads only the key ranges that it touches.
     """
 
+    _ITEM_OWNERS = schemas.struct(order_item_id=BIGINT, order_id=BIGINT)
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._source = SourceCopy.at(spark, path)
-        self.table = self._source.folder.table("documents", ["_id"], schemas.DOCUMENTS)
+        folder = TableFolder(spark, path)
+        ranged = partial(folder.table, ranged=True)
+        self._orders = ranged("orders", ["order_id"], schemas.ORDERS)
+        self._items = ranged("items_by_order", ["order_id", "order_item_id"], schemas.ORDER_ITEMS)
+        self._owners = ranged("item_owners", ["order_item_id"], self._ITEM_OWNERS)
+        self.table = folder.table("documents", ["_id"], schemas.DOCUMENTS)
 
     def start_from(self, orders: DataFrame, items: DataFrame) -> None:
         """Load the initial snapshot, unless that was done before."""
@@ -83,8 +91,9 @@ class LiveDocuments:
             with self.table.folder.publishing():
                 side_by_side(
                     self._spark,
-                    lambda: self._source.orders.replace(orders),
-                    lambda: self._source.items.replace(items),
+                    lambda: self._orders.replace(orders),
+                    lambda: self._items.replace(items),
+                    lambda: self._owners.replace(items),
                     lambda: self.table.replace(order_documents(orders, items)),
                 )
 
@@ -98,23 +107,27 @@ class LiveDocuments:
         return applying_to(deciding, self.table.folder, self._apply, "update")
 
     def _apply(self, changes: DataFrame) -> None:
-        orders, items = self._source.orders, self._source.items
-        of_orders, of_items = (changes.where(changes.feed == t.name) for t in (orders, items))
-        # An item that moves or is deleted affects the order that it leaves, too.
-        left = with_keys_in(items.read(), of_items, ["order_item_id"])
-        touched = changes.select("order_id").union(left.select("order_id")).dropna().distinct()
-        affected, *_ = side_by_side(
-            self._spark,
-            lambda: materialize(touched, "affected-keys"),
-            lambda: orders.merge(of_orders, IS_DELETE),
-            lambda: items.merge(of_items, IS_DELETE),
-        )
-
-        def rows_of(table: FolderTable) -> DataFrame:
-            chosen = join_to_one(table.read(), affected, ["order_id"], "semi")
-            return materialize(chosen, f"affected-{table.name}")
-
-        current = side_by_side(self._spark, lambda: rows_of(orders), lambda: rows_of(items))
-        rebuilt = order_documents(*current)
-        outcome = affected.selectExpr("order_id AS _id").join(rebuilt, "_id", "left")
-        self.table.merge(outcome, removes="items IS NULL")
+        of_orders, of_items = (changes.where(changes.feed == f.name) for f in (ORDER_FEED, ITEM_FEED))
+        with scratch_tables(self._spark) as stage:
+            # An item that moves or is deleted affects the order that it leaves, too.
+            before = stage(with_keys_in(self._owners.read_near(of_items), of_items, self._owners.key))
+            written = of_items.where(f"NOT {IS_DELETE}")
+            left = without_keys_in(before, written, self._items.key)
+            touched = changes.select("order_id").union(before.select("order_id"))
+            affected, *_ = side_by_side(
+                self._spark,
+                lambda: stage(touched.dropna().distinct()),
+                lambda: self._orders.merge(of_orders, IS_DELETE),
+                lambda: self._owners.merge(of_items, IS_DELETE),
+                lambda: self._items.change(written, left),
+            )
+
+            def rows_of(table: FolderTable) -> DataFrame:
+                return stage(join_to_one(table.read_near(affected), affected, ["order_id"], "semi"))
+
+            current = side_by_side(
+                self._spark, lambda: rows_of(self._orders), lambda: rows_of(self._items)
+            )
+            rebuilt = order_documents(*current)
+            outcome = affected.selectExpr("order_id AS _id").join(rebuilt, "_id", "left")
+            self.table.merge(outcome, removes="items IS NULL")

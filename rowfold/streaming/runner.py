@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowfold.sources.folder import TableFolder
-from rowfold.workspace import is_local, new_folder
+from rowfold.workspace import is_local, scratch_tables
 
 # State grows with the feed, so it is kept on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -72,11 +72,11 @@ def applying_to(
     def handle(rows: DataFrame, number: int) -> None:
         # Staging runs the stateful operators exactly once, also for a skipped micro-batch, and
         # moves the rest of the work to a session in which adaptive execution is on.
-        staged = new_folder(spark, "micro-batch")
-        rows.write.parquet(staged)
-        if number > folder.version()["notes"].get("micro_batch", -1):
-            with folder.publishing(micro_batch=number):
-                apply(spark.read.schema(stream.schema).parquet(staged))
+        with scratch_tables(spark) as stage:
+            staged = stage(rows)
+            if number > folder.version()["notes"].get("micro_batch", -1):
+                with folder.publishing(micro_batch=number):
+                    apply(staged)
 
     return (
         stream.writeStream.outputMode(output_mode)

@@ -1,19 +1,21 @@
 """Working folders on the storage that all executors share.
 
 Intermediate results are written there as tables, so that losing an executor loses none of them.
-Nothing is ever removed from it: a returned DataFrame may still be reading those files.
+They stay, since a returned DataFrame may still be reading them; only `scratch_tables` go again.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfold.errors import RowfoldError
-from rowfold.sources.files import exists
+from rowfold.sources.files import exists, temporary_folder
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -52,6 +54,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like `materialize`, whose tables last only until the block ends."""
+    with temporary_folder(spark, f"{shared_folder(spark)}/rowfold") as folder:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage
+
+
 @dataclass(frozen=True)
 class SplitTable:
     """Rows that one pass writes into a subfolder for each value of `column`, a flag or a number."""

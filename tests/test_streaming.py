@@ -3,6 +3,7 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,10 +13,11 @@ from rowfold.sources.folder import TableFolder
 from rowfold.streaming import feeds
 from rowfold.streaming.backlog import read_landing
 from rowfold.streaming.deliveries import MANIFESTS, DeliveryLoader
-from rowfold.streaming.replication import Replica
+from rowfold.streaming.replication import LiveDocuments, Replica
 from rowfold.streaming.runner import STATE_SETTINGS, appending_to, applying_to, catch_up
+from rowfold.workspace import shared_folder
 from tests.results import rows_of
-from tests.rows import at, change, delivered, frame, item, order
+from tests.rows import at, change, delivered, frame, item, order, source
 
 
 class Landing:
@@ -118,3 +120,39 @@ def test_a_batch_waits_until_it_is_whole_and_never_overwrites_a_later_one(spark,
     items.land(*item_rows)
     assert state() == ({1: None, 2: None} | refused, {1: 2, 2: 1})
     assert loader.waiting.read().isEmpty()
+
+
+def test_a_one_order_batch_reads_only_its_key_range_and_leaves_no_staging(
+    spark, tmp_path, settings_of
+):
+    settings_of({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    keys = range(0, 8_000_000, 1000)
+    live = LiveDocuments(spark, f"{tmp_path}/live")
+    live.start_from(*source(spark, map(order, keys), (item(key + 1, key, 1) for key in keys)))
+
+    # The data pages of every other range are destroyed on purpose, so reading one would fail.
+    ranged = {"orders": "order_id", "items_by_order": "order_id", "item_owners": "order_item_id"}
+    for name, key in ranged.items():
+        files = list(Path(tmp_path, "live", name).glob("*/*.parquet"))
+        others = [file for file in files if pq.read_table(file)[key][0].as_py() > 1]
+        assert len(others) == len(files) - 1 > 4
+        for file in others:
+            content = file.read_bytes()
+            pages = len(content) - pq.read_metadata(file).serialized_size - 12
+            file.write_bytes(content[:4] + bytes(pages) + content[4 + pages :])
+            file.with_name(f".{file.name}.crc").unlink()
+
+    orders = Landing(spark, tmp_path / "orders", schemas.ORDER_CHANGES)
+    items = Landing(spark, tmp_path / "items", schemas.ORDER_ITEM_CHANGES)
+    items.land(change(1, "update", item(5001, 5000, 1, quantity=3)))
+    catch_up(spark, live.following(orders.stream, items.stream))
+    assert live.table.read().where("orderTotal != 10").select("_id").collect() == [(5000,)]
+    assert not list(Path(shared_folder(spark), "rowfold").glob("temporary-*"))
+
+
+def test_salts_follow_the_cluster_at_first_and_the_checkpoint_after(spark, tmp_path, monkeypatch):
+    def on_cores(cores, path):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return feeds.salts_for(spark, f"{tmp_path}/{path}")
+
+    assert [on_cores(4000, "a"), on_cores(8, "a"), on_cores(8, "b")] == [64, 64, 3]
