@@ -9,7 +9,7 @@ from rowfold.operators.keyed import look_up
 from rowfold.plans.changes import changed_orders
 from rowfold.plans.orders import documents_for
 from rowfold.sources.catalog import Catalog, read_source
-from rowfold.sources.collection import Collection
+from rowfold.sources.collection import KEYS, Collection
 from rowfold.sources.files import Journal
 from rowfold.workspace import materialize
 
@@ -21,7 +21,8 @@ def load_changed(
 ) -> DataFrame:
     """Rebuild and load the documents of orders changed at or after the stored mark.
 
-    `first_mark` applies until a mark is stored. The new mark is the latest change seen, and is
+    `first_mark` applies until a mark is stored. The new mark is the latest change seen, but no
+    later than the start of the read, so that a row dated in the future hides no later change. It is
     stored only after the write: a run that fails is simply repeated. Returns what happened to each
     changed order. Like a snapshot, this never deletes a document.
     """
@@ -29,8 +30,9 @@ def load_changed(
     stored_mark = marks.last()
     mark = datetime.fromisoformat(stored_mark["mark"]) if stored_mark else first_mark
 
+    read_began = datetime.now(UTC)
     orders, items = read_source(source)
-    stored = target.read().selectExpr("_id AS order_id", "true AS stored")
+    stored = target.read(KEYS).selectExpr("_id AS order_id", "true AS stored")
     changed = look_up(changed_orders(orders, items, mark), stored, ["order_id"])
     changed = materialize(changed, "changed-orders")
     documents = materialize(documents_for(changed.select("order_id"), orders, items), "rebuilt")
@@ -38,7 +40,8 @@ def load_changed(
 
     newest = changed.selectExpr("unix_micros(max(changed_at))").first()[0]
     if newest is not None:
-        marks.append({"mark": (_EPOCH + timedelta(microseconds=newest)).isoformat()})
+        seen = min(timedelta(microseconds=newest), read_began - _EPOCH)
+        marks.append({"mark": (_EPOCH + seen).isoformat()})
 
     built = documents.selectExpr(
         "_id AS order_id",

@@ -11,9 +11,10 @@ from rowfold.sources.catalog import read_source, require_source_schemas
 def migrate(snapshot: Snapshot, report_folder: str) -> list[dict[str, Any]]:
     """Check the schemas, then load, reconcile and fingerprint twice. Stops at the first failure.
 
-    Returns a summary of each of the two runs.
+    The source is read once for all of it. Returns a summary of each of the two runs.
     """
     require_source_schemas(snapshot.source)
+    snapshot = snapshot.extracted()
     orders, items = read_source(snapshot.source)
 
     runs = []

@@ -1,17 +1,18 @@
 """The snapshot job: read the source, validate it, build the documents and load them by key."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
 from rowfold.actions import count_rows
 from rowfold.errors import JobStopped
 from rowfold.jobs.phases import PhaseLog
+from rowfold.operators.digests import content_digest
 from rowfold.plans.orders import MIGRATION
 from rowfold.plans.validation import validated_documents
-from rowfold.sources.catalog import Catalog, read_source
+from rowfold.sources.catalog import Catalog, Extraction, read_source
 from rowfold.sources.collection import Collection
 from rowfold.sources.files import Journal, exists
 from rowfold.workspace import SplitTable, new_folder
@@ -33,7 +34,7 @@ class Snapshot:
         state_folder: Where the progress of each run is recorded.
         mode: Only `snapshot` exists; anything else is refused.
         waves: With more than one, the documents are staged and loaded in that many parts. A run
-            that stopped is then taken up at the next part, with the documents that it had built.
+            that stopped is then taken up at the next part, unless the source has changed since.
     """
 
     name: str
@@ -67,13 +68,18 @@ class Snapshot:
             if self.waves == 1:
                 runs.append({"status": RUNNING})
                 self.target.load(documents)
+                counts.update(built)
             else:
-                staged, run = self._stage(documents, built["documents_count"], last_run)
+                staged, run = self._stage(documents, content_digest(orders, items), last_run)
                 self._load_in_waves(staged, run, runs, should_stop)
-            counts.update(built)
-        runs.append({"status": COMPLETE, **built})
+                counts["documents_count"] = run["documents_count"]
+        runs.append({"status": COMPLETE, **counts})
         log.finish()
 
+    def extracted(self) -> Self:
+        """This job on one reading of its source, which its runs and their checks can share."""
+        return replace(self, source=Extraction.of(self.source))
+
     def status(self) -> str | None:
         """`complete` once the last run has written everything, `running` before, None if new."""
         return (self._runs().last() or {}).get("status")
@@ -81,17 +87,18 @@ class Snapshot:
     def _runs(self) -> Journal:
         return Journal(self.source.spark, f"{self.state_folder}/{self.name}")
 
-    def _stage(self, documents: DataFrame, count: int, last_run: Run) -> tuple[SplitTable, Run]:
-        """Take up an unfinished run whose staged documents are all still there, or begin anew."""
+    def _stage(self, documents: DataFrame, digest: str, last_run: Run) -> tuple[SplitTable, Run]:
+        """Take up an unfinished run of the same source if its documents are there, or begin anew."""
         spark = self.source.spark
         numbered = documents.selectExpr("*", f"pmod(xxhash64(_id), {self.waves}) AS wave")
-        if last_run.get("waves") == self.waves and exists(spark, last_run["staged"]):
+        plan = {"status": RUNNING, "waves": self.waves, "source_digest": digest}
+        if plan.items() <= last_run.items() and exists(spark, last_run["staged"]):
             staged = SplitTable(numbered, "wave", last_run["staged"])
             if staged.whole().count() == last_run["documents_count"]:
                 return staged, last_run
         staged = SplitTable(numbered, "wave", new_folder(spark, "waves")).write()
-        plan = {"staged": staged.path, "documents_count": count, "waves": self.waves}
-        return staged, {"status": RUNNING, **plan, "loaded": 0}
+        count = staged.whole().count()
+        return staged, {**plan, "staged": staged.path, "documents_count": count, "loaded": 0}
 
     def _load_in_waves(
         self, staged: SplitTable, run: Run, runs: Journal, should_stop: Callable[[], bool]

@@ -12,7 +12,7 @@ from rowfold.operators.keyed import with_keys_in
 from rowfold.plans.edits import judge_deletions
 from rowfold.plans.orders import DELETED
 from rowfold.sources.catalog import read_source
-from rowfold.sources.collection import Collection
+from rowfold.sources.collection import ITEM_IDS, KEYS, Collection
 from rowfold.sources.files import write_json
 from rowfold.workspace import write_table
 
@@ -24,20 +24,20 @@ def delete_exactly(target: Collection, keys: DataFrame, expected: int) -> None:
 
     The number is checked before anything is deleted, and again on the collection afterwards.
     """
-    stored = target.read().select("_id")
+    stored = target.read(KEYS)
     doomed = with_keys_in(stored, keys, ["_id"])
     before, found = count_rows(stored, doomed)
     if found != expected:
         raise GuardError(f"expected to delete {expected} documents but found {found}")
     target.delete(doomed)
-    remaining = target.read()
+    remaining = target.read(KEYS)
     if count_rows(remaining, with_keys_in(remaining, keys, ["_id"])) != [before - expected, 0]:
         raise GuardError(f"the collection did not lose exactly the {expected} named documents")
 
 
 def delete_requested(target: Collection, requests: DataFrame, verdicts_path: str) -> DataFrame:
     """Carry out the `delete_document` requests, and return and write the verdict on each."""
-    verdicts = write_table(judge_deletions(target.read(), requests), verdicts_path)
+    verdicts = write_table(judge_deletions(target.read(ITEM_IDS), requests), verdicts_path)
     passed = verdicts.where("passed").selectExpr("order_id AS _id")
     delete_exactly(target, passed, passed.count())
     return verdicts
@@ -50,6 +50,7 @@ def resolve_stale_target(snapshot: Snapshot, report_folder: str) -> list[dict[st
     that it was meant to go. An unfit source ends the job after the first stage, with nothing
     written to the target. Returns one summary per stage reached.
     """
+    snapshot = snapshot.extracted()
     spark, target = snapshot.source.spark, snapshot.target
     orders, items = read_source(snapshot.source)
 

@@ -32,6 +32,15 @@ def table_digest(rows: DataFrame, content: str, **figures: str) -> DataFrame:
     return hashed.agg(*named(digest=f"sha2(concat_ws(':', count(*), {sums}), 256)", **figures))
 
 
+def content_digest(*tables: DataFrame) -> str:
+    """A cheap digest of all values of the tables, by which to tell that any of them has changed."""
+    hashes = stack(
+        table.selectExpr(f"CAST(xxhash64({number}, *) AS DECIMAL(28, 0)) AS row_hash")
+        for number, table in enumerate(tables)
+    )
+    return hashes.selectExpr("sha2(concat_ws(':', count(*), sum(row_hash)), 256)").first()[0]
+
+
 def differing_ranges(source: DataFrame, target: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The key ranges in which two tables of `key` and `size` disagree, at each of the `widths`.
 

@@ -35,13 +35,12 @@ def scan_table(
     ranges: int | None = None,
     bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """A staged copy of the item table, read in key ranges: by default one per core."""
-    count = ranges or spark.sparkContext.defaultParallelism
+    """A staged copy of the item table, read in key ranges and without a shuffle."""
     return discovery.stage_table(
         dataset_catalog(spark, folder),
         "order_items",
         schemas.ORDER_ITEMS,
-        KeyRanges("order_item_id", count, bounds),
+        KeyRanges("order_item_id", ranges, bounds),
         new_folder(spark, "order-items"),
     )
 

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowfold.errors import SchemaMismatchError
+from rowfold.operators.frames import stack
+from rowfold.operators.ranges import equal_ranges
 from rowfold.schemas import DECLARED, SOURCE_TABLES
 from rowfold.sources.files import size_of
 from rowfold.workspace import materialize
@@ -52,11 +55,12 @@ class KeyRanges:
     """How to split a table on an integer column for reading it in parallel.
 
     The bounds only place the cuts: the first and the last range are open-ended, so no row is lost.
-    Without bounds, they are taken from the data.
+    Without bounds, they are taken from the data. Without a count, a database gets a range for each
+    of its connections, and files get one, since Spark reads their splits in parallel anyway.
     """
 
     column: str
-    count: int
+    count: int | None = None
     bounds: tuple[int, int] | None = None
 
 
@@ -76,12 +80,13 @@ class Catalog(ABC):
         return self._open(self.names.get(name, name))
 
     def scan(self, name: str, ranges: KeyRanges) -> DataFrame:
-        """The whole table, partitioned into key ranges."""
-        place = ranges.column
-        if ranges.bounds:
-            lower, upper = ranges.bounds
-            place = f"width_bucket({ranges.column}, {lower}, {upper}, {ranges.count})"
-        return self.table(name).repartitionByRange(ranges.count, F.expr(place))
+        """The whole table, read range by range through filters that reach the scan."""
+        table = self.table(name)
+        if (ranges.count or 1) == 1:
+            return table
+        extent = (f"nvl({end}({ranges.column}), 0)" for end in ("min", "max"))
+        lower, upper = ranges.bounds or table.selectExpr(*extent).first()
+        return stack(map(table.where, equal_ranges(ranges.column, lower, upper, ranges.count)))
 
     def read(self, name: str, declared: StructType) -> DataFrame:
         """The declared columns of a table, as rows that stay the same however often they are read.
@@ -104,6 +109,21 @@ def read_source(catalog: Catalog) -> list[DataFrame]:
     return [catalog.read(name, schema) for name, schema in SOURCE_TABLES.items()]
 
 
+@dataclass(frozen=True)
+class Extraction(Catalog):
+    """One reading of a source, for jobs whose steps must all see the same rows."""
+
+    tables: Mapping[str, DataFrame]
+
+    @classmethod
+    def of(cls, source: Catalog) -> Self:
+        """Read the orders and the items, once."""
+        return cls(source.spark, dict(zip(SOURCE_TABLES, read_source(source), strict=True)))
+
+    def _open(self, physical_name: str) -> DataFrame:
+        return self.tables[physical_name]
+
+
 def require_source_schemas(catalog: Catalog) -> None:
     """Fail unless both source tables have exactly their declared columns."""
     for name, schema in SOURCE_TABLES.items():
@@ -163,11 +183,11 @@ class JdbcCatalog(Catalog):
             partitionColumn=ranges.column,
             lowerBound=lower or 0,
             upperBound=upper or 0,
-            numPartitions=ranges.count,
+            numPartitions=ranges.count or self.connections,
         )
 
     def read(self, name: str, declared: StructType) -> DataFrame:
         """Stage the table, split on its first declared column, since the database moves on."""
         columns = super().read(name, declared).columns
-        rows = self.scan(name, KeyRanges(columns[0], self.connections))
+        rows = self.scan(name, KeyRanges(columns[0]))
         return materialize(rows.select(*columns), name)

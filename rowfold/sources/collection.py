@@ -7,14 +7,22 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from rowfold.errors import SchemaMismatchError
+from rowfold.functions.sql import struct_of
 from rowfold.operators.frames import conform
-from rowfold.schemas import COLLECTION, DOCUMENTS, STORED_DOCUMENTS
+from rowfold.schemas import BIGINT, COLLECTION, DOCUMENTS, STORED_DOCUMENTS, TEXT, joined, struct
 from rowfold.sources.folder import FolderTable, TableFolder
 from rowfold.workspace import materialize
 
+# Shapes for reading only the keys of a collection, or only these and the ids of the items.
+KEYS = struct(_id=BIGINT)
+ITEM_IDS = struct(_id=BIGINT, items=ArrayType(struct(id=BIGINT)))
+
+# A document store has no schema, so the stamp is read with whatever members it has.
+_WITH_OPEN_STAMP = joined(COLLECTION[:-1], struct(migration=MapType(TEXT, TEXT)))
+
 
 class Documents(Protocol):
     """Anything from which documents can be read."""
@@ -26,6 +34,9 @@ class Documents(Protocol):
 class Collection(Documents, Protocol):
     """Documents that can be changed by `_id`. No method touches a document that it is not given."""
 
+    def read(self, shape: StructType | None = None) -> DataFrame:
+        """All documents as they are now. With a `shape`, only its fields need to be there."""
+
     def load(self, rows: DataFrame) -> None:
         """Insert or replace documents, about as many as the collection holds."""
 
@@ -98,8 +109,15 @@ class MongoCollection:
     def _options(self) -> dict[str, str]:
         return {"connection.uri": self.uri, "database": self.database, "collection": self.name}
 
-    def read(self) -> DataFrame:
-        """A staged copy, since the collection moves on."""
+    def read(self, shape: StructType | None = None) -> DataFrame:
+        """A staged copy, since the collection moves on. Only the fields in `shape` are fetched.
+
+        A `migration` with further members is given whole, as JSON in its `mode`, so that it cannot
+        pass for the loader's stamp.
+        """
+        reader = self.spark.read.format("mongodb").options(**self._options)
+        if shape:
+            return materialize(reader.schema(shape).load(), "collection-fields")
 
         # Asked for text, the connector gives a stored decimal as {"$numberDecimal": "12.50"}.
         def digits(money):
@@ -109,9 +127,16 @@ class MongoCollection:
             priced = item.withField("unitPrice", digits(item.unitPrice))
             return priced.withField("lineTotal", digits(item.lineTotal))
 
-        stored = self.spark.read.format("mongodb").options(**self._options).schema(COLLECTION)
-        unwrapped = {"items": F.transform("items", plain), "orderTotal": digits("orderTotal")}
-        return materialize(stored.load().withColumns(unwrapped), "collection")
+        further = "exists(map_keys(migration), name -> name NOT IN ('source', 'mode'))"
+        mode = f"IF({further}, to_json(migration), migration.mode)"
+        stamp = f"nvl2(migration, {struct_of(source='migration.source', mode=mode)}, NULL)"
+        unwrapped = {
+            "items": F.transform("items", plain),
+            "orderTotal": digits("orderTotal"),
+            "migration": F.expr(stamp),
+        }
+        stored = reader.schema(_WITH_OPEN_STAMP).load()
+        return materialize(stored.withColumns(unwrapped), "collection")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new documents and replace existing ones whole."""

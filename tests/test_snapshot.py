@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -52,8 +53,8 @@ class Flaky:
     target: FolderTable
     good_writes: int
 
-    def read(self):
-        return self.target.read()
+    def read(self, shape=None):
+        return self.target.read(shape)
 
     def upsert(self, rows):
         self.target.upsert(self._failing(rows))
@@ -115,6 +116,22 @@ def test_a_restart_builds_again_if_staged_documents_were_lost(spark, job):
     assert (totals(job.target), job.status()) == (LOADED, "complete")
 
 
+def test_a_restart_after_the_source_grew_loads_and_counts_all_of_it(spark, job, tmp_path):
+    def with_orders(count):
+        tables = {
+            "source_orders": map(order, range(count)),
+            "source_order_items": (item(key, key, 1) for key in range(count)),
+        }
+        source = dataset_catalog(spark, write_folder(tmp_path / str(count), **tables))
+        return replace(job, source=source, target=target, waves=2)
+
+    target, log = folder_collection(spark, f"{tmp_path}/empty"), PhaseLog(job.name)
+    with pytest.raises(JobStopped):
+        with_orders(10).run(should_stop=lambda: True)
+    with_orders(15).run(log)
+    assert (target.read().count(), log.records[-2]["documents_count"]) == (15, 15)
+
+
 def test_phases_are_recorded_and_logged_without_content(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "rowfold")
     tables = {"source_orders": ORDERS, "source_order_items": ITEMS}
@@ -150,6 +167,18 @@ def test_the_mark_moves_only_after_a_successful_write(job, tmp_path):
     assert totals(job.target) == {key: LOADED[key] for key in (6, 7, 8, 9, 77)} | {1: "old"}
 
 
+def test_a_row_dated_in_the_future_hides_no_later_update(spark, job, tmp_path):
+    def changed(*orders):
+        tables = {"source_orders": orders, "source_order_items": ITEMS[:2]}
+        source = dataset_catalog(spark, write_folder(tmp_path / str(len(orders)), **tables))
+        found = incremental.load_changed(source, job.target, f"{tmp_path}/marks", at(days=1))
+        return by_key(found, "order_id").keys()
+
+    misdated = order(1, updated_at=datetime(2099, 1, 1, tzinfo=UTC))
+    assert changed(misdated) == {1}
+    assert changed(misdated, order(2, updated_at=datetime.now(UTC))) == {1, 2}
+
+
 def test_a_restarted_repair_keeps_its_budget_and_its_history(job, tmp_path):
     def run(target):
         return repair.repair(*read_source(job.source), target, f"{tmp_path}/progress", parts=2)

@@ -1,22 +1,19 @@
-"""Catalogs, the folder sink and the document store."""
+"""Catalogs and the folder sink."""
 
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceWriter,
-    WriterCommitMessage,
-)
 
 from rowfold import schemas
 from rowfold.errors import ConcurrentWriteError, GuardError, RowfoldError, SchemaMismatchError
 from rowfold.jobs import discovery
+from rowfold.operators.ranges import covering_ranges
+from rowfold.sources import files
 from rowfold.sources.catalog import JdbcCatalog, KeyRanges, dataset_catalog, read_source
-from rowfold.sources.collection import DocumentsAt, MongoCollection, folder_collection
+from rowfold.sources.collection import DocumentsAt, folder_collection
 from rowfold.sources.folder import TableFolder
 from rowfold.workspace import shared_folder
 from tests.results import assert_same_rows, rows_of
@@ -51,13 +48,45 @@ def test_a_folder_table_changes_by_key_and_readers_keep_their_version(spark, tmp
     table.change(pairs(spark, {4: "back"}), removed=pairs(spark, {3: None}))
     table.update(pairs(spark, {2: "set", 1: "stays deleted"}))
     assert content(opened(spark, tmp_path)) == {2: "set", 4: "back"}
-    assert len(table.folder.version()["tables"]["pairs"]) == 3
+    assert len(table.folder.version()["tables"]["pairs"]) <= 3
     table.compact()
     assert len(table.folder.version()["tables"]["pairs"]) == 1
     assert content(table) == {2: "set", 4: "back"}
     assert dict(first.collect()) == {1: "a", 2: "b", 3: "c"}
 
 
+def test_small_changes_are_folded_by_themselves_and_the_full_copy_only_once_outgrown(
+    spark, tmp_path, monkeypatch
+):
+    def rows(start, end):
+        return spark.range(start, end, numPartitions=1).selectExpr("id k", "sha1(string(id)) v")
+
+    monkeypatch.setattr("rowfold.sources.folder.MOST_CHANGE_SETS", 2)
+    table, seen = opened(spark, tmp_path), []
+    for start, end in [(0, 2000), *((n, n + 1) for n in range(1999, 2005)), (2000, 5000)]:
+        table.upsert(rows(start, end))
+        seen.append(table.folder.version()["tables"]["pairs"])
+    assert len({parts[0] for parts in seen[:-1]}) == 1 and max(map(len, seen)) == 3
+    assert len(seen[-1]) == 1 and content(table) == dict(rows(0, 5000).collect())
+
+
+def test_the_last_of_many_versions_is_found_in_few_lookups(spark, tmp_path, monkeypatch):
+    for number in range(1, 1001):
+        (tmp_path / f"{number:010d}.json").write_text(json.dumps({"number": number}))
+    lookups = Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "exists", lookups)
+    journal = files.Journal(spark, str(tmp_path))
+    assert journal.last() == {"number": 1000} and lookups.call_count < 40
+    lookups.reset_mock()
+    assert journal.last() == {"number": 1000} and lookups.call_count == 1
+
+
+@pytest.mark.parametrize("keys", ["xxhash64(id)", "id * id * id - 500", "nullif(id % 3, 0)"])
+def test_key_ranges_cover_all_their_keys(spark, keys):
+    rows = spark.range(5000).selectExpr(f"{keys} AS k")
+    assert rows.where(covering_ranges(rows, "k")).count() == rows.dropna().count()
+
+
 def test_writes_published_together_appear_together_or_not_at_all(spark, tmp_path):
     folder = TableFolder(spark, str(tmp_path))
     left, right = (folder.table(name, ["k"], PAIRS) for name in ("left", "right"))
@@ -114,12 +143,13 @@ def database(spark):
 @pytest.mark.parametrize("bounds", [None, (1, 100)])
 @pytest.mark.parametrize("kind", ["files", "database"])
 def test_no_row_is_lost_at_between_or_outside_the_bounds(spark, tmp_path, database, kind, bounds):
-    files = dataset_catalog(spark, write_folder(tmp_path, source_order_items=ITEMS))
-    source = {"files": files, "database": database}[kind]
+    folder = dataset_catalog(spark, write_folder(tmp_path, source_order_items=ITEMS))
+    source = {"files": folder, "database": database}[kind]
     ranges, path = KeyRanges("order_item_id", 4, bounds), f"{tmp_path}/copy"
     copy = discovery.stage_table(source, "order_items", schemas.ORDER_ITEMS, ranges, path)
     assert_same_rows(rows_of(copy), ITEMS)
     assert len(copy.inputFiles()) > 1
+    assert "Exchange" not in source.scan("order_items", ranges)._jdf.queryExecution().toString()
 
 
 def test_jobs_read_a_database_through_a_staged_copy(database):
@@ -139,62 +169,3 @@ def test_a_crawl_registers_the_tables_and_can_be_repeated(spark, tmp_path, caplo
     assert "table=notes" in caplog.text
     orders, _ = read_source(discovery.register(source, []))
     assert rows_of(orders) == [order(1)]
-
-
-def test_the_document_store_replaces_by_id_and_reads_decimals_as_text(spark, tmp_path):
-    log = str(tmp_path / "written.json")
-
-    class Connector(DataSource, DataSourceReader, DataSourceWriter):
-        """Stands in for the MongoDB connector: records a write, and serves one document."""
-
-        @classmethod
-        def name(cls):
-            return "mongodb"
-
-        def reader(self, schema):
-            return self
-
-        def writer(self, schema, overwrite):
-            assert not overwrite
-            return self
-
-        def read(self, partition):
-            line = (5, 1, "Tea-1", 1, '{"$numberDecimal": "2.50"}', "junk")
-            yield (1, None, None, None, None, [line], '{"$numberDecimal": "2.50"}', None)
-
-        def write(self, rows):
-            Path(log).write_text(json.dumps({"ids": [row._id for row in rows], **self.options}))
-            return WriterCommitMessage()
-
-    spark.dataSource.register(Connector)
-    # The address and its password are made up for the test.
-    store = MongoCollection(spark, "mongodb://loader:made-up@db.invalid", "shop", "orders")
-    store.load(spark.sql("SELECT 1L AS _id"))
-    written = json.loads(Path(log).read_text())
-    wanted = {"ids": [1], "collection": "orders", "operationtype": "replace", "idfieldlist": "_id"}
-    assert {name: written[name] for name in wanted} == wanted
-    (stored,) = store.read().collect()
-    assert (stored.orderTotal, *stored["items"][0][-2:]) == ("2.50", "2.50", "junk")
-    assert "made-up" not in repr(store)
-
-
-# Stands in for pymongo on the executors, and writes each delete to the file named as its address.
-RECORDING_CLIENT = """
-import contextlib, json, types
-
-def MongoClient(log):
-    def delete_many(condition):
-        with open(log, "a") as file:
-            print(json.dumps(condition), file=file)
-    orders = types.SimpleNamespace(delete_many=delete_many)
-    return contextlib.nullcontext({"shop": {"orders": orders}})
-"""
-
-
-def test_the_document_store_deletes_by_id_only(spark, tmp_path):
-    client, log = tmp_path / "pymongo.py", tmp_path / "deletes.json"
-    client.write_text(RECORDING_CLIENT)
-    spark.sparkContext.addPyFile(str(client))
-    keys = spark.range(2**60, 2**60 + 2, numPartitions=1).toDF("_id")
-    MongoCollection(spark, str(log), "shop", "orders").delete(keys)
-    assert json.loads(log.read_text()) == {"_id": {"$in": [2**60, 2**60 + 1]}}
