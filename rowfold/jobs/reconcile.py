@@ -101,17 +101,17 @@ class Fingerprint:
 def compare(orders: DataFrame, items: DataFrame, documents: DataFrame) -> Report:
     """Compare the source with documents in either spelling. A clean target takes one pass.
 
-    Keys are expected to be unique. If one repeats after all, its surplus rows are counted and the
-    comparison is made again without them.
+    Keys are expected to be unique. If one repeats after all, its surplus rows are counted and left
+    out of the comparison.
     """
     stored = as_stored(documents)
-    found = _tally(orders, items, stored)
-    if found["repeats"]:
-        single_orders, single_documents = comparison.without_repeats(orders, stored)
-        found = _tally(single_orders, items, single_documents)
-        live_rows, stored_rows = count_rows(expected.kept(orders), stored)
-        found["duplicate_source_key"] = live_rows - found["active_source_orders"]
-        found["duplicate_target_key"] = stored_rows - found["target_documents"]
+    if not comparison.has_repeats(orders, stored):
+        return Report.of(_tally(orders, items, stored))
+    single_orders, single_documents = comparison.without_repeats(orders, stored)
+    found = _tally(single_orders, items, single_documents)
+    live_rows, stored_rows = count_rows(expected.kept(orders), stored)
+    found["duplicate_source_key"] = live_rows - found["active_source_orders"]
+    found["duplicate_target_key"] = stored_rows - found["target_documents"]
     return Report.of(found)
 
 
@@ -121,7 +121,7 @@ def _tally(orders: DataFrame, items: DataFrame, stored: DataFrame) -> Counter:
 
     spark = orders.sparkSession
     with background(spark) as start:
-        tallies = [start(figures, comparison.spanning_tally, orders, items, stored)]
+        tallies = [start(figures, comparison.deleted_item_tally, items, stored)]
         keys = comparison.compare_keys(orders, items, stored)
         compared = SplitTable(keys, "suspect", new_folder(spark, "compared-keys")).write()
         tallies.append(start(figures, comparison.key_tally, compared.whole()))

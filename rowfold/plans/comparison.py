@@ -18,7 +18,13 @@ from rowfold.functions.money import (
 )
 from rowfold.functions.sql import first_label, list_length, named, one_if, struct_of
 from rowfold.operators.frames import add_up, with_computed
-from rowfold.operators.keyed import any_repeats, first_per_key, join_to_one, with_keys_in
+from rowfold.operators.keyed import (
+    any_repeats,
+    first_per_key,
+    join_to_one,
+    repeated_keys,
+    with_keys_in,
+)
 from rowfold.operators.running import OrderedGroups
 from rowfold.plans import categories, expected
 from rowfold.plans.categories import PAIR_COUNTS, SHARED
@@ -126,27 +132,35 @@ def key_tally(compared: DataFrame) -> DataFrame:
     return add_up([compared.select(*figures)]).select("*", *named(**categories.COUNT_DIFFERENCES))
 
 
-def spanning_tally(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row with what no single key shows: embedded deleted items, and any `repeats` of keys."""
+def deleted_item_tally(items: DataFrame, documents: DataFrame) -> DataFrame:
+    """One row with what no single key shows: the deleted items that some document embeds."""
     embedded = documents.selectExpr("explode(items.id) AS order_item_id")
     deleted = join_to_one(embedded, expected.flagged(items), ["order_item_id"], "semi").distinct()
-    return add_up(
-        [
-            deleted.selectExpr("1L AS deleted_item_present"),
-            any_repeats(orders, [], "order_id").selectExpr("1L AS repeats"),
-            any_repeats(documents, [], "document_id").selectExpr("1L AS repeats"),
-        ]
-    )
+    return deleted.selectExpr("count(*) AS deleted_item_present")
+
+
+def has_repeats(orders: DataFrame, documents: DataFrame) -> bool:
+    """Whether a key occurs twice on either side. Only the keys are read."""
+    repeats = any_repeats(orders, [], "order_id").union(any_repeats(documents, [], "document_id"))
+    return not repeats.isEmpty()
 
 
 def without_repeats(orders: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with one row per key, a live order rather than a deleted one.
 
     A table has no first row, so the lowest hash decides, which is the same in every run.
+    Only the rows of repeated keys are sorted out.
     """
+
+    def one_each(rows: DataFrame, key: str, order: str) -> DataFrame:
+        repeated = materialize(repeated_keys(rows, [key]).select(key), "repeated-keys")
+        same = rows[key].eqNullSafe(repeated[key])
+        chosen = first_per_key(rows.join(repeated, same, "semi"), [key], order)
+        return rows.join(repeated, same, "anti").unionByName(materialize(chosen, "chosen-rows"))
+
     return (
-        first_per_key(orders, ["order_id"], "struct(is_deleted IS NOT FALSE, xxhash64(*))"),
-        first_per_key(documents, ["document_id"], "xxhash64(*)"),
+        one_each(orders, "order_id", "struct(is_deleted IS NOT FALSE, xxhash64(*))"),
+        one_each(documents, "document_id", "xxhash64(*)"),
     )
 
 

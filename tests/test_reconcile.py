@@ -81,6 +81,17 @@ def test_each_fault_gives_exactly_its_counts(spark):
     assert [found[n]["mismatch_categories"] for n in sorted(found)] == [n for _, n in FAULTS]
 
 
+@pytest.mark.parametrize(
+    ("stored", "mismatches"),
+    # A table's money is always text, so it cannot hold the unquoted fraction.
+    [fault for fault in FAULTS if all(isinstance(d["order_total"], str) for d in fault[0])],
+)
+def test_each_fault_gives_the_same_counts_through_digests(spark, stored, mismatches):
+    tables = source(spark, ORDERS, [*ITEMS, item(9, 404, 1, is_deleted=True)])
+    documents = frame(spark, schemas.STORED_DOCUMENTS, [*stored, SECOND])
+    assert compare(*tables, documents).mismatches == mismatches
+
+
 def test_repeated_keys_are_counted_and_compared_once(spark):
     stored = frame(spark, schemas.STORED_DOCUMENTS, [FIRST, FIRST, FIRST, SECOND])
     orders = [*ORDERS, order(401), order(402, is_deleted=True)]
