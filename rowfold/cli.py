@@ -11,14 +11,15 @@ import threading
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime
 from fractions import Fraction
 from inspect import getdoc, getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowfold.actions import summary_frame
 from rowfold.errors import RowfoldError, safe_reason
-from rowfold.jobs import incremental, migrate, reconcile, repair, rerun, stale
+from rowfold.jobs import edits, incremental, migrate, reconcile, repair, rerun, stale
 from rowfold.jobs.phases import PhaseLog
 from rowfold.jobs.snapshot import Snapshot
 from rowfold.plans.categories import CLEAN, FAILED, MISMATCH
@@ -39,7 +40,6 @@ from rowfold.session import build_session
 from rowfold.sources.catalog import (
     Catalog,
     FileCatalog,
-    JdbcCatalog,
     SessionCatalog,
     read_source,
     require_source_schemas,
@@ -51,8 +51,9 @@ from rowfold.sources.collection import (
     MongoCollection,
     folder_collection,
 )
-from rowfold.sources.files import read_json, to_json, write_json
-from rowfold.workspace import shared_folder
+from rowfold.sources.files import exists, read_json, to_json, write_json
+from rowfold.sources.relational import Database, EditableSource, SourceCopy, edits_folder
+from rowfold.workspace import new_folder, shared_folder
 
 LOG = logging.getLogger(__name__)
 
@@ -76,10 +77,20 @@ def _source(spark: SparkSession, args: Namespace) -> Catalog:
     names = {"orders": args.orders_table, "order_items": args.items_table}
     if args.source.startswith("jdbc:"):
         login = {key: os.environ[v] for key, v in _JDBC_CREDENTIALS.items() if v in os.environ}
-        return JdbcCatalog(spark, {"url": args.source, **login}, args.connections, names=names)
+        return Database(spark, {"url": args.source, **login}, args.connections, names=names)
     if args.source.startswith("catalog:"):
         return SessionCatalog(spark, args.source.removeprefix("catalog:"), names=names)
-    return FileCatalog(spark, args.source, names=names)
+    files = FileCatalog(spark, args.source, names=names)
+    return SourceCopy.beside(files) if exists(spark, edits_folder(files)) else files
+
+
+def _editable_source(spark: SparkSession, args: Namespace) -> EditableSource:
+    source = _source(spark, args)
+    if isinstance(source, FileCatalog):
+        return SourceCopy.beside(source)
+    if not isinstance(source, EditableSource):
+        raise RowfoldError("only a folder or a database can be edited")
+    return source
 
 
 def _collection(spark: SparkSession, args: Namespace) -> Collection:
@@ -187,6 +198,41 @@ def _repair(spark: SparkSession, args: Namespace) -> int:
     return _show(*repair.repair(orders, items, _collection(spark, args), progress, args.parts))
 
 
+def _edit(spark: SparkSession, args: Namespace, kind: str, **values: object) -> int:
+    """Carry out one request on the source; a refused one changes nothing."""
+    request = {"request_id": 1, "request_type": kind, "requested_at": datetime.now(UTC), **values}
+    requests = summary_frame(spark, [request | {"order_id": args.order}], EDIT_REQUESTS.toDDL())
+    source, verdicts = _editable_source(spark, args), new_folder(spark, "verdicts")
+    verdict = edits.apply_in_sequence(source, requests, verdicts).first()
+    result = {"applied": verdict.applied, "refusal": verdict.refusal}
+    return _show(result, status=FAILED if verdict.refusal else CLEAN)
+
+
+def _update(spark: SparkSession, args: Namespace) -> int:
+    """Set a live order's status and the quantity of one of its items, both or neither."""
+    values = {"order_item_id": args.item, "new_status": args.status, "new_quantity": args.quantity}
+    return _edit(spark, args, "update", **values)
+
+
+def _soft_delete(spark: SparkSession, args: Namespace) -> int:
+    """Flag an order as deleted in the source. Its document stays until it is deleted too."""
+    return _edit(spark, args, "soft_delete")
+
+
+def _restore(spark: SparkSession, args: Namespace) -> int:
+    """Clear an order's deletion flag, provided that it has a live item."""
+    return _edit(spark, args, "restore")
+
+
+def _edit_and_reload(spark: SparkSession, args: Namespace) -> int:
+    """Carry out a table of edit requests in sequence, then load and reconcile."""
+    job = replace(_snapshot_job(spark, args), source=_editable_source(spark, args))
+    requests = spark.read.schema(EDIT_REQUESTS).parquet(args.requests)
+    verdicts, loaded, report = edits.edit_and_reload(job, requests, args.reports)
+    outcomes = dict(verdicts.fillna({"refusal": "accepted"}).groupBy("refusal").count().collect())
+    return _show(outcomes, report.as_json(), status=report.exit_status if loaded else FAILED)
+
+
 def _verify_rerun(spark: SparkSession, args: Namespace) -> int:
     """Rehearse reruns, updates and soft deletes on copies of the source."""
     requests = spark.read.schema(EDIT_REQUESTS).parquet(args.requests)
@@ -205,7 +251,8 @@ def _query(spark: SparkSession, args: Namespace) -> int:
 
 
 def _parser() -> ArgumentParser:
-    source, target, job, report, reports = (ArgumentParser(add_help=False) for _ in range(5))
+    groups = (ArgumentParser(add_help=False) for _ in range(7))
+    source, target, job, report, reports, order, requests = groups
     source.add_argument("--source", required=True, help="a folder, catalog:DATABASE or a JDBC URL")
     source.add_argument("--orders-table", default="orders")
     source.add_argument("--items-table", default="order_items")
@@ -217,6 +264,8 @@ def _parser() -> ArgumentParser:
     job.add_argument("--state-folder", help="for progress records (under spark.checkpoint.dir)")
     report.add_argument("--report", required=True, help="path of the JSON report")
     reports.add_argument("--reports", required=True, help="folder for the JSON reports")
+    order.add_argument("order", type=int, help="the order_id")
+    requests.add_argument("--requests", required=True, help="a Parquet table of edit requests")
 
     parser = ArgumentParser(prog="rowfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -244,8 +293,14 @@ def _parser() -> ArgumentParser:
     command("repair", _repair, job, source, target).add_argument(
         "--parts", type=_positive, default=4, help="steps over which the repairs are spread"
     )
-    proof = command("verify-rerun", _verify_rerun, source)
-    proof.add_argument("--requests", required=True, help="a Parquet table of edit requests")
+    update = command("update", _update, source, order)
+    update.add_argument("item", type=int, help="the order_item_id")
+    update.add_argument("--status", required=True)
+    update.add_argument("--quantity", type=int, required=True)
+    command("soft-delete", _soft_delete, source, order)
+    command("restore", _restore, source, order)
+    command("edit-and-reload", _edit_and_reload, job, source, target, requests, reports)
+    proof = command("verify-rerun", _verify_rerun, source, requests)
     proof.add_argument("--work-folder", required=True, help="for the copies and the reports")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")

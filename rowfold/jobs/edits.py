@@ -1,22 +1,25 @@
-"""Carry out operators' requests on a copy of the source tables.
+"""Carry out operators' requests on the source tables.
 
 Each job writes its verdict on every request, the refused ones with their reason. It publishes its
-changes only after reading them back, so a failed guard leaves both tables as they were. What it
-returns are the values that it set, by key, with the `request_id` that won.
+changes only after checking them, so a failed guard leaves both tables as they were. The jobs for
+one kind of request return the values that they set, by key, with the `request_id` that won.
 """
 
 from pyspark.sql import DataFrame
 
-from rowfold.actions import count_rows, side_by_side
-from rowfold.errors import GuardError
-from rowfold.operators.keyed import first_per_key, last_per_key, with_keys_in
-from rowfold.plans.edits import judge_flag_changes, judge_updates
-from rowfold.sources.folder import FolderTable
-from rowfold.sources.relational import SourceCopy
+from rowfold.errors import SourceRuleError
+from rowfold.jobs.reconcile import Report, reconcile
+from rowfold.jobs.snapshot import Snapshot
+from rowfold.operators.keyed import first_per_key, last_per_key
+from rowfold.plans.edits import judge_flag_changes, judge_in_sequence, judge_updates
+from rowfold.sources.catalog import read_source
+from rowfold.sources.relational import EditableSource, SourceCopy, require_values
 from rowfold.workspace import write_table
 
 _ACCEPTED = "refusal IS NULL"
 _STAMP = ("requested_at AS updated_at", "request_id")
+_STATUS = "new_status AS order_status"
+_QUANTITY = "new_quantity AS quantity"
 
 
 def update_rows(
@@ -25,19 +28,11 @@ def update_rows(
     """Set an order's status and one item's quantity together; per row the last request wins."""
     verdicts = judge_updates(source.orders.read(), source.items.read(), requests)
     accepted = write_table(verdicts, verdicts_path).where(_ACCEPTED)
-    of_orders, of_items = (
-        last_per_key(accepted.selectExpr(key, value, *_STAMP), [key], "request_id")
-        for key, value in (
-            ("order_id", "new_status AS order_status"),
-            ("order_item_id", "new_quantity AS quantity"),
-        )
+    of_orders = _last(accepted, "order_id", _STATUS, *_STAMP)
+    of_items = _last(accepted, "order_item_id", _QUANTITY, *_STAMP)
+    source.set_values(
+        {"orders": [of_orders.drop("request_id")], "order_items": [of_items.drop("request_id")]}
     )
-    with source.folder.publishing():
-        side_by_side(
-            source.spark,
-            lambda: set_values(source.orders, of_orders.drop("request_id")),
-            lambda: set_values(source.items, of_items.drop("request_id")),
-        )
     return of_orders, of_items
 
 
@@ -60,19 +55,48 @@ def restore(source: SourceCopy, requests: DataFrame, verdicts_path: str) -> Data
     accepted = write_table(verdicts, verdicts_path).where(_ACCEPTED)
     flags = accepted.selectExpr("order_id", "false AS is_deleted", *_STAMP, "was_deleted")
     edits = last_per_key(flags, ["order_id"], "request_id")
-    set_values(source.orders, edits.drop("request_id", "was_deleted"))
+    source.set_values({"orders": [edits.drop("request_id", "was_deleted")]})
     return edits
 
 
-def set_values(table: FolderTable, values: DataFrame) -> None:
-    """Update rows by key, publishing the change only if every one of them took its values."""
-    with table.folder.publishing():
-        table.update(values)
-        require_values(table, values)
+def apply_in_sequence(source: EditableSource, requests: DataFrame, verdicts_path: str) -> DataFrame:
+    """Carry out updates, soft deletes and restores as if one after the other; returns the verdicts.
+
+    Only the outcome is written, in one step, so no reader sees half an update.
+    """
+    verdicts = write_table(judge_in_sequence(*read_source(source), requests), verdicts_path)
+    applied = verdicts.where("applied")
+    if not applied.isEmpty():
+        updates = applied.where("request_type = 'update'")
+        statuses, flags, quantities = (
+            edit.drop("request_id")
+            for edit in (
+                _last(updates, "order_id", _STATUS, "request_id"),
+                _last(applied, "order_id", "request_type = 'soft_delete' AS is_deleted", *_STAMP),
+                _last(updates, "order_item_id", _QUANTITY, *_STAMP),
+            )
+        )
+        source.set_values({"orders": [statuses, flags], "order_items": [quantities]})
+    return verdicts
+
+
+def edit_and_reload(
+    snapshot: Snapshot, requests: DataFrame, report_folder: str
+) -> tuple[DataFrame, bool, Report]:
+    """Edit the snapshot's source, load it, and reconcile what was loaded.
+
+    If the edited source is unfit, the edits stay and the target is left as it was. Returns the
+    verdicts, whether the load took place, and the report.
+    """
+    verdicts = apply_in_sequence(snapshot.source, requests, f"{report_folder}/verdicts")
+    snapshot, loaded = snapshot.extracted(), True
+    try:
+        snapshot.run()
+    except SourceRuleError:
+        loaded = False
+    report = reconcile(snapshot.source, snapshot.target, f"{report_folder}/report.json")
+    return verdicts, loaded, report
 
 
-def require_values(table: FolderTable, values: DataFrame) -> None:
-    """Fail unless exactly as many rows hold the given keys and values as there are keys."""
-    expected, holding = count_rows(values, with_keys_in(table.read(), values, values.columns))
-    if holding != expected:
-        raise GuardError(f"{holding} rows of {table.name} hold their new values, not {expected}")
+def _last(requests: DataFrame, key: str, *values: str) -> DataFrame:
+    return last_per_key(requests.selectExpr(key, *values), [key], "request_id")

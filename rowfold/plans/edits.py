@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import first_label, list_length, named
+from rowfold.operators.frames import stack
 from rowfold.operators.keyed import look_up
+from rowfold.operators.running import OrderedGroups, Running
+from rowfold.plans.orders import LIVE
+from rowfold.workspace import materialize
 
 
 def requests_of(requests: DataFrame, kind: str) -> DataFrame:
@@ -47,6 +51,40 @@ def judge_flag_changes(orders: DataFrame, requests: DataFrame, kind: str) -> Dat
     )
 
 
+def judge_in_sequence(orders: DataFrame, items: DataFrame, requests: DataFrame) -> DataFrame:
+    """Judge updates, soft deletes and restores, each on the source as those before it left it.
+
+    A restore also needs a live item. `applied` says that a request sets values, which an accepted
+    one does unless it deletes a deleted order. No request changes what another depends on except
+    for the order's flag, so the sequence comes down to the last request that set this.
+    """
+    as_if_live = orders.selectExpr("order_id", "false AS is_deleted")
+    flag_changes = stack(requests_of(requests, kind) for kind in ("soft_delete", "restore"))
+    asked = stack([judge_updates(as_if_live, items, requests), flag_changes])
+    flags = orders.selectExpr("order_id", "is_deleted AS was_deleted")
+    filled = items.where(LIVE).selectExpr("order_id", "true AS has_items").distinct()
+    asked = look_up(look_up(asked, flags, ["order_id"]), filled, ["order_id"])
+    asked = materialize(asked, "edit-requests")
+
+    empty_restore = "request_type = 'restore' AND has_items IS NULL"
+    sets_flag = f"request_type != 'update' AND NOT ({empty_restore})"
+    flag = f"IF({sets_flag}, struct(request_id, request_type = 'soft_delete' AS deleted), NULL)"
+    known = asked.where("was_deleted IS NOT NULL")
+    sequences = OrderedGroups.measure(known, ["order_id"], ["request_id"])
+    placed = sequences.with_running(known, last_set=Running("max", flag))
+
+    deleted = "nvl(last_set.deleted, was_deleted)"
+    refusals = {
+        "unknown_order": "was_deleted IS NULL",
+        "deleted_order": f"request_type = 'update' AND {deleted}",
+        "no_live_items": empty_restore,
+    }
+    refusal = f"nvl({first_label(refusals)}, refusal)"
+    applied = f"{refusal} IS NULL AND NOT (request_type = 'soft_delete' AND {deleted})"
+    judged = stack([placed, asked.where("was_deleted IS NULL")])
+    return judged.select(*requests.columns, *named(refusal=refusal, applied=applied))
+
+
 def judge_deletions(documents: DataFrame, requests: DataFrame) -> DataFrame:
     """A deletion passes only if it removes exactly one document: it is the first to name it."""
     asked = requests_of(requests, "delete_document").select("request_id", "order_id")

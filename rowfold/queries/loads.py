@@ -9,13 +9,15 @@ from rowfold import schemas
 from rowfold.actions import summary_frame
 from rowfold.errors import JobStopped, SourceRuleError
 from rowfold.functions.sql import list_length
-from rowfold.jobs import incremental, migrate, repair, rerun, stale
+from rowfold.jobs import edits, incremental, migrate, repair, rerun, stale
 from rowfold.jobs.phases import PhaseLog
 from rowfold.jobs.snapshot import COMPLETE, Snapshot
+from rowfold.plans.expected import with_totals
 from rowfold.plans.orders import LIVE
 from rowfold.sources.catalog import BOTH_SIDES, SOURCE, dataset_catalog, read_tables
 from rowfold.sources.collection import as_collection, folder_collection
 from rowfold.sources.folder import FolderTable
+from rowfold.sources.relational import SourceCopy
 from rowfold.workspace import new_folder
 
 # When the stored collection was last loaded.
@@ -121,6 +123,35 @@ def verify_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return summary_frame(spark, phases, columns)
 
 
+def edit_and_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order beside its document, after all operators' edits in sequence and one reload."""
+    work = new_folder(spark, "edit-and-reload")
+    orders, items, stored, requests = read_tables(spark, folder, *BOTH_SIDES, "edit_requests")
+    source = SourceCopy.at(spark, f"{work}/source", orders, items)
+    target = folder_collection(spark, f"{work}/target", initial=stored)
+    snapshot = Snapshot("edit-and-reload", source, target, f"{work}/runs")
+    verdicts, _, _ = edits.edit_and_reload(snapshot, requests, f"{work}/reports")
+
+    applied = verdicts.where("applied").groupBy("order_id").count()
+    documents = target.read().selectExpr("_id AS order_id", "status", "orderTotal", "true AS stored")
+    return (
+        with_totals(source.orders.read(), source.items.read())
+        .join(applied, "order_id", "left")
+        .join(documents, "order_id", "left")
+        .selectExpr(
+            "order_id",
+            "order_status",
+            "updated_at",
+            "is_deleted",
+            "nvl(count, 0) AS applied_requests",
+            "order_total AS source_total",
+            "status AS document_status",
+            "orderTotal AS document_total",
+            "(is_deleted AND stored) IS TRUE AS stale",
+        )
+    )
+
+
 def resolve_stale_target(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the stored collection and rid it of soft-deleted orders, with figures per stage."""
     work = new_folder(spark, "stale-target")

@@ -111,3 +111,43 @@ SELECT * EXCLUDE (total),
     ((SELECT count(*) FROM stored_documents) + sum(inserted - deleted) OVER so_far)::BIGINT
         AS target_documents
 FROM steps WINDOW so_far AS (ORDER BY round_no)"""
+
+EDIT_AND_RELOAD = f"""
+WITH asked AS (
+    SELECT DISTINCT r.*, o.is_deleted AS was_deleted
+    FROM edit_requests r JOIN source_orders o USING (order_id)),
+flagging AS (
+    FROM asked WHERE request_type = 'soft_delete' OR request_type = 'restore'
+        AND order_id IN (SELECT order_id FROM source_order_items WHERE NOT is_deleted)),
+updating AS (
+    FROM asked SEMI JOIN (FROM source_order_items WHERE NOT is_deleted)
+        USING (order_id, order_item_id)
+    WHERE request_type = 'update' AND new_status IS NOT NULL AND new_quantity > 0),
+applied AS (
+    FROM (FROM flagging UNION ALL FROM updating) r
+    WHERE request_type = 'restore' OR NOT coalesce(
+        (SELECT arg_max(f.request_type = 'soft_delete', f.request_id) FROM flagging f
+            WHERE f.order_id = r.order_id AND f.request_id < r.request_id),
+        was_deleted)),
+totals AS (
+    SELECT order_id, sum({LINE_TOTAL}) AS total
+    FROM (
+        SELECT i.* REPLACE (coalesce(changed, quantity) AS quantity)
+        FROM source_order_items i LEFT JOIN (
+            SELECT order_item_id, arg_max(new_quantity, request_id) AS changed
+            FROM applied WHERE request_type = 'update' GROUP BY ALL) USING (order_item_id))
+    WHERE NOT is_deleted GROUP BY ALL),
+edited AS (
+    SELECT order_id,
+        coalesce(arg_max(new_status, request_id) FILTER (request_type = 'update'), o.order_status)
+            AS order_status,
+        coalesce(arg_max(requested_at, request_id), o.updated_at) AS updated_at,
+        coalesce(arg_max(request_type = 'soft_delete', request_id), o.is_deleted) AS is_deleted,
+        count(request_id) AS applied_requests
+    FROM source_orders o LEFT JOIN applied USING (order_id)
+    GROUP BY order_id, o.order_status, o.updated_at, o.is_deleted)
+SELECT edited.*, coalesce(total, 0) AS source_total,
+    if(is_deleted, status, {STATUS}) AS document_status,
+    if(is_deleted, order_total, total::VARCHAR) AS document_total,
+    is_deleted AND document_id IS NOT NULL AS stale
+FROM edited LEFT JOIN totals USING (order_id) LEFT JOIN stored_documents ON document_id = order_id"""

@@ -1,17 +1,36 @@
-"""A written copy of the two relational tables, for the jobs that change them."""
+"""Sources whose two relational tables can be changed: a folder, or a live database."""
 
+import uuid
+from abc import abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Self
+from functools import partial
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowfold.schemas import ORDER_ITEMS, ORDERS
-from rowfold.sources.catalog import Catalog
+from rowfold.actions import count_rows, side_by_side
+from rowfold.errors import GuardError
+from rowfold.operators.keyed import with_keys_in
+from rowfold.schemas import ORDER_ITEMS, ORDERS, SOURCE_TABLES
+from rowfold.sources.catalog import Catalog, FileCatalog, JdbcCatalog, read_source
 from rowfold.sources.folder import FolderTable, TableFolder
 
 
+class EditableSource(Catalog):
+    """A source in which rows can be updated by key."""
+
+    @abstractmethod
+    def set_values(self, edits: Mapping[str, Sequence[DataFrame]]) -> None:
+        """Apply all edits, or none unless every one of their rows takes effect.
+
+        They are given by table name. Each holds distinct keys of its table and the columns to set.
+        """
+
+
 @dataclass(frozen=True)
-class SourceCopy(Catalog):
+class SourceCopy(EditableSource):
     """Orders and items in one folder. It is a catalog too, so a snapshot can be taken from it."""
 
     folder: TableFolder
@@ -35,5 +54,86 @@ class SourceCopy(Catalog):
             folder.table("order_items", ["order_item_id"], ORDER_ITEMS, items),
         )
 
+    @classmethod
+    def beside(cls, files: FileCatalog) -> Self:
+        """The tables of a folder with the edits made so far. Their own files are never changed."""
+        return cls.at(files.spark, edits_folder(files), *read_source(files))
+
+    def set_values(self, edits: Mapping[str, Sequence[DataFrame]]) -> None:
+        """Write the edits, read them back, and publish them as one version."""
+
+        def update(name: str) -> None:
+            for values in edits[name]:
+                self._table(name).update(values)
+                require_values(self._table(name), values)
+
+        with self.folder.publishing():
+            side_by_side(self.spark, *(partial(update, name) for name in edits))
+
+    def _table(self, name: str) -> FolderTable:
+        return {table.name: table for table in (self.orders, self.items)}[name]
+
     def _open(self, physical_name: str) -> DataFrame:
-        return {table.name: table for table in (self.orders, self.items)}[physical_name].read()
+        return self._table(physical_name).read()
+
+
+def edits_folder(files: FileCatalog) -> str:
+    """Where the edited version of a folder's source tables lies."""
+    return f"{files.folder}/_edited/{files.names.get('orders', 'orders')}"
+
+
+def require_values(table: FolderTable, values: DataFrame) -> None:
+    """Fail unless exactly as many rows hold the given keys and values as there are keys."""
+    expected, holding = count_rows(values, with_keys_in(table.read(), values, values.columns))
+    if holding != expected:
+        raise GuardError(f"{holding} rows of {table.name} hold their new values, not {expected}")
+
+
+@dataclass(frozen=True)
+class Database(JdbcCatalog, EditableSource):
+    """A live database with SQL's `MERGE`. Editing needs the right to create tables in it."""
+
+    def set_values(self, edits: Mapping[str, Sequence[DataFrame]]) -> None:
+        """Executors write the edits to staging tables, and one transaction then merges them all."""
+        merges = {}
+        with self._transaction() as (statement, staging_tables):
+            for name, frames in edits.items():
+                for values in frames:
+                    staged = f"rowfold_edits_{uuid.uuid4().hex}"
+                    self._append(values.limit(0), staged)
+                    staging_tables.append(staged)
+                    self._append(values, staged)
+                    merges[self._merge(name, staged, values.columns)] = name, values.count()
+            for merge, (name, expected) in merges.items():
+                if (changed := statement.executeUpdate(merge)) != expected:
+                    raise GuardError(f"{changed} rows of {name} took new values, not {expected}")
+
+    def _append(self, rows: DataFrame, table: str) -> None:
+        options = {**self.options, "dbtable": table, "numPartitions": self.connections}
+        rows.write.format("jdbc").options(**options).mode("append").save()
+
+    def _merge(self, name: str, staged: str, columns: Sequence[str]) -> str:
+        key = SOURCE_TABLES[name].names[0]
+        values = ", ".join(f'"{column}" = edit."{column}"' for column in columns if column != key)
+        return f"""MERGE INTO {self.names.get(name, name)} stored USING {staged} edit
+            ON stored."{key}" = edit."{key}" WHEN MATCHED THEN UPDATE SET {values}"""
+
+    @contextmanager
+    def _transaction(self) -> Iterator[tuple[Any, list[str]]]:
+        """A statement whose work is committed if the block ends well, and a list of tables to drop."""
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        for option in self.options.keys() & {"user", "password"}:
+            login.setProperty(option, self.options[option])
+        connection = java.sql.DriverManager.getConnection(self.options["url"], login)
+        connection.setAutoCommit(False)
+        statement, staging_tables = connection.createStatement(), []
+        try:
+            yield statement, staging_tables
+            connection.commit()
+        finally:
+            connection.rollback()
+            for table in staging_tables:
+                statement.executeUpdate(f"DROP TABLE {table}")
+            connection.commit()
+            connection.close()

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from rowfold import cli
-from tests.rows import item, order, write_folder
+from tests.rows import item, order, request, write_folder
 
 ITEMS = [item(10, 1, 1), item(20, 2, 1)]
 NAMES = ["--orders-table", "source_orders", "--items-table", "source_order_items"]
@@ -42,6 +42,35 @@ def test_a_stale_document_is_found_and_removed(run, tmp_path):
     assert json.loads((tmp_path / "report.json").read_text()) == fingerprint
 
 
+def test_single_edits_last_in_a_folder_and_a_reload_follows_them(run, tmp_path):
+    folder = write_folder(tmp_path, source_orders=[order(1), order(2)], source_order_items=ITEMS)
+    source, target = ["--source", folder, *NAMES], ["--target", f"{tmp_path}/target"]
+    load = ["snapshot", "--job-name", "edited", *source, *target]
+    reconcile = ["reconcile", *source, *target, "--report", f"{tmp_path}/report.json"]
+    update = ["update", *source, "2", "20", "--status", "sent", "--quantity", "4"]
+    applied = (0, [{"applied": True, "refusal": None}])
+
+    assert run(*load)[0] == 0
+    assert run("soft-delete", *source, "2") == applied
+    assert run(*update) == (2, [{"applied": False, "refusal": "deleted_order"}])
+    assert run("restore", *source, "2") == run(*update) == applied
+    status, (report,) = run(*reconcile)
+    wrong = dict.fromkeys(["item_values", "line_total", "normalization", "order_total"], 1)
+    assert (status, report["mismatch_categories"]) == (1, wrong)
+    assert (run(*load)[0], run(*reconcile)[0]) == (0, 0)
+
+
+def test_edits_stay_when_the_reload_is_refused(run, tmp_path):
+    requests = [request(1, "soft_delete", 1), request(2, "restore", 404)]
+    folder = write_folder(tmp_path, source_orders=[order(1), order(2)], edit_requests=requests)
+    source, requests = ["--source", folder, *NAMES], f"{folder}/edit_requests.parquet"
+    paths = ["--target", f"{tmp_path}/target", "--requests", requests, "--reports", f"{tmp_path}/r"]
+    status, (outcomes, report) = run("edit-and-reload", "--job-name", "x", *source, *paths)
+    assert (status, outcomes) == (2, {"accepted": 1, "unknown_order": 1})
+    assert report["counts"]["active_source_orders"] == 1 and not (tmp_path / "target").exists()
+    assert run("soft-delete", *source, "1") == (0, [{"applied": False, "refusal": None}])
+
+
 def test_a_check_reports_broken_rules_and_asserts_figures(run, tmp_path):
     folder = write_folder(tmp_path, source_orders=[order(1)], source_order_items=ITEMS)
     check = ["check", "--source", folder, *NAMES, "--expect"]
