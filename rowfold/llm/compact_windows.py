@@ -1,9 +1,9 @@
 """Compact windows: all passages of a text, grouped by the token that gives them their min-hash.
 
-In the Cartesian tree of a text's token hashes, the root is the token with the least hash, and the
-stretches to its left and right are its subtrees. Every passage that holds a node and stays within
-that node's subtree has the node's hash as its min-hash. Subtrees shorter than a passage are never
-built, so n tokens give about 2n / width windows instead of n passages (Feng and Deng, 2021).
+In the Cartesian tree of a text's token hashes, the root is the first token with the least hash, and
+the stretches to its left and right are its subtrees. Every passage that holds a node and stays
+within that node's subtree has the node's hash as its min-hash. Subtrees shorter than a passage are
+never built, so n tokens give about 2n / width windows instead of n passages (Feng and Deng, 2021).
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,12 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rowfold.llm.hashing import TEXT_BYTES, hash_runs, hash_words, in_chunks, rehash
+from rowfold.llm.hashing import TEXT_BYTES, hash_runs, hash_words, id_type, in_chunks, rehash
 
-# Equal hashes are ordered by their scrambled place, which keeps the tree of a repetitive text flat.
-_SCRAMBLE = np.uint32(0x9E3779B1)
-_UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 2**32))
-_HIGH_HALF = np.uint64(2**64 - 2**32)
+# A token's rank is the high half of its hash above its place, so the least rank names its token.
+_PLACE = np.uint64(2**32 - 1)
 
 
 def shingle_tokens(text: bytes, shingle_words: int) -> np.ndarray:
@@ -25,25 +23,39 @@ def shingle_tokens(text: bytes, shingle_words: int) -> np.ndarray:
     return hash_runs(hash_words(text.lower().split()), shingle_words)
 
 
+def spread_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every integer from each start up to its end, and the number of the range that it is in."""
+    lengths = ends - starts
+    owner = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(owner)) + (ends - np.cumsum(lengths))[owner], owner
+
+
 def cartesian_nodes(
     hashes: np.ndarray, bounds: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The nodes with a subtree of at least `width` tokens, in the trees of texts laid end to end.
 
-    Text i has the tokens from `bounds[i]` up to `bounds[i + 1]`. Returns each node's text, the first
-    token of its subtree, its own token, and the token after its subtree. All trees grow together,
-    a level at a time.
+    Text i has the tokens from `bounds[i]` up to `bounds[i + 1]`. Returns each node's text, the
+    first token of its subtree, its own token, and the token after its subtree.
+
+    All trees grow together, a level at a time. Tokens that tie for a subtree's least hash form a
+    chain of right children, which is laid in one step, so a repetitive text takes no longer.
     """
-    places = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
-    ranks = np.append((hashes & _HIGH_HALF) | (places.astype(np.uint32) * _SCRAMBLE), np.uint64(0))
+    ranks = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
+    ascending, padded = np.sort(ranks), np.append(ranks, _PLACE)
     subtrees = np.column_stack([np.arange(len(bounds) - 1), bounds[:-1], bounds[1:]])
     levels = [np.empty((4, 0), np.int64)]
     while len(subtrees := subtrees[subtrees[:, 2] - subtrees[:, 1] >= width]):
-        text, low, high = subtrees.T
-        least = np.minimum.reduceat(ranks, subtrees[:, 1:].ravel())[::2]
-        root = bounds[text] + least.astype(np.uint32) * _UNSCRAMBLE
-        levels.append(np.stack([text, low, root, high]))
-        subtrees = np.column_stack([text, low, root, text, root + 1, high]).reshape(-1, 3)
+        least = np.minimum.reduceat(padded, subtrees[:, 1:].ravel())[::2]
+        beyond = (least & ~_PLACE) | subtrees[:, 2].astype(np.uint64)
+        tied, subtree = spread_ranges(*np.searchsorted(ascending, [least, beyond]))
+        root = (ascending[tied] & _PLACE).astype(np.int64)
+        text, low, high = subtrees[subtree].T
+        heads_chain = np.diff(subtree, prepend=-1) > 0
+        low = np.where(heads_chain, low, np.roll(root, 1) + 1)
+        levels.append(np.stack([text, low, root, high])[:, high - low >= width])
+        right_end = np.where(np.roll(heads_chain, -1), high, root + 1)
+        subtrees = np.column_stack([text, low, root, text, root + 1, right_end]).reshape(-1, 3)
     return tuple(np.hstack(levels))
 
 
@@ -51,8 +63,8 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
     """The windows of all passages of `width` shingles, under each of `hashes` hash functions.
 
     In the document `doc_id`, the passages that start at the words `first` to `last` all have
-    `min_hash` under the hash function `hash_no`, from the shingle at `pivot`. `before` and `after`
-    are digests of the half passage on either side of the pivot.
+    `min_hash` under the hash function `hash_no`, from the shingle at `pivot`. `content` is a digest
+    of these passages; `before` and `after` are digests of half a passage on each side of the pivot.
     """
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,8 +78,8 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
                 yield pa.record_batch({"doc_id": chunk["doc_id"].take(text), **columns})
 
     schema = (
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, min_hash bigint, pivot int,"
-        " first int, last int, before int, after int, hash_no int"
+        f"doc_id {id_type(docs)}, min_hash bigint, pivot int, first int, last int,"
+        " content int, before int, after int, hash_no int"
     )
     return docs.selectExpr("doc_id", TEXT_BYTES).mapInArrow(windows, schema)
 
@@ -76,14 +88,20 @@ def _window_columns(
     hashes: np.ndarray, bounds: np.ndarray, width: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     text, low, root, high = cartesian_nodes(hashes, bounds, width)
-    start, end, flank = bounds[text], bounds[text + 1], width // 2
+    start, end, half = bounds[text], bounds[text + 1], width // 2
+    first, last = np.maximum(low, root - width + 1), np.minimum(root, high - width)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
+
+    def digest(since: np.ndarray, until: np.ndarray) -> np.ndarray:
+        return (sums[until] - sums[since]) >> np.uint64(32)
+
     small = {
         "pivot": root - start,
-        "first": np.maximum(low, root - width + 1) - start,
-        "last": np.minimum(root, high - width) - start,
-        "before": (sums[root] - sums[np.maximum(root - flank, start)]) >> np.uint64(32),
-        "after": (sums[np.minimum(root + 1 + flank, end)] - sums[root + 1]) >> np.uint64(32),
+        "first": first - start,
+        "last": last - start,
+        "content": digest(first, last + width),
+        "before": digest(np.maximum(root - half, start), root),
+        "after": digest(root + 1, np.minimum(root + 1 + half, end)),
     }
     columns = {name: values.astype(np.int32) for name, values in small.items()}
     return text, {"min_hash": hashes[root].view(np.int64), **columns}

@@ -10,6 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 # The column `text` as it is sent to Python.
@@ -20,8 +21,13 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def id_type(docs: DataFrame) -> str:
+    """The type of `doc_id`, for the schema of a task that hands it through."""
+    return docs.schema["doc_id"].dataType.simpleString()
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """All rows again, in batches with about `size` bytes of `text`, so working arrays stay small."""
+    """All rows, in batches with about `size` bytes of `text`, so working arrays stay small."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         chunk = (np.cumsum(lengths, dtype=np.int64) - lengths) // size

@@ -1,21 +1,12 @@
 """Cut passages that an earlier document holds too, word for word or nearly so.
 
-1. Every text is reduced to its compact windows under a few hash functions.
-2. Each window is linked to the earliest window with the same min-hash. As that one may share only
-   a common phrase, it is also linked to the earliest that agrees on the half passage before the
-   pivot, and to the earliest that agrees on the half after it. A window thus has at most three
-   links, however many documents hold its passage.
-3. An interval join finds where windows of enough hash functions overlap and point to one source.
-4. The source's shingles there are fetched, and every passage along the alignment is verified by
-   its exact Jaccard similarity.
-
-Nothing is cut unverified. The search is by min-hash, so it can miss: a lone passage at the very
-threshold about 3 times in 100, and an exact copy only if still earlier documents hold most of its
-halves without holding it.
+Compact min-hash windows give the alignments at which a document may repeat a source. The source's
+shingles there are fetched, and every passage along the alignment is verified by its exact Jaccard
+similarity, so nothing is cut on the word of a min-hash alone. Every exact repeat is found. A
+passage that is only similar is found if enough min-hashes agree, which is a matter of chance.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from operator import itemgetter
 from typing import Any
 
@@ -26,39 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowfold.functions.sql import named
-from rowfold.llm.compact_windows import compact_windows, shingle_tokens
-from rowfold.llm.hashing import in_chunks
+from rowfold.llm.alignments import BLOCK, PassageSearch, candidate_alignments, settle
+from rowfold.llm.compact_windows import shingle_tokens
+from rowfold.llm.hashing import id_type, in_chunks
 from rowfold.operators.keyed import join_to_one
-from rowfold.workspace import materialize
 
-# A source's shingles are fetched in blocks of this many passage starts.
-_BLOCK = 128
 _WHITE_SPACE = np.frombuffer(b" \t\n\v\f\r", np.uint8)
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage, and how hard it is looked for.
-
-    Attributes:
-        passage_words: The length of the passages that are compared; longer repeats are runs of them.
-        shingle_words: Passages are compared as sets of runs of this many words.
-        similarity: The Jaccard similarity from which a passage repeats another.
-        hashes: The number of hash functions.
-        votes: How many of them must agree before a passage is verified.
-    """
-
-    passage_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 4
-    votes: int = 2
-
-    @property
-    def width(self) -> int:
-        """The shingles in a passage."""
-        return self.passage_words - self.shingle_words + 1
 
 
 def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -72,65 +36,12 @@ def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch
     or among rows that share an id, stay. An empty table gives an empty one.
     """
     texts = docs.select("doc_id", "text")
-    known = texts.where("doc_id IS NOT NULL")
-    windows = compact_windows(known, search.shingle_words, search.width, search.hashes)
-    shared = _settle(_in_several_documents(windows), "shared-windows")
-    alignments = _settle(_agreed_alignments(_links(shared), search), "passage-alignments")
-    evidence = _settle(_with_source_tokens(alignments, known, search), "passage-evidence")
+    known = texts.dropna()
+    alignments = candidate_alignments(known, search)
+    evidence = settle(_with_source_tokens(alignments, known, search), "passage-evidence")
     return _verify_and_cut(join_to_one(texts, evidence, ["doc_id"], "left"), search)
 
 
-def _settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write a step's result and have Spark free its shuffles, each as large as the corpus, at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return materialize(rows, purpose)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
-
-
-def _in_several_documents(windows: DataFrame) -> DataFrame:
-    repeated = windows.groupBy("min_hash").count().where("count > 1")
-    return join_to_one(windows, repeated, ["min_hash"], "semi")
-
-
-def _links(windows: DataFrame) -> DataFrame:
-    """For each window, the earlier documents it points to and the `shift` of its words in them."""
-    keys = "array(min_hash, xxhash64(min_hash, 0, before), xxhash64(min_hash, 1, after))"
-    keyed = windows.selectExpr(f"explode({keys}) key", "doc_id", "hash_no", "pivot", "first", "last")
-    earliest = keyed.groupBy("key").agg(
-        *named(earliest="min(struct(doc_id, pivot))", latest="max(doc_id)")
-    )
-    return (
-        join_to_one(keyed, earliest.where("earliest.doc_id < latest").drop("latest"), ["key"])
-        .where("earliest.doc_id < doc_id")
-        .selectExpr("*", "earliest.doc_id AS source_id", "earliest.pivot - pivot AS shift")
-    )
-
-
-def _agreed_alignments(links: DataFrame, search: PassageSearch) -> DataFrame:
-    """The blocks of a source, and the `shifts`, at which a document may repeat it.
-
-    This is an interval join done as a sweep: where a window begins, those hash functions agree
-    with it whose latest window to the same source has not yet ended.
-    """
-    sweep = "OVER (PARTITION BY doc_id, source_id ORDER BY first)"
-    votes = " + ".join(
-        f"int(max(IF(hash_no = {number}, last, -1)) {sweep} >= first)"
-        for number in range(search.hashes)
-    )
-    start, end = (f"greatest({edge} + shift, 0) DIV {_BLOCK}" for edge in ("first", "last"))
-    return (
-        links.selectExpr("doc_id", "source_id", "shift", "first", "last", f"{votes} AS votes")
-        .where(f"votes >= {search.votes}")
-        .selectExpr("*", f"explode(sequence({start}, {end})) AS block")
-        .groupBy("doc_id", "source_id", "block")
-        .agg(*named(shifts="collect_set(shift)"))
-    )
-
-
 def _with_source_tokens(alignments: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
     """Each document's alignments as `evidence`, with the source's tokens in the block.
 
@@ -143,7 +54,7 @@ def _with_source_tokens(alignments: DataFrame, docs: DataFrame, search: PassageS
             pieces = []
             for text, blocks in zip(chunk["text"].to_pylist(), chunk["blocks"].to_pylist()):
                 tokens = _short_tokens(text, search)
-                pieces += [tokens[b * _BLOCK :][: _BLOCK + search.width - 1] for b in blocks]
+                pieces += [tokens[b * BLOCK :][: BLOCK + search.width - 1] for b in blocks]
             owners = np.repeat(np.arange(len(chunk)), chunk["blocks"].value_lengths())
             yield pa.record_batch(
                 {
@@ -154,11 +65,11 @@ def _with_source_tokens(alignments: DataFrame, docs: DataFrame, search: PassageS
             )
 
     wanted = alignments.groupBy(*named(doc_id="source_id")).agg(*named(blocks="collect_set(block)"))
-    sources = join_to_one(docs.where("text IS NOT NULL"), wanted, ["doc_id"])
+    sources = join_to_one(docs, wanted, ["doc_id"])
     blocks = sources.selectExpr("doc_id", "binary(text) AS text", "blocks").mapInArrow(
-        cut_blocks, f"source_id {_id_type(docs)}, block bigint, tokens binary"
+        cut_blocks, f"source_id {id_type(docs)}, block bigint, tokens binary"
     )
-    blocks = blocks.distinct().groupBy("source_id", "block").agg(*named(tokens="min(tokens)"))
+    blocks = blocks.groupBy("source_id", "block").agg(*named(tokens="min(tokens)"))
     return (
         join_to_one(alignments, blocks, ["source_id", "block"])
         .groupBy("doc_id")
@@ -168,8 +79,8 @@ def _with_source_tokens(alignments: DataFrame, docs: DataFrame, search: PassageS
 
 def _verify_and_cut(docs: DataFrame, search: PassageSearch) -> DataFrame:
     schema = StructType.fromDDL(
-        f"doc_id {_id_type(docs)}, text string, removed_words bigint,"
-        f" passages array<struct<start: int, end: int, source_id: {_id_type(docs)}>>"
+        f"doc_id {id_type(docs)}, text string, removed_words bigint,"
+        f" passages array<struct<start: int, end: int, source_id: {id_type(docs)}>>"
     )
     arrow_schema = to_arrow_schema(schema)
 
@@ -184,15 +95,12 @@ def _verify_and_cut(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
     def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            yield pa.RecordBatch.from_pylist([cut(**row) for row in chunk.to_pylist()], arrow_schema)
+            rows = [cut(**row) for row in chunk.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return docs.selectExpr("doc_id", "binary(text) AS text", "evidence").mapInArrow(cut_all, schema)
 
 
-def _id_type(docs: DataFrame) -> str:
-    return docs.schema["doc_id"].dataType.simpleString()
-
-
 def _short_tokens(text: bytes, search: PassageSearch) -> np.ndarray:
     """Shingle hashes of 32 bits, which is plenty to tell those of two passages apart."""
     return (shingle_tokens(text, search.shingle_words) >> np.uint64(32)).astype("<u4")
@@ -206,7 +114,7 @@ def _verified_spans(
     for piece in evidence:
         source = np.frombuffer(piece["tokens"], "<u4")
         for shift in piece["shifts"]:
-            offset = piece["block"] * _BLOCK - shift
+            offset = piece["block"] * BLOCK - shift
             start, end = max(offset, 0), min(offset + len(source), len(tokens))
             if end - start >= search.width:
                 ours, theirs = tokens[start:end], source[start - offset : end - offset]
@@ -235,7 +143,7 @@ def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndar
 
     def distinct(*sides: np.ndarray) -> np.ndarray:
         """A token counts in the passages that hold it but not its previous occurrence."""
-        entries = np.sort(np.concatenate([(side.astype(np.int64) << 31) | places for side in sides]))
+        entries = np.sort((np.array(sides, np.int64) << 31) | places, axis=None)
         place = entries & (2**31 - 1)
         gap = np.full(len(entries), width)
         gap[1:] = np.minimum(entries[1:] - entries[:-1], width)

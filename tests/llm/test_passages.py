@@ -1,5 +1,7 @@
 """Compact windows and passage removal against brute force."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -13,17 +15,17 @@ from tests.results import by_key, rows_of, table
 
 
 @given(st.lists(st.lists(st.integers(0, 9), max_size=30), max_size=4), st.integers(1, 8))
-def test_every_passage_lies_in_one_window_which_has_its_min_hash(texts, width):
+def test_every_passage_lies_in_one_window_whose_root_is_its_first_least_hash(texts, width):
     hashes = np.array([value << 32 for text in texts for value in text], np.uint64)
     bounds = np.cumsum([0, *map(len, texts)])
     grouped = [
-        (text, start - bounds[text], int(hashes[root]) >> 32)
+        (text, start - bounds[text], root - bounds[text])
         for text, low, root, high in zip(*cartesian_nodes(hashes, bounds, width))
         for start in range(low, root + 1)
         if root < start + width <= high
     ]
     assert sorted(grouped) == [
-        (number, start, min(text[start : start + width]))
+        (number, start, text.index(min(text[start : start + width]), start))
         for number, text in enumerate(texts)
         for start in range(len(text) - width + 1)
     ]
@@ -33,7 +35,7 @@ def test_every_passage_lies_in_one_window_which_has_its_min_hash(texts, width):
 def test_sliding_jaccard_equals_that_of_sets(pairs):
     ours, theirs = np.array(pairs, np.uint32).T
     sets = [(set(ours[i : i + 5]), set(theirs[i : i + 5])) for i in range(len(pairs) - 4)]
-    assert sliding_jaccard(ours, theirs, 5) == pytest.approx([len(a & b) / len(a | b) for a, b in sets])
+    assert sliding_jaccard(ours, theirs, 5).tolist() == [len(a & b) / len(a | b) for a, b in sets]
 
 
 def test_planted_passages_are_cut_and_everything_else_stays(spark):
@@ -69,6 +71,27 @@ def test_planted_passages_are_cut_and_everything_else_stays(spark):
         assert cut[doc_id]["text"].split() == words
 
 
+def test_partial_quotes_in_earlier_documents_hide_no_exact_repeat(spark):
+    draw, texts, due = random.Random(1), [], {}
+    for seed in range(60):
+        # Every other passage repeats a line, so that its least hash is tied.
+        passage = (prose(seed, draw.choice([52, 9])) * 6)[:52]
+        for quote in (passage[:42], passage[10:], passage[5:47], passage, passage):
+            lead = prose(1000 + len(texts), draw.randrange(60))
+            texts.append(text_of(lead, quote, prose(2000 + len(texts), 60)))
+        due[len(texts) - 1] = [(len(lead), len(lead) + 52)]
+    cut = by_key(cut_repeated_passages(documents(spark, texts)), "doc_id")
+    assert {i: [(p["start"], p["end"]) for p in cut[i]["passages"]] for i in due} == due
+
+
+def test_nine_in_ten_passages_at_the_very_threshold_are_found(spark):
+    passages = [prose(seed, 50) for seed in range(300)]
+    edited = [replaced(passage, 5 + number % 40) for number, passage in enumerate(passages)]
+    cut = cut_repeated_passages(documents(spark, map(text_of, passages + edited)))
+    found = [row["doc_id"] for row in rows_of(cut) if row["passages"]]
+    assert min(found) >= 300 and len(found) >= 270
+
+
 def test_nulls_repeated_rows_and_empty_tables(spark):
     text = text_of(prose(1, 60))
     rows = [(1, text), (1, text), (1, None), (2, ""), (3, f"Kept,\n{text}\tend"), (None, text)]
