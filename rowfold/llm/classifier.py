@@ -5,8 +5,8 @@ as `Aa,` or `A!`. Shapes let the model know markup and shouting among words it h
 indicator is scaled by the log of how much more often good texts hold it than bad ones, and a linear
 model with hinge loss is fitted to the scaled vectors.
 
-Spark counts the n-grams of all labelled documents and scores all documents. Only the hinge-loss
-fit runs in one place, on a sample whose bounds are parameters.
+Spark picks out the labelled documents in one pass, counts the n-grams of all of them, and scores
+the corpus. Only the hinge-loss fit runs in one place, on a sample whose bounds are parameters.
 """
 
 import string
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from rowfold.functions.sql import named
 from rowfold.llm.hashing import TEXT_BYTES, hash_runs, hash_words, in_chunks
 from rowfold.llm.linear import Vector, fit_hinge, fit_sigmoid, sigmoid
+from rowfold.workspace import materialize
 
 # Up to this many labels, of about 40 bytes each, are broadcast; more are joined by a shuffle.
-_MOST_BROADCAST_LABELS = 2_000_000
+_MOST_BROADCAST_LABELS = 1_000_000
 
 # What stands for each byte in a word's shape; punctuation stands for itself.
 _SHAPES = bytes.maketrans(
@@ -95,8 +96,11 @@ class QualityModel:
         return docs.withColumn("score", self._scores())
 
     def keep(self, docs: DataFrame, least_score: float) -> DataFrame:
-        """The rows, with all their columns, that score at least `least_score`."""
-        return docs.where(self._scores() >= least_score)
+        """The rows, with all their columns, that score at least `least_score`.
+
+        A model that has learned nothing, and so scores all texts alike, rejects none.
+        """
+        return docs.where(self._scores() >= least_score) if self.weights.any() else docs
 
     def _scores(self) -> Column:
         bits = len(self.ratios).bit_length() - 1
@@ -141,6 +145,7 @@ class QualityTrainer:
         if known.count() <= _MOST_BROADCAST_LABELS:
             known = F.broadcast(known)
         examples = docs.selectExpr("doc_id", TEXT_BYTES).join(known, "doc_id").drop("doc_id")
+        examples = materialize(examples, "labelled-texts")
 
         counts = self._count_features(examples)
         features, good = self._sample(examples)
@@ -166,7 +171,8 @@ class QualityTrainer:
         partial = examples.mapInArrow(count, "feature bigint, bad bigint, good bigint")
         summed = partial.groupBy("feature").agg(*named(bad="sum(bad)", good="sum(good)")).toArrow()
         counts = np.zeros((2, 1 << bits), np.int64)
-        counts[:, summed["feature"].to_numpy()] = summed["bad"].to_numpy(), summed["good"].to_numpy()
+        features, bad, good = (column.to_numpy() for column in summed.columns)
+        counts[:, features] = bad, good
         return counts
 
     def _sample(self, examples: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:

@@ -81,6 +81,7 @@ def test_without_two_classes_all_texts_score_alike(spark, texts, known, score):
     model = QualityTrainer().fit(documents(spark, texts), frame(spark, known, LABELS))
     scored = rows_of(model.score(documents(spark, TEXTS[:2])))
     assert [row["score"] for row in scored] == pytest.approx([score] * 2)
+    assert model.keep(documents(spark, TEXTS), 0.9).count() == len(TEXTS)
 
 
 def test_the_query_is_accurate_on_held_out_labels(spark, generated):
@@ -88,7 +89,7 @@ def test_the_query_is_accurate_on_held_out_labels(spark, generated):
     for doc_id, row in scored.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert row["predicted"] == (row["score"] >= 0.7)
-    held_out = [label for label in table(generated, "labels") if scored[label["doc_id"]]["held_out"]]
+    held_out = [row for row in table(generated, "labels") if scored[row["doc_id"]]["held_out"]]
     for quality in (0, 1):
         predicted = [scored[h["doc_id"]]["predicted"] for h in held_out if h["quality"] == quality]
         assert predicted.count(quality) >= 0.9 * len(predicted)
