@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rowfold.functions.sql import named, quoted, struct_of
+from rowfold.functions.sql import first_label, named, quoted, struct_of
 from rowfold.llm.expressions import running_sum
 from rowfold.operators.frames import with_computed
 from rowfold.operators.keyed import join_to_one
@@ -23,6 +23,7 @@ from rowfold.operators.running import OrderedGroups, Running
 from rowfold.workspace import materialize
 
 _LAST_TURN = 2**63 - 1
+_HASH = "xxhash64(role, text)"
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,8 @@ def rotate_perspectives(
     """Render turns (`conv_id`, `turn`, `role`, `text`) once for each participant.
 
     Every role but the system's is a participant. Returns `conv_id`, `part`, `speaker`, `messages`
-    (`role`, `name`, `content`), the rendered `text`, and `mask`: the `start` and exclusive `end`, in
-    code points, of each stretch to train on.
+    (`role`, `name`, `content`), the rendered `text`, and `mask`: the `start` and exclusive `end`,
+    in code points, of each stretch to train on.
 
     A conversation of more than `turns_per_part` turns is cut into consecutive parts of about that
     many, so no task holds it whole and no turn is lost. A part is rendered for those who speak in
@@ -77,14 +78,17 @@ def rotate_perspectives(
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Add `part`. Only long conversations are numbered, and only from counts per turn number."""
+    long = turns.groupBy("conversation").count().where(f"count > {turns_per_part}")
+    long = materialize(long.drop("count"), "long-conversations")
+    if long.isEmpty():
+        return turns.selectExpr("*", "0L AS part")
     key = ["conversation", "turn"]
-    tied = turns.groupBy(*key).agg(*named(tied="count(DISTINCT xxhash64(role, text))"))
-    long = tied.groupBy("conversation").agg(*named(size="sum(tied)"))
-    long = long.where(f"size > {turns_per_part}")
-    numbers = materialize(join_to_one(tied, long, ["conversation"], "semi"), "long-conversations")
+    numbers = join_to_one(turns, long, ["conversation"], "semi").groupBy(*key)
+    numbers = materialize(numbers.agg(*named(tied=f"count(DISTINCT {_HASH})")), "turn-numbers")
     groups = OrderedGroups.measure(numbers, ["conversation"], ["turn"])
     placed = groups.with_running(numbers, earlier=Running("sum", "tied"))
-    place = "nvl(earlier, 0) + nvl(pmod(xxhash64(role, text), tied), 0)"
+    placed = materialize(placed, "turn-places")
+    place = f"nvl(earlier, 0) + nvl(pmod({_HASH}, tied), 0)"
     return join_to_one(turns, placed, key, "left").selectExpr(
         *turns.columns, f"({place}) DIV {turns_per_part} AS part"
     )
@@ -92,8 +96,9 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
     begin, end, system = map(quoted, (template.begin, template.end, template.system))
+    roles = {"system": f"t.role = {system}", "assistant": "t.role = speaker"}
     message = struct_of(
-        role=f"CASE t.role WHEN {system} THEN 'system' WHEN speaker THEN 'assistant' ELSE 'user' END",
+        role=first_label(roles, "user"),
         name=f"IF(t.role IN ({system}, speaker), NULL, t.role)",
         content=template.defused("t.text"),
     )
