@@ -22,7 +22,7 @@ from rowfold.workspace import materialize
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 
-    Repeated rows share their verdict. Without any labelled document all texts score 0.5 and go.
+    Repeated rows share their verdict. Unless both good and bad documents are labelled, all stay.
     """
     return queries.train_quality_model(docs, sf_dir).keep(docs, queries.LEAST_SCORE)
 
@@ -38,8 +38,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a marker and count `n_chars` anew. No row goes."""
-    return SecretScanner().redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials with a marker, and count `n_chars` anew where that happens."""
+    redacted = SecretScanner().redact(docs.selectExpr("text", "struct(*) AS doc"))
+    n_chars = F.expr("IF(text <=> doc.text, doc.n_chars, length(text))")
+    updated = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return redacted.select(updated.alias("doc")).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
