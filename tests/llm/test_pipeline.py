@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from rowfold.workspace import materialize
-from tests.llm.texts import frame, prose, replaced, text_of, with_clashing, words_in
+from tests.llm.texts import frame, prose, replaced, text_of, with_clashing
 from tests.results import assert_same_rows, by_key, rows_of
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -24,7 +24,7 @@ def folder(spark, tmp_path_factory):
         NEAR_COPY: text_of(replaced(prose(LONG, 20_000), 5, 900, 7000)),
         NO_TEXT: None,
     }
-    rows = [(n, t, None, ("a", "b", None, "b")[n % 4], t and len(t)) for n, t in texts.items()]
+    rows = [(n, text, None, ("a", "b", None, "b")[n % 4], None) for n, text in texts.items()]
     labels = [(n, int(n not in JUNK and n != NO_TEXT)) for n in texts]
     tables = {
         "documents": with_clashing(frame(spark, rows + rows[:3], DOCS), "score seed size doc"),
@@ -54,8 +54,8 @@ def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, folder):
     mixed = rows_of(results[5])
     assert all(after[row["doc_id"]].items() < row.items() for row in mixed)
     assert {row["epoch"] for row in mixed} == {1, 2}
-    small = [sum(len(words_in(r["text"])) for r in rows if r["source"] != "a") for rows in (after.values(), mixed)]
-    assert small[1] == 2 * small[0]
+    small_sources = [doc_id for doc_id, row in after.items() if row["source"] != "a"]
+    assert sorted(r["doc_id"] for r in mixed if r["source"] != "a") == sorted(small_sources * 2)
     assert_same_rows(rows_of(corpus_pipeline.run(spark, folder)), mixed)
 
 
@@ -63,4 +63,4 @@ def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, folder):
 def test_stages_take_empty_tables_and_rows_of_nulls(spark, folder, name, stage):
     assert stage(spark, frame(spark, [], DOCS), folder).isEmpty()
     kept = stage(spark, frame(spark, [(None,) * 5] * 2, DOCS), folder).count()
-    assert kept == {"quality_classifier": 0, "simhash_dedup": 1, "source_mix": 0}.get(name, 2)
+    assert kept == {"simhash_dedup": 1, "source_mix": 0}.get(name, 2)
