@@ -38,7 +38,7 @@ def running_max(values: str) -> str:
 
 
 def located_matches(text: str, regex: str, group: int = 0) -> str:
-    """The leftmost non-overlapping matches: `start` and `end` in code points, and a group's `value`.
+    """The leftmost separate matches: `start` and `end` in code points, and a group's `value`.
 
     The regex must not match the empty string. Positions are the running lengths of the matches and
     of the gaps between them; a text without a match is scanned only once.

@@ -25,6 +25,7 @@ from rowfold.workspace import materialize
 
 _DRAW_BITS = 60
 _BUCKET_BITS = 12
+_COPIES = "passes + int(draw < threshold)"
 
 # Inside a struct, a null source joins like any other.
 _SOURCE = "struct(source)"
@@ -46,14 +47,13 @@ class Mix:
 
     def report(self) -> DataFrame:
         """A row per document and `budget`, with its `copies` and the words thus `taken`."""
-        copies = "passes + int(draw < threshold)"
         return join_to_one(self.sized, self.thresholds, ["origin"]).selectExpr(
             "doc_id",
             "size",
             "source_size",
             "target",
-            f"size * ({copies}) AS taken",
-            f"{copies} AS copies",
+            f"size * ({_COPIES}) AS taken",
+            f"{_COPIES} AS copies",
             "origin.source",
             "budget",
         )
@@ -67,11 +67,10 @@ class Mix:
         drawn = docs.selectExpr(
             "struct(*) AS doc", f"{_SOURCE} AS origin", f"{_draw(self.seed)} AS draw"
         )
-        copied = join_to_one(drawn, plan, ["origin"]).selectExpr(
-            "doc", "passes + int(draw < threshold) AS copies"
-        )
+        copied = join_to_one(drawn, plan, ["origin"]).selectExpr("doc", f"{_COPIES} AS copies")
         kept = [F.col("doc")[name].alias(name) for name in docs.drop("epoch").columns]
-        return copied.where("copies > 0").select(*kept, *named(epoch="explode(sequence(1, copies))"))
+        epochs = named(epoch="explode(sequence(1, copies))")
+        return copied.where("copies > 0").select(*kept, *epochs)
 
 
 def plan_mix(
@@ -104,10 +103,8 @@ def plan_mix(
         ["origin"],
         "left",
     )
-    sources = sources.selectExpr(
-        "origin", "source_size", "greatest(weight, 0) AS weight", f"{most_epochs}D * source_size cap"
-    )
-    sources = materialize(sources, "source-sizes")
+    limits = named(weight="greatest(weight, 0)", cap=f"{most_epochs}D * source_size")
+    sources = materialize(sources.select("origin", "source_size", *limits), "source-sizes")
     targets = stack(_targets(sources, budget) for budget in sorted(set(budgets)))
     targets = targets.selectExpr("*", "int(nvl(try_divide(target, source_size), 0)) AS passes")
     thresholds = join_to_one(targets, _thresholds(sized, targets), ["origin", "budget"], "left")

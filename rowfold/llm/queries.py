@@ -1,6 +1,6 @@
 """Each corpus operator, with its production settings, as a query over a data folder.
 
-The folder holds `documents`, `labels`, `benchmark`, `pages` and `conversations` as `<name>.parquet`.
+It holds `documents`, `labels`, `benchmark`, `pages` and `conversations` as `<name>.parquet`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -154,8 +154,9 @@ def _random_stretch(characters: CharacterClass, window: int, rank: int) -> str:
     )
     moves = let("symbols", symbols, f"transform(symbols, (symbol, i) -> {move})")
 
+    count = "n + int(symbol = move.entering) - int(symbol = move.leaving)"
     moved = struct_of(
-        counts="transform(was.counts, (n, c) -> n + int(c = move.entering) - int(c = move.leaving))",
+        counts=f"transform(was.counts, (n, symbol) -> {count})",
         weight="was.weight + IF(move.entering = move.leaving, 0,"
         f" {gains}[was.counts[move.entering]] - {gains}[was.counts[move.leaving] - 1])",
     )

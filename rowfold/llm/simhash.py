@@ -58,7 +58,9 @@ def near_duplicate_groups(
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Exactly one row, with all its columns, of each group of `near_duplicate_groups`.
 
     It is the one with the lowest id, where null comes last. Rows that share an id are told apart by

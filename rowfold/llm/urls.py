@@ -26,6 +26,7 @@ from rowfold.workspace import materialize
 
 _LABELS = ("bad", "good", "unlabelled")
 _PAGES = f"({' + '.join(_LABELS)})"
+_LEAN = first_label({label: f"{label} = greatest({', '.join(_LABELS)})" for label in _LABELS})
 
 # Hashes and UUIDs.
 _ID = "(?i)[0-9a-f]{16,}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
@@ -88,14 +89,14 @@ class TemplateTree:
         segments = segments.selectExpr(
             "*", f"IF({_PAGES} < {self.least_support}, '*', segment) AS branch"
         )
-        lean = first_label({label: f"{label} = greatest({', '.join(_LABELS)})" for label in _LABELS})
-        branches = segments.groupBy(*parent, "branch").agg(*_sums()).select("*", *named(lean=lean))
+        branches = segments.groupBy(*parent, "branch").agg(*_sums()).select("*", *named(lean=_LEAN))
         pools = branches.groupBy(*parent, "lean").agg(
             *_sums("pool_"), *named(lowest="min(branch)", highest="max(branch)")
         )
         apart = f"lowest = highest OR {_g_statistic()} > {self.critical_g}"
+        together = "'{' || lowest || '..' || highest || '}'"
         merged = join_to_one(branches, pools, [*parent, "lean"]).selectExpr(
-            *parent, "branch", f"IF({apart}, branch, '{{' || lowest || '..' || highest || '}}') node"
+            *parent, "branch", f"IF({apart}, branch, {together}) AS node"
         )
         nodes = join_to_one(segments.drop(*_LABELS), merged, [*parent, "branch"])
         return join_to_one(steps, nodes, [*parent, "segment"], "left").selectExpr(

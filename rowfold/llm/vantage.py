@@ -9,7 +9,7 @@ That overlap copies points at each level, and with the full distance as r the co
 So there is a tree for each half of the bits: a pair within d bits is within d // 2 in one half.
 
 The top of each tree is fitted on a bounded sample and deals all fingerprints out to overlapping
-shards. A task grows the rest of the tree in its shard and compares whole fingerprints in the leaves.
+shards. A task grows the rest of the tree in its shard and compares whole fingerprints in each leaf.
 """
 
 from collections.abc import Iterable, Iterator
