@@ -24,10 +24,11 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     the first element of an array whose second element must be the text's own hash.
 
     Only the texts that Spark refuses or would misread are sent to Python: broken ones, and those
-    with repeated members, great depth, long numbers, or the mark by which their stand-ins are known.
+    with repeated members, great depth, long numbers, or the mark that stand-ins for these carry.
     """
     misread = (
-        rf"({text} RLIKE r'\d{{19}}' AND {text} RLIKE {_LONG_INTEGER}) OR contains({text}, '{MARK}')"
+        rf"({text} RLIKE r'\d{{19}}' AND {text} RLIKE {_LONG_INTEGER})"
+        f" OR contains({text}, '{MARK}')"
         rf" OR (contains({text}, r'\u') AND {text} RLIKE r'(?i)\\u{ord(MARK):x}')"
     )
     ordinary = let(

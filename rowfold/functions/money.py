@@ -151,7 +151,8 @@ def with_sum_checks(rows: DataFrame, sums: str, name: str) -> DataFrame:
 
     Spark's decimals settle ordinary amounts. Only sums that they cannot hold are sent to Python.
     """
-    short = f"{_is_short('t.amount', 14, 4)} AND (t.quantity = '1' OR {_is_short('t.quantity', 9, 0)})"
+    few = f"(t.quantity = '1' OR {_is_short('t.quantity', 9, 0)})"
+    short = f"{_is_short('t.amount', 14, 4)} AND {few}"
     product = "CAST(t.amount AS DECIMAL(18, 4)) * CAST(t.quantity AS DECIMAL(9, 0))"
     in_decimals = f"""IF({_is_short("s.total", 34, 4)} AND forall(s.terms, t -> {short}),
         aggregate(s.terms, CAST(0 AS DECIMAL(38, 4)), (sum, t) -> sum + {product})
@@ -181,4 +182,5 @@ def _long_sums(rows: pa.Array) -> pa.Array:
         products = [(term["quantity"], term["amount"]) for term in claim["terms"]]
         return products_add_up(products, claim["total"])
 
-    return pa.array([row and list(map(holds, row)) for row in rows.to_pylist()], pa.list_(pa.bool_()))
+    verdicts = [claims and list(map(holds, claims)) for claims in rows.to_pylist()]
+    return pa.array(verdicts, pa.list_(pa.bool_()))

@@ -88,7 +88,7 @@ class Snapshot:
         return Journal(self.source.spark, f"{self.state_folder}/{self.name}")
 
     def _stage(self, documents: DataFrame, digest: str, last_run: Run) -> tuple[SplitTable, Run]:
-        """Take up an unfinished run of the same source if its documents are there, or begin anew."""
+        """Take up an unfinished run of the same source if it is still staged, or begin anew."""
         spark = self.source.spark
         numbered = documents.selectExpr("*", f"pmod(xxhash64(_id), {self.waves}) AS wave")
         plan = {"status": RUNNING, "waves": self.waves, "source_digest": digest}

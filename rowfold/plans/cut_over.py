@@ -12,6 +12,9 @@ from rowfold.plans import expected
 from rowfold.plans.changes import IS_DELETE, ITEM_FEED, ORDER_FEED, Feed
 from rowfold.workspace import materialize
 
+# An item that both views hold cancels out.
+_WEIGHTS = {"expected": 1, "visible": -1}
+
 
 def wrong_at_cut_over(
     orders: DataFrame,
@@ -70,12 +73,13 @@ def _pending_changes(
 
 def _differing_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Compare the documents that the live rows of the two `view`s would give."""
+    header = f"array({', '.join(f'string({value})' for value in expected.HEADER.values())})"
     sides, lines = [], []
-    for view, weight in (("expected", 1), ("visible", -1)):
+    for view, weight in _WEIGHTS.items():
         own_orders, own_items = (rows.where(f"view = '{view}'") for rows in (orders, items))
         documents = expected.with_totals(own_orders, own_items).where("item_count > 0")
         summary = {
-            f"{view}_header": f"array({', '.join(f'string({v})' for v in expected.HEADER.values())})",
+            f"{view}_header": header,
             f"{view}_status": expected.HEADER["status"],
             f"{view}_items": "item_count",
             f"{view}_total": "order_total",
@@ -94,6 +98,6 @@ def _differing_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
         .select(
             "order_id",
             *named(verdict=first_label(verdicts, "outdated")),
-            *(f"{v}_{name}" for name in ("status", "items", "total") for v in ("expected", "visible")),
+            *(f"{view}_{name}" for name in ("status", "items", "total") for view in _WEIGHTS),
         )
     )

@@ -133,7 +133,7 @@ def edit_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     verdicts, _, _ = edits.edit_and_reload(snapshot, requests, f"{work}/reports")
 
     applied = verdicts.where("applied").groupBy("order_id").count()
-    documents = target.read().selectExpr("_id AS order_id", "status", "orderTotal", "true AS stored")
+    documents = target.read().selectExpr("_id AS order_id", "_id", "status", "orderTotal")
     return (
         with_totals(source.orders.read(), source.items.read())
         .join(applied, "order_id", "left")
@@ -147,7 +147,7 @@ def edit_and_reload(spark: SparkSession, folder: str) -> DataFrame:
             "order_total AS source_total",
             "status AS document_status",
             "orderTotal AS document_total",
-            "(is_deleted AND stored) IS TRUE AS stale",
+            "is_deleted AND _id IS NOT NULL AS stale",
         )
     )
 

@@ -150,4 +150,5 @@ SELECT edited.*, coalesce(total, 0) AS source_total,
     if(is_deleted, status, {STATUS}) AS document_status,
     if(is_deleted, order_total, total::VARCHAR) AS document_total,
     is_deleted AND document_id IS NOT NULL AS stale
-FROM edited LEFT JOIN totals USING (order_id) LEFT JOIN stored_documents ON document_id = order_id"""
+FROM edited LEFT JOIN totals USING (order_id)
+LEFT JOIN stored_documents ON document_id = order_id"""

@@ -120,7 +120,7 @@ class Database(JdbcCatalog, EditableSource):
 
     @contextmanager
     def _transaction(self) -> Iterator[tuple[Any, list[str]]]:
-        """A statement whose work is committed if the block ends well, and a list of tables to drop."""
+        """A statement that commits if the block ends well, and a list of tables to drop then."""
         java = self.spark._jvm.java
         login = java.util.Properties()
         for option in self.options.keys() & {"user", "password"}:

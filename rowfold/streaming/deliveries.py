@@ -69,13 +69,15 @@ class DeliveryLoader:
     def _apply(self, arrivals: DataFrame) -> None:
         spark, batch = self._folder.spark, ["batch_id"]
         verdicts, waiting = side_by_side(
-            spark, lambda: self.verdicts.read_near(arrivals), lambda: self.waiting.read_near(arrivals)
+            spark,
+            lambda: self.verdicts.read_near(arrivals),
+            lambda: self.waiting.read_near(arrivals),
         )
         earlier = join_to_one(waiting, arrivals.select(*batch).distinct(), batch, "semi")
         unjudged = join_to_one(arrivals, verdicts, batch, "anti")
-        both = [earlier.selectExpr("*", "true AS waited"), unjudged.selectExpr("*", "false AS waited")]
+        both = stack([earlier.selectExpr("*", "true AS waited"), unjudged]).fillna(False, "waited")
         with scratch_tables(spark) as stage:
-            pending = stage(last_per_key(stack(both), _ARRIVAL_KEY, "waited"))
+            pending = stage(last_per_key(both, _ARRIVAL_KEY, "waited"))
             orders, items, manifests = (
                 pending.where(pending.part == part).select(f"{part}.*") for part in _PARTS
             )

@@ -31,8 +31,8 @@ def routed(feed: Feed, changes: DataFrame) -> dict[str, DataFrame]:
 def salts_for(spark: SparkSession, path: str) -> int:
     """The salts for `transaction_pairs` appended to `path`, which its checkpoint must keep.
 
-    They are chosen at the first start, as the root of the cluster's cores: each further salt makes a
-    bulk transaction's largest task smaller, but adds a copy of every order change to the state.
+    They are chosen at the first start, as the root of the cluster's cores: each further salt makes
+    a bulk transaction's largest task smaller, but adds a copy of every order change to the state.
     """
     chosen = Journal(spark, f"{path}/_checkpoint/salts")
     if chosen.last() is None:

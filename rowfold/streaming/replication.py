@@ -107,10 +107,12 @@ class LiveDocuments:
         return applying_to(deciding, self.table.folder, self._apply, "update")
 
     def _apply(self, changes: DataFrame) -> None:
-        of_orders, of_items = (changes.where(changes.feed == f.name) for f in (ORDER_FEED, ITEM_FEED))
+        of_orders = changes.where(changes.feed == ORDER_FEED.name)
+        of_items = changes.where(changes.feed == ITEM_FEED.name)
+        owners = self._owners.read_near(of_items)
         with scratch_tables(self._spark) as stage:
             # An item that moves or is deleted affects the order that it leaves, too.
-            before = stage(with_keys_in(self._owners.read_near(of_items), of_items, self._owners.key))
+            before = stage(with_keys_in(owners, of_items, self._owners.key))
             written = of_items.where(f"NOT {IS_DELETE}")
             left = without_keys_in(before, written, self._items.key)
             touched = changes.select("order_id").union(before.select("order_id"))
