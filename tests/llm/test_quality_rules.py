@@ -16,18 +16,20 @@ def counts(text):
     lines = [line for line in (text or "").split("\n") if words_in(line)]
     runs = list(zip(words, words[1:], words[2:]))
     times = Counter(runs)
+    repeated = [start for start, run in enumerate(runs) if times[run] > 1]
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({i + j for i, r in enumerate(runs) if times[r] > 1 for j in range(3)}),
+        "n_repeat_words": len({start + offset for start in repeated for offset in range(3)}),
     }
 
 
 def test_counts_of_odd_texts(spark):
     draw = random.Random(3)
-    texts = [None, "", " \n\n\t\n \n", "a", "a a", "a a a", "a a a a", "x\nx\r\nx \nx\n\u00a0\n\u00a0"]
+    texts = [None, "", " \n\n\t\n \n", "a", "a a", "a a a", "a a a a"]
+    texts += ["x\nx\r\nx \nx\n\u00a0\n\u00a0"]
     texts += ["😀#*$%&|<> é\vb\fc", "ab c d a bc d", text_of(prose(1, 200_000))]
     texts += ["".join(draw.choices("ab \n", k=80)) for _ in range(40)]
     counted = by_key(count_text(documents(spark, texts)), "doc_id")
@@ -40,9 +42,11 @@ def test_thresholds_follow_the_group_and_small_groups_borrow(spark):
         return " ".join(f"{seed}{i}".rjust(word_length, "w") for i in range(10, 70))
 
     # Language, source, the usual word length, and how many documents have it.
-    groups = [("de", "news", 12, 30), ("de", None, 5, 12), ("en", "chat", 5, 120), (None, None, 5, 3)]
+    groups = [("de", "news", 12, 30), ("de", None, 5, 12)]
+    groups += [("en", "chat", 5, 120), (None, None, 5, 3)]
     rows = [(0, text(n, length), *group) for *group, length, many in groups for n in range(many)]
-    rows += [(10 * n + k, text(0, (5, 12)[k - 1]), *g[:2]) for n, g in enumerate(groups) for k in (1, 2)]
+    for n, (*group, _, _) in enumerate(groups):
+        rows += [(10 * n + 1, text(0, 5), *group), (10 * n + 2, text(0, 12), *group)]
     rows += [(41, text(0, 5).replace("w", "#"), "en", "chat"), (42, "too short", "en", "chat")]
     docs = with_clashing(frame(spark, rows, DOCS), "n_words kept grp counts words fences")
     judged = QualityRules(least_group=20).judge(docs)

@@ -35,8 +35,8 @@ def all_close_pairs(points, distance):
 
 
 def test_fingerprints_of_odd_texts(spark):
-    texts = [None, "", " \t\v\n", "One", "one TWO", "a b c d", "É é\u00a0x\x1cy z", "x y z " * 70_000]
-    texts.append(text_of(prose(1, 70_000)))
+    texts = [None, "", " \t\v\n", "One", "one TWO", "a b c d", "É é\u00a0x\x1cy z"]
+    texts += ["x y z " * 70_000, text_of(prose(1, 70_000))]
     printed = rows_of(fingerprints(with_clashing(documents(spark, texts), "fingerprint")))
     assert [row["fingerprint"] % 2**64 for row in printed] == list(map(simhash, texts))
 

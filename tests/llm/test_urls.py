@@ -10,7 +10,7 @@ from tests.results import by_key, rows_of
 PAGES = "page_id bigint, url string"
 
 RULED = {
-    "https://WWW.Example.COM/en/a?x=1": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    "https://WWW.Example.COM/en/a?x": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
     "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
     "http://blog.example.com/en/1#top": ("blog.example.com", "/en/1", "example.com/en/", "block"),
     "http://myexample.com/en/1": ("myexample.com", "/en/1", "com/", "allow"),

@@ -59,11 +59,10 @@ def test_records_and_index_describe_every_page(archive):
     assert_same_rows(rows_of(archive.read(archive.index()).select(*columns)), described(PAGES))
 
 
-@pytest.mark.parametrize("ids", [(None, 0, 2, 3, 4, 5, 6), (3, 5)])
-def test_selected_pages_come_back_exactly_even_without_their_responses(archive, ids):
-    selection = archive.index().where(" OR ".join(f"page_id <=> {i}" for i in ids).replace("None", "NULL"))
-    expected = [{"page_id": i, "url": url, "html": html or ""} for i, url, html in PAGES if i in ids]
-    assert_same_rows(rows_of(archive.read_pages(selection)), expected)
+@pytest.mark.parametrize("chosen", ["true", "page_id IN (3, 5)"])
+def test_selected_pages_come_back_exactly_even_without_their_responses(archive, chosen):
+    pages = frame(archive.spark, PAGES, COLUMNS).fillna({"html": ""}).where(chosen)
+    assert_same_rows(rows_of(archive.read_pages(archive.index().where(chosen))), rows_of(pages))
 
 
 def test_the_files_can_be_read_in_sequence_without_the_index(archive):
