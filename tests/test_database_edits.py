@@ -1,4 +1,4 @@
-"""Editing and migrating a live database: the in-memory one that ships with Spark, without a server."""
+"""Editing and migrating the in-memory database that ships with Spark, which needs no server."""
 
 import uuid
 from unittest.mock import patch

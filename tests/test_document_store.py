@@ -59,7 +59,8 @@ def stand_ins(spark, tmp_path_factory):
                     yield tuple(stored[name] for name in self.fields)
 
         def write(self, rows):
-            self.file("writes").write_text(json.dumps({"ids": [r._id for r in rows], **self.options}))
+            written = {"ids": [row._id for row in rows], **self.options}
+            self.file("writes").write_text(json.dumps(written))
             return WriterCommitMessage()
 
     spark.dataSource.register(Connector)
@@ -90,7 +91,8 @@ def test_documents_are_replaced_by_id_and_the_address_is_never_shown(spark, tmp_
 def test_decimals_are_read_as_text(spark, tmp_path):
     wrapped = '{"$numberDecimal": "2.50"}'
     line = embedded(5, 1, unit_price=wrapped, line_total="junk")
-    (stored,) = store_of(spark, tmp_path, document(1, [line], wrapped, migration=None)).read().collect()
+    store = store_of(spark, tmp_path, document(1, [line], wrapped, migration=None))
+    (stored,) = store.read().collect()
     assert (stored.orderTotal, *stored["items"][0][-2:]) == ("2.50", "2.50", "junk")
     assert stored.migration is None
 

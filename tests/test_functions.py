@@ -160,8 +160,8 @@ def test_json_readers_take_only_their_own_type(spark):
     bodies += ["9" * 50, "9" * 20 + ".0", f'"{"9" * 20}"']
     value = json_sql.json_part("value")
     readers = f"array({json_sql.json_digits(value)}, {json_sql.json_string(value)})"
-    parsed = json_sql.with_parsed(frame(spark, "t string", [{"t": t} for t in bodies]), "t", "value")
-    found = dict(parsed.selectExpr("t", readers).collect())
+    texts = frame(spark, "t string", [{"t": t} for t in bodies])
+    found = dict(json_sql.with_parsed(texts, "t", "value").selectExpr("t", readers).collect())
     assert {body: read for body, read in found.items() if any(read)} == {
         "4": ["4", None],
         '"4"': [None, "4"],

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from rowfold.queries import extracts
-from tests.results import by_key, rows_of
+from tests.results import rows_of
 from tests.rows import Raw, as_json_document, as_summary, document, extract, write_folder
 
 MARK = "\ufdd0"
@@ -77,8 +77,8 @@ def test_deep_values_are_compared_by_their_whole_content(spark, tmp_path):
     )
     tables = {"extract_lines": same[0] + other[0], "extract_manifests": [same[1], other[1]]}
     reports = extracts.reconcile_extracts(spark, write_folder(tmp_path, **tables))
-    found = {n: (r["mismatch_count"], r["normalization"]) for n, r in by_key(reports, "extract_id").items()}
-    assert found == {0: (0, 0), 1: (1, 1)}
+    found = reports.select("extract_id", "mismatch_count", "normalization").collect()
+    assert sorted(found) == [(0, 0, 0), (1, 1, 1)]
 
 
 def test_the_census_descends_to_any_depth(spark, tmp_path):
