@@ -7,7 +7,6 @@ from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowfold.errors import SchemaMismatchError

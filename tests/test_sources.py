@@ -1,7 +1,6 @@
 """Catalogs and the folder sink."""
 
 import json
-from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
