@@ -1,4 +1,4 @@
-"""From compact windows to the places where a document may repeat an earlier one.
+"""From compact windows to the places where a document repeats an earlier one, or may do so.
 
 Windows with the same min-hash form a group, which can hold a third of the corpus, so its members
 are never paired with each other. They are linked to representatives instead:
@@ -9,8 +9,8 @@ are never paired with each other. They are linked to representatives instead:
    pivot. An interval join keeps the links where windows of enough hash functions overlap and
    point to one source.
 3. A representative that holds only part of a passage could still hide a later document that holds
-   all of it. Equal passages agree on one of those halves, so the windows that share one are opened
-   and their passages matched one by one. No exact repeat is therefore missed.
+   all of it. The windows of equal passages agree on one of those halves, or are both tied. Such
+   windows are opened and their passages matched one by one, so no exact repeat is missed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,7 +30,6 @@ from rowfold.workspace import materialize
 # A source is compared in blocks of this many passage starts.
 BLOCK = 128
 
-_LINK = ("doc_id", "first", "last", "source_id", "shift")
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -58,43 +57,39 @@ class PassageSearch:
         return self.passage_words - self.shingle_words + 1
 
 
-def candidate_alignments(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """Where `doc_id` may repeat the `block` of an earlier `source_id`, and at which `shifts`.
+def find_repeats(docs: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
+    """Where each `doc_id` repeats an earlier `source_id` exactly, and where it may do so nearly.
 
-    At shift s, the document's word i stands against the source's word i + s.
+    The exact repeats are the words `start` to `end`. The candidates are a `block` of the source and
+    `shifts`; at shift s, the document's word i stands against the source's word i + s.
     """
     windows = compact_windows(docs, search.shingle_words, search.width, search.hashes)
     repeated = windows.groupBy("min_hash").count().where("count > 1")
-    shared = settle(join_to_one(windows, repeated, ["min_hash"], "semi"), "shared-windows")
+    shared = join_to_one(windows, repeated, ["min_hash"], "semi")
+    shared = settle(shared.withColumnRenamed("content", "key"), "shared-windows")
 
     # Each passage lies in one window per hash function, so one function covers all exact repeats.
-    by_content = shared.selectExpr("*", "xxhash64(min_hash, content, pivot - first) AS key")
-    by_content = _with_earliest(by_content, "left").selectExpr(
-        "*", "nvl(source_id < doc_id, false) AS is_copy"
+    is_copy = "(source_id < doc_id) IS TRUE"
+    by_content = _with_earliest(shared, "left").where(f"hash_no = 0 OR NOT {is_copy}")
+    by_content = settle(by_content.drop("key", "shift"), "window-copies")
+
+    keys = """array(min_hash, xxhash64(min_hash, 1, before), xxhash64(min_hash, 2, after),
+        IF(tied, xxhash64(min_hash, 3), NULL))"""
+    grouped = by_content.where(f"NOT {is_copy}").selectExpr(
+        "doc_id", "hash_no", "pivot", "first", "last", f"posexplode({keys}) AS (narrowed, key)"
     )
-    by_content = settle(by_content.where("hash_no = 0 OR NOT is_copy").drop("key"), "window-copies")
-    copies = by_content.where("is_copy")
+    grouped = settle(_with_earliest(grouped.where("key IS NOT NULL")), "window-groups")
+    opened = _passages_in(grouped.where("hash_no = 0 AND narrowed > 0"), docs, search)
+    copies = stack([by_content, _with_earliest(settle(opened, "opened-windows"))]).where(is_copy)
 
-    keys = "array(min_hash, xxhash64(min_hash, 1, before), xxhash64(min_hash, 2, after))"
-    grouped = by_content.where("NOT is_copy").selectExpr(
-        "doc_id", "hash_no", "pivot", "first", "last", f"posexplode({keys}) AS (half, key)"
-    )
-    grouped = settle(_with_earliest(grouped), "window-groups")
-    opened = _passages_in(grouped.where("hash_no = 0 AND half > 0"), docs, search)
-
-    links = [
-        copies,
-        _agreed(grouped.where("source_id < doc_id"), search),
-        _with_earliest(settle(opened, "opened-windows")).where("source_id < doc_id"),
-    ]
     start, end = (f"greatest({edge} + shift, 0) DIV {BLOCK}" for edge in ("first", "last"))
-    alignments = (
-        stack(each.select(*_LINK) for each in links)
+    candidates = (
+        _agreed(grouped.where("source_id < doc_id"), search)
         .selectExpr("*", f"explode(sequence({start}, {end})) AS block")
         .groupBy("doc_id", "source_id", "block")
         .agg(*named(shifts="collect_set(shift)"))
     )
-    return settle(alignments, "passage-alignments")
+    return _joined_up(copies, search), settle(candidates, "passage-candidates")
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
@@ -130,7 +125,25 @@ def _agreed(links: DataFrame, search: PassageSearch) -> DataFrame:
         f"int(max(IF(hash_no = {number}, last, -1)) {sweep} >= first)"
         for number in range(search.hashes)
     )
-    return links.selectExpr(*_LINK, f"{votes} AS votes").where(f"votes >= {search.votes}")
+    return links.selectExpr("*", f"{votes} AS votes").where(f"votes >= {search.votes}")
+
+
+def _joined_up(copies: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stretches of words that overlapping passages cover, each with its first one's source."""
+    in_order = "PARTITION BY doc_id ORDER BY first"
+    reached = f"max(last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    stretch = named(
+        start="min(first)",
+        end=f"max(last) + {search.passage_words}",
+        source_id="min_by(source_id, first)",
+    )
+    return (
+        copies.selectExpr("*", f"first > {reached} + {search.passage_words} AS apart")
+        .selectExpr("*", f"count_if(apart) OVER ({in_order}) AS stretch")
+        .groupBy("doc_id", "stretch")
+        .agg(*stretch)
+        .drop("stretch")
+    )
 
 
 def _passages_in(windows: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:

@@ -30,13 +30,12 @@ def spread_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return np.arange(len(owner)) + (ends - np.cumsum(lengths))[owner], owner
 
 
-def cartesian_nodes(
-    hashes: np.ndarray, bounds: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def cartesian_nodes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
     """The nodes with a subtree of at least `width` tokens, in the trees of texts laid end to end.
 
-    Text i has the tokens from `bounds[i]` up to `bounds[i + 1]`. Returns each node's text, the
-    first token of its subtree, its own token, and the token after its subtree.
+    Text i has the tokens from `bounds[i]` up to `bounds[i + 1]`. Returns five rows: each node's
+    text, the first token of its subtree, its own token, the next token that ties with it, and the
+    token after its subtree, which also stands in where there is no tie.
 
     All trees grow together, a level at a time. Tokens that tie for a subtree's least hash form a
     chain of right children, which is laid in one step, so a repetitive text takes no longer.
@@ -44,7 +43,7 @@ def cartesian_nodes(
     ranks = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
     ascending, padded = np.sort(ranks), np.append(ranks, _PLACE)
     subtrees = np.column_stack([np.arange(len(bounds) - 1), bounds[:-1], bounds[1:]])
-    levels = [np.empty((4, 0), np.int64)]
+    levels = [np.empty((5, 0), np.int64)]
     while len(subtrees := subtrees[subtrees[:, 2] - subtrees[:, 1] >= width]):
         least = np.minimum.reduceat(padded, subtrees[:, 1:].ravel())[::2]
         beyond = (least & ~_PLACE) | subtrees[:, 2].astype(np.uint64)
@@ -52,11 +51,13 @@ def cartesian_nodes(
         root = (ascending[tied] & _PLACE).astype(np.int64)
         text, low, high = subtrees[subtree].T
         heads_chain = np.diff(subtree, prepend=-1) > 0
+        ends_chain = np.roll(heads_chain, -1)
         low = np.where(heads_chain, low, np.roll(root, 1) + 1)
-        levels.append(np.stack([text, low, root, high])[:, high - low >= width])
-        right_end = np.where(np.roll(heads_chain, -1), high, root + 1)
+        tie = np.where(ends_chain, high, np.roll(root, -1))
+        levels.append(np.stack([text, low, root, tie, high])[:, high - low >= width])
+        right_end = np.where(ends_chain, high, root + 1)
         subtrees = np.column_stack([text, low, root, text, root + 1, right_end]).reshape(-1, 3)
-    return tuple(np.hstack(levels))
+    return np.hstack(levels)
 
 
 def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int) -> DataFrame:
@@ -65,6 +66,9 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
     In the document `doc_id`, the passages that start at the words `first` to `last` all have
     `min_hash` under the hash function `hash_no`, from the shingle at `pivot`. `content` is a digest
     of these passages; `before` and `after` are digests of half a passage on each side of the pivot.
+
+    A window is `tied` if some passage of it holds that shingle twice. Neighbouring windows in which
+    all passages do are joined, or a repetitive text would have a window for each of its words.
     """
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +83,7 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
 
     schema = (
         f"doc_id {id_type(docs)}, min_hash bigint, pivot int, first int, last int,"
-        " content int, before int, after int, hash_no int"
+        " before int, after int, content bigint, tied boolean, hash_no int"
     )
     return docs.selectExpr("doc_id", TEXT_BYTES).mapInArrow(windows, schema)
 
@@ -87,21 +91,28 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
 def _window_columns(
     hashes: np.ndarray, bounds: np.ndarray, width: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    text, low, root, high = cartesian_nodes(hashes, bounds, width)
-    start, end, half = bounds[text], bounds[text + 1], width // 2
+    text, low, root, tie, high = cartesian_nodes(hashes, bounds, width)
     first, last = np.maximum(low, root - width + 1), np.minimum(root, high - width)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
 
-    def digest(since: np.ndarray, until: np.ndarray) -> np.ndarray:
-        return (sums[until] - sums[since]) >> np.uint64(32)
+    all_tied = tie < first + width
+    opens = ~(all_tied & np.roll(all_tied, 1) & (np.roll(tie, 1) == root))
+    last = last[np.roll(opens, -1)]
+    text, first, root, tie = text[opens], first[opens], root[opens], tie[opens]
 
+    start, end, half = bounds[text], bounds[text + 1], width // 2
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)]).view(np.int64)
+    # Sums of sums weigh each token by its place in the window, so that order counts.
+    weighted, until = np.cumsum(sums), last + width
     small = {
         "pivot": root - start,
         "first": first - start,
         "last": last - start,
-        "content": digest(first, last + width),
-        "before": digest(np.maximum(root - half, start), root),
-        "after": digest(root + 1, np.minimum(root + 1 + half, end)),
+        "before": (sums[root] - sums[np.maximum(root - half, start)]) >> 32,
+        "after": (sums[np.minimum(root + 1 + half, end)] - sums[root + 1]) >> 32,
+    }
+    return text, {
+        "min_hash": hashes[root].view(np.int64),
+        **{name: values.astype(np.int32) for name, values in small.items()},
+        "content": weighted[until] - weighted[first] - (until - first) * sums[first],
+        "tied": tie < last + width,
     }
-    columns = {name: values.astype(np.int32) for name, values in small.items()}
-    return text, {"min_hash": hashes[root].view(np.int64), **columns}

@@ -1,9 +1,10 @@
 """Cut passages that an earlier document holds too, word for word or nearly so.
 
-Compact min-hash windows give the alignments at which a document may repeat a source. The source's
-shingles there are fetched, and every passage along the alignment is verified by its exact Jaccard
-similarity, so nothing is cut on the word of a min-hash alone. Every exact repeat is found. A
-passage that is only similar is found if enough min-hashes agree, which is a matter of chance.
+Compact min-hash windows show where a document may repeat a source, and nothing is cut on their word
+alone. Exact repeats, none of which is missed, are confirmed by a 64-bit digest of their content.
+For the other candidates the source's shingles are fetched, and every passage along the alignment
+is verified by its Jaccard similarity. Whether enough min-hashes agree on such a passage to make it
+a candidate is a matter of chance: for a lone one at the very threshold, over nine in ten.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,9 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowfold.functions.sql import named
-from rowfold.llm.alignments import BLOCK, PassageSearch, candidate_alignments, settle
+from rowfold.llm.alignments import BLOCK, PassageSearch, find_repeats, settle
 from rowfold.llm.compact_windows import shingle_tokens
 from rowfold.llm.hashing import id_type, in_chunks
+from rowfold.operators.frames import stack
 from rowfold.operators.keyed import join_to_one
 
 _WHITE_SPACE = np.frombuffer(b" \t\n\v\f\r", np.uint8)
@@ -32,22 +34,32 @@ def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch
     `passages` that were cut: their words `start` to `end` (from 0, the end exclusive) in the
     original text, and the `source_id` of a document that holds their beginning.
 
-    Null, empty and short texts pass unchanged, as do rows without an id. Repeats within a document,
-    or among rows that share an id, stay. An empty table gives an empty one.
+    Repeats within a document stay, and repeated rows are cut alike. Null, empty and short texts
+    pass unchanged and are no source, as do rows whose id is null or is shared with another text.
+    An empty table gives an empty one.
     """
     texts = docs.select("doc_id", "text")
-    known = texts.dropna()
-    alignments = candidate_alignments(known, search)
-    evidence = settle(_with_source_tokens(alignments, known, search), "passage-evidence")
+    known = _identifiable(texts)
+    exact, candidates = find_repeats(known, search)
+    findings = [
+        exact.selectExpr("doc_id", "struct(start, end, source_id) AS exact"),
+        _with_source_tokens(candidates, known, search),
+    ]
+    # What is gathered for a document is bounded by its own length, not by how often it is copied.
+    gathered = named(exact="collect_list(exact)", candidates="collect_list(candidate)")
+    evidence = settle(stack(findings).groupBy("doc_id").agg(*gathered), "passage-evidence")
     return _verify_and_cut(join_to_one(texts, evidence, ["doc_id"], "left"), search)
 
 
-def _with_source_tokens(alignments: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each document's alignments as `evidence`, with the source's tokens in the block.
+def _identifiable(texts: DataFrame) -> DataFrame:
+    """The rows whose id names one text and no other."""
+    ids = texts.groupBy("doc_id").agg(*named(several="min(xxhash64(text)) < max(xxhash64(text))"))
+    ambiguous = settle(ids.where("several"), "ambiguous-ids")
+    return join_to_one(texts.dropna(), ambiguous, ["doc_id"], "anti")
 
-    A block is cut once, however many documents point to it. What is gathered for one document, here
-    and for the source, is bounded by that document's own length.
-    """
+
+def _with_source_tokens(candidates: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each `candidate` with its block's tokens. A block is cut once, however many point to it."""
 
     def cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -64,16 +76,14 @@ def _with_source_tokens(alignments: DataFrame, docs: DataFrame, search: PassageS
                 }
             )
 
-    wanted = alignments.groupBy(*named(doc_id="source_id")).agg(*named(blocks="collect_set(block)"))
+    wanted = candidates.groupBy(*named(doc_id="source_id")).agg(*named(blocks="collect_set(block)"))
     sources = join_to_one(docs, wanted, ["doc_id"])
     blocks = sources.selectExpr("doc_id", "binary(text) AS text", "blocks").mapInArrow(
         cut_blocks, f"source_id {id_type(docs)}, block bigint, tokens binary"
     )
     blocks = blocks.groupBy("source_id", "block").agg(*named(tokens="min(tokens)"))
-    return (
-        join_to_one(alignments, blocks, ["source_id", "block"])
-        .groupBy("doc_id")
-        .agg(*named(evidence="collect_list(struct(source_id, block, shifts, tokens))"))
+    return join_to_one(candidates, blocks, ["source_id", "block"]).selectExpr(
+        "doc_id", "struct(source_id, block, shifts, tokens) AS candidate"
     )
 
 
@@ -84,8 +94,11 @@ def _verify_and_cut(docs: DataFrame, search: PassageSearch) -> DataFrame:
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def cut(doc_id: Any, text: bytes | None, evidence: list[dict] | None) -> dict:
-        passages = _merged(_verified_spans(text, evidence, search)) if text and evidence else []
+    def cut(doc_id: Any, text: bytes | None, exact: list | None, candidates: list | None) -> dict:
+        spans = [tuple(span.values()) for span in exact or ()]
+        if candidates:
+            spans += _verified_spans(text, candidates, search)
+        passages = _merged(spans)
         return {
             "doc_id": doc_id,
             "text": _without(text, passages) if passages else text,
@@ -98,7 +111,7 @@ def _verify_and_cut(docs: DataFrame, search: PassageSearch) -> DataFrame:
             rows = [cut(**row) for row in chunk.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return docs.selectExpr("doc_id", "binary(text) AS text", "evidence").mapInArrow(cut_all, schema)
+    return docs.withColumn("text", docs.text.cast("binary")).mapInArrow(cut_all, schema)
 
 
 def _short_tokens(text: bytes, search: PassageSearch) -> np.ndarray:
@@ -107,11 +120,11 @@ def _short_tokens(text: bytes, search: PassageSearch) -> np.ndarray:
 
 
 def _verified_spans(
-    text: bytes, evidence: list[dict], search: PassageSearch
+    text: bytes, candidates: list[dict], search: PassageSearch
 ) -> Iterator[tuple[int, int, Any]]:
     """The words, and the source, of each run of passages that is similar along an alignment."""
     tokens = _short_tokens(text, search)
-    for piece in evidence:
+    for piece in candidates:
         source = np.frombuffer(piece["tokens"], "<u4")
         for shift in piece["shifts"]:
             offset = piece["block"] * BLOCK - shift

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rowfold.llm import queries
+from rowfold.llm.alignments import PassageSearch
 from rowfold.llm.compact_windows import cartesian_nodes
 from rowfold.llm.passages import cut_repeated_passages, sliding_jaccard
 from tests.llm.texts import documents, prose, replaced, text_of, with_clashing, words_in
@@ -19,7 +20,7 @@ def test_every_passage_lies_in_one_window_whose_root_is_its_first_least_hash(tex
     bounds = np.cumsum([0, *map(len, texts)])
     grouped = [
         (text, start - bounds[text], root - bounds[text])
-        for text, low, root, high in zip(*cartesian_nodes(hashes, bounds, width))
+        for text, low, root, _, high in zip(*cartesian_nodes(hashes, bounds, width))
         for start in range(low, root + 1)
         if root < start + width <= high
     ]
@@ -93,29 +94,49 @@ def test_nine_in_ten_passages_at_the_very_threshold_are_found(spark):
 
 def test_nulls_repeated_rows_and_empty_tables(spark):
     text = text_of(prose(1, 60))
-    rows = [(1, text), (1, text), (1, None), (2, ""), (3, f"Kept,\n{text}\tend"), (None, text)]
-    ids, texts = zip(*rows)
+    unchanged = [(1, text), (1, text), (2, None), (3, ""), (4, text), (4, "other"), (None, text)]
+    ids, texts = zip(*unchanged, *[(5, f"Kept,\n{text}\tend")] * 2)
     cut = rows_of(cut_repeated_passages(documents(spark, texts, ids)))
     assert sorted(((row["doc_id"], row["text"]) for row in cut), key=str) == sorted(
-        [*rows[:4], (3, "Kept,\nend"), rows[5]], key=str
+        unchanged + [(5, "Kept,\nend")] * 2, key=str
     )
     assert cut_repeated_passages(documents(spark, [])).isEmpty()
 
 
-def test_the_query_cuts_exact_repeats_and_nothing_that_is_unique(spark, generated):
-    cut = by_key(queries.substring_dedup(spark, generated), "doc_id")
-    earlier_passages, earlier_shingles, repeated, missed = set(), set(), 0, 0
-    for doc in sorted(table(generated, "documents"), key=lambda doc: doc["doc_id"]):
-        words, row = tuple(doc["text"].encode().lower().split()), cut[doc["doc_id"]]
-        passages = [hash(words[i : i + 50]) for i in range(len(words) - 49)]
-        shingles = [hash(words[i : i + 5]) for i in range(len(words) - 4)]
-        due = {i + j for i, p in enumerate(passages) if p in earlier_passages for j in range(50)}
+def assert_all_exact_repeats_are_cut(texts, cut, length=50, shingle=5):
+    """Also that whatever is cut is made, for the most part, of shingles of earlier texts."""
+    earlier_passages, earlier_shingles, repeated = set(), set(), 0
+    for doc_id, text in sorted(texts.items()):
+        words, row = tuple(text.encode().lower().split()), cut[doc_id]
+        passages = [hash(words[i : i + length]) for i in range(len(words) - length + 1)]
+        shingles = [hash(words[i : i + shingle]) for i in range(len(words) - shingle + 1)]
+        starts = [i for i, passage in enumerate(passages) if passage in earlier_passages]
         removed = {i for p in row["passages"] for i in range(p["start"], p["end"])}
+        assert {start + offset for start in starts for offset in range(length)} <= removed
         for p in row["passages"]:
-            own = set(shingles[p["start"] : p["end"] - 4])
+            own = set(shingles[p["start"] : p["end"] - shingle + 1])
             assert len(own & earlier_shingles) >= 0.8 * len(own)
         assert len(words_in(row["text"])) + row["removed_words"] == len(words)
-        repeated, missed = repeated + len(due), missed + len(due - removed)
+        repeated += len(starts)
         earlier_passages.update(passages)
         earlier_shingles.update(shingles)
-    assert repeated > 10_000 and missed == 0
+    assert repeated > 1000
+
+
+def test_no_exact_repeat_is_missed_among_texts_full_of_ties(spark):
+    draw = random.Random(2)
+
+    def text():
+        runs = (draw.choices("abc", k=draw.randint(1, 9)) * draw.randint(1, 3) for _ in range(9))
+        return text_of(*runs)
+
+    texts = dict(enumerate(text() for _ in range(400)))
+    exact_only = PassageSearch(passage_words=14, shingle_words=3, hashes=1, votes=2)
+    cut = by_key(cut_repeated_passages(documents(spark, texts.values()), exact_only), "doc_id")
+    assert_all_exact_repeats_are_cut(texts, cut, length=14, shingle=3)
+
+
+def test_the_query_cuts_exact_repeats_and_nothing_that_is_unique(spark, generated):
+    texts = {doc["doc_id"]: doc["text"] for doc in table(generated, "documents")}
+    cut = by_key(queries.substring_dedup(spark, generated), "doc_id")
+    assert_all_exact_repeats_are_cut(texts, cut)
