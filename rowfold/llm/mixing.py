@@ -23,8 +23,8 @@ from rowfold.operators.keyed import join_to_one
 from rowfold.operators.running import OrderedGroups
 from rowfold.workspace import materialize
 
-_DRAW_BITS = 60
-_BUCKET_BITS = 12
+_DRAW_BITS = 56
+_BUCKET_BITS = 8
 _COPIES = "passes + int(draw < threshold)"
 
 # Inside a struct, a null source joins like any other.
