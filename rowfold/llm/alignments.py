@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import named
-from rowfold.llm.compact_windows import compact_windows, shingle_tokens, spread_ranges
-from rowfold.llm.hashing import TEXT_BYTES, id_type, in_chunks
+from rowfold.llm.compact_windows import compact_windows, shingle_tokens
+from rowfold.llm.hashing import TEXT_BYTES, digest_ranges, id_type, in_chunks, rehash, spread_ranges
 from rowfold.operators.frames import stack
 from rowfold.operators.keyed import join_to_one
 from rowfold.workspace import materialize
@@ -147,24 +147,20 @@ def _joined_up(copies: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _passages_in(windows: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each passage of the windows as a window of its own, with a hash of its words as `key`."""
+    """Each passage of the windows as a window of its own, with a digest of its words as `key`."""
 
     def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            starts, keys = [], []
-            for text, spans in zip(chunk["text"].to_pylist(), chunk["spans"].to_pylist()):
-                starts.append(spread_ranges(*np.array(spans).T)[0])
-                keys.append(shingle_tokens(text, search.passage_words)[starts[-1]])
-            owners = np.repeat(np.arange(len(chunk)), list(map(len, starts)))
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(owners),
-                    "pivot": np.concatenate(starts).astype(np.int32),
-                    "key": np.concatenate(keys).view(np.int64),
-                }
-            )
-
-    spans = windows.groupBy("doc_id").agg(*named(spans="collect_set(array(first, last + 1))"))
+            texts = shingle_tokens(chunk["text"].to_pylist(), search.shingle_words)
+            spans = chunk["spans"].flatten()
+            starts, span = spread_ranges(*(spans.field(end).to_numpy() for end in (0, 1)))
+            text = np.repeat(np.arange(len(chunk)), chunk["spans"].value_lengths())[span]
+            at = np.cumsum([0, *map(len, texts)])[text] + starts
+            keys = digest_ranges(rehash(np.concatenate(texts), 0), at, at + search.width)
+            columns = [chunk["doc_id"].take(text), starts.astype(np.int32), keys]
+            yield pa.record_batch(columns, ["doc_id", "pivot", "key"])
+
+    spans = windows.groupBy("doc_id").agg(*named(spans="collect_set(struct(first, last + 1))"))
     texts = join_to_one(docs, spans, ["doc_id"]).selectExpr("doc_id", TEXT_BYTES, "spans")
     opened = texts.mapInArrow(passages, f"doc_id {id_type(docs)}, pivot int, key bigint")
     return opened.selectExpr("*", "pivot AS first", "pivot AS last")

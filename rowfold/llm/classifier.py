@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowfold.functions.sql import named
-from rowfold.llm.hashing import TEXT_BYTES, hash_runs, hash_words, in_chunks
+from rowfold.llm.hashing import TEXT_BYTES, hash_runs, hash_words, in_chunks, rehash
 from rowfold.llm.linear import Vector, fit_hinge, fit_sigmoid, sigmoid
 from rowfold.workspace import materialize
 
@@ -37,15 +37,15 @@ _SHAPES = bytes.maketrans(
 
 def ngram_features(text: bytes, bits: int) -> np.ndarray:
     """The distinct hashed n-grams of a text, and its order of length, as indexes of `bits` bits."""
-    words = hash_words(text.split())
-    outline = np.frombuffer(text.translate(_SHAPES), np.uint8)
-    shapes = ~hash_words(_without_repeats(outline).tobytes().split())
+    outline = _without_repeats(np.frombuffer(text.translate(_SHAPES), np.uint8))
+    words, outlines = hash_words([text, outline.tobytes()])
+    shapes = ~outlines
     # A word that repeats the one before it has a shape of its own.
     shapes[1:] += words[1:] == words[:-1]
     grams = [
         *(hash_runs(words, length) for length in (1, 2)),
         *(hash_runs(shapes, length) for length in (1, 2, 3)),
-        hash_words([b"length %d" % len(words).bit_length()]),
+        rehash(np.ones(1, np.uint64), len(words).bit_length()),
     ]
     indexes = (np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int32)
     return _without_repeats(np.sort(indexes))
@@ -192,9 +192,10 @@ class QualityTrainer:
 
         sample = drawn.where(F.col("draw") <= last).distinct()
         sample = sample.select("draw", "good", features("text").alias("features")).toArrow()
-        sample = sample.sort_by([("good", "ascending"), ("draw", "ascending")])
-        found = [np.frombuffer(each.as_buffer(), np.int32) for each in sample["features"]]
-        return found, np.array(sample["good"].to_pylist(), bool)
+        good = np.array(sample["good"].to_pylist(), bool)
+        order = np.lexsort([sample["draw"].to_numpy(), good])
+        found = [np.frombuffer(sample["features"][i].as_buffer(), np.int32) for i in order]
+        return found, good[order]
 
     def _fit_margins(
         self, counts: np.ndarray, features: Sequence[np.ndarray], good: np.ndarray

@@ -12,22 +12,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rowfold.llm.hashing import TEXT_BYTES, hash_runs, hash_words, id_type, in_chunks, rehash
+from rowfold.llm.hashing import (
+    TEXT_BYTES,
+    digest_ranges,
+    hash_runs,
+    hash_words,
+    id_type,
+    in_chunks,
+    rehash,
+    spread_ranges,
+)
 
 # A token's rank is the high half of its hash above its place, so the least rank names its token.
 _PLACE = np.uint64(2**32 - 1)
 
 
-def shingle_tokens(text: bytes, shingle_words: int) -> np.ndarray:
-    """The hash of each run of `shingle_words` words, with A to Z in lower case."""
-    return hash_runs(hash_words(text.lower().split()), shingle_words)
-
-
-def spread_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every integer from each start up to its end, and the number of the range that it is in."""
-    lengths = ends - starts
-    owner = np.repeat(np.arange(len(starts)), lengths)
-    return np.arange(len(owner)) + (ends - np.cumsum(lengths))[owner], owner
+def shingle_tokens(texts: Iterable[bytes], shingle_words: int) -> list[np.ndarray]:
+    """For each text, the hash of each run of `shingle_words` words, with A to Z in lower case."""
+    return [hash_runs(words, shingle_words) for words in hash_words([t.lower() for t in texts])]
 
 
 def cartesian_nodes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
@@ -73,7 +75,7 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            texts = [shingle_tokens(text, shingle_words) for text in chunk["text"].to_pylist()]
+            texts = shingle_tokens(chunk["text"].to_pylist(), shingle_words)
             bounds = np.cumsum([0, *map(len, texts)])
             tokens = np.concatenate(texts)
             for number in range(hashes):
@@ -100,19 +102,21 @@ def _window_columns(
     text, first, root, tie = text[opens], first[opens], root[opens], tie[opens]
 
     start, end, half = bounds[text], bounds[text + 1], width // 2
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)]).view(np.int64)
-    # Sums of sums weigh each token by its place in the window, so that order counts.
-    weighted, until = np.cumsum(sums), last + width
+    before, after, content = digest_ranges(
+        hashes,
+        np.stack([np.maximum(root - half, start), root + 1, first]),
+        np.stack([root, np.minimum(root + 1 + half, end), last + width]),
+    )
     small = {
         "pivot": root - start,
         "first": first - start,
         "last": last - start,
-        "before": (sums[root] - sums[np.maximum(root - half, start)]) >> 32,
-        "after": (sums[np.minimum(root + 1 + half, end)] - sums[root + 1]) >> 32,
+        "before": before >> 32,
+        "after": after >> 32,
     }
     return text, {
         "min_hash": hashes[root].view(np.int64),
         **{name: values.astype(np.int32) for name, values in small.items()},
-        "content": weighted[until] - weighted[first] - (until - first) * sums[first],
+        "content": content,
         "tied": tie < last + width,
     }

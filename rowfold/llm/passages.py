@@ -20,12 +20,10 @@ from pyspark.sql.types import StructType
 from rowfold.functions.sql import named
 from rowfold.llm.alignments import BLOCK, PassageSearch, find_repeats, settle
 from rowfold.llm.compact_windows import shingle_tokens
-from rowfold.llm.hashing import id_type, in_chunks
+from rowfold.llm.hashing import id_type, in_chunks, true_runs, word_spans
 from rowfold.operators.frames import stack
 from rowfold.operators.keyed import join_to_one
 
-_WHITE_SPACE = np.frombuffer(b" \t\n\v\f\r", np.uint8)
-
 
 def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut from `docs` (`doc_id`, `text`) what a document with a lower id holds too.
@@ -64,8 +62,8 @@ def _with_source_tokens(candidates: DataFrame, docs: DataFrame, search: PassageS
     def cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             pieces = []
-            for text, blocks in zip(chunk["text"].to_pylist(), chunk["blocks"].to_pylist()):
-                tokens = _short_tokens(text, search)
+            texts = _short_tokens(chunk["text"].to_pylist(), search)
+            for tokens, blocks in zip(texts, chunk["blocks"].to_pylist(), strict=True):
                 pieces += [tokens[b * BLOCK :][: BLOCK + search.width - 1] for b in blocks]
             owners = np.repeat(np.arange(len(chunk)), chunk["blocks"].value_lengths())
             yield pa.record_batch(
@@ -94,36 +92,33 @@ def _verify_and_cut(docs: DataFrame, search: PassageSearch) -> DataFrame:
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def cut(doc_id: Any, text: bytes | None, exact: list | None, candidates: list | None) -> dict:
-        spans = [tuple(span.values()) for span in exact or ()]
-        if candidates:
-            spans += _verified_spans(text, candidates, search)
-        passages = _merged(spans)
+    def cut(row: dict, tokens: np.ndarray) -> dict:
+        exact = (tuple(span.values()) for span in row["exact"] or ())
+        passages = _merged([*exact, *_verified_spans(tokens, row["candidates"] or [], search)])
         return {
-            "doc_id": doc_id,
-            "text": _without(text, passages) if passages else text,
+            "doc_id": row["doc_id"],
+            "text": _without(row["text"], passages) if passages else row["text"],
             "removed_words": sum(passage["end"] - passage["start"] for passage in passages),
             "passages": passages,
         }
 
     def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            rows = [cut(**row) for row in chunk.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        for rows in (chunk.to_pylist() for chunk in in_chunks(batches)):
+            tokens = _short_tokens((r["text"] if r["candidates"] else b"" for r in rows), search)
+            yield pa.RecordBatch.from_pylist(list(map(cut, rows, tokens)), arrow_schema)
 
     return docs.withColumn("text", docs.text.cast("binary")).mapInArrow(cut_all, schema)
 
 
-def _short_tokens(text: bytes, search: PassageSearch) -> np.ndarray:
+def _short_tokens(texts: Iterable[bytes], search: PassageSearch) -> list[np.ndarray]:
     """Shingle hashes of 32 bits, which is plenty to tell those of two passages apart."""
-    return (shingle_tokens(text, search.shingle_words) >> np.uint64(32)).astype("<u4")
+    return [(tokens >> 32).astype("<u4") for tokens in shingle_tokens(texts, search.shingle_words)]
 
 
 def _verified_spans(
-    text: bytes, candidates: list[dict], search: PassageSearch
+    tokens: np.ndarray, candidates: list[dict], search: PassageSearch
 ) -> Iterator[tuple[int, int, Any]]:
     """The words, and the source, of each run of passages that is similar along an alignment."""
-    tokens = _short_tokens(text, search)
     for piece in candidates:
         source = np.frombuffer(piece["tokens"], "<u4")
         for shift in piece["shifts"]:
@@ -143,10 +138,11 @@ def _similar_runs(
         yield 0, len(ours) - 1
         return
     similar = sliding_jaccard(ours, theirs, search.width) >= search.similarity
-    for start, end in _runs(similar):
+    for start, end in true_runs(similar):
         stretch = slice(start, end + search.width - 1)
-        shared = start + np.flatnonzero(np.isin(ours[stretch], theirs[stretch]))
-        yield int(shared[0]), int(shared[-1])
+        known = set(theirs[stretch].tolist())
+        shared = [i for i, token in enumerate(ours[stretch].tolist(), start) if token in known]
+        yield shared[0], shared[-1]
 
 
 def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
@@ -167,11 +163,6 @@ def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndar
     return (distinct(ours) + distinct(theirs) - union) / union
 
 
-def _runs(flags: np.ndarray) -> np.ndarray:
-    """The start and exclusive end of each run of true flags."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
-
-
 def _merged(spans: Iterable[tuple[int, int, Any]]) -> list[dict]:
     passages: list[dict] = []
     for start, end, source_id in sorted(spans, key=itemgetter(0, 2)):
@@ -184,7 +175,6 @@ def _merged(spans: Iterable[tuple[int, int, Any]]) -> list[dict]:
 
 def _without(text: bytes, passages: list[dict]) -> bytes:
     """The text without the passages' words and the white space after each of them."""
-    word_starts = _runs(~np.isin(np.frombuffer(text, np.uint8), _WHITE_SPACE))[:, 0]
-    offsets = np.append(word_starts, len(text))
+    offsets = np.append(word_spans(text)[:, 0], len(text))
     edges = [0, *(offsets[p[edge]] for p in passages for edge in ("start", "end")), len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
