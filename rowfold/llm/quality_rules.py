@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 
 from rowfold.functions.sql import all_labels, let, named, quoted, struct_of
 from rowfold.llm.expressions import WORD, indexes, words_of
-from rowfold.operators.frames import with_computed
 from rowfold.operators.keyed import join_to_one
 from rowfold.workspace import materialize
 
@@ -141,7 +140,7 @@ def count_text(docs: DataFrame) -> DataFrame:
     - `n_lines` that hold a word, and `n_dup_lines`, those of them that equal an earlier line
     - `n_repeat_words`, the words in any run of three that the text holds more than once
     """
-    counts = struct_of(
+    counts = dict(
         n_words="bigint(size(words))",
         word_chars="bigint(length(array_join(words, '')))",
         n_symbols="bigint(regexp_count(nvl(text, ''), '[#*$%&|<>]'))",
@@ -150,8 +149,8 @@ def count_text(docs: DataFrame) -> DataFrame:
         n_lines="bigint(size(lines))",
     )
     lines = rf"filter(split(nvl(text, ''), '\n'), line -> line RLIKE {WORD})"
-    counts = let("words", words_of("text"), let("lines", lines, counts))
-    return with_computed(docs, counts=counts).select(*docs.drop("text").columns, "counts.*")
+    counted = let("words", words_of("text"), let("lines", lines, struct_of(**counts)))
+    return docs.drop(*counts).selectExpr("*", f"inline(array({counted}))").drop("text")
 
 
 def _repeated_words() -> str:

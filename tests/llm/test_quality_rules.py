@@ -32,7 +32,7 @@ def test_counts_of_odd_texts(spark):
     texts += ["x\nx\r\nx \nx\n\u00a0\n\u00a0"]
     texts += ["😀#*$%&|<> é\vb\fc", "ab c d a bc d", text_of(prose(1, 200_000))]
     texts += ["".join(draw.choices("ab \n", k=80)) for _ in range(40)]
-    counted = by_key(count_text(documents(spark, texts)), "doc_id")
+    counted = by_key(count_text(with_clashing(documents(spark, texts), "n_words words")), "doc_id")
     for doc_id, text in enumerate(texts):
         assert counts(text).items() <= counted[doc_id].items()
 
