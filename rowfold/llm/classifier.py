@@ -179,10 +179,7 @@ class QualityTrainer:
         """The features and labels of the distinct examples with the lowest hashes that fit."""
         drawn = examples.where(f"length(text) <= {self.sample_bytes}")
         drawn = drawn.selectExpr("*", "xxhash64(text, good) AS draw")
-        lowest = drawn.selectExpr("draw", "length(text) AS size").distinct().orderBy("draw")
-        fitting = f"sum(size) OVER (ORDER BY draw) <= {self.sample_bytes} AS fits"
-        last = lowest.limit(self.sample_rows).selectExpr("draw", fitting).where("fits")
-        last = last.selectExpr("max(draw)").first()[0]
+        last = self._last_draw(drawn.selectExpr("draw", "length(text) AS size").distinct())
         bits = self.feature_bits
 
         @F.arrow_udf("binary")
@@ -197,6 +194,17 @@ class QualityTrainer:
         found = [np.frombuffer(sample["features"][i].as_buffer(), np.int32) for i in order]
         return found, good[order]
 
+    def _last_draw(self, draws: DataFrame) -> int | None:
+        """The highest hash that is still within both bounds of the sample.
+
+        Hashes are uniform, so only the stretch that holds about twice the rows needed is sorted.
+        """
+        share = min(1, (2 * self.sample_rows + 100) / (draws.count() + 1))
+        lowest = draws.where(f"draw <= {(share - 0.5) * 2**64}D").orderBy("draw")
+        fits = f"sum(size) OVER (ORDER BY draw) <= {self.sample_bytes} AS fits"
+        fitting = lowest.limit(self.sample_rows).selectExpr("draw", fits).where("fits")
+        return fitting.selectExpr("max(draw)").first()[0]
+
     def _fit_margins(
         self, counts: np.ndarray, features: Sequence[np.ndarray], good: np.ndarray
     ) -> QualityModel:

@@ -1,6 +1,7 @@
 """The quality classifier by held-out accuracy, and its solver against a search of all weights."""
 
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -62,6 +63,16 @@ def test_the_layout_of_the_rows_and_the_kind_of_join_change_nothing(spark, model
     assert np.array_equal(again.weights, model.weights) and again.bias == model.bias
 
 
+@pytest.mark.parametrize(("rows", "size", "fitted"), [(40, 10**6, 40), (10**6, 300, 30)])
+def test_the_fit_sees_no_more_than_its_bounds_allow(spark, monkeypatch, rows, size, fitted):
+    fit = Mock(wraps=fit_hinge)
+    monkeypatch.setattr("rowfold.llm.classifier.fit_hinge", fit)
+    docs = documents(spark, (f"text {n % 500:05d}" for n in range(1000)))
+    labels = frame(spark, ((n, n % 2) for n in range(1000)), LABELS)
+    QualityTrainer(sample_rows=rows, sample_bytes=size).fit(docs, labels)
+    assert max(len(call.args[0]) for call in fit.call_args_list) == fitted
+
+
 def test_unseen_junk_goes_and_all_columns_stay(spark, model):
     docs = with_clashing(documents(spark, TEXTS), "score").where("doc_id >= 60")
     assert rows_of(model.keep(docs, 0.7)) == rows_of(docs.where("doc_id % 3 > 0"))
