@@ -26,9 +26,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rowfold.errors import GuardError
 from rowfold.functions.sql import named
 from rowfold.operators.keyed import join_to_one
-from rowfold.sources.files import full_uri
+from rowfold.sources.files import exists, full_uri
 from rowfold.workspace import materialize
 
 _DESCRIPTION = [
@@ -72,15 +73,17 @@ class Archive:
     ) -> DataFrame:
         """Write a record for each row of `pages` (`page_id`, `url`, `html`); returns the index.
 
-        The folder must not hold an index yet. Of pages with equal payloads of at least
-        `revisit_from` bytes, the one with the lowest id is a `response`. The others are `revisit`
-        records, which name it in `refers_to` and hold no payload.
+        Of pages with equal payloads of at least `revisit_from` bytes, the one with the lowest id is
+        a `response`. The others are `revisit` records, which name it in `refers_to` and hold no
+        payload. A write that failed can be repeated; one onto indexed records is refused.
 
         A null `html` is an empty payload. In a record's header a null URL is `about:blank`, and
         characters that no URL may hold are percent-encoded; the index keeps the URL as given.
         Repeated rows give repeated records, and a row without an id is always a response. An empty
         table gives an empty index and no file.
         """
+        if exists(self.spark, f"{self.folder}/index") and not self.index().isEmpty():
+            raise GuardError("the folder already holds an archive")
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         uri, file_bytes = self._files_uri(), self.file_bytes
 
@@ -95,7 +98,7 @@ class Archive:
         entries = _with_originals(payloads, revisit_from).mapInArrow(
             write_files, from_arrow_schema(INDEX)
         )
-        entries.write.parquet(f"{self.folder}/index")
+        entries.write.parquet(f"{self.folder}/index", mode="append")
         return self.index()
 
     def index(self) -> DataFrame:

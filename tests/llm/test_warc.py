@@ -9,7 +9,8 @@ from email.parser import BytesHeaderParser
 import pytest
 from pyspark.errors import PythonException
 
-from rowfold.llm import queries
+from rowfold.errors import GuardError
+from rowfold.llm import queries, warc
 from rowfold.llm.warc import Archive, coalesce_ranges
 from tests.llm.texts import frame, prose, text_of, with_clashing
 from tests.results import assert_same_rows, rows_of, table
@@ -100,6 +101,25 @@ def test_small_payloads_stay_responses_and_damage_fails_only_its_own_record(spar
         archive.read(index).collect()
 
 
+def test_a_write_that_failed_halfway_is_repeated_without_doubling(spark, tmp_path, monkeypatch):
+    def fail_after_a_file(*arguments, write=warc._write_file):
+        write(*arguments)
+        raise OSError("made to fail")
+
+    archive = Archive(spark, str(tmp_path), file_bytes=700)
+    pages, when = frame(spark, PAGES[:-1], COLUMNS).coalesce(1), datetime(2026, 1, 2, tzinfo=UTC)
+    with monkeypatch.context() as patched, pytest.raises(PythonException, match="made to fail"):
+        patched.setattr(warc, "_write_file", fail_after_a_file)
+        archive.write(pages, captured_at=when)
+    assert len(list(tmp_path.glob("warc/*"))) == 1
+
+    index = rows_of(archive.write(pages, captured_at=when))
+    assert len(index) == len(PAGES) - 1
+    assert {row["file"] for row in index} == {file.name for file in tmp_path.glob("warc/*")}
+    with pytest.raises(GuardError):
+        archive.write(pages)
+
+
 def test_an_empty_table(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     assert archive.read(archive.write(frame(spark, [], COLUMNS))).isEmpty()
