@@ -4,7 +4,8 @@ Compact min-hash windows show where a document may repeat a source, and nothing
 alone. Exact repeats, none of which is missed, are confirmed by a 64-bit digest of their content.
 For the other candidates the source's shingles are fetched, and every passage along the alignment
 is verified by its Jaccard similarity. Whether enough min-hashes agree on such a passage to make it
-a candidate is a matter of chance: for a lone one at the very threshold, over nine in ten.
+a candidate is a matter of chance: for a lone one at the very threshold over nine in ten, and about
+two in three if a still earlier document quotes most of it.
 """
 
 from collections.abc import Iterable, Iterator
