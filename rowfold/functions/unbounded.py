@@ -12,9 +12,10 @@ from typing import Any
 MARK = "\ufdd0"
 INTEGER, STRING, DIGEST = "i", "s", "d"
 
-# What lies deeper than this, and a name longer than this, is only ever compared and never read.
-_DEEPEST_READ = 32
-_LONGEST_NAME = 1000
+# The limits of Spark's JSON parser; one level of nesting is left for an enclosing array.
+_MOST_LEVELS = 999
+_LONGEST_NAME = 50_000
+_LONGEST_NUMBER = 1000
 
 _TOKEN = re.compile(
     r"""[ \t\n\r]*+(?:(?P<sign>[][{}:,])|(?P<scalar>true|false|null
@@ -84,7 +85,8 @@ def within_variant_limits(text: str) -> str | None:
     """A JSON text respelled so that a variant holds it faithfully, or None if it is not JSON.
 
     Long integers and strings that start with the mark become marked strings. Very deep containers
-    and very long names become marked digests, so they still compare as their content does.
+    and very long names become marked digests, so they still compare as their content does. All
+    that Spark reads well is left as it is, and so equals the same value in an ordinary text.
     """
 
     def marked(kind: str, content: str) -> str:
@@ -98,8 +100,11 @@ def within_variant_limits(text: str) -> str | None:
             content = json.loads(token)
             return marked(STRING, content) if content.startswith(MARK) else json.dumps(content)
         if token.lstrip("-").isdigit():
-            return token if len(token) < 19 else marked(INTEGER, token)
-        return token if token.isalpha() else repr(float(token)).replace("inf", "1e999")
+            fits = len(token) <= 20 and -(2**63) <= int(token) < 2**63
+            return token if fits else marked(INTEGER, token)
+        if len(token) > _LONGEST_NUMBER:
+            return f"{float(token):.17e}".replace("inf", "1e999")
+        return token
 
     def name(content: str) -> str:
         return (digest if len(content) > _LONGEST_NAME else str)(json.dumps(content))
@@ -109,7 +114,7 @@ def within_variant_limits(text: str) -> str | None:
             spelled = "[" + ",".join(members) + "]"
         else:
             spelled = "{" + ",".join(f"{name(n)}:{v}" for n, v in sorted(members.items())) + "}"
-        return digest(spelled) if depth > _DEEPEST_READ else spelled
+        return digest(spelled) if depth >= _MOST_LEVELS else spelled
 
     try:
         return fold_json(text, scalar, container)

@@ -81,6 +81,17 @@ def test_deep_values_are_compared_by_their_whole_content(spark, tmp_path):
     assert sorted(found) == [(0, 0, 0), (1, 1, 1)]
 
 
+def test_a_value_is_the_same_in_an_ordinary_line_and_in_an_unusual_one(spark, tmp_path):
+    values = f'[{2**62},0.00001,1.10,1e2,"é",{"[" * 997}{"]" * 997},{{"{"n" * 50_000}":1}}]'
+    stored = document(1, [], "0")
+    del stored["customer"]
+    ordinary = f'{json.dumps(as_summary(stored))[:-1]},"customer":{values}}}'
+    unusual = f'{json.dumps(as_json_document(stored))[:-1]},"customer":0,"customer":{values}}}'
+    lines, manifest = extract(1, [Raw(ordinary)], [Raw(unusual)])
+    folder = write_folder(tmp_path, extract_lines=lines, extract_manifests=[manifest])
+    assert extracts.reconcile_extracts(spark, folder).first().passed
+
+
 def test_the_census_descends_to_any_depth(spark, tmp_path):
     lines, _ = extract(0, documents=[Raw("[" * 12_000 + end) for end in ("1" + "]" * 12_000, "]")])
     census = extracts.document_field_census(spark, write_folder(tmp_path, extract_lines=lines))
