@@ -111,7 +111,7 @@ class Journal:
                 number, step = number + step, 2 * step
             else:
                 step //= 2
-        self._seen = number
+        self._seen = max(self._seen, number)
         return read_json(self._spark, self._record(number)) if number else None
 
     def append(self, record: dict[str, Any]) -> None:
