@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowfold.functions.sql import let
-from rowfold.functions.unbounded import INTEGER, MARK, STRING, within_variant_limits
+from rowfold.functions.unbounded import INTEGER, MARK, MOST_LEVELS, STRING, within_variant_limits
 from rowfold.operators.frames import with_computed
 
 # A variant cannot tell an integer beyond 64 bits from a fraction, and rounds very long ones.
@@ -28,7 +28,7 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     """
     misread = (
         rf"({text} RLIKE r'\d{{19}}' AND {text} RLIKE {_LONG_INTEGER})"
-        f" OR contains({text}, '{MARK}')"
+        f" OR {_too_deep(text)} OR contains({text}, '{MARK}')"
         rf" OR (contains({text}, r'\u') AND {text} RLIKE r'(?i)\\u{ord(MARK):x}')"
     )
     ordinary = let(
@@ -42,6 +42,17 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     return with_computed(tried, **{name: either}).drop("_ordinary", "_unusual")
 
 
+def _too_deep(text: str) -> str:
+    """Whether a text may have more than `MOST_LEVELS`, found without recursion.
+
+    A text with that many brackets is padded with the remaining levels up to the parser's limit of
+    1,000 and skipped over, which fails if it goes any deeper.
+    """
+    brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '['), '{{'))"
+    padded = f"repeat('[', {1000 - MOST_LEVELS}) || {text} || repeat(']', {1000 - MOST_LEVELS})"
+    return f"({brackets} > {MOST_LEVELS} AND json_array_length({padded}) IS NULL)"
+
+
 @F.arrow_udf(StringType())
 def _respelled(texts: pa.Array) -> pa.Array:
     respelled = [within_variant_limits(text) if text else None for text in texts.to_pylist()]

@@ -12,8 +12,10 @@ from typing import Any
 MARK = "\ufdd0"
 INTEGER, STRING, DIGEST = "i", "s", "d"
 
-# The limits of Spark's JSON parser; one level of nesting is left for an enclosing array.
-_MOST_LEVELS = 999
+# Variants are built by recursion, and a few hundred levels can overflow an executor's stack.
+MOST_LEVELS = 100
+
+# The limits of Spark's JSON parser.
 _LONGEST_NAME = 50_000
 _LONGEST_NUMBER = 1000
 
@@ -114,7 +116,7 @@ def within_variant_limits(text: str) -> str | None:
             spelled = "[" + ",".join(members) + "]"
         else:
             spelled = "{" + ",".join(f"{name(n)}:{v}" for n, v in sorted(members.items())) + "}"
-        return digest(spelled) if depth >= _MOST_LEVELS else spelled
+        return digest(spelled) if depth >= MOST_LEVELS else spelled
 
     try:
         return fold_json(text, scalar, container)

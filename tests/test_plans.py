@@ -74,7 +74,8 @@ def test_ordinary_values_never_reach_python(spark, tmp_path, monkeypatch, plan_o
 
     monkeypatch.setattr("rowfold.functions.json._respelled", refusing(pa.string()))
     monkeypatch.setattr("rowfold.functions.money._long_sums", refusing(pa.list_(pa.bool_())))
-    stored = [document(2**62, [embedded(1, 1, 3, "2.50")], total) for total in ("7.500", "junk é")]
+    many = [embedded(1, 1, 3, "2.50")] * 200
+    stored = [document(2**62, many, total) for total in ("1500.000", "junk é")]
     lines, manifest = extract(1, list(map(as_summary, stored)), as_json_document(stored))
     tables = {"extract_lines": lines, "extract_manifests": [manifest], "stored_documents": stored}
     result = query(spark, write_folder(tmp_path, source_orders=[order(2**62)], **tables))

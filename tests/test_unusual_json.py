@@ -81,8 +81,9 @@ def test_deep_values_are_compared_by_their_whole_content(spark, tmp_path):
     assert sorted(found) == [(0, 0, 0), (1, 1, 1)]
 
 
-def test_a_value_is_the_same_in_an_ordinary_line_and_in_an_unusual_one(spark, tmp_path):
-    values = f'[{2**62},0.00001,1.10,1e2,"é",{"[" * 997}{"]" * 997},{{"{"n" * 50_000}":1}}]'
+@pytest.mark.parametrize("depth", [98, 99, 997])
+def test_a_value_is_the_same_in_an_ordinary_line_and_in_an_unusual_one(spark, tmp_path, depth):
+    values = f'[{2**62},0.00001,1.10,1e2,"é",{"[" * depth}{"]" * depth},{{"{"n" * 50_000}":1}}]'
     stored = document(1, [], "0")
     del stored["customer"]
     ordinary = f'{json.dumps(as_summary(stored))[:-1]},"customer":{values}}}'
