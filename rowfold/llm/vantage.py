@@ -6,77 +6,79 @@ branch reaches r beyond the cut, every close pair stays together in a branch, an
 need to be compared with each other.
 
 That overlap copies points at each level, and with the full distance as r the copies soon dominate.
-So there is a tree for each half of the bits: a pair within d bits is within d // 2 in one half.
+So the root forks into a tree for each half of the bits: however they are halved, a pair within d
+bits is within d // 2 in one half. A crowd of points that are too alike in their tree's half to be
+split by it forks again, into halves of the bits in which they do differ.
 
-The top of each tree is fitted on a bounded sample and deals all fingerprints out to overlapping
+The top of the tree is fitted on a bounded sample and deals all fingerprints out to overlapping
 shards. A task grows the rest of the tree in its shard and compares whole fingerprints in each leaf.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_ALL_BITS = 2**64 - 1
-_HALVES = (2**32 - 1, 2**64 - 2**32)
+_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_ALL_BITS = _BITS.sum()
 _LEAF_POINTS = 256
+_CROWD_POINTS = 4096
 _SAMPLES_PER_SHARD = 32
 _VANTAGE_TRIALS = 4
 
+# The share of a node's pairs that a split may leave. A fork doubles them, so it must promise more.
+_LEFT_BY_SPLIT = 0.95
+_LEFT_AFTER_FORK = 0.8
 
-@dataclass(frozen=True)
-class Metric:
-    """Hamming distance within the bits of `mask`, and the `radius` that splits must respect."""
 
-    mask: int
-    radius: int
+class Node(NamedTuple):
+    """A split by the distance to `vantage` in the bits of `mask`; with arrays, one per point."""
 
-    def distances(self, points: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Element by element, with numpy's broadcasting."""
-        return np.bitwise_count((points ^ others) & np.uint64(self.mask))
+    mask: np.uint64
+    vantage: np.uint64
+    cut: int
+    radius: int
 
-    def branches(
-        self, points: np.ndarray, vantage: np.ndarray, cut: np.ndarray | int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def branches(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which points go to the inner branch, and which to the outer; some go to both."""
-        distances = self.distances(points, vantage)
-        return distances <= cut + self.radius, distances > cut
+        distances = np.bitwise_count((points ^ self.vantage) & self.mask)
+        return distances <= self.cut + self.radius, distances > self.cut
+
 
-    def best_split(self, points: np.ndarray) -> tuple[np.uint64, int] | None:
-        """The vantage point and cut that leave the fewest pairs, if a twentieth of them goes."""
-        best, fewest = None, 0.95 * len(points) ** 2
-        for vantage in points[:: len(points) // _VANTAGE_TRIALS + 1]:
-            within = np.bincount(self.distances(points, vantage), minlength=65 + self.radius)
-            within = np.cumsum(within, dtype=float)
-            pairs = within[self.radius :] ** 2 + (len(points) - within[:65]) ** 2
-            if pairs.min() < fewest:
-                best, fewest = (vantage, int(pairs.argmin())), pairs.min()
-        return best
+# Sends every point both ways.
+_FORK = Node(np.uint64(0), np.uint64(0), cut=-1, radius=1)
 
 
 @dataclass(frozen=True)
 class ShardTree:
-    """The top of a tree, as arrays by node. A leaf has 0 as its `inner` child; `outer` is next."""
+    """The top of a tree, as arrays by node.
 
-    metric: Metric
-    vantage: np.ndarray
-    cut: np.ndarray
+    Attributes:
+        splits: The fields of each `Node`.
+        halves: The bits by which each node's subtree is searched.
+        inner: Each node's inner child, or 0 for a leaf. The outer child is next to it.
+    """
+
+    splits: tuple[np.ndarray, ...]
+    halves: np.ndarray
     inner: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, metric: Metric) -> Self:
+    def fit(cls, sample: np.ndarray, max_distance: int) -> Self:
         """Split until each leaf holds about a shard's worth of the sample."""
-        members, nodes = [sample], []
-        for points in members:
-            split = metric.best_split(points) if len(points) > _SAMPLES_PER_SHARD else None
-            nodes.append((*split, len(members)) if split else (0, 0, 0))
-            if split:
-                members += [points[branch] for branch in metric.branches(points, *split)]
-        vantage, cut, inner = zip(*nodes, strict=True)
-        return cls(metric, np.array(vantage, np.uint64), np.array(cut), np.array(inner))
+        members = [(sample, half) for half in _halves(sample)]
+        nodes = [(*_FORK, _ALL_BITS, 1)]
+        for points, half in members:
+            large = len(points) > _SAMPLES_PER_SHARD
+            split = _split(points, half, max_distance, 2 * _SAMPLES_PER_SHARD) if large else None
+            node, below = split or (_FORK, ())
+            nodes.append((*node, half, len(members) + 1 if split else 0))
+            members += [(points[side], bits) for side, bits in zip(node.branches(points), below)]
+        *splits, halves, inner = map(np.array, zip(*nodes, strict=True))
+        return cls(tuple(splits), halves, inner)
 
     def route(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Level by level, the points that have reached a leaf, and those leaves."""
@@ -85,7 +87,7 @@ class ShardTree:
             done = self.inner[node] == 0
             yield points[done], node[done]
             points, node = points[~done], node[~done]
-            inward, outward = self.metric.branches(points, self.vantage[node], self.cut[node])
+            inward, outward = Node(*(field[node] for field in self.splits)).branches(points)
             points = np.concatenate([points[inward], points[outward]])
             node = np.concatenate([self.inner[node[inward]], self.inner[node[outward]] + 1])
 
@@ -103,53 +105,81 @@ def spanning_links(
     wanted = min(sample_size, _SAMPLES_PER_SHARD * total // shard_size)
     drawn = fingerprints.where(f"pmod(xxhash64(fingerprint), {max(total, 1)}) < {wanted}")
     sample = _unsigned(drawn.select("fingerprint").limit(sample_size).toArrow())
-    metrics = [Metric(half, max_distance // len(_HALVES)) for half in _HALVES]
-    trees = [ShardTree.fit(sample, metric) for metric in metrics]
+    tree = ShardTree.fit(sample, max_distance)
+    halves = tree.halves
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, tree in enumerate(trees):
-                for points, leaves in tree.route(_unsigned(batch)):
-                    columns = [np.full(len(points), number), leaves, points.view(np.int64)]
-                    yield pa.record_batch(columns, ["tree", "shard", "fingerprint"])
+            for points, leaves in tree.route(_unsigned(batch)):
+                yield pa.record_batch([leaves, points.view(np.int64)], ["shard", "fingerprint"])
 
     def link(shard: pa.Table) -> pa.Table:
         points = _unsigned(shard)
         forest = np.arange(len(points))
-        for ones, others in close_pairs(points, metrics[shard["tree"][0].as_py()], max_distance):
+        for ones, others in close_pairs(points, halves[shard["shard"][0].as_py()], max_distance):
             _unite(forest, ones, others)
         roots = points[_roots(forest, np.arange(len(points)))]
         ends = [end[roots != points].view(np.int64) for end in (points, roots)]
         return pa.table(ends, ["one", "other"])
 
-    dealt = fingerprints.select("fingerprint").mapInArrow(
-        deal, "tree bigint, shard bigint, fingerprint bigint"
-    )
-    return dealt.groupBy("tree", "shard").applyInArrow(link, "one bigint, other bigint")
+    dealt = fingerprints.select("fingerprint").mapInArrow(deal, "shard bigint, fingerprint bigint")
+    return dealt.groupBy("shard").applyInArrow(link, "one bigint, other bigint")
 
 
 def close_pairs(
-    points: np.ndarray, half: Metric, max_distance: int
+    points: np.ndarray, half: np.uint64, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In blocks, index pairs within `max_distance`: at least all that are close under `half` too.
-
-    Points that are too alike in that half to be split by it are split by their whole distance.
-    """
-    whole = Metric(_ALL_BITS, max_distance)
-    waiting = [np.arange(len(points))]
+    """In blocks, index pairs within `max_distance`: at least all within half of it in `half`."""
+    waiting = [(np.arange(len(points)), half)]
     while waiting:
-        members = waiting.pop()
+        members, half = waiting.pop()
         here = points[members]
-        for metric in (half, whole) if len(members) > _LEAF_POINTS else ():
-            if split := metric.best_split(here):
-                waiting += [members[branch] for branch in metric.branches(here, *split)]
-                break
-        else:
-            step = _LEAF_POINTS**2 // len(here) + 1
-            for start in range(0, len(here), step):
-                close = np.bitwise_count(here[start : start + step, None] ^ here[start:])
-                ones, others = np.nonzero(close <= max_distance)
-                yield members[start + ones[ones < others]], members[start + others[ones < others]]
+        if len(here) > _LEAF_POINTS and (split := _split(here, half, max_distance, _CROWD_POINTS)):
+            node, below = split
+            waiting += [(members[side], bits) for side, bits in zip(node.branches(here), below)]
+            continue
+        step = _LEAF_POINTS**2 // len(here) + 1
+        for start in range(0, len(here), step):
+            close = np.bitwise_count(here[start : start + step, None] ^ here[start:])
+            ones, others = np.nonzero(close <= max_distance)
+            yield members[start + ones[ones < others]], members[start + others[ones < others]]
+
+
+def _split(
+    points: np.ndarray, half: np.uint64, max_distance: int, crowd: int
+) -> tuple[Node, tuple[np.uint64, np.uint64]] | None:
+    """A node worth having, and the half of each branch. Only more than `crowd` points fork."""
+    radius = max_distance // 2
+    if node := _best_node(points, half, radius):
+        return node, (half, half)
+    if len(points) > crowd:
+        halves = _halves(points)
+        if all(_best_node(points, bits, radius, _LEFT_AFTER_FORK) for bits in halves):
+            return _FORK, halves
+    if node := _best_node(points, _ALL_BITS, max_distance):
+        return node, (half, half)
+    return None
+
+
+def _best_node(
+    points: np.ndarray, mask: np.uint64, radius: int, share: float = _LEFT_BY_SPLIT
+) -> Node | None:
+    """The vantage point and cut that leave the fewest pairs, if these are less than `share`."""
+    best, fewest = None, share * len(points) ** 2
+    for vantage in points[:: len(points) // _VANTAGE_TRIALS + 1]:
+        distances = np.bitwise_count((points ^ vantage) & mask)
+        within = np.cumsum(np.bincount(distances, minlength=65 + radius), dtype=float)
+        pairs = within[radius:] ** 2 + (len(points) - within[:65]) ** 2
+        if pairs.min() < fewest:
+            best, fewest = Node(mask, vantage, int(pairs.argmin()), radius), pairs.min()
+    return best
+
+
+def _halves(points: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """All bits in two masks, dealt out in turn from those in which the points differ most."""
+    ones = np.array([np.count_nonzero(points & bit) for bit in _BITS])
+    first = _BITS[np.argsort(np.abs(2 * ones - len(points)), kind="stable")[::2]].sum()
+    return first, ~first
 
 
 def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

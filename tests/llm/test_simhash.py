@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import xxhash
 
 from rowfold.llm import queries
 from rowfold.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
-from rowfold.llm.vantage import spanning_links
+from rowfold.llm.vantage import ShardTree, close_pairs, spanning_links
 from tests.llm.texts import documents, frame, prose, replaced, text_of, with_clashing, words_in
 from tests.results import assert_same_rows, rows_of, table
 
@@ -62,6 +63,36 @@ def test_many_overlapping_shards_connect_exactly_what_all_pairs_do(spark, distan
     assert len(links) < len(pairs) / 4
 
 
+def crowd_with_neighbours(varying, size):
+    """Points that differ only in the bits of `varying`, each with one up to three bits away."""
+    draw = np.random.default_rng(size)
+    points = draw.integers(0, 2**64, size // 2, np.uint64)
+    flips = np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, (3, size // 2), np.uint64))
+    return points & np.uint64(varying), (points ^ flips) & np.uint64(varying)
+
+
+@pytest.mark.parametrize("varying", [2**32 - 1, 0x5555555555555555])
+def test_a_third_of_all_points_alike_in_half_their_bits_is_split_and_no_pair_parted(varying):
+    ones, others = crowd_with_neighbours(varying, 20_000)
+    points = np.concatenate([ones, others, *crowd_with_neighbours(2**64 - 1, 10_000)])
+    # With their complements all bits look equally varied, so the root cannot foresee the crowds.
+    sample, points = (np.concatenate([part, ~part]) for part in (points[::60], points))
+    routed = ShardTree.fit(sample, 3).route(np.unique(points))
+    dealt, shards = map(np.concatenate, zip(*routed))
+    assert np.bincount(shards).max() < 5000
+    homes = defaultdict(set)
+    for point, shard in zip(dealt.tolist(), shards.tolist()):
+        homes[point].add(shard)
+    assert all(homes[one] & homes[other] for one, other in zip(ones.tolist(), others.tolist()))
+
+
+def test_a_crowd_within_a_shard_loses_no_pair():
+    points = np.unique(np.concatenate(crowd_with_neighbours(2**32 - 1, 5200)))
+    blocks = close_pairs(points, np.uint64(2**64 - 2**32), 3)
+    found = {pair for ones, others in blocks for pair in zip(ones.tolist(), others.tolist())}
+    assert found == {(a, b) for a, b in all_close_pairs(points, 3) if a < b}
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other = text_of(prose(1, 900)), text_of(prose(2, 900))
     rows = [(None, one), (7, one.upper().replace("É", "é").replace("Ñ", "ñ")), (3, one), (3, one)]
