@@ -27,23 +27,53 @@ def overlap(doc, item):
     return False
 
 
-@pytest.mark.parametrize("filter_cells", [1, 1 << 22])
-def test_every_overlap_is_found_and_no_other(spark, filter_cells):
+def near_misses():
+    """Documents and items with every way to overlap, and to just fail to."""
     draw = random.Random(5)
     items = [prose(1, 13), prose(2, 9), prose(3, 7), *(draw.choices("ab", k=20) for _ in range(4))]
     docs = [replaced(items[0], *places) for n in range(4) for places in combinations(range(13), n)]
     docs += [prose(4, 20) + words + prose(5, 3) for words in (*items, replaced(items[1], 0))]
     docs += [items[0][2:], items[0][3:], *(draw.choices("abc", k=40) for _ in range(60))]
-    found = find_overlaps(
-        documents(spark, map(text_of, docs)),
-        frame(spark, enumerate(map(text_of, items)), ITEMS),
-        SpacedSeeds(filter_cells=filter_cells),
-    )
-    assert {(row["doc_id"], row["item_id"]) for row in rows_of(found)} == {
+    return docs, items
+
+
+def overlaps_of(spark, docs, items, **settings):
+    benchmark = frame(spark, enumerate(map(text_of, items)), ITEMS)
+    found = find_overlaps(documents(spark, map(text_of, docs)), benchmark, SpacedSeeds(**settings))
+    return rows_of(found)
+
+
+@pytest.mark.parametrize("filter_cells", [1, 1 << 22])
+def test_every_overlap_is_found_and_no_other(spark, filter_cells):
+    docs, items = near_misses()
+    found = overlaps_of(spark, docs, items, filter_cells=filter_cells)
+    assert {(row["doc_id"], row["item_id"]) for row in found} == {
         (d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if overlap(doc, item)
     }
 
 
+def test_the_same_words_are_found_whichever_seeds_count_as_crowded(spark):
+    def words(found):
+        return {(row["doc_id"], i) for row in found for i in range(row["start"], row["end"])}
+
+    docs, items = near_misses()
+    expected = words(overlaps_of(spark, docs, items))
+    for crowd in (0, 1):
+        found = overlaps_of(spark, docs, items, crowd=crowd)
+        assert words(found) == expected
+        assert all(overlap(docs[row["doc_id"]], items[row["item_id"]]) for row in found)
+
+
+def test_a_phrase_that_all_items_share_is_not_paired_with_each_of_them(spark):
+    phrase = prose(0, 12)
+    items = [phrase + [f"item{i}word{w}" for w in range(15)] for i in range(300)]
+    docs = [prose(d, 5) + ["so", *phrase[: 10 + d % 3], "ends", "this"] for d in range(1, 600)]
+    found = overlaps_of(spark, [items[77], *docs], items)
+    assert {(row["doc_id"], row["item_id"]) for row in found} == {(0, 0), (0, 77)} | {
+        (d, 0) for d in range(1, 600) if d % 3
+    }
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("11110011",))
