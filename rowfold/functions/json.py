@@ -56,7 +56,8 @@ def _too_deep(text: str) -> str:
 @F.arrow_udf(StringType())
 def _respelled(texts: pa.Array) -> pa.Array:
     respelled = [within_variant_limits(text) if text else None for text in texts.to_pylist()]
-    return pa.array(respelled, pa.string())
+    # Most batches have nothing to respell, and building an array from a list loads pandas.
+    return pa.array(respelled, pa.string()) if any(respelled) else pa.nulls(len(texts), pa.string())
 
 
 def json_part(parsed: str, member: str | None = None, shape: str = "variant") -> str:

@@ -182,5 +182,7 @@ def _long_sums(rows: pa.Array) -> pa.Array:
         products = [(term["quantity"], term["amount"]) for term in claim["terms"]]
         return products_add_up(products, claim["total"])
 
+    if rows.null_count == len(rows):
+        return pa.nulls(len(rows), pa.list_(pa.bool_()))
     verdicts = [claims and list(map(holds, claims)) for claims in rows.to_pylist()]
     return pa.array(verdicts, pa.list_(pa.bool_()))

@@ -127,6 +127,7 @@ def _tally(orders: DataFrame, items: DataFrame, stored: DataFrame) -> Counter:
         tallies.append(start(figures, comparison.key_tally, compared.whole()))
         if compared.folder(True):
             suspects = compared.part(True)
+            tallies.append(start(figures, comparison.own_lines_tally, suspects, stored))
             tallies.append(start(figures, comparison.suspect_tally, suspects, items, stored))
     return sum((tally.result() for tally in tallies), Counter())
 

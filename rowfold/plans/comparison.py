@@ -198,15 +198,16 @@ def _compare_items(suspects: DataFrame, items: DataFrame, documents: DataFrame)
 
 
 def suspect_tally(suspects: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row with all that the second pass counts for written rows of `compare_keys`."""
+    """One row with what the second pass counts about items, for written rows of `compare_keys`."""
+    compared = _compare_items(suspects, items, documents)
+    return add_up([compared.drop("order_id", "per_order_item_count")])
+
+
+def own_lines_tally(suspects: DataFrame, documents: DataFrame) -> DataFrame:
+    """One row that counts the suspects whose total is not the sum of their own lines."""
     lists = with_keys_in(_with_lines(documents), suspects, ["order_id"])
     sums = with_sum_check(lists, _OWN_LINES, "own_lines")
-    return add_up(
-        [
-            _compare_items(suspects, items, documents).drop("order_id", "per_order_item_count"),
-            sums.select(*named(**categories.total_counts("own_lines"))),
-        ]
-    )
+    return add_up([sums.select(*named(**categories.total_counts("own_lines")))])
 
 
 def item_mismatches(orders: DataFrame, items: DataFrame, documents: DataFrame) -> DataFrame:
