@@ -25,6 +25,10 @@ from rowfold.workspace import materialize
 _LAST_TURN = 2**63 - 1
 _HASH = "xxhash64(role, text)"
 
+# A long text counts as several turns, so that a part is bounded in size and not only in rows.
+_TURN_BYTES = 16 << 10
+_WEIGHT = f"(1 + octet_length(text) DIV {_TURN_BYTES})"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -52,8 +56,9 @@ def rotate_perspectives(
     in code points, of each stretch to train on.
 
     A conversation of more than `turns_per_part` turns is cut into consecutive parts of about that
-    many, so no task holds it whole and no turn is lost. A part is rendered for those who speak in
-    it. If only the system does, it is rendered once, with a null speaker and an empty mask.
+    many, so no task holds it whole and no turn is lost. Every full 16 KiB of a text count as one
+    more turn, but no text is cut, so part numbers may have gaps. A part is rendered for those who
+    speak in it. If only the system does, it is rendered once, with no speaker and an empty mask.
 
     Repeated rows count once. Turns with the same number are ordered by role and text, or across
     parts by a hash of these, and a null number comes last. A null text is empty, a null role is the
@@ -77,18 +82,20 @@ def rotate_perspectives(
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part`. Only long conversations are numbered, and only from counts per turn number."""
-    long = turns.groupBy("conversation").count().where(f"count > {turns_per_part}")
-    long = materialize(long.drop("count"), "long-conversations")
+    """Add `part`. Only long conversations are numbered, and only from sums per turn number."""
+    weighed = turns.select("conversation", "turn", *named(content=_HASH, weight=_WEIGHT))
+    sizes = weighed.groupBy("conversation").agg(*named(size="sum(weight)"))
+    long = materialize(sizes.where(f"size > {turns_per_part}").drop("size"), "long-conversations")
     if long.isEmpty():
         return turns.selectExpr("*", "0L AS part")
     key = ["conversation", "turn"]
-    numbers = join_to_one(turns, long, ["conversation"], "semi").groupBy(*key)
-    numbers = materialize(numbers.agg(*named(tied=f"count(DISTINCT {_HASH})")), "turn-numbers")
+    numbers = join_to_one(weighed, long, ["conversation"], "semi").distinct().groupBy(*key)
+    room = named(tied="sum(weight)", starts="sum(weight) - min(weight) + 1")
+    numbers = materialize(numbers.agg(*room), "turn-numbers")
     groups = OrderedGroups.measure(numbers, ["conversation"], ["turn"])
     placed = groups.with_running(numbers, earlier=Running("sum", "tied"))
     placed = materialize(placed, "turn-places")
-    place = f"nvl(earlier, 0) + nvl(pmod({_HASH}, tied), 0)"
+    place = f"nvl(earlier, 0) + nvl(pmod({_HASH}, starts), 0)"
     return join_to_one(turns, placed, key, "left").selectExpr(
         *turns.columns, f"({place}) DIV {turns_per_part} AS part"
     )

@@ -70,6 +70,14 @@ def test_long_conversations_are_cut_into_bounded_parts_and_lose_nothing(spark, t
     assert sorted(sum(parts[1], [])) == list(range(200)) and max(map(len, parts[1])) < 40
 
 
+def test_a_few_very_long_turns_are_parted_by_their_size_and_stay_whole(spark):
+    texts = [f"{n:04d} " * 10_000 for n in range(18)]
+    turns = frame(spark, [(1, n, "a", text) for n, text in enumerate(texts)] * 2, TURNS)
+    views = rows_of(rotate_perspectives(turns, turns_per_part=20).orderBy("part"))
+    parts = [[message["content"] for message in view["messages"]] for view in views]
+    assert parts == [texts[start : start + 5] for start in range(0, 18, 5)]
+
+
 def test_the_query_equals_a_plain_renderer(spark, generated):
     def header(role, speaker):
         return {speaker: "assistant", "system": "system"}.get(role, f"user name={role}")
