@@ -17,7 +17,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -49,13 +49,16 @@ _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 
+# A task holds a file's index rows until it is complete, and revisits are too small to fill it soon.
+_FILE_RECORDS = 100_000
+
 
 @dataclass(frozen=True)
 class Archive:
     """A folder, shared by all executors, with WARC files under `warc` and their `index`.
 
     Attributes:
-        file_bytes: A file is closed once it has this size.
+        file_bytes: A file is closed once it has this size, or 100,000 records.
         largest_gap: Two selected records are read together if no more bytes lie between them...
         largest_read: ...and the whole range is no longer than this.
         task_bytes: About how many bytes of records one task reads.
@@ -194,7 +197,7 @@ def _write_file(uri: str, pages: Iterable[dict], date: str, file_bytes: int) ->
     draft = f"{folder}/{uuid.uuid4().hex}.open"
     entries, offset, checksum = [], 0, hashlib.sha256()
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-        for page in pages:
+        for page in islice(pages, _FILE_RECORDS):
             description, record = _encode(page, date)
             member = zlib.compress(record, wbits=_GZIP)
             file.write(member)

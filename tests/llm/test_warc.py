@@ -128,3 +128,12 @@ def test_an_empty_table(spark, tmp_path):
 def test_the_query_reads_back_all_pages(spark, generated):
     pages = [tuple(page.values()) for page in table(generated, "pages")]
     assert_same_rows(rows_of(queries.warc_round_trip(spark, generated)), described(pages))
+
+
+def test_a_run_of_revisits_is_spread_over_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowfold.llm.warc._FILE_RECORDS", 10)
+    pages = spark.range(35, numPartitions=1).selectExpr("id page_id", "'u' url", "'same' html")
+    archive = Archive(spark, str(tmp_path))
+    index = archive.write(pages)
+    assert max(row["count"] for row in rows_of(index.groupBy("file").count())) == 10
+    assert sorted(row["page_id"] for row in rows_of(archive.read(index))) == list(range(35))
