@@ -82,9 +82,10 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one holds too."""
     cut = cut_repeated_passages(read_table(spark, folder, "documents"))
-    return cut.selectExpr(
-        "doc_id", "removed_words > 0 AS has_repeats", "removed_words", "passages", "text"
+    summary = named(
+        has_repeats="removed_words > 0", source_ids="sort_array(array_distinct(passages.source_id))"
     )
+    return cut.select("doc_id", *summary, "removed_words", "passages", "text")
 
 
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,3 +140,5 @@ def test_the_query_cuts_exact_repeats_and_nothing_that_is_unique(spark, generate
     texts = {doc["doc_id"]: doc["text"] for doc in table(generated, "documents")}
     cut = by_key(queries.substring_dedup(spark, generated), "doc_id")
     assert_all_exact_repeats_are_cut(texts, cut)
+    for row in cut.values():
+        assert row["source_ids"] == sorted({passage["source_id"] for passage in row["passages"]})
