@@ -88,6 +88,10 @@ class SecretScanner:
     allow_list: Sequence[str] = ALLOW_LIST
     window: int = 20
 
+    def __post_init__(self) -> None:
+        if not 0 < self.window < 256:
+            raise ValueError("the window must have 1 to 255 characters")
+
     def find(self, docs: DataFrame) -> DataFrame:
         """For each row its `doc_id` and `secrets`, an array of `kind`, `start` and `end`.
 
@@ -140,7 +144,8 @@ def _random_stretch(characters: CharacterClass, window: int, rank: int) -> str:
     """The span of `candidate` from its first random window to its last; null bounds if it has none.
 
     Symbol 0 stands for any character outside the class. The window starts out filled with it and
-    counts only while it holds none.
+    counts only while it holds none. The counts are kept as the code points of a string, in which,
+    unlike in an array, SQL can replace one element without evaluating all the others.
     """
     weight = [round(count * math.log2(count or 1) * _BIT) for count in range(window + 1)]
     gains = f"array({', '.join(f'{weight[c + 1] - weight[c]}L' for c in range(window))})"
@@ -154,13 +159,16 @@ def _random_stretch(characters: CharacterClass, window: int, rank: int) -> str:
     )
     moves = let("symbols", symbols, f"transform(symbols, (symbol, i) -> {move})")
 
-    count = "n + int(symbol = move.entering) - int(symbol = move.leaving)"
-    moved = struct_of(
-        counts=f"transform(was.counts, (n, symbol) -> {count})",
-        weight="was.weight + IF(move.entering = move.leaving, 0,"
-        f" {gains}[was.counts[move.entering]] - {gains}[was.counts[move.leaving] - 1])",
+    entering = "ascii(substr(was.counts, move.entering + 1, 1))"
+    leaving = "ascii(substr(was.counts, move.leaving + 1, 1))"
+    entered = f"overlay(was.counts, chr({entering} + 1), move.entering + 1)"
+    changed = struct_of(
+        counts=f"overlay({entered}, chr({leaving} - 1), move.leaving + 1)",
+        weight=f"was.weight + {gains}[{entering}] - {gains}[{leaving} - 1]",
     )
-    random = f"now.counts[0] = 0 AND now.weight <= {most_weight}L"
+    unchanged = struct_of(counts="was.counts", weight="was.weight")
+    moved = f"IF(move.entering = move.leaving, {unchanged}, {changed})"
+    random = f"ascii(now.counts) = 0 AND now.weight <= {most_weight}L"
     state = struct_of(
         counts="now.counts",
         weight="now.weight",
@@ -168,7 +176,7 @@ def _random_stretch(characters: CharacterClass, window: int, rank: int) -> str:
         end=f"IF({random}, move.end, was.end)",
     )
     initial = struct_of(
-        counts=f"concat(array({window}), array_repeat(0, {len(characters.alphabet)}))",
+        counts=f"chr({window}) || repeat(chr(0), {len(characters.alphabet)})",
         weight=f"{weight[window]}L",
         start="int(NULL)",
         end="int(NULL)",
