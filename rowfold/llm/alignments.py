@@ -1,20 +1,19 @@
 """From compact windows to the places where a document repeats an earlier one, or may do so.
 
 Windows with the same min-hash form a group, which can hold a third of the corpus, so its members
-are never paired with each other. They are linked to representatives instead:
+are not all paired with each other:
 
 1. A window with the same content as an earlier one is linked to the earliest such, and is done.
-2. Any other is linked to the earliest of its group. That one may share no more than a common
-   phrase, so it is also linked to the earliest that agree on half a passage before or after the
-   pivot. An interval join keeps the links where windows of enough hash functions overlap and
-   point to one source.
-3. A representative that holds only part of a passage could still hide a later document that holds
-   all of it. The windows of equal passages agree on one of those halves, or are both tied. Such
-   windows are opened and their passages matched one by one, so no exact repeat is missed.
+2. The other windows of equal passages agree on half a passage before or after the pivot, or are
+   both tied. They are opened and their passages matched one by one, so no exact repeat is missed.
+3. For similar passages the groups are split by each choice of as many hash functions as must agree,
+   and each member is linked to the earliest. That one may hold only part of a passage, so a group
+   with further members is contested: all its passages are handed on to be searched for partners.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -57,11 +56,12 @@ class PassageSearch:
         return self.passage_words - self.shingle_words + 1
 
 
-def find_repeats(docs: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
-    """Where each `doc_id` repeats an earlier `source_id` exactly, and where it may do so nearly.
+def find_repeats(docs: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The exact repeats of each `doc_id`, its links to representatives, and contested stretches.
 
-    The exact repeats are the words `start` to `end`. The candidates are a `block` of the source and
-    `shifts`; at shift s, the document's word i stands against the source's word i + s.
+    Exact repeats of an earlier `source_id` are the words `start` to `end`. Links and stretches are
+    the passages that start at the words `first` to `last`. Along a link, the document's word i
+    stands against the word i + `shift` of `source_id`.
     """
     windows = compact_windows(docs, search.shingle_words, search.width, search.hashes)
     repeated = windows.groupBy("min_hash").count().where("count > 1")
@@ -72,24 +72,40 @@ def find_repeats(docs: DataFrame, search: PassageSearch) -> tuple[DataFrame, Dat
     is_copy = "(source_id < doc_id) IS TRUE"
     by_content = _with_earliest(shared, "left").where(f"hash_no = 0 OR NOT {is_copy}")
     by_content = settle(by_content.drop("key", "shift"), "window-copies")
+    distinct = by_content.where(f"NOT {is_copy}")
 
-    keys = """array(min_hash, xxhash64(min_hash, 1, before), xxhash64(min_hash, 2, after),
+    keys = """array(xxhash64(min_hash, 1, before), xxhash64(min_hash, 2, after),
         IF(tied, xxhash64(min_hash, 3), NULL))"""
-    grouped = by_content.where(f"NOT {is_copy}").selectExpr(
-        "doc_id", "hash_no", "pivot", "first", "last", f"posexplode({keys}) AS (narrowed, key)"
+    halves = distinct.where("hash_no = 0").selectExpr(
+        "doc_id", "pivot", "first", "last", f"explode({keys}) AS key"
     )
-    grouped = settle(_with_earliest(grouped.where("key IS NOT NULL")), "window-groups")
-    opened = _passages_in(grouped.where("hash_no = 0 AND narrowed > 0"), docs, search)
-    copies = stack([by_content, _with_earliest(settle(opened, "opened-windows"))]).where(is_copy)
+    halves = settle(_with_earliest(halves.where("key IS NOT NULL")), "window-halves")
+    opened = settle(_passages_in(halves, docs, search), "opened-windows")
+    copies = stack([by_content, _with_earliest(opened)]).where(is_copy)
 
+    overlaps = settle(_overlaps(distinct, search), "window-overlaps")
+    groups = overlaps.groupBy("key").agg(
+        *named(earliest="min(struct(doc_id, pivots))", latest="max(doc_id)", members="count(*)")
+    )
+    grouped = join_to_one(overlaps, groups.where("earliest.doc_id < latest"), ["key"])
+    grouped = settle(grouped.drop("key", "latest"), "window-groups")
+    shifts = "array_distinct(zip_with(earliest.pivots, pivots, (theirs, ours) -> theirs - ours))"
+    links = grouped.where("earliest.doc_id < doc_id").selectExpr(
+        "doc_id", "first", "last", "earliest.doc_id AS source_id", f"explode({shifts}) AS shift"
+    )
+    contested = grouped.where("members > 2").select("doc_id", "first", "last")
+    return _joined_up(copies, search), links, contested
+
+
+def in_blocks(links: DataFrame) -> DataFrame:
+    """Each `block` of a `source_id` that the links of a `doc_id` reach, with their `shifts`."""
     start, end = (f"greatest({edge} + shift, 0) DIV {BLOCK}" for edge in ("first", "last"))
     candidates = (
-        _agreed(grouped.where("source_id < doc_id"), search)
-        .selectExpr("*", f"explode(sequence({start}, {end})) AS block")
+        links.selectExpr("*", f"explode(sequence({start}, {end})) AS block")
         .groupBy("doc_id", "source_id", "block")
         .agg(*named(shifts="collect_set(shift)"))
     )
-    return _joined_up(copies, search), settle(candidates, "passage-candidates")
+    return settle(candidates, "passage-candidates")
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
@@ -114,18 +130,41 @@ def _with_earliest(windows: DataFrame, how: str = "inner") -> DataFrame:
     )
 
 
-def _agreed(links: DataFrame, search: PassageSearch) -> DataFrame:
-    """The links at whose beginning enough hash functions point to the same source.
+def _overlaps(windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """Where windows of `votes` hash functions overlap, with a digest of their min-hashes as `key`.
 
-    This is an interval join done as a sweep: a hash function agrees if the latest of its windows
-    to that source has not yet ended.
+    The passages `first` to `last` are those in the overlap and all others that hold its `pivots`.
+    This is an interval join done as a sweep: a window overlaps the latest one of another hash
+    function if that has not yet ended.
     """
-    sweep = "OVER (PARTITION BY doc_id, source_id ORDER BY first)"
-    votes = " + ".join(
-        f"int(max(IF(hash_no = {number}, last, -1)) {sweep} >= first)"
-        for number in range(search.hashes)
+    numbers = range(search.hashes)
+    sweep = "OVER (PARTITION BY doc_id ORDER BY first, hash_no ROWS UNBOUNDED PRECEDING)"
+    latest = (
+        f"last(IF(hash_no = {n}, {column}, NULL), true) {sweep} AS {column}_{n}"
+        for n in numbers
+        for column in ("min_hash", "pivot", "last")
+    )
+    running = " + ".join(f"IF(last_{n} >= first, {1 << n}L, 0L)" for n in numbers)
+    choices = (f"{sum(1 << n for n in choice)}L" for choice in combinations(numbers, search.votes))
+
+    def chosen(column: str) -> str:
+        return ", ".join(f"IF(bit_get(voters, {n}) = 1, {column}_{n}, NULL)" for n in numbers)
+
+    pivots, lasts = (f"array({chosen(column)})" for column in ("pivot", "last"))
+    return (
+        windows.selectExpr("doc_id", "hash_no", "first", *latest)
+        .selectExpr("*", f"{running} AS running")
+        .where(f"bit_count(running) >= {search.votes}")
+        .selectExpr("*", f"explode(CAST(array({', '.join(choices)}) AS ARRAY<BIGINT>)) AS voters")
+        .where("(voters & running) = voters AND bit_get(voters, hash_no) = 1")
+        .selectExpr(
+            "doc_id",
+            f"xxhash64({chosen('min_hash')}) AS key",
+            f"array_compact({pivots}) AS pivots",
+            f"least(first, greatest(array_max({pivots}) - {search.width - 1}, 0)) AS first",
+            f"greatest(array_min({lasts}), array_min({pivots})) AS last",
+        )
     )
-    return links.selectExpr("*", f"{votes} AS votes").where(f"votes >= {search.votes}")
 
 
 def _joined_up(copies: DataFrame, search: PassageSearch) -> DataFrame:

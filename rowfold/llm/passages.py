@@ -4,8 +4,8 @@ Compact min-hash windows show where a document may repeat a source, and nothing
 alone. Exact repeats, none of which is missed, are confirmed by a 64-bit digest of their content.
 For the other candidates the source's shingles are fetched, and every passage along the alignment
 is verified by its Jaccard similarity. Whether enough min-hashes agree on such a passage to make it
-a candidate is a matter of chance: for a lone one at the very threshold over nine in ten, and about
-two in three if a still earlier document quotes most of it.
+a candidate is a matter of chance: for a lone one at the very threshold over nine in ten. Other
+documents that share those min-hashes, such as partial quotes, do not hide its source.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,9 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowfold.functions.sql import named
-from rowfold.llm.alignments import BLOCK, PassageSearch, find_repeats, settle
+from rowfold.llm.alignments import BLOCK, PassageSearch, find_repeats, in_blocks, settle
 from rowfold.llm.compact_windows import shingle_tokens
 from rowfold.llm.hashing import id_type, in_chunks, true_runs, word_spans
+from rowfold.llm.partners import find_partners
 from rowfold.operators.frames import stack
 from rowfold.operators.keyed import join_to_one
 
@@ -39,7 +40,8 @@ def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch
     """
     texts = docs.select("doc_id", "text")
     known = _identifiable(texts)
-    exact, candidates = find_repeats(known, search)
+    exact, links, contested = find_repeats(known, search)
+    candidates = in_blocks(stack([links, *find_partners(contested, known, search)]))
     findings = [
         exact.selectExpr("doc_id", "struct(start, end, source_id) AS exact"),
         _with_source_tokens(candidates, known, search),

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from rowfold.llm import queries
 from rowfold.llm.alignments import PassageSearch
-from rowfold.llm.compact_windows import cartesian_nodes
+from rowfold.llm.compact_windows import cartesian_nodes, shingle_tokens
+from rowfold.llm.hashing import rehash
 from rowfold.llm.passages import cut_repeated_passages, sliding_jaccard
 from tests.llm.texts import documents, prose, replaced, text_of, with_clashing, words_in
 from tests.results import by_key, rows_of, table
@@ -84,6 +85,48 @@ def test_partial_quotes_in_earlier_documents_hide_no_exact_repeat(spark):
     assert {i: [(p["start"], p["end"]) for p in cut[i]["passages"]] for i in due} == due
 
 
+def most_votes(earlier, text, search=PassageSearch()):
+    """By brute force, the most min-hashes that similar passages share; -1 if there are none."""
+
+    def passages(words):
+        [tokens] = shingle_tokens([words.encode()], search.shingle_words)
+        hashes = np.array([rehash(tokens, number) for number in range(search.hashes)])
+        spans = (slice(i, i + search.width) for i in range(len(tokens) - search.width + 1))
+        return [(set(tokens[span].tolist()), hashes[:, span].min(1)) for span in spans]
+
+    sources = [passage for source in earlier for passage in passages(source)]
+    votes = (
+        sum(ours == theirs)
+        for a, ours in passages(text)
+        for b, theirs in sources
+        if (common := len(a & b)) / (len(a) + len(b) - common) >= search.similarity
+    )
+    return max(votes, default=-1)
+
+
+def test_partial_quotes_and_variants_in_earlier_documents_hide_no_near_copy(spark):
+    texts, votes = [], {}
+    for seed in range(60):
+        passage = prose(seed, 55)
+        edited = replaced(passage, 27)
+        quotes = [passage[:42], passage[13:], edited[6:48]]
+        if seed < 3:
+            quotes += [replaced(edited, 8 + n % 9, 22, 32, 38 + n // 9) for n in range(72)]
+        # Every tenth edited passage has no source at all.
+        quotes += [passage, edited] if seed % 10 < 9 else [edited]
+        own = [
+            text_of(prose(1000 + n, 9), quote, prose(5000 + n, 9))
+            for n, quote in enumerate(quotes, len(texts))
+        ]
+        texts += own
+        votes[len(texts) - 1] = most_votes(own[:-1], own[-1])
+    cut = by_key(cut_repeated_passages(documents(spark, texts)), "doc_id")
+    found = {i for i in votes if cut[i]["removed_words"] >= 45}
+    due, similar = ({i for i in votes if votes[i] >= least} for least in (2, 0))
+    assert len(due) >= 50
+    assert due <= found <= similar, f"{len(found)} found, {len(due)} due, {len(similar)} similar"
+
+
 def test_nine_in_ten_passages_at_the_very_threshold_are_found(spark):
     passages = [prose(seed, 50) for seed in range(300)]
     edited = [replaced(passage, 5 + number % 40) for number, passage in enumerate(passages)]
