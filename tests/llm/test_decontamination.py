@@ -11,6 +11,7 @@ from rowfold.llm.decontamination import (
     drop_contaminated,
     find_overlaps,
     flag_contaminated,
+    item_classes,
 )
 from tests.llm.texts import documents, frame, prose, replaced, text_of, with_clashing
 from tests.results import by_key, rows_of, table
@@ -74,6 +75,20 @@ def test_a_phrase_that_all_items_share_is_not_paired_with_each_of_them(spark):
     }
 
 
+def test_classes_give_back_every_item_that_shares_a_crowded_phrase(spark):
+    phrase, question = prose(0, 12), prose(1, 9)
+    items = [phrase + [f"kind{i % 2}", f"item{i}"] for i in range(300)] + [question] * 260
+    docs = [phrase, phrase[2:] + ["kind1"], phrase[2:], prose(2, 4) + question, prose(3, 20)]
+    benchmark = frame(spark, enumerate(map(text_of, items)), ITEMS)
+    members, found = rows_of(item_classes(benchmark)), set()
+    for row in rows_of(flag_contaminated(documents(spark, map(text_of, docs)), benchmark)):
+        named = row["overlaps"] + [m for m in members if m["class_id"] in row["class_ids"]]
+        found |= {(row["doc_id"], entry["item_id"]) for entry in named}
+    assert len(found) == 710 and found == {
+        (d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if overlap(doc, item)
+    }
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("11110011",))
