@@ -16,11 +16,13 @@ with a third of all pages costs no more than its distinct shapes do. There is no
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 
 from rowfold.functions.sql import first_label, named, quoted, struct_of
+from rowfold.operators.frames import stack
 from rowfold.operators.keyed import join_to_one
 from rowfold.workspace import materialize
 
@@ -48,14 +50,14 @@ class TemplateTree:
     Attributes:
         least_support: A segment with fewer pages under the same parent is a variable one.
         critical_g: Branches differ if G exceeds it; 5.99 is the 5% point at 2 degrees of freedom.
-        depth: The levels of the tree. Whatever lies deeper in a path is the wildcard `**`.
+        depth: If given, whatever lies deeper in a path is the wildcard `**`. Else all is read.
         smoothing: How many labelled pages the host's prior counts for.
         reject_at: The smoothed share of bad pages from which a template is rejected.
     """
 
     least_support: int = 5
     critical_g: float = 5.99
-    depth: int = 6
+    depth: int | None = None
     smoothing: float = 4.0
     reject_at: float = 0.8
 
@@ -69,23 +71,47 @@ class TemplateTree:
             good="count_if(NOT is_bad)",
             unlabelled="count_if(is_bad IS NULL)",
         )
-        shapes = pages.groupBy("host", "shape").agg(*counts).selectExpr("*", "'' AS template")
-        shapes = materialize(shapes, "path-shapes")
-        deepest = shapes.selectExpr("nvl(max(size(shape)), 0)").first()[0]
-        for level in range(min(deepest, self.depth)):
-            shapes = materialize(self._descend(shapes, level), "path-shapes")
-        rest = f"CASE WHEN size(shape) > {self.depth} THEN '/**' WHEN size(shape) = 0 THEN '/' END"
-        shapes = shapes.selectExpr(
+        depth = "size(shape)" if self.depth is None else self.depth
+        shapes = pages.groupBy("host", "shape").agg(*counts)
+        shapes = shapes.selectExpr("*", "'' AS template", f"slice(shape, 1, {depth}) AS unread")
+        shapes, finished = materialize(shapes, "path-shapes"), []
+        for step in cycle([self._descend, self._skip_to_fork]):
+            finished.append(shapes.where("size(unread) = 0"))
+            shapes = shapes.where("size(unread) > 0")
+            if shapes.isEmpty():
+                break
+            shapes = materialize(step(shapes), "path-shapes")
+        rest = f"CASE WHEN size(shape) > {depth} THEN '/**' WHEN size(shape) = 0 THEN '/' END"
+        shapes = stack(finished).selectExpr(
             "host", "shape", *_LABELS, f"concat_ws('', template, {rest}) AS template"
         )
         judged = join_to_one(shapes, self._purities(shapes), ["host", "template"])
         return judged.select("host", "shape", "template", "purity")
 
-    def _descend(self, shapes: DataFrame, level: int) -> DataFrame:
-        """Extend each template by the branch that the segment at `level` belongs to."""
+    def _skip_to_fork(self, shapes: DataFrame) -> DataFrame:
+        """Extend each template at once by all levels at which there is only one branch.
+
+        Those are the `unread` segments that all its paths begin with. With too few pages for any
+        segment to have support, they are all that are left, and each is a wildcard.
+        """
         parent = ["host", "template"]
-        steps = shapes.selectExpr("*", f"get(shape, {level}) AS segment")
-        segments = steps.where("segment IS NOT NULL").groupBy(*parent, "segment").agg(*_sums())
+        below = shapes.groupBy(*parent).agg(
+            *named(few=f"sum{_PAGES} < {self.least_support}", low="min(unread)", high="max(unread)")
+        )
+        alike = "array_append(zip_with(low, high, (a, b) -> a <=> b), false)"
+        below = below.selectExpr(*parent, "few", f"int(array_position({alike}, false)) - 1 AS same")
+        nodes = "IF(few, array_repeat('*', size(unread)), slice(unread, 1, same))"
+        moved = named(
+            template=f"concat_ws('/', template, {nodes})",
+            unread="IF(few, array(), slice(unread, same + 1, size(unread)))",
+        )
+        return join_to_one(shapes, below, parent).select("host", "shape", *_LABELS, *moved)
+
+    def _descend(self, shapes: DataFrame) -> DataFrame:
+        """Extend each template by the branch that the first `unread` segment belongs to."""
+        parent = ["host", "template"]
+        steps = shapes.selectExpr("*", "unread[0] AS segment")
+        segments = steps.groupBy(*parent, "segment").agg(*_sums())
         segments = segments.selectExpr(
             "*", f"IF({_PAGES} < {self.least_support}, '*', segment) AS branch"
         )
@@ -99,8 +125,11 @@ class TemplateTree:
             *parent, "branch", f"IF({apart}, branch, {together}) AS node"
         )
         nodes = join_to_one(segments.drop(*_LABELS), merged, [*parent, "branch"])
-        return join_to_one(steps, nodes, [*parent, "segment"], "left").selectExpr(
-            "host", "shape", *_LABELS, "concat_ws('/', template, node) AS template"
+        moved = named(
+            template="concat_ws('/', template, node)", unread="slice(unread, 2, size(unread))"
+        )
+        return join_to_one(steps, nodes, [*parent, "segment"]).select(
+            "host", "shape", *_LABELS, *moved
         )
 
     def _purities(self, shapes: DataFrame) -> DataFrame:

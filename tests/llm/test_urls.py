@@ -84,5 +84,21 @@ def test_tied_rules_deep_paths_repeated_rows_and_null_ids(spark):
     ] * 5
 
 
+def test_branches_are_told_apart_however_deep_they_fork(spark):
+    expected = {"http://c.org/1" + "/x" * 9: ("/*" * 10, "allow")}
+    rows = [(url, None) for url in expected]
+    for host, stem in {"a.org": "/a/b/c/d/e/f", "b.org": "/deep" * 2000}.items():
+        for branch, verdict in {"spam": "block", "news": "allow"}.items():
+            for n in range(20):
+                url = f"http://{host}{stem}/{branch}/{n}"
+                rows.append((url, verdict == "block"))
+                expected[url] = (f"{stem}/{branch}/{{n}}", verdict)
+    urls, labels = zip(*rows)
+    known = frame(spark, enumerate(labels), "page_id bigint, is_bad boolean")
+    judged = rows_of(judge_urls(frame(spark, enumerate(urls), PAGES), [], known))
+    assert sum(row["verdict"] == "block" for row in judged) == 40
+    assert {urls[r["page_id"]]: (r["template"], r["verdict"]) for r in judged} == expected
+
+
 def test_an_empty_table(spark):
     assert judge_urls(frame(spark, [], PAGES), URL_RULES).isEmpty()
