@@ -24,6 +24,7 @@ from rowfold.workspace import materialize
 
 _LAST_TURN = 2**63 - 1
 _HASH = "xxhash64(role, text)"
+_PART = ["conversation", "part"]
 
 # A long text counts as several turns, so that a part is bounded in size and not only in rows.
 _TURN_BYTES = 16 << 10
@@ -47,7 +48,10 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+    conversations: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = 1024,
+    context_turns: int = 8,
 ) -> DataFrame:
     """Render turns (`conv_id`, `turn`, `role`, `text`) once for each participant.
 
@@ -60,6 +64,11 @@ def rotate_perspectives(
     more turn, but no text is cut, so part numbers may have gaps. A part is rendered for those who
     speak in it. If only the system does, it is rendered once, with no speaker and an empty mask.
 
+    A later part begins with context that is not trained on again: the system messages that open
+    the conversation, and the last `context_turns` turns of the part before it. These reach further
+    back to the turn that they answer if one party has them all. They are left out if they still
+    are all the speaker's own.
+
     Repeated rows count once. Turns with the same number are ordered by role and text, or across
     parts by a hash of these, and a null number comes last. A null text is empty, a null role is the
     template's unnamed participant, and the rows without `conv_id` form one conversation. An empty
@@ -71,23 +80,61 @@ def rotate_perspectives(
         f"nvl(role, {quoted(template.unnamed)}) AS role",
         "nvl(text, '') AS text",
     )
-    dialogues = (
-        _with_parts(turns, turns_per_part)
-        .groupBy("conversation", "part")
-        .agg(*named(turns="sort_array(collect_set(struct(turn, role, text)))"))
+    system = quoted(template.system)
+    weighed = turns.select("conversation", "turn", *named(content=_HASH, weight=_WEIGHT))
+    sizes = weighed.groupBy("conversation").agg(*named(size="sum(weight)"))
+    long = materialize(sizes.where(f"size > {turns_per_part}").drop("size"), "long-conversations")
+    if long.isEmpty():
+        dialogues = _gathered(turns.selectExpr("*", "0L AS part"))
+        context = "slice(turns, 1, 0)"
+    else:
+        turns = _with_parts(turns, weighed, long, turns_per_part)
+        parts = _gathered(join_to_one(turns, long, ["conversation"], "semi"))
+        dialogues = _gathered(turns).join(_contexts(parts, system, context_turns), _PART, "left")
+        answered = "IF(exists(recent, t -> t.role != speaker), recent, array())"
+        context = f"concat(nvl(opening, array()), {answered})"
+    participants = f"array_except(turns.role, array({system}))"
+    views = dialogues.selectExpr("*", f"explode_outer({participants}) AS speaker").select(
+        *_PART, "speaker", *named(turns=f"concat({context}, turns)", repeated=f"size({context})")
     )
-    participants = f"array_except(turns.role, array({quoted(template.system)}))"
-    views = dialogues.selectExpr("*", f"explode_outer({participants}) AS speaker")
     return _render(views, template)
 
 
-def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _gathered(turns: DataFrame) -> DataFrame:
+    in_order = "sort_array(collect_set(struct(turn, role, text)))"
+    return turns.groupBy(*_PART).agg(*named(turns=in_order))
+
+
+def _contexts(parts: DataFrame, system: str, context_turns: int) -> DataFrame:
+    """For each part but the first, the `opening` system messages and the `recent` turns."""
+
+    def run_of(role: str, roles: str) -> str:
+        alike = f"array_append(transform({roles}, r -> r = {role}), false)"
+        return f"(int(array_position({alike}, false)) - 1)"
+
+    first = parts.groupBy("conversation").agg(*named(first_part="min(part)"))
+    opens = f"IF(part = first_part, {run_of(system, 'turns.role')}, 0)"
+    closes = run_of("element_at(turns, -1).role", "reverse(turns.role)")
+    kept = f"least(greatest({context_turns}, {closes} + 1), size(turns) - opens)"
+    edges = with_computed(join_to_one(parts, first, ["conversation"]), opens=opens)
+    edges = with_computed(edges, kept=kept).selectExpr(
+        *_PART,
+        "slice(turns, 1, opens) AS opening",
+        "slice(turns, size(turns) - kept + 1, kept) AS recent",
+    )
+    edges = materialize(edges, "part-edges")
+    groups = OrderedGroups.measure(edges, ["conversation"], ["part"])
+    order = groups.with_running(edges.select(*_PART), next_part=Running("min", "part", after=True))
+    recent = edges.join(order.dropna(subset="next_part"), _PART)
+    recent = recent.selectExpr("conversation", "next_part AS part", "recent")
+    openings = edges.where("size(opening) > 0").select("conversation", "opening")
+    return join_to_one(recent, openings, ["conversation"], "left")
+
+
+def _with_parts(
+    turns: DataFrame, weighed: DataFrame, long: DataFrame, turns_per_part: int
+) -> DataFrame:
     """Add `part`. Only long conversations are numbered, and only from sums per turn number."""
-    weighed = turns.select("conversation", "turn", *named(content=_HASH, weight=_WEIGHT))
-    sizes = weighed.groupBy("conversation").agg(*named(size="sum(weight)"))
-    long = materialize(sizes.where(f"size > {turns_per_part}").drop("size"), "long-conversations")
-    if long.isEmpty():
-        return turns.selectExpr("*", "0L AS part")
     key = ["conversation", "turn"]
     numbers = join_to_one(weighed, long, ["conversation"], "semi").distinct().groupBy(*key)
     room = named(tied="sum(weight)", starts="sum(weight) - min(weight) + 1")
@@ -118,7 +165,8 @@ def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
     views = with_computed(views, ends=running_sum("transform(blocks, b -> length(b))"))
 
     span = struct_of(start=f"ends[i] - 1 - length(m.content || {end})", end="ends[i] - 1")
-    spans = f"transform(messages, (m, i) -> IF(m.role = 'assistant', {span}, NULL))"
+    trained = "m.role = 'assistant' AND i >= repeated"
+    spans = f"transform(messages, (m, i) -> IF({trained}, {span}, NULL))"
     return views.selectExpr(
         "conversation.conv_id",
         "part",

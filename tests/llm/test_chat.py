@@ -78,6 +78,25 @@ def test_a_few_very_long_turns_are_parted_by_their_size_and_stay_whole(spark):
     assert parts == [texts[start : start + 5] for start in range(0, 18, 5)]
 
 
+def test_later_parts_repeat_the_system_message_and_what_they_answer_untrained(spark):
+    # The long text leaves a gap in the part numbers.
+    texts = ["Be brief.", *map(str, range(1, 23)), "long " * 100_000, "24", "25"]
+    roles = {None: ["system", *"ab" * 12, "a"], 1: ["system", "a", *"b" * 12]}
+    turns = [(c, n, role, texts[n]) for c in roles for n, role in enumerate(roles[c])]
+    views = rows_of(rotate_perspectives(frame(spark, turns, TURNS), turns_per_part=12))
+    views = {(v["conv_id"], v["part"]): v for v in views if v["speaker"] == "b"}
+    assert {key: [m["content"] for m in view["messages"]] for key, view in views.items()} == {
+        (None, 0): texts[:12],
+        (None, 1): texts[:1] + texts[4:24],
+        (None, 4): texts[:1] + texts[16:],
+        (1, 0): texts[:12],
+        (1, 1): texts[:14],
+    }
+    own = [text for part in (0, 1, 4) for text in trained(views[None, part])]
+    assert own == [text + END for text in texts[2::2]]
+    assert trained(views[1, 1]) == [f"12{END}", f"13{END}"]
+
+
 def test_the_query_equals_a_plain_renderer(spark, generated):
     def header(role, speaker):
         return {speaker: "assistant", "system": "system"}.get(role, f"user name={role}")
