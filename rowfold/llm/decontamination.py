@@ -9,9 +9,9 @@ The corpus is scanned once and not shuffled. Its seeds first meet a Bloom filter
 seeds, whose size is fixed, and only those that pass reach the join. There is no Python.
 
 Items often share a phrase, such as an instruction, that many documents hold too. Hits on such a
-crowded seed are not paired with all those items. Instead the words around the seed are hashed once
-for each way in which they could agree, which leads straight to the class of items that verify a hit
-in that way. A hit names its classes and their first item, and `item_classes` lists all their items.
+crowded seed are not compared with all those items. Instead the words around the seed are hashed
+once for each way in which they could agree, which leads straight to the items that verify a hit in
+that way. Both routes give the same rows: every item that a document overlaps, with its own span.
 """
 
 from collections.abc import Sequence
@@ -32,6 +32,7 @@ from rowfold.workspace import materialize
 _TOKEN = quoted(r"[\p{L}\p{M}\p{N}]+")
 
 _ALL_CLASSES = "sort_array(array_distinct(flatten(collect_set(class_ids))))"
+_SEVERAL_ITEMS = "min(xxhash64(item_id)) < max(xxhash64(item_id))"
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,8 @@ class SpacedSeeds:
         substitutions: ...of which at most this many differ or lie beyond the end of a text.
         masks: Of equal length, each with 1 at both ends; 0 marks an ignored position.
         filter_cells: The most rows, of 16 bytes each, that the broadcast Bloom filter can have.
-        crowd: A seed is crowded if more places in the benchmark than this have it.
+        crowd: A seed is crowded if several items have it, or more places than this in one item.
+            This decides how its hits are verified, and has no effect on the result.
     """
 
     window: int = 13
@@ -102,18 +104,14 @@ def find_overlaps(
     """The verified overlaps of `docs` (`doc_id`, `text`) with `benchmark` (`item_id`, `text`).
 
     There is one row for each alignment of an item in a document: `doc_id`, `item_id`, and the words
-    `start` to `end` of the document (from 0, the end exclusive) that its hits stretch over. A hit
-    on a crowded seed is listed under the first item, by id, that verifies it. The row's `class_ids`
-    stand for all items that verify such hits of it, and `item_classes` resolves them.
+    `start` to `end` of the document (from 0, the end exclusive) that its hits stretch over. Where
+    other items hold the same words, `class_ids` names those sets of items; see `item_classes`.
 
     An item too short for an overlap must occur whole. A text with fewer words than a mask, such as
     a null or empty one, overlaps nothing, and neither does an empty table. Repeated rows count
     once, and a null id is reported like any other.
     """
-    tests = _benchmark_seeds(benchmark, seeds)
-    hits = _maybe_in(_seeded(docs.select("doc_id", "text"), seeds), tests, seeds.filter_cells)
-    hits = hits.selectExpr("doc_id", "seed", "place", f"{_around(seeds)} AS ours")
-    verified = _with_items(hits, tests, seeds)
+    verified = _with_items(docs, benchmark, seeds)
     alignments = verified.groupBy("doc_id", "item_id", F.expr("place - item_place"))
     spans = alignments.agg(
         *named(start="min(place)", end=f"max(place) + {seeds.span}", class_ids=_ALL_CLASSES)
@@ -124,13 +122,13 @@ def find_overlaps(
 def item_classes(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Each `class_id` with each `item_id` in it. A document overlaps all items of its classes.
 
-    A class's id is a digest of its items' ids, so it is the same in every run. The table is empty
-    if no seed is crowded.
+    A class is two or more items that share the words of an overlap, such as an instruction. Its id
+    is a digest of their ids, so it is the same in every run.
     """
     tests = _benchmark_seeds(benchmark, seeds)
     offers = _offers(join_to_one(tests, _crowded(tests, seeds), ["seed"], "semi"), seeds)
-    one_key = _classes(offers).groupBy("class_id").agg(*named(key="min(key)"))
-    return join_to_one(offers, one_key, ["key"]).select("class_id", "item_id")
+    members = _members(offers, _groups(offers).where("class_id IS NOT NULL"))
+    return members.select("class_id", "item_id").distinct()
 
 
 def flag_contaminated(
@@ -138,7 +136,7 @@ def flag_contaminated(
 ) -> DataFrame:
     """For each row its `doc_id`, whether it is `contaminated`, and the `overlaps` that say so.
 
-    The row overlaps the items named there and all that `item_classes` lists for its `class_ids`.
+    These name every item that it overlaps; `class_ids` tells which of them share the words.
     Rows that share an id, or have none, share one verdict. See `find_overlaps` for other odd rows.
     """
     found = find_overlaps(docs, benchmark, seeds).groupBy(*named(doc="struct(doc_id)"))
@@ -158,7 +156,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows, with all their columns, whose own text overlaps no item, whatever their id."""
-    leaking = find_overlaps(identified(docs), benchmark, seeds).select("doc_id").distinct()
+    verified = _with_items(identified(docs), benchmark, seeds, name_items=False)
+    leaking = verified.select("doc_id").distinct()
     return with_verdicts(docs, materialize(leaking, "contaminated"), "anti").select("doc.*")
 
 
@@ -176,7 +175,8 @@ def _around(seeds: SpacedSeeds) -> str:
 
 
 def _crowded(tests: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    return tests.groupBy("seed").count().where(f"count > {seeds.crowd}")
+    crowded = named(crowded=f"{_SEVERAL_ITEMS} OR count(*) > {seeds.crowd}")
+    return tests.groupBy("seed").agg(*crowded).where("crowded")
 
 
 def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -204,8 +204,16 @@ def _maybe_in(seeded: DataFrame, tests: DataFrame, cells: int) -> DataFrame:
     return probes.join(F.broadcast(bloom), "cell").where(f"(({bits}) & ~set_bits) = 0")
 
 
-def _with_items(hits: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The hits with each `item_id` and `item_place` that they count for, at most `crowd` or one."""
+def _with_items(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, name_items: bool = True
+) -> DataFrame:
+    """The hits with each `item_id` and `item_place` that verifies them.
+
+    Without `name_items`, a verified hit on a crowded seed is one row that names no item.
+    """
+    tests = _benchmark_seeds(benchmark, seeds)
+    hits = _maybe_in(_seeded(docs.select("doc_id", "text"), seeds), tests, seeds.filter_cells)
+    hits = hits.selectExpr("doc_id", "seed", "place", f"{_around(seeds)} AS ours")
     crowded = _crowded(tests, seeds)
     if crowded.isEmpty():
         verified = _verified(hits.join(tests, "seed"), seeds)
@@ -213,17 +221,27 @@ def _with_items(hits: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> DataFr
     hits = materialize(hits, "seed-hits")
     rare = _verified(hits.join(join_to_one(tests, crowded, ["seed"], "anti"), "seed"), seeds)
     hits, tests = (join_to_one(side, crowded, ["seed"], "semi") for side in (hits, tests))
-    return stack([rare, _with_classes(hits, tests, seeds)])
+    return stack([rare, _with_classes(hits, tests, seeds, name_items)])
 
 
-def _with_classes(hits: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _with_classes(
+    hits: DataFrame, tests: DataFrame, seeds: SpacedSeeds, name_items: bool
+) -> DataFrame:
     """Verify hits by 64-bit digests of the words that must agree. Equal hits are looked up once."""
     hits = hits.select("*", *named(context="xxhash64(seed, transform(ours, w -> nvl(w, 0L)))"))
     distinct = hits.select("context", "seed", "ours").distinct()
     sought = _with_keys(distinct, "ours", seeds).select("context", "key")
-    found = join_to_one(sought, _classes(_offers(tests, seeds)), ["key"]).groupBy("context")
-    found = found.agg(*named(first="min(first)", class_ids="collect_set(class_id)"))
-    return join_to_one(hits, found, ["context"]).select("doc_id", "place", "first.*", "class_ids")
+    offers = materialize(_offers(tests, seeds), "benchmark-offers")
+    groups = materialize(_groups(offers), "benchmark-groups")
+    found = join_to_one(sought, groups, ["key"]).select("context", "places").distinct()
+    if not name_items:
+        return join_to_one(hits, found, ["context"], "semi").select("doc_id", "place")
+    items = (
+        found.join(_members(offers, groups), "places")
+        .groupBy("context", "item_id", "item_place")
+        .agg(*named(class_ids="collect_set(class_id)"))
+    )
+    return hits.select("doc_id", "place", "context").join(items, "context").drop("context")
 
 
 def _with_keys(rows: DataFrame, words: str, seeds: SpacedSeeds) -> DataFrame:
@@ -235,22 +253,30 @@ def _with_keys(rows: DataFrame, words: str, seeds: SpacedSeeds) -> DataFrame:
 
 
 def _offers(tests: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each `key` by which an `item_id` verifies a hit, with the first `item_place` that has it."""
+    """Each `key` by which an `item_id` verifies a hit, with each `item_place` that has it."""
     around = range(seeds.window + seeds.margin)
     beyond_ends = " + ".join(f"nvl2(theirs[{i}], 0L, {1 << i}L)" for i in around)
     return (
         _with_keys(tests, "theirs", seeds)
         .where(f"bit_count(way) = needed AND (way & ({beyond_ends})) = 0")
-        .groupBy("key", "item_id")
-        .agg(*named(item_place="min(item_place)"))
+        .select("key", "item_id", "item_place")
+        .distinct()
     )
 
 
-def _classes(offers: DataFrame) -> DataFrame:
-    """For each `key` the `first` offer, and a `class_id` that keys with the same items share."""
-    return offers.groupBy("key").agg(
-        *named(first="min(struct(item_id, item_place))", class_id="bit_xor(xxhash64(item_id))")
+def _groups(offers: DataFrame) -> DataFrame:
+    """For each `key` a digest of the `places` that offer it, and their `class_id`, if any."""
+    digests = named(
+        places="bit_xor(xxhash64(item_id, item_place))",
+        class_id=f"IF({_SEVERAL_ITEMS}, bit_xor(DISTINCT xxhash64(item_id)), NULL)",
     )
+    return offers.groupBy("key").agg(*digests)
+
+
+def _members(offers: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each `item_id` and `item_place` behind each digest of `places`, however many keys have it."""
+    one_key = groups.groupBy("places", "class_id").agg(*named(key="min(key)"))
+    return join_to_one(offers, one_key, ["key"]).drop("key")
 
 
 def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:

@@ -110,7 +110,7 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and where.
 
-    `decontamination.item_classes` lists the further items that its `class_ids` stand for.
+    `overlaps` names every item; `decontamination.item_classes` resolves the `class_ids`.
     """
     [benchmark] = read_tables(spark, folder, "benchmark")
     return flag_contaminated(read_table(spark, folder, "documents"), benchmark)

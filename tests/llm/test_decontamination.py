@@ -70,11 +70,30 @@ def test_a_phrase_that_all_items_share_is_not_paired_with_each_of_them(spark):
     items = [phrase + [f"item{i}word{w}" for w in range(15)] for i in range(300)]
     docs = [prose(d, 5) + ["so", *phrase[: 10 + d % 3], "ends", "this"] for d in range(1, 600)]
     found = overlaps_of(spark, [items[77], *docs], items)
-    assert {(row["doc_id"], row["item_id"]) for row in found} == {(0, 0), (0, 77)} | {
-        (d, 0) for d in range(1, 600) if d % 3
+    assert {(row["doc_id"], row["item_id"]) for row in found} == {
+        (d, i) for d in range(600) if d % 3 or d == 0 for i in range(300)
     }
 
 
+def test_whole_rows_are_the_same_however_many_places_share_a_seed(spark):
+    def rows(**settings):
+        return sorted(tuple(row.values()) for row in overlaps_of(spark, docs, items, **settings))
+
+    few, many, refrain = prose(1, 12), prose(2, 12), prose(3, 12)
+    items = [few + ["a"], ["b"] + few, refrain * 2, *(many + [f"item{i}"] for i in range(257))]
+    docs = [["so", *phrase] for phrase in (few, refrain, many)]
+    found = rows()
+    assert [row[:4] for row in found] == [
+        (d, i, 1, 13) for d, ids in enumerate([(0, 1), (2, 2), range(3, 260)]) for i in ids
+    ]
+    assert [len(row[4]) for row in found] == [1, 1, 0, 0] + [1] * 257
+    assert rows(crowd=0) == rows(crowd=1000) == found
+
+    benchmark = frame(spark, enumerate(map(text_of, items)), ITEMS)
+    kept = drop_contaminated(documents(spark, map(text_of, [*docs, many[:10]])), benchmark)
+    assert [row["doc_id"] for row in rows_of(kept)] == [3]
+
+
 def test_classes_give_back_every_item_that_shares_a_crowded_phrase(spark):
     phrase, question = prose(0, 12), prose(1, 9)
     items = [phrase + [f"kind{i % 2}", f"item{i}"] for i in range(300)] + [question] * 260
