@@ -157,3 +157,19 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, setting
     totals = joined.groupBy("key").sum("v", "count").where("`sum(count)` > 1")
     assert [row[2] for row in totals.collect()] == [90_000**2]
     assert "skew=true" in plan_of(totals)
+
+
+def test_the_records_of_an_extract_are_dealt_out_by_key(spark, tmp_path, plan_of, monkeypatch):
+    plans = {}
+
+    def explained(rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("rowfold.plans.extract_comparison.materialize", explained)
+    stored = document(1, [embedded(11, 1)], "10.00")
+    lines, manifest = extract(1, [as_summary(stored)], [as_json_document(stored)])
+    folder = write_folder(tmp_path, extract_lines=lines, extract_manifests=[manifest])
+    reconcile_extracts(*read_tables(spark, folder, "extract_lines", "extract_manifests"))
+    shuffles = re.findall("Exchange .*", plans["compared-keys"])
+    assert shuffles and all("record_key" in shuffle for shuffle in shuffles)
