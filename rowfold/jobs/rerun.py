@@ -63,6 +63,7 @@ def rehearse_reruns(
         check("unchanged_second_run")
 
         order_edits, item_edits = edits.update_rows(source, requests, f"{verdicts}/update")
+        _compact(source, source.orders, source.items)
         load()
         check("controlled_replacement")
 
@@ -72,8 +73,10 @@ def rehearse_reruns(
                 lambda: _undo(source.orders, order_edits, orders),
                 lambda: _undo(source.items, item_edits, items),
             )
+        _compact(source, source.orders, source.items)
         load()
         deleted = edits.soft_delete(source, requests, f"{verdicts}/soft_delete")
+        _compact(source, source.orders)
         load()
         check("stale_target_detection")
 
@@ -84,6 +87,7 @@ def rehearse_reruns(
         check("targeted_stale_resolution")
 
         _undo(source.orders, deleted, orders)
+        _compact(source, source.orders)
         load()
         check("reset")
 
@@ -101,6 +105,12 @@ def _undo(table: FolderTable, edited: DataFrame, original: DataFrame) -> None:
     table.upsert(with_keys_in(original, edited, table.key))
 
 
+def _compact(source: SourceCopy, *tables: FolderTable) -> None:
+    """Merge edits into the tables once; a load and its check would do so in each of their scans."""
+    with source.folder.publishing():
+        side_by_side(source.spark, *(table.compact for table in tables))
+
+
 def _summary(
     phase: str, report: Report, fingerprint: Fingerprint, baseline: Fingerprint
 ) -> dict[str, Any]:

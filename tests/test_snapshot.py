@@ -10,7 +10,7 @@ import pytest
 
 from rowfold import schemas
 from rowfold.errors import GuardError, JobStopped, SourceRuleError
-from rowfold.jobs import incremental, repair, stale
+from rowfold.jobs import incremental, repair, rerun, stale
 from rowfold.jobs.phases import PhaseLog
 from rowfold.jobs.snapshot import Snapshot
 from rowfold.queries import loads
@@ -19,7 +19,7 @@ from rowfold.sources.collection import folder_collection
 from rowfold.sources.files import Journal
 from rowfold.sources.folder import FolderTable
 from tests.results import by_key, rows_of
-from tests.rows import at, delivered, document, frame, item, order, write_folder
+from tests.rows import at, delivered, document, frame, item, order, request, write_folder
 
 KEYS = range(1, 9)
 ORDERS = [*(order(key, updated_at=at(days=key)) for key in KEYS), order(9, is_deleted=True)]
@@ -195,3 +195,19 @@ def test_nothing_is_deleted_unless_the_count_is_as_expected(spark, job):
     with pytest.raises(GuardError, match="expected to delete 2 documents but found 1"):
         stale.delete_exactly(job.target, spark.sql("VALUES (9L), (10L) AS t(_id)"), expected=2)
     assert not job.target.exists()
+
+
+def test_the_rerun_proof_merges_edits_once_and_not_in_every_scan(spark, tmp_path, monkeypatch):
+    folders_read, verify = [], rerun.verify
+
+    def watched(orders, items, *others):
+        for table in (orders, items):
+            folders_read.append(len({Path(file).parent for file in table.inputFiles()}))
+        return verify(orders, items, *others)
+
+    monkeypatch.setattr(rerun, "verify", watched)
+    requests = [request(1, "update", 1, 10, "shipped", 3), request(2, "soft_delete", 2)]
+    tables = {"source_orders": ORDERS, "source_order_items": ITEMS, "edit_requests": requests}
+    phases = rows_of(loads.verify_rerun(spark, write_folder(tmp_path, **tables)))
+    assert rerun.failed_phases(phases) == []
+    assert folders_read == [1] * 12
