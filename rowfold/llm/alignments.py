@@ -29,7 +29,13 @@ from rowfold.workspace import materialize
 # A source is compared in blocks of this many passage starts.
 BLOCK = 128
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPAN = ["doc_id", "first", "last"]
+
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join needs no sorting where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @dataclass(frozen=True)
@@ -63,25 +69,22 @@ def find_repeats(docs: DataFrame, search: PassageSearch) -> tuple[DataFrame, Dat
     the passages that start at the words `first` to `last`. Along a link, the document's word i
     stands against the word i + `shift` of `source_id`.
     """
-    windows = compact_windows(docs, search.shingle_words, search.width, search.hashes)
-    repeated = windows.groupBy("min_hash").count().where("count > 1")
-    shared = join_to_one(windows, repeated, ["min_hash"], "semi")
-    shared = settle(shared.withColumnRenamed("content", "key"), "shared-windows")
+    shared = _shared_windows(docs, search).withColumnRenamed("content", "key")
+    shared = settle(shared, "shared-windows")
 
     # Each passage lies in one window per hash function, so one function covers all exact repeats.
     is_copy = "(source_id < doc_id) IS TRUE"
     by_content = _with_earliest(shared, "left").where(f"hash_no = 0 OR NOT {is_copy}")
-    by_content = settle(by_content.drop("key", "shift"), "window-copies")
+    by_content = settle(by_content.drop("key"), "window-copies")
     distinct = by_content.where(f"NOT {is_copy}")
 
     keys = """array(xxhash64(min_hash, 1, before), xxhash64(min_hash, 2, after),
         IF(tied, xxhash64(min_hash, 3), NULL))"""
-    halves = distinct.where("hash_no = 0").selectExpr(
-        "doc_id", "pivot", "first", "last", f"explode({keys}) AS key"
-    )
-    halves = settle(_with_earliest(halves.where("key IS NOT NULL")), "window-halves")
-    opened = settle(_passages_in(halves, docs, search), "opened-windows")
-    copies = stack([by_content, _with_earliest(opened)]).where(is_copy)
+    halves = distinct.where("hash_no = 0").selectExpr(*_SPAN, f"explode({keys}) AS key")
+    halves = settle(_with_earliest(halves.where("key IS NOT NULL")).select(*_SPAN), "window-halves")
+    opened = _with_earliest(settle(_passages_in(halves, docs, search), "opened-windows"))
+    copies = stack([by_content, opened.selectExpr("*", "first AS last")]).where(is_copy)
+    exact = settle(_joined_up(copies, search), "exact-repeats")
 
     overlaps = settle(_overlaps(distinct, search), "window-overlaps")
     groups = overlaps.groupBy("key").agg(
@@ -89,12 +92,11 @@ def find_repeats(docs: DataFrame, search: PassageSearch) -> tuple[DataFrame, Dat
     )
     grouped = join_to_one(overlaps, groups.where("earliest.doc_id < latest"), ["key"])
     grouped = settle(grouped.drop("key", "latest"), "window-groups")
-    shifts = "array_distinct(zip_with(earliest.pivots, pivots, (theirs, ours) -> theirs - ours))"
+    shifts = ", ".join(f"earliest.pivots[{n}] - pivots[{n}]" for n in range(search.votes))
     links = grouped.where("earliest.doc_id < doc_id").selectExpr(
-        "doc_id", "first", "last", "earliest.doc_id AS source_id", f"explode({shifts}) AS shift"
+        *_SPAN, "earliest.doc_id AS source_id", f"explode(array_distinct(array({shifts}))) AS shift"
     )
-    contested = grouped.where("members > 2").select("doc_id", "first", "last")
-    return _joined_up(copies, search), links, contested
+    return exact, links, grouped.where("members > 2").select(*_SPAN)
 
 
 def in_blocks(links: DataFrame) -> DataFrame:
@@ -111,25 +113,38 @@ def in_blocks(links: DataFrame) -> DataFrame:
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result, and have Spark free its shuffles, as large as the corpus, at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows, purpose)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
-def _with_earliest(windows: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each `key` that several documents hold to the earliest, as `source_id` and `shift`."""
-    groups = windows.groupBy("key").agg(
-        *named(earliest="min(struct(doc_id, pivot))", latest="max(doc_id)")
-    )
-    sources = groups.where("earliest.doc_id < latest").drop("latest")
-    return join_to_one(windows, sources, ["key"], how).select(
-        *windows.columns, *named(source_id="earliest.doc_id", shift="earliest.pivot - pivot")
+def _shared_windows(docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The windows whose min-hash another one has too, from one pass over the texts.
+
+    Only one window of each chunk goes to meet the others of its min-hash, so a frequent one fills
+    no task. Sorting the texts makes a task that is run again form the same chunks.
+    """
+    in_order = docs.sortWithinPartitions("doc_id")
+    return (
+        compact_windows(in_order, search.shingle_words, search.width, search.hashes)
+        .selectExpr("*", "IF(leads, min_hash, xxhash64(min_hash, doc_id, pivot)) AS meeting")
+        .selectExpr("*", "count(*) OVER (PARTITION BY meeting) AS met")
+        .where("recurs OR met > 1")
+        .drop("recurs", "leads", "meeting", "met")
     )
 
 
+def _with_earliest(windows: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each `key` that several documents hold to the earliest, as `source_id`."""
+    groups = windows.groupBy("key").agg(*named(source_id="min(doc_id)", latest="max(doc_id)"))
+    return join_to_one(windows, groups.where("source_id < latest").drop("latest"), ["key"], how)
+
+
 def _overlaps(windows: DataFrame, search: PassageSearch) -> DataFrame:
     """Where windows of `votes` hash functions overlap, with a digest of their min-hashes as `key`.
 
@@ -145,24 +160,30 @@ def _overlaps(windows: DataFrame, search: PassageSearch) -> DataFrame:
         for column in ("min_hash", "pivot", "last")
     )
     running = " + ".join(f"IF(last_{n} >= first, {1 << n}L, 0L)" for n in numbers)
-    choices = (f"{sum(1 << n for n in choice)}L" for choice in combinations(numbers, search.votes))
+    choices = {sum(1 << n for n in some): some for some in combinations(numbers, search.votes)}
+    every_choice = f"CAST(array({', '.join(map(str, choices))}) AS ARRAY<BIGINT>)"
+
+    def chosen(column: str) -> list[str]:
+        def of_voter(voter: int) -> str:
+            cases = (f"WHEN {bits} THEN {column}_{some[voter]}" for bits, some in choices.items())
+            return f"CASE voters {' '.join(cases)} END" if choices else f"{column}_0"
 
-    def chosen(column: str) -> str:
-        return ", ".join(f"IF(bit_get(voters, {n}) = 1, {column}_{n}, NULL)" for n in numbers)
+        return list(map(of_voter, range(search.votes)))
 
-    pivots, lasts = (f"array({chosen(column)})" for column in ("pivot", "last"))
+    pivots, lasts = (f"array({', '.join(chosen(column))})" for column in ("pivot", "last"))
     return (
         windows.selectExpr("doc_id", "hash_no", "first", *latest)
         .selectExpr("*", f"{running} AS running")
         .where(f"bit_count(running) >= {search.votes}")
-        .selectExpr("*", f"explode(CAST(array({', '.join(choices)}) AS ARRAY<BIGINT>)) AS voters")
+        .selectExpr("*", f"explode({every_choice}) AS voters")
         .where("(voters & running) = voters AND bit_get(voters, hash_no) = 1")
+        .selectExpr("*", f"{pivots} AS pivots")
         .selectExpr(
             "doc_id",
-            f"xxhash64({chosen('min_hash')}) AS key",
-            f"array_compact({pivots}) AS pivots",
-            f"least(first, greatest(array_max({pivots}) - {search.width - 1}, 0)) AS first",
-            f"greatest(array_min({lasts}), array_min({pivots})) AS last",
+            f"xxhash64({', '.join(chosen('min_hash'))}) AS key",
+            "pivots",
+            f"least(first, greatest(array_max(pivots) - {search.width - 1}, 0)) AS first",
+            f"greatest(array_min({lasts}), array_min(pivots)) AS last",
         )
     )
 
@@ -186,7 +207,7 @@ def _joined_up(copies: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _passages_in(windows: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each passage of the windows as a window of its own, with a digest of its words as `key`."""
+    """Each passage of the windows by its `first` word, with a digest of its words as `key`."""
 
     def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -197,9 +218,8 @@ def _passages_in(windows: DataFrame, docs: DataFrame, search: PassageSearch) ->
             at = np.cumsum([0, *map(len, texts)])[text] + starts
             keys = digest_ranges(rehash(np.concatenate(texts), 0), at, at + search.width)
             columns = [chunk["doc_id"].take(text), starts.astype(np.int32), keys]
-            yield pa.record_batch(columns, ["doc_id", "pivot", "key"])
+            yield pa.record_batch(columns, ["doc_id", "first", "key"])
 
     spans = windows.groupBy("doc_id").agg(*named(spans="collect_set(struct(first, last + 1))"))
     texts = join_to_one(docs, spans, ["doc_id"]).selectExpr("doc_id", TEXT_BYTES, "spans")
-    opened = texts.mapInArrow(passages, f"doc_id {id_type(docs)}, pivot int, key bigint")
-    return opened.selectExpr("*", "pivot AS first", "pivot AS last")
+    return texts.mapInArrow(passages, f"doc_id {id_type(docs)}, first int, key bigint")

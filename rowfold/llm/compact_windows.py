@@ -71,6 +71,9 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
 
     A window is `tied` if some passage of it holds that shingle twice. Neighbouring windows in which
     all passages do are joined, or a repetitive text would have a window for each of its words.
+
+    Texts are worked on in chunks. A window's min-hash `recurs` if another window of its chunk has
+    it too, and one window of the chunk `leads` for each min-hash.
     """
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +88,8 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
 
     schema = (
         f"doc_id {id_type(docs)}, min_hash bigint, pivot int, first int, last int,"
-        " before int, after int, content bigint, tied boolean, hash_no int"
+        " before int, after int, content bigint, tied boolean, recurs boolean, leads boolean,"
+        " hash_no int"
     )
     return docs.selectExpr("doc_id", TEXT_BYTES).mapInArrow(windows, schema)
 
@@ -114,9 +118,12 @@ def _window_columns(
         "before": before >> 32,
         "after": after >> 32,
     }
+    _, leader, kind, count = np.unique_all(hashes[root])
     return text, {
         "min_hash": hashes[root].view(np.int64),
         **{name: values.astype(np.int32) for name, values in small.items()},
         "content": content,
         "tied": tie < last + width,
+        "recurs": count[kind] > 1,
+        "leads": leader[kind] == np.arange(len(root)),
     }

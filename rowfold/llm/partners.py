@@ -9,7 +9,8 @@ it has a partner or has met all holders, so near copies are not all paired and n
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count, islice
+from functools import cache
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from rowfold.functions.sql import named
 from rowfold.llm.alignments import BLOCK, PassageSearch, settle
 from rowfold.llm.compact_windows import shingle_tokens
 from rowfold.llm.hashing import TEXT_BYTES, id_type, in_chunks, true_runs
+from rowfold.operators.frames import with_computed
 from rowfold.operators.keyed import join_to_one
 
 # Each turn brings about this many times as many holders of a shingle as the one before.
@@ -28,6 +30,9 @@ _GROWTH = 32
 
 _PIECE = ["doc_id", "start"]
 
+# The passages of a piece that still seek a partner, as the bits of these columns.
+_OPEN = [f"open_{number}" for number in range(BLOCK // 64)]
+
 
 def find_partners(
     stretches: DataFrame, docs: DataFrame, search: PassageSearch
@@ -48,20 +53,32 @@ def find_partners(
     probes = probes.where("leader < doc_id").selectExpr(
         *_PIECE, *kind, "leader", "members", "filter(open, (p, i) -> size <= most[i]) AS open"
     )
+    packed = {c: f"aggregate(open, 0L, (bits, p) -> bits | {bit})" for c, bit in _bits("p").items()}
+    probes = with_computed(probes, **packed).drop("open")
     holders = holders.selectExpr(*kind, "doc_id AS source_id", "start AS source_start")
+    linked = {f"done_{c}": f"bit_or({bit})" for c, bit in _bits("first - start").items()}
+    still_open = {c: f"{c} & ~nvl(done_{c}, 0L)" for c in _OPEN}
     for turn in count():
-        probes = settle(probes.where("size(open) > 0"), "open-passages")
+        probes = settle(probes.where(f"({' | '.join(_OPEN)}) != 0"), "open-passages")
         if probes.isEmpty():
             return
         links = settle(_compare(_pairs(probes, holders, turn), pieces, search), "partners")
         yield links.drop("start")
-        done = links.groupBy(*_PIECE).agg(*named(done="collect_list(first - start)"))
+        done = links.groupBy(*_PIECE).agg(*named(**linked))
         waiting = probes.where(f"members > {_GROWTH**turn}")
-        probes = join_to_one(waiting, done, _PIECE, "left").selectExpr(
-            *_PIECE, *kind, "leader", "members", "array_except(open, nvl(done, array())) AS open"
+        probes = join_to_one(waiting, done, _PIECE, "left").select(
+            *_PIECE, *kind, "leader", "members", *named(**still_open)
         )
 
 
+def _bits(passage: str) -> dict[str, str]:
+    """For each column of `_OPEN`, the bit that stands for a passage of a piece, or 0."""
+    return {
+        column: f"IF(shiftright({passage}, 6) = {number}, shiftleft(1L, ({passage}) & 63), 0L)"
+        for number, column in enumerate(_OPEN)
+    }
+
+
 def _pieces(stretches: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
     """The `tokens` of each run of up to `BLOCK` passages of the stretches, from word `start` on."""
 
@@ -110,13 +127,17 @@ def _probes(pieces: DataFrame, known: DataFrame, search: PassageSearch) -> DataF
             holders[np.searchsorted(shingles, seen)] = counts
             order = np.argsort(holders, kind="stable")
             shingles, holders, held = shingles[order], holders[order], held[:, order]
-            lacking = held.cumsum(1) - 1
-            common = held.sum(1, keepdims=True) - lacking
+            ranks = held.cumsum(1, np.int32)
+            rare = held & (holders > 0) & (ranks <= int(search.width * (1 - search.similarity)) + 2)
+            number, starts = np.nonzero(rare.T)
+            lacking = ranks[starts, number] - 1
+            common = ranks[starts, -1] - lacking
             most = (common / search.similarity + 1e-9 - lacking).astype(np.int32)
-            probing = held & (holders > 0) & (most >= common)
-            for i in np.flatnonzero(probing.any(0)):
-                starts = np.flatnonzero(probing[:, i]).astype(np.int32)
-                yield piece["doc_id"], piece["start"], int(shingles[i]), starts, most[starts, i]
+            number, starts, most = np.array([number, starts, most], np.int32)[:, most >= common]
+            edges = np.flatnonzero(np.diff(number, prepend=-1, append=-1)).tolist()
+            for low, high in pairwise(edges):
+                shingle = int(shingles[number[low]])
+                yield piece["doc_id"], piece["start"], shingle, starts[low:high], most[low:high]
 
     counts = known.groupBy(*_PIECE).agg(
         *named(known="collect_list(struct(shingle, holders))", smallest="min(size)")
@@ -138,7 +159,7 @@ def _pairs(probes: DataFrame, holders: DataFrame, turn: int) -> DataFrame:
         probes.join(due.select(*holders.columns), kind)
         .where("source_id < doc_id")
         .groupBy(*_PIECE, "source_id", "source_start")
-        .agg(*named(open="array_distinct(flatten(collect_list(open)))"))
+        .agg(*named(**{column: f"bit_or({column})" for column in _OPEN}))
     )
 
 
@@ -146,15 +167,22 @@ def _compare(pairs: DataFrame, pieces: DataFrame, search: PassageSearch) -> Data
     """Link each open passage to the most similar one of the first piece that has a similar one."""
 
     def similar(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for pair in batch.to_pylist():
+        masks = np.column_stack([batch[column].to_numpy() for column in _OPEN]).astype("<i8")
+        for pair, mask in zip(batch.drop_columns(_OPEN).to_pylist(), masks.view(np.uint8)):
             (own, ours), (other, theirs) = (
                 _sets(pair[side], search.width) for side in ("tokens", "source_tokens")
             )
-            starts = np.array(pair["open"])
-            ours = ours[starts]
-            _, here, there = np.intersect1d(own, other, assume_unique=True, return_indices=True)
-            common = ours[:, here].astype(np.float32) @ theirs[:, there].astype(np.float32).T
-            jaccard = common / (ours.sum(1, keepdims=True) + theirs.sum(1) - common)
+            there = np.minimum(np.searchsorted(other, own), len(other) - 1)
+            here = other[there] == own
+            starts = np.flatnonzero(np.unpackbits(mask, bitorder="little"))
+            sizes, ours = ours[starts].sum(1), ours[:, here][starts]
+            # No passage of the source shares more with ours than its whole piece does.
+            hopeful = ours.sum(1) / sizes >= search.similarity
+            if not hopeful.any():
+                continue
+            starts, sizes, ours = starts[hopeful], sizes[hopeful], ours[hopeful]
+            common = ours.astype(np.float32) @ theirs[:, there[here]].astype(np.float32).T
+            jaccard = common / (sizes[:, None] + theirs.sum(1, np.int32) - common)
             found = jaccard.max(1) >= search.similarity
             first = pair["start"] + starts[found]
             shift = pair["source_start"] + jaccard.argmax(1)[found] - first
@@ -174,11 +202,21 @@ def _compare(pairs: DataFrame, pieces: DataFrame, search: PassageSearch) -> Data
 
 def _sets(tokens: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A piece's distinct shingles in ascending order, and which of them each passage holds."""
-    shingles, numbers = np.unique(np.frombuffer(tokens, np.int64), return_inverse=True)
-    starts = np.arange(len(numbers) - width + 1)[:, None]
-    held = np.zeros((len(starts), len(shingles)), bool)
-    held[starts, numbers[starts + np.arange(width)]] = True
-    return shingles, held
+    shingles = np.frombuffer(tokens, np.int64)
+    order = shingles.argsort()
+    shingles, held = shingles[order], _covers(width)[order, : len(order) - width + 1]
+    if (new := shingles[1:] != shingles[:-1]).all():
+        return shingles, held.T
+    firsts = np.flatnonzero(np.append(True, new))
+    merged = np.bitwise_or.reduceat(np.packbits(held, axis=1), firsts)
+    return shingles[firsts], np.unpackbits(merged, axis=1, count=held.shape[1]).view(bool).T
+
+
+@cache
+def _covers(width: int) -> np.ndarray:
+    """For each place in a piece, which of its passages cover it."""
+    distance = np.arange(BLOCK + width - 1)[:, None] - np.arange(BLOCK)
+    return (distance >= 0) & (distance < width)
 
 
 def _map_rows(

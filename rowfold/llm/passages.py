@@ -14,6 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,11 +22,14 @@ from pyspark.sql.types import StructType
 from rowfold.functions.sql import named
 from rowfold.llm.alignments import BLOCK, PassageSearch, find_repeats, in_blocks, settle
 from rowfold.llm.compact_windows import shingle_tokens
-from rowfold.llm.hashing import id_type, in_chunks, true_runs, word_spans
+from rowfold.llm.hashing import id_type, in_chunks, spread_ranges, true_runs, word_spans
 from rowfold.llm.partners import find_partners
 from rowfold.operators.frames import stack
 from rowfold.operators.keyed import join_to_one
 
+# So many alignments are laid end to end and verified together.
+_ALIGNMENTS_AT_ONCE = 64
+
 
 def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut from `docs` (`doc_id`, `text`) what a document with a lower id holds too.
@@ -95,9 +99,8 @@ def _verify_and_cut(docs: DataFrame, search: PassageSearch) -> DataFrame:
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def cut(row: dict, tokens: np.ndarray) -> dict:
-        exact = (tuple(span.values()) for span in row["exact"] or ())
-        passages = _merged([*exact, *_verified_spans(tokens, row["candidates"] or [], search)])
+    def cut(row: dict, similar: list[tuple[int, int, Any]]) -> dict:
+        passages = _merged([*(tuple(span.values()) for span in row["exact"] or ()), *similar])
         return {
             "doc_id": row["doc_id"],
             "text": _without(row["text"], passages) if passages else row["text"],
@@ -106,9 +109,10 @@ def _verify_and_cut(docs: DataFrame, search: PassageSearch) -> DataFrame:
         }
 
     def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (chunk.to_pylist() for chunk in in_chunks(batches)):
-            tokens = _short_tokens((r["text"] if r["candidates"] else b"" for r in rows), search)
-            yield pa.RecordBatch.from_pylist(list(map(cut, rows, tokens)), arrow_schema)
+        for chunk in in_chunks(batches):
+            rows = chunk.select(["doc_id", "text", "exact"]).to_pylist()
+            similar = _verified_spans([row["text"] for row in rows], chunk["candidates"], search)
+            yield pa.RecordBatch.from_pylist(list(map(cut, rows, similar)), arrow_schema)
 
     return docs.withColumn("text", docs.text.cast("binary")).mapInArrow(cut_all, schema)
 
@@ -119,51 +123,74 @@ def _short_tokens(texts: Iterable[bytes], search: PassageSearch) -> list[np.ndar
 
 
 def _verified_spans(
-    tokens: np.ndarray, candidates: list[dict], search: PassageSearch
-) -> Iterator[tuple[int, int, Any]]:
-    """The words, and the source, of each run of passages that is similar along an alignment."""
-    for piece in candidates:
-        source = np.frombuffer(piece["tokens"], "<u4")
-        for shift in piece["shifts"]:
-            offset = piece["block"] * BLOCK - shift
-            start, end = max(offset, 0), min(offset + len(source), len(tokens))
-            if end - start >= search.width:
-                ours, theirs = tokens[start:end], source[start - offset : end - offset]
-                for first, last in _similar_runs(ours, theirs, search):
-                    yield start + first, start + last + search.shingle_words, piece["source_id"]
+    texts: list[bytes], candidates: pa.ListArray, search: PassageSearch
+) -> list[list[tuple[int, int, Any]]]:
+    """For each text, the words and the source of each similar run along one of its alignments."""
+    spans: list[list] = [[] for _ in texts]
+    counts = candidates.value_lengths().fill_null(0).to_numpy()
+    if not counts.any():
+        return spans
+    own = _short_tokens((text if count else b"" for text, count in zip(texts, counts)), search)
+    source_ids, blocks, shifts, pieces = candidates.flatten().flatten()
+    ours, theirs = np.concatenate(own), np.frombuffer(b"".join(pieces.to_pylist()), "<u4")
+    own_sizes, sizes = np.array(list(map(len, own))), pc.binary_length(pieces).to_numpy() // 4
+
+    piece = np.repeat(np.arange(len(pieces)), shifts.value_lengths())
+    text = np.repeat(np.arange(len(texts)), counts)[piece]
+    offset = blocks.to_numpy()[piece] * BLOCK - shifts.flatten().to_numpy()
+    start, end = np.maximum(offset, 0), np.minimum(offset + sizes[piece], own_sizes[text])
+    our_base = (np.cumsum(own_sizes) - own_sizes)[text]
+    their_base = (np.cumsum(sizes) - sizes)[piece] - offset
+
+    long_enough = np.flatnonzero(end - start >= search.width)
+    for done in range(0, len(long_enough), _ALIGNMENTS_AT_ONCE):
+        some = long_enough[done : done + _ALIGNMENTS_AT_ONCE]
+        word, owner = spread_ranges(start[some], end[some])
+        alignment = some[owner]
+        sides = ours[our_base[alignment] + word], theirs[their_base[alignment] + word]
+        for first, last in _similar_runs(*sides, alignment, search):
+            number = alignment[first]
+            words = int(word[first]), int(word[last]) + search.shingle_words
+            spans[text[number]].append((*words, source_ids[piece[number]].as_py()))
+    return spans
 
 
 def _similar_runs(
-    ours: np.ndarray, theirs: np.ndarray, search: PassageSearch
+    ours: np.ndarray, theirs: np.ndarray, alignment: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[int, int]]:
-    """The first and the last shared token of each run of similar passages."""
-    if np.array_equal(ours, theirs):
-        yield 0, len(ours) - 1
-        return
+    """The first and the last shared token of each run of similar passages within an `alignment`."""
     similar = sliding_jaccard(ours, theirs, search.width) >= search.similarity
-    for start, end in true_runs(similar):
-        stretch = slice(start, end + search.width - 1)
-        known = set(theirs[stretch].tolist())
-        shared = [i for i, token in enumerate(ours[stretch].tolist(), start) if token in known]
-        yield shared[0], shared[-1]
+    similar &= alignment[: len(similar)] == alignment[search.width - 1 :]
+    for first, end in true_runs(similar).tolist():
+        stretch = slice(first, end + search.width - 1)
+        tokens, known = ours[stretch].tolist(), set(theirs[stretch].tolist())
+        lead, tail = (
+            next(i for i, token in enumerate(side) if token in known)
+            for side in (tokens, reversed(tokens))
+        )
+        yield first + lead, stretch.stop - 1 - tail
 
 
 def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
     """For each start, the Jaccard similarity of the next `width` 32-bit tokens on both sides."""
     length = len(ours)
     places = np.arange(length, dtype=np.int64)
-
-    def distinct(*sides: np.ndarray) -> np.ndarray:
-        """A token counts in the passages that hold it but not its previous occurrence."""
-        entries = np.sort((np.array(sides, np.int64) << 31) | places, axis=None)
-        place = entries & (2**31 - 1)
-        gap = np.full(len(entries), width)
-        gap[1:] = np.minimum(entries[1:] - entries[:-1], width)
-        opens = np.bincount(np.maximum(place - gap + 1, 0), minlength=length + 1)
-        return np.cumsum(opens - np.bincount(place + 1))[: length - width + 1]
-
-    union = distinct(ours, theirs)
-    return (distinct(ours) + distinct(theirs) - union) / union
+    own, other = ((side.astype(np.int64) << 31) | places for side in (ours, theirs))
+
+    def repeats(entries: np.ndarray) -> np.ndarray:
+        """A token is a repeat in the passages that hold its previous occurrence too."""
+        entries = np.sort(entries)
+        near = np.flatnonzero(entries[1:] - entries[:-1] < width)
+        previous, place = entries[near] & (2**31 - 1), entries[near + 1] & (2**31 - 1)
+        opens = np.bincount(np.maximum(place - width + 1, 0), minlength=length + 1)
+        closes = np.bincount(previous + 1, minlength=length + 1)
+        return np.cumsum(opens - closes)[: length - width + 1]
+
+    unlike = ours != theirs
+    unlike_before = np.append(0, np.cumsum(unlike))
+    listed = width + unlike_before[width:] - unlike_before[:-width]
+    union = listed - repeats(np.append(own, other[unlike]))
+    return (2 * width - repeats(own) - repeats(other) - union) / union
 
 
 def _merged(spans: Iterable[tuple[int, int, Any]]) -> list[dict]:

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rowfold.llm import queries
+from rowfold.llm import alignments, queries
 from rowfold.llm.alignments import PassageSearch
 from rowfold.llm.compact_windows import cartesian_nodes, shingle_tokens
 from rowfold.llm.hashing import rehash
@@ -135,6 +135,21 @@ def test_nine_in_ten_passages_at_the_very_threshold_are_found(spark):
     assert min(found) >= 300 and len(found) >= 270
 
 
+def test_windows_are_computed_once_and_meet_across_tasks(spark, monkeypatch, capsys):
+    plans, write = {}, alignments.materialize
+
+    def explained(rows, purpose):
+        rows.explain()
+        plans[purpose] = capsys.readouterr().out
+        return write(rows, purpose)
+
+    monkeypatch.setattr(alignments, "materialize", explained)
+    texts = [text_of(prose(1, 60))] * 9 + [text_of(prose(2 + n // 2, 60)) for n in range(12)]
+    cut = by_key(cut_repeated_passages(documents(spark, texts).repartition(4, "doc_id")), "doc_id")
+    assert [cut[i]["removed_words"] for i in range(21)] == [0] + [60] * 8 + [0, 60] * 6
+    assert plans["shared-windows"].count("MapInArrow") == 1
+
+
 def test_nulls_repeated_rows_and_empty_tables(spark):
     text = text_of(prose(1, 60))
     unchanged = [(1, text), (1, text), (2, None), (3, ""), (4, text), (4, "other"), (None, text)]
